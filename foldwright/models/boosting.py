@@ -1,0 +1,216 @@
+"""Boosted trees. Spark ML has no AdaBoost and boosts two classes only, so these run on shared histogram passes."""
+
+from __future__ import annotations
+
+import dataclasses
+import math
+from abc import abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+
+from foldwright.functions.vectors import softmax
+from foldwright.models.base import Learner, require_positive
+from foldwright.models.split_histograms import TreeGrower, bin_edges, binned, unbinned
+from foldwright.models.training_set import TrainingSet
+from foldwright.models.trees import Tree, TreeEnsemble
+from foldwright.plans.row_blocks import Block, RowBlocks
+
+# A histogram pass returns sums for every open node, so the depth of boosted trees is limited.
+MAX_BOOSTED_DEPTH = 12
+
+# The trees that one stage adds, each with its weight in the ensemble.
+Stage = list[tuple[Tree, float]]
+
+
+@dataclass(frozen=True)
+class _Boosting(Learner):
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    max_depth: int | None = 3
+
+    def __post_init__(self) -> None:
+        require_positive(n_estimators=self.n_estimators, learning_rate=self.learning_rate, max_depth=self.max_depth)
+        if (self.max_depth or 0) > MAX_BOOSTED_DEPTH:
+            raise ValueError(f"Boosted trees can be at most {MAX_BOOSTED_DEPTH} deep")
+
+    def train(self, data: TrainingSet) -> TreeEnsemble:
+        return self.train_all([self], data)[0]
+
+    @classmethod
+    def train_all(cls, learners: Sequence[_Boosting], data: TrainingSet) -> list[TreeEnsemble]:
+        """Settings that differ only in ``n_estimators`` are prefixes of the same run."""
+        longest = {
+            dataclasses.replace(learner, n_estimators=1): learner
+            for learner in sorted(learners, key=lambda learner: learner.n_estimators)
+        }
+        runs = {kind: learner._run(data) for kind, learner in longest.items()}
+        models = []
+        for learner in learners:
+            stages = runs[dataclasses.replace(learner, n_estimators=1)][: learner.n_estimators]
+            trees, weights = zip(*(voter for stage in stages for voter in stage))
+            models.append(TreeEnsemble(learner.task, list(trees), np.array(weights), cls._combination(data)))
+        return models
+
+    def _run(self, data: TrainingSet) -> list[Stage]:
+        edges = data.once(("bin edges", self.seed), lambda: bin_edges(data, self.seed))
+        with RowBlocks(data.frame) as blocks:
+            stages = islice(self._stages(blocks, edges, data), self.n_estimators)
+            return [[(unbinned(tree, edges), weight) for tree, weight in stage] for stage in stages]
+
+    @abstractmethod
+    def _stages(self, blocks: RowBlocks, edges: np.ndarray, data: TrainingSet) -> Iterator[Stage]:
+        """Stage after stage, for as long as boosting can go on."""
+
+    @staticmethod
+    @abstractmethod
+    def _combination(data: TrainingSet) -> str:
+        """How the ensemble combines its trees."""
+
+
+def _mean_label(blocks: RowBlocks, data: TrainingSet) -> float:
+    return blocks.aggregate(lambda block: block.y.sum()) / data.n_rows
+
+
+def _class_flags(block: Block, n_classes: int) -> np.ndarray:
+    return block.y == np.arange(n_classes)[:, None]
+
+
+def _residuals(block: Block) -> np.ndarray:
+    return np.array([[block.y - block.state[:, 0], np.ones(len(block.y))]])
+
+
+def _log_loss_derivatives(classes: list[int], block: Block) -> np.ndarray:
+    probabilities = softmax(block.state).T
+    gradients = _class_flags(block, len(probabilities)) - probabilities
+    return np.stack([gradients, np.maximum(probabilities * (1 - probabilities), 1e-16)], axis=1)[classes]
+
+
+def _add_scores(trees: Sequence[Tree], block: Block) -> Block:
+    return block._replace(state=block.state + sum(tree.predict(block.x) for tree in trees))
+
+
+@dataclass(frozen=True)
+class GradientBoosting(_Boosting):
+    """Newton boosting of squared error or log loss (Friedman, 2001), with a tree per class beyond two classes."""
+
+    l2_regularization: float = 0.0
+    min_child_weight: float = 1e-3
+    max_leaf_nodes: int | None = None
+
+    @staticmethod
+    def _combination(data: TrainingSet) -> str:
+        return "softmax" if data.n_classes else "sum"
+
+    def _stages(self, blocks: RowBlocks, edges: np.ndarray, data: TrainingSet) -> Iterator[Stage]:
+        data.require_two_classes()
+        step = self.learning_rate * (1 - 1 / data.n_classes if data.n_classes > 2 else 1)
+        if data.n_classes:
+            start = np.log(np.maximum(data.class_sizes, 1e-9))
+            outputs = list(range(data.n_classes)) if data.n_classes > 2 else [1]
+            statistics = partial(_log_loss_derivatives, outputs)
+        else:
+            start, outputs, statistics = np.array([_mean_label(blocks, data)]), [0], _residuals
+        blocks.update(partial(binned, edges, start), cache=True)
+
+        depth = self.max_depth or MAX_BOOSTED_DEPTH
+        grower = TreeGrower(depth, self.l2_regularization, self.min_child_weight, self.max_leaf_nodes)
+        opening = [Tree.constant(start)]
+        while True:
+            trees = [
+                dataclasses.replace(tree, value=tree.value * step * np.eye(len(start))[output])
+                for tree, output in zip(grower.grow(blocks, statistics, len(outputs)), outputs)
+            ]
+            yield [(tree, 1.0) for tree in (*opening, *trees)]
+            blocks.update(partial(_add_scores, trees))
+            opening = []
+
+
+def _weighted_classes(n_classes: int, block: Block) -> np.ndarray:
+    return np.vstack([_class_flags(block, n_classes), np.ones(len(block.y))])[None] * block.state[:, 0]
+
+
+def _weighted_labels(centre: float, block: Block) -> np.ndarray:
+    return np.array([[block.y - centre, np.ones(len(block.y))]]) * block.state[:, 0]
+
+
+def _misclassified(tree: Tree, block: Block) -> np.ndarray:
+    return tree.predict(block.x).argmax(axis=1) != block.y
+
+
+def _errors(tree: Tree, unit: float, block: Block) -> np.ndarray:
+    return np.abs(tree.predict(block.x)[:, 0] - block.y) / unit
+
+
+def _error_summary(tree: Tree, block: Block) -> tuple[float, float]:
+    errors = _errors(tree, 1.0, block)
+    return errors @ block.state[:, 0], errors.max()
+
+
+def _reweigh(losses: Callable[[Block], np.ndarray], vote: float, total: float, block: Block) -> Block:
+    return block._replace(state=block.state * np.exp(vote * losses(block))[:, None] / total)
+
+
+class _WeakFit(NamedTuple):
+    """A tree, the function that gives each row's loss from 0 to 1, and the weighted mean of those losses."""
+
+    tree: Tree
+    losses: Callable[[Block], np.ndarray]
+    error: float
+
+
+@dataclass(frozen=True)
+class AdaBoost(_Boosting):
+    """Boosting by reweighting rows: SAMME (Zhu et al., 2009) for classes, AdaBoost.R2 (Drucker, 1997) for numbers.
+
+    By default classes get one-split trees and numbers trees of depth 3. Boosting ends early at a perfect tree,
+    which outvotes all others, or before a tree that is no better than chance. The first tree is always kept.
+    """
+
+    n_estimators: int = 50
+    learning_rate: float = 1.0
+    max_depth: int | None = None
+
+    @staticmethod
+    def _combination(data: TrainingSet) -> str:
+        return "sum" if data.n_classes else "median"
+
+    def _stages(self, blocks: RowBlocks, edges: np.ndarray, data: TrainingSet) -> Iterator[Stage]:
+        blocks.update(partial(binned, edges, np.ones(1)), cache=True)
+        if data.n_classes:
+            fit, chance_odds = partial(self._fit_classes, data.n_classes), max(data.n_classes - 1, 1)
+        else:
+            fit, chance_odds = partial(self._fit_numbers, _mean_label(blocks, data)), 1
+
+        votes = 0.0
+        while True:
+            tree, losses, error = fit(blocks)
+            if error < 1e-12:
+                yield [(tree, votes + 1)]
+                return
+            vote = self.learning_rate * math.log(max(1 - error, 1e-12) / error * chance_odds)
+            if vote < 1e-12:
+                if not votes:
+                    yield [(tree, 1.0)]
+                return
+            yield [(tree, vote)]
+            votes += vote
+            blocks.update(partial(_reweigh, losses, vote, tree.weight[0]))
+
+    def _fit_classes(self, n_classes: int, blocks: RowBlocks) -> _WeakFit:
+        [tree] = TreeGrower(self.max_depth or 1).grow(blocks, partial(_weighted_classes, n_classes))
+        is_leaf = tree.children[:, 0] == tree.children[:, 1]
+        error = (tree.weight * (1 - tree.value.max(axis=1)))[is_leaf].sum() / tree.weight[0]
+        voter = dataclasses.replace(tree, value=np.eye(n_classes)[tree.value.argmax(axis=1)])
+        return _WeakFit(voter, partial(_misclassified, voter), error)
+
+    def _fit_numbers(self, centre: float, blocks: RowBlocks) -> _WeakFit:
+        [tree] = TreeGrower(self.max_depth or 3).grow(blocks, partial(_weighted_labels, centre))
+        tree = dataclasses.replace(tree, value=tree.value + centre)
+        total, largest = blocks.aggregate(partial(_error_summary, tree), lambda a, b: (a[0] + b[0], max(a[1], b[1])))
+        is_perfect = largest <= 1e-12 * np.abs(tree.value).max()
+        return _WeakFit(tree, partial(_errors, tree, largest), 0.0 if is_perfect else total / largest / tree.weight[0])

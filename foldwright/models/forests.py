@@ -1,0 +1,159 @@
+"""Decision trees and forests, grown by Spark ML.
+
+A tree with a lower depth limit or a higher ``min_samples_split`` is the top part of a tree without them, and
+a smaller forest is the first trees of a larger one. So one fit at the largest size serves a whole grid, and
+``min_samples_split``, which Spark ML does not offer, is applied exactly.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain, pairwise
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
+
+from foldwright import storage
+from foldwright.functions.vectors import to_matrix
+from foldwright.models.base import Learner, require_positive
+from foldwright.models.training_set import TrainingSet
+from foldwright.models.trees import Tree, TreeEnsemble
+from foldwright.plans.concurrency import map_concurrently
+
+MAX_DEPTH = 30
+MAX_NODES = 20_000_000
+
+# Spark sends all unfinished trees to every task at every level, so a large forest grows faster in parts.
+_TREES_PER_FIT = 25
+
+
+@dataclass(frozen=True)
+class RandomForest(Learner):
+    """The mean of trees grown on resamples of the rows, each split chosen among a random subset of features.
+
+    ``max_depth=None`` means 30, the most that Spark ML allows. ``max_features`` is one of Spark's subset
+    strategies, a count or a share. Thresholds are chosen among ``max_bins`` quantiles of each feature.
+    """
+
+    n_estimators: int = 100
+    max_depth: int | None = None
+    min_samples_split: int = 2
+    min_samples_leaf: int = 1
+    max_features: str | float | None = "auto"
+    bootstrap: bool = True
+    max_bins: int = 32
+
+    def __post_init__(self) -> None:
+        require_positive(n_estimators=self.n_estimators, max_depth=self.max_depth)
+        if self.min_samples_split < 2 or self.min_samples_leaf < 1:
+            raise ValueError("min_samples_split must be at least 2 and min_samples_leaf at least 1")
+
+    @property
+    def _depth(self) -> int:
+        return min(self.max_depth or MAX_DEPTH, MAX_DEPTH)
+
+    def train(self, data: TrainingSet) -> TreeEnsemble:
+        return self.train_all([self], data)[0]
+
+    @classmethod
+    def train_all(cls, learners: Sequence[RandomForest], data: TrainingSet) -> list[TreeEnsemble]:
+        def unsized(learner: RandomForest) -> RandomForest:
+            return dataclasses.replace(learner, n_estimators=1, max_depth=None, min_samples_split=2)
+
+        grown = {
+            kind: kind._grow_for([learner for learner in learners if unsized(learner) == kind], data)
+            for kind in dict.fromkeys(map(unsized, learners))
+        }
+        return [learner._cut_from(grown[unsized(learner)]) for learner in learners]
+
+    def _cut_from(self, trees: list[Tree]) -> TreeEnsemble:
+        kept = [
+            dataclasses.replace(tree, depth=self._depth, min_split=self.min_samples_split)
+            for tree in trees[: self.n_estimators]
+        ]
+        return TreeEnsemble(self.task, kept, np.ones(len(kept)), "mean")
+
+    def _grow_for(self, sizes: Sequence[RandomForest], data: TrainingSet) -> list[Tree]:
+        """Grow each part of the forest as deep as the deepest of the settings that use it."""
+        n_trees = max(size.n_estimators for size in sizes)
+        n_parts = math.ceil(n_trees / _TREES_PER_FIT)
+
+        def grow(part: int) -> list[Tree]:
+            first = part * _TREES_PER_FIT
+            forest = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
+                numTrees=min(_TREES_PER_FIT, n_trees - first),
+                maxDepth=max(size._depth for size in sizes if size.n_estimators > first),
+                minInstancesPerNode=self.min_samples_leaf,
+                featureSubsetStrategy=self._subset_strategy(data),
+                bootstrap=self.bootstrap,
+                maxBins=self._bins(part),
+                seed=int(np.random.default_rng([self.seed, part]).integers(2**31)),
+            ).fit(data.vectors())
+            if forest.totalNumNodes * n_parts > MAX_NODES:
+                raise ValueError(f"The trees would exceed {MAX_NODES} nodes; lower max_depth or raise min_samples_leaf")
+            return _export(forest, data)
+
+        return list(chain.from_iterable(map_concurrently(data.frame.sparkSession, grow, range(n_parts), parallelism=4)))
+
+    def _subset_strategy(self, data: TrainingSet) -> str:
+        if self.max_features == "auto":
+            return "sqrt" if data.n_classes else "onethird"
+        return str(self.max_features or "all")
+
+    def _bins(self, part: int) -> int:
+        return self.max_bins
+
+
+@dataclass(frozen=True)
+class ExtraTrees(RandomForest):
+    """Trees grown on all rows, which differ by random feature subsets and by their candidate thresholds."""
+
+    bootstrap: bool = False
+
+    def _bins(self, part: int) -> int:
+        return int(np.random.default_rng([self.seed, part]).integers(max(self.max_bins // 2, 2), self.max_bins + 1))
+
+
+@dataclass(frozen=True)
+class DecisionTree(RandomForest):
+    """One tree on all rows and all features."""
+
+    n_estimators: int = 1
+    max_features: str | float | None = "all"
+    bootstrap: bool = False
+
+
+def _export(forest, data: TrainingSet) -> list[Tree]:
+    """Read a fitted forest's nodes from its saved form, the only place where PySpark shows them."""
+    spark = data.frame.sparkSession
+    value = f"slice(impurityStats, 1, {data.n_classes})" if data.n_classes else "array(prediction)"
+    with storage.scratch_folder(spark, "forest") as folder:
+        forest.save(storage.join(folder, "model"))
+        nodes = (
+            spark.read.parquet(storage.join(folder, "model", "data"))
+            .select("treeID", "nodeData.*")
+            .selectExpr(
+                "treeID AS tree",
+                "id",
+                "greatest(split.featureIndex, 0) AS feature",
+                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+                "if(leftChild < 0, array(id, id), array(leftChild, rightChild)) AS children",
+                f"{value} AS value",
+                "double(rawCount) AS weight",
+            )
+            .toArrow()
+            .sort_by([("tree", "ascending"), ("id", "ascending")])
+        )
+    feature, threshold, weight = (nodes[name].to_numpy() for name in ("feature", "threshold", "weight"))
+    children, values = to_matrix(nodes["children"]), to_matrix(nodes["value"])
+    if data.n_classes:
+        values = values / np.maximum(values.sum(axis=1, keepdims=True), 1)
+    borders = [*np.flatnonzero(nodes["id"].to_numpy() == 0), nodes.num_rows]
+    return [
+        Tree(*(column[start:end] for column in (feature, threshold, children, values, weight)), MAX_DEPTH)
+        for start, end in pairwise(borders)
+    ]

@@ -1,0 +1,118 @@
+"""Growing the shallow trees of a boosted model from histograms that Spark adds up over all rows.
+
+Features are binned once for the whole model. Each tree level is then one aggregation pass, shared by the
+trees of all classes, whose result has a fixed size whatever the number of rows.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import functools
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from foldwright.functions.sql import literal
+from foldwright.models.training_set import TrainingSet
+from foldwright.models.trees import Tree
+from foldwright.operators.preprocessing import FEATURES
+from foldwright.plans.row_blocks import Block, RowBlocks
+
+N_BINS = 64
+
+_EDGE_SAMPLE = 10_000
+
+# Maps a block to an array [tree, statistic, row]. The last statistic is the row's weight and the others are
+# weighted targets; a node's value is the ratio of their sums.
+RowStatistics = Callable[[Block], np.ndarray]
+
+
+def bin_edges(data: TrainingSet, seed: int) -> np.ndarray:
+    """Candidate thresholds ``[feature, N_BINS - 1]``: the quantiles of a seeded sample."""
+    quantiles = f"percentile_approx(value, {literal(np.arange(1, N_BINS) / N_BINS)}, {10 * _EDGE_SAMPLE})"
+    values = data.sample(_EDGE_SAMPLE, seed).selectExpr(f"posexplode({FEATURES}) AS (feature, value)")
+    return np.array([edges for _, edges in sorted(values.groupBy("feature").agg(F.expr(quantiles)).collect())])
+
+
+def binned(edges: np.ndarray, state: np.ndarray, block: Block) -> Block:
+    """Replace features by bin numbers, and give every row its first ``state``."""
+    bins = np.column_stack([np.searchsorted(row, column) for row, column in zip(edges, block.x.T)])
+    return Block(bins.astype(np.uint8), block.y, np.tile(state, (len(bins), 1)))
+
+
+def unbinned(tree: Tree, edges: np.ndarray) -> Tree:
+    """The same tree for features as they are."""
+    return dataclasses.replace(tree, threshold=edges[tree.feature, tree.threshold.astype(int)])
+
+
+def _histograms(statistics: RowStatistics, trees: Sequence[Tree], n_open: Sequence[int], block: Block) -> tuple:
+    """Per tree, the sums ``[node, feature, bin, statistic]`` of its newest ``n_open`` nodes."""
+    histograms = []
+    for tree, n_nodes, per_row in zip(trees, n_open, statistics(block)):
+        # Rows in older leaves fall into a spare first slot, which is cut off below.
+        slot, size = np.maximum(tree.leaves(block.x) - (len(tree.feature) - n_nodes) + 1, 0) * N_BINS, n_nodes + 1
+        sums = [[np.bincount(slot + bins, values, size * N_BINS) for values in per_row] for bins in block.x.T]
+        histograms.append(np.reshape(sums, (-1, len(per_row), size, N_BINS)).transpose(2, 0, 3, 1)[1:])
+    return tuple(histograms)
+
+
+@dataclass(frozen=True)
+class TreeGrower:
+    """Splits to maximize ``sum(targets)**2 / (sum(weights) + l2)`` over both sides.
+
+    That is variance reduction for numbers, Gini impurity for class flags, and the Newton gain for gradients.
+    """
+
+    max_depth: int
+    l2: float = 0.0
+    min_weight: float = 0.0
+    max_leaves: int | None = None
+
+    def grow(self, blocks: RowBlocks, statistics: RowStatistics, n_trees: int = 1) -> list[Tree]:
+        """Grow ``n_trees`` trees side by side on binned blocks."""
+        trees, n_open = [Tree.constant(np.zeros(1))] * n_trees, [1] * n_trees
+        for _ in range(self.max_depth):
+            histograms = blocks.aggregate(functools.partial(_histograms, statistics, trees, n_open))
+            trees, n_open = zip(*map(self._deepen, trees, histograms))
+            if not any(n_open):
+                break
+        return list(trees)
+
+    def _values(self, sums: np.ndarray) -> np.ndarray:
+        return sums[..., :-1] / np.maximum(sums[..., -1:] + self.l2, 1e-100)
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        return (self._values(sums) * sums[..., :-1]).sum(axis=-1)
+
+    def _deepen(self, tree: Tree, histogram: np.ndarray) -> tuple[Tree, int]:
+        """Split the newest nodes where that pays; returns the tree and the number of nodes added."""
+        if not len(histogram):
+            return tree, 0
+        totals = histogram[:, 0].sum(axis=1)
+        if tree.depth == 0:
+            tree = dataclasses.replace(tree, value=self._values(totals), weight=totals[:, -1])
+        left = np.cumsum(histogram, axis=2)[:, :, :-1]
+        right = np.cumsum(histogram[:, :, ::-1], axis=2)[:, :, -2::-1]
+        allowed = np.minimum(left[..., -1], right[..., -1]) > self.min_weight
+        fits = np.where(allowed, self._fit(left) + self._fit(right), 0.0).reshape(len(histogram), -1)
+
+        gains = fits.max(axis=1) - self._fit(totals) * (1 + 1e-12)
+        room = None if self.max_leaves is None else self.max_leaves - (len(tree.feature) + 1) // 2
+        split = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > 0)][:room]
+        feature, cut = np.divmod(fits.argmax(axis=1)[split], N_BINS - 1)
+        sums = np.stack([left[split, feature, cut], right[split, feature, cut]], axis=1).reshape(-1, totals.shape[1])
+
+        parents, added = len(tree.feature) - len(histogram) + split, len(tree.feature) + np.arange(len(sums))
+        deeper = Tree(
+            np.append(tree.feature, np.zeros_like(added)),
+            np.append(tree.threshold, np.zeros_like(added)),
+            np.vstack([tree.children, np.column_stack([added, added])]),
+            np.vstack([tree.value, self._values(sums)]),
+            np.append(tree.weight, sums[:, -1]),
+            tree.depth + 1,
+        )
+        deeper.feature[parents], deeper.threshold[parents] = feature, cut
+        deeper.children[parents] = added.reshape(-1, 2)
+        return deeper, len(added)

@@ -1,0 +1,96 @@
+"""Fitted decision trees as arrays, and the ways in which an ensemble combines them."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from foldwright.functions.vectors import softmax, to_matrix
+from foldwright.models.base import MatrixModel
+from foldwright.operators.preprocessing import FEATURES
+
+
+@dataclass(frozen=True, eq=False)
+class Tree:
+    """Node 0 is the root. A row goes to a node's second child if its ``feature`` exceeds the ``threshold``.
+
+    A leaf is both of its own children. Rows stop after ``depth`` steps, and at nodes whose training ``weight``
+    is below ``min_split``, so a smaller tree can share the arrays of a larger one.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray
+    depth: int
+    min_split: float = 0
+
+    @classmethod
+    def constant(cls, value: np.ndarray) -> Tree:
+        """A tree of one leaf."""
+        return cls(np.zeros(1, int), np.zeros(1), np.zeros((1, 2), int), np.array([value]), np.ones(1), depth=0)
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The node at which each row stops."""
+        values, starts = x.ravel(), np.arange(len(x)) * x.shape[1]
+        children, nodes = self.children.ravel(), np.zeros(len(x), dtype=np.intp)
+        for _ in range(self.depth):
+            exceeds = values.take(starts + self.feature.take(nodes)) > self.threshold.take(nodes)
+            below = children.take(2 * nodes + exceeds)
+            nodes = np.where(self.weight.take(nodes) < self.min_split, nodes, below) if self.min_split > 2 else below
+        return nodes
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """The value of each row's leaf."""
+        return self.value.take(self.leaves(x), axis=0)
+
+
+def _sum(trees: Sequence[Tree], weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return sum(weight * tree.predict(x) for tree, weight in zip(trees, weights))
+
+
+def _mean(trees: Sequence[Tree], weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return _sum(trees, weights, x) / weights.sum()
+
+
+def _softmax(trees: Sequence[Tree], weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return softmax(_sum(trees, weights, x))
+
+
+def _median(trees: Sequence[Tree], weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    values = np.hstack([tree.predict(x) for tree in trees])
+    order = np.argsort(values, axis=1, kind="stable")
+    running = np.cumsum(weights[order], axis=1)
+    middle = np.argmax(running >= running[:, -1:] / 2, axis=1, keepdims=True)
+    return np.take_along_axis(values, np.take_along_axis(order, middle, axis=1), axis=1)
+
+
+_COMBINATIONS = {"sum": _sum, "mean": _mean, "softmax": _softmax, "median": _median}
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble(MatrixModel):
+    """Weighted trees, combined by their sum, their mean, the softmax of their sum, or their median."""
+
+    trees: list[Tree]
+    weights: np.ndarray
+    combination: str
+
+    @property
+    def gives_probabilities(self) -> bool:
+        return super().gives_probabilities and self.combination != "sum"
+
+    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
+        return functools.partial(_COMBINATIONS[self.combination], self.trees, self.weights)
+
+    def leaf_id(self, tree: int = 0) -> Column:
+        """The number of the leaf that a row's ``features`` reach in one of the trees."""
+        leaves = self.trees[tree].leaves
+        return F.arrow_udf(lambda features: pa.array(leaves(to_matrix(features)), pa.int64()), "bigint")(FEATURES)

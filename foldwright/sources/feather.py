@@ -1,0 +1,41 @@
+"""Feather files. The format cannot be split, so parallelism comes from having many files, each under 2 GB."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import feather
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+from foldwright.functions.sql import literal
+from foldwright.sources.files import FileSet
+
+_ROWS_PER_BATCH = 65_536
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        for content in batch["content"]:
+            yield feather.read_table(pa.BufferReader(content.as_buffer()))
+
+
+def _schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _tables(batches):
+        yield pa.record_batch({"schema": [table.schema.serialize().to_pybytes()]})
+
+
+def read_feather(files: FileSet) -> DataFrame:
+    """All Feather files as one table with the first file's columns, which the others match by name."""
+    contents = files.scan("binaryFile", ["feather"])
+    first = contents.where(f"_path = {literal(contents.selectExpr('min(_path)').first()[0])}")
+    [(serialized,)] = first.select("content").mapInArrow(_schemas, "schema binary").collect()
+    schema = from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(serialized)), prefer_timestamp_ntz=True).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _tables(batches):
+            yield from table.select(arrow_schema.names).cast(arrow_schema).to_batches(_ROWS_PER_BATCH)
+
+    return contents.select("content").mapInArrow(rows, schema)
