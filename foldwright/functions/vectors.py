@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,19 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Join batches into tables of about ``n_rows`` rows."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)
+
+
 def to_lists(values: np.ndarray) -> pa.Array:
     """An array of two or more dimensions as a column of (nested) lists."""
     nested = pa.array(values.ravel())
@@ -37,8 +52,18 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Rows of scores as rows of probabilities."""
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    by_class = np.ascontiguousarray(scores.T)
+    odds = np.exp(by_class - by_class.max(axis=0))
+    return (odds / odds.sum(axis=0)).T
+
+
+def hashed(keys: np.ndarray, count: int, first: int = 0) -> np.ndarray:
+    """For each key, the draws ``first .. first + count - 1`` of the SplitMix64 generator seeded with it."""
+    steps = np.arange(first + 1, first + count + 1).astype(np.uint64) * 0x9E3779B97F4A7C15
+    state = keys.astype(np.uint64)[:, None] + steps
+    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+    return state ^ (state >> 31)
 
 
 def stabilized(values: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def _grid_coefficients(df: DataFrame, columns: Sequence[str], model: str, task:
     with LabelledRows(df, columns, TARGET, task, KEY) as labelled:
         preprocessor = Preprocessor({"numeric": list(columns)}).fit(labelled.rows)
         data = labelled.training_set(preprocessor)
-        models = learners[0].train_all(learners, data)
+        [models] = learners[0].train_all(learners, [data])
     rows = [
         (*setting.values(), *term, data.n_rows)
         for setting, fitted in zip(settings, models)

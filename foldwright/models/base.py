@@ -5,6 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,14 +14,16 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.sql import array, let
 from foldwright.functions.vectors import to_lists, to_matrix
-from foldwright.models.training_set import TrainingSet
+from foldwright.models.training_set import TrainingSet, side_by_side
 from foldwright.operators.preprocessing import FEATURES
 from foldwright.operators.sampling import DEFAULT_SEED
 from foldwright.operators.target import CLASSIFICATION
-from foldwright.plans.concurrency import map_concurrently
+from foldwright.plans.row_blocks import Fit, run_fits
 
 OUTPUTS = "_outputs"
 
+_NUMBERS_PER_PASS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -28,14 +32,42 @@ class Learner(ABC):
     task: str
     seed: int = DEFAULT_SEED
 
-    @abstractmethod
     def train(self, data: TrainingSet) -> FittedModel:
-        """Fit a model."""
+        """Fit one model."""
+        [[model]] = self.train_all([self], [data])
+        return model
+
+    @classmethod
+    @abstractmethod
+    def train_all(cls, learners: Sequence[Learner], sets: Sequence[TrainingSet]) -> list[list[FittedModel]]:
+        """Fit several settings of this kind on each of the sets, sharing what work they can: ``[set][learner]``."""
+
+
+@dataclass(frozen=True)
+class IterativeLearner(Learner):
+    """A learner that aggregates the rows again and again. Its folds and settings make their passes together."""
+
+    needs_mixed_rows: ClassVar[bool] = False
+
+    @abstractmethod
+    def fit(self, data: TrainingSet) -> Fit[FittedModel]:
+        """The passes that fit one model."""
+
+    @abstractmethod
+    def summary_size(self, data: TrainingSet) -> int:
+        """About how many numbers a pass returns at most, which limits how many fits share it."""
 
     @classmethod
-    def train_all(cls, learners: Sequence[Learner], data: TrainingSet) -> list[FittedModel]:
-        """Fit several settings of this kind. Kinds whose settings can share work override this."""
-        return map_concurrently(data.frame.sparkSession, lambda learner: learner.train(data), learners, parallelism=3)
+    def train_all(cls, learners: Sequence[IterativeLearner], sets: Sequence[TrainingSet]) -> list[list[FittedModel]]:
+        wanted = list(product(sets, learners))
+        together = max(_NUMBERS_PER_PASS // max(learner.summary_size(data) for data, learner in wanted), 1)
+        models = []
+        for first in range(0, len(wanted), together):
+            batch = wanted[first : first + together]
+            used = list(dict.fromkeys(data for data, _ in batch))
+            fits = [(used.index(data), learner.fit(data)) for data, learner in batch]
+            models += run_fits(side_by_side(used, cls.needs_mixed_rows), fits)
+        return [models[first : first + len(learners)] for first in range(0, len(models), len(learners))]
 
 
 def require_positive(**settings: float | None) -> None:

@@ -1,18 +1,18 @@
-"""Linear models: least squares with optional penalties, and logistic regression."""
+"""Least squares with optional penalties, solved from the covariances that one pass over the rows gives."""
 
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import classification
 
 from foldwright.functions.sql import combine, literal
-from foldwright.models.base import ExpressionModel, Learner, require_positive
-from foldwright.models.training_set import TrainingSet
+from foldwright.models.base import ExpressionModel, Learner
+from foldwright.models.training_set import TrainingSet, side_by_side
 from foldwright.operators.preprocessing import FEATURES
-from foldwright.plans.row_blocks import Block, RowBlocks
+from foldwright.plans.row_blocks import Block, Fit, Pass, run_fits
 
 # The row count, the means, and the summed products of deviations, of the features followed by the label.
 Moments = tuple[int, np.ndarray, np.ndarray]
@@ -45,17 +45,27 @@ def _merge_moments(left: Moments, right: Moments) -> Moments:
     return n, means + gap * (n_right / n), products + other_products + np.outer(gap, gap) * (n_left * n_right / n)
 
 
-def moments(data: TrainingSet) -> Moments:
-    """All that least squares needs to know of the rows. One pass serves every penalty and every setting."""
-    return data.once("moments", lambda: RowBlocks(data.frame).aggregate(_block_moments, _merge_moments))
+def _moments(sets: Sequence[TrainingSet]) -> list[Moments]:
+    """All that least squares needs to know of the rows. One pass serves every fold, penalty and setting."""
+
+    def one_pass() -> Fit[Moments]:
+        return (yield Pass(_block_moments, _merge_moments))
+
+    def compute() -> list[Moments]:
+        return run_fits(side_by_side(sets), [(index, one_pass()) for index in range(len(sets))], cache=False)
+
+    return sets[0].once(("moments", *sets[1:]), compute)
 
 
 @dataclass(frozen=True)
 class LinearRegression(Learner):
     """Least squares; of several solutions, the one with the shortest weights. The intercept is never penalized."""
 
-    def train(self, data: TrainingSet) -> LinearModel:
-        n, means, products = moments(data)
+    @classmethod
+    def train_all(cls, learners: Sequence[LinearRegression], sets: Sequence[TrainingSet]) -> list[list[LinearModel]]:
+        return [[learner._from_moments(*moments) for learner in learners] for moments in _moments(sets)]
+
+    def _from_moments(self, n: int, means: np.ndarray, products: np.ndarray) -> LinearModel:
         weights = self._solve(products[:-1, :-1] / n, products[:-1, -1] / n, n)
         return LinearModel(self.task, weights[None], np.array([means[-1] - means[:-1] @ weights]))
 
@@ -110,25 +120,3 @@ class Lasso(ElasticNet):
     """Minimizes ``SSE / 2n + alpha * |w|_1``; weights that do not pay off are exactly 0."""
 
     l1_ratio: float = 1.0
-
-
-@dataclass(frozen=True)
-class LogisticRegression(Learner):
-    """Minimizes ``C`` times the summed log loss plus half the squared weights; multinomial beyond two classes."""
-
-    C: float = 1.0
-    max_iter: int = 1_000
-    tol: float = 1e-12
-
-    def __post_init__(self) -> None:
-        require_positive(C=self.C, max_iter=self.max_iter)
-
-    def train(self, data: TrainingSet) -> LinearModel:
-        data.require_two_classes()
-        fitted = classification.LogisticRegression(
-            regParam=1 / (self.C * data.n_rows), standardization=False, maxIter=self.max_iter, tol=self.tol
-        ).fit(data.vectors())
-        weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-        if data.n_classes == 2:
-            weights, intercepts = np.vstack([np.zeros_like(weights), weights]), np.append(0.0, intercepts)
-        return LinearModel(self.task, weights, intercepts)

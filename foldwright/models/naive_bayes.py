@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from foldwright.functions.sql import combine, literal
 from foldwright.models.base import ExpressionModel, Learner, require_positive
 from foldwright.models.training_set import TrainingSet
 from foldwright.operators.preprocessing import FEATURES
+from foldwright.plans.concurrency import map_concurrently
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,6 +35,15 @@ class NaiveBayesModel(ExpressionModel):
         return list(map(log_joint, self.priors, self.means, self.variances))
 
 
+def _class_moments(data: TrainingSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The share of each class, and the means and variances ``[class, feature]``."""
+    values = data.frame.selectExpr("int(label) AS label", f"posexplode({FEATURES}) AS (feature, value)")
+    means, variances = np.zeros((2, data.n_classes, data.n_features))
+    for row in values.groupBy("label", "feature").agg(F.avg("value"), F.var_pop("value")).collect():
+        means[row.label, row.feature], variances[row.label, row.feature] = row[2:]
+    return np.array(data.class_sizes) / data.n_rows, means, variances
+
+
 @dataclass(frozen=True)
 class NaiveBayes(Learner):
     """Every variance is raised by ``var_smoothing`` times the largest overall variance of a feature."""
@@ -42,11 +53,11 @@ class NaiveBayes(Learner):
     def __post_init__(self) -> None:
         require_positive(var_smoothing=self.var_smoothing)
 
-    def train(self, data: TrainingSet) -> NaiveBayesModel:
-        values = data.frame.selectExpr("int(label) AS label", f"posexplode({FEATURES}) AS (feature, value)")
-        means, variances = np.zeros((2, data.n_classes, data.n_features))
-        for row in values.groupBy("label", "feature").agg(F.avg("value"), F.var_pop("value")).collect():
-            means[row.label, row.feature], variances[row.label, row.feature] = row[2:]
-        priors = np.array(data.class_sizes) / data.n_rows
+    @classmethod
+    def train_all(cls, learners: Sequence[NaiveBayes], sets: Sequence[TrainingSet]) -> list[list[NaiveBayesModel]]:
+        moments = map_concurrently(sets[0].spark, _class_moments, sets)
+        return [[learner._smoothed(*each) for learner in learners] for each in moments]
+
+    def _smoothed(self, priors: np.ndarray, means: np.ndarray, variances: np.ndarray) -> NaiveBayesModel:
         overall = priors @ (variances + (means - priors @ means) ** 2)
         return NaiveBayesModel(self.task, priors, means, variances + self.var_smoothing * (overall.max() or 1.0))

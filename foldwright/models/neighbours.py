@@ -11,6 +11,7 @@ from foldwright.functions.sql import array
 from foldwright.models.base import OUTPUTS, FittedModel, Learner, require_positive
 from foldwright.models.training_set import TrainingSet
 from foldwright.operators.neighbours import NeighbourIndex
+from foldwright.plans.concurrency import map_concurrently
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,11 +45,14 @@ class NearestNeighbours(Learner):
     def __post_init__(self) -> None:
         require_positive(n_neighbors=self.n_neighbors)
 
-    def train(self, data: TrainingSet) -> NearestNeighboursModel:
-        return self.train_all([self], data)[0]
-
     @classmethod
-    def train_all(cls, learners: Sequence[NearestNeighbours], data: TrainingSet) -> list[NearestNeighboursModel]:
+    def train_all(
+        cls, learners: Sequence[NearestNeighbours], sets: Sequence[TrainingSet]
+    ) -> list[list[NearestNeighboursModel]]:
         """One search for the largest number of neighbours serves all smaller ones."""
-        index = NeighbourIndex.build(data.frame, data.n_rows, max(learner.n_neighbors for learner in learners))
-        return [NearestNeighboursModel(each.task, index, each.n_neighbors, data.n_classes) for each in learners]
+
+        def train(data: TrainingSet) -> list[NearestNeighboursModel]:
+            index = NeighbourIndex.build(data.frame, data.n_rows, max(each.n_neighbors for each in learners))
+            return [NearestNeighboursModel(each.task, index, each.n_neighbors, data.n_classes) for each in learners]
+
+        return map_concurrently(sets[0].spark, train, sets)

@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 
 from foldwright.functions.vectors import softmax, stabilized
-from foldwright.models.base import Learner, MatrixModel, require_positive
+from foldwright.models.base import IterativeLearner, MatrixModel, require_positive
 from foldwright.models.training_set import TrainingSet
-from foldwright.plans.row_blocks import Block, RowBlocks
+from foldwright.plans.row_blocks import Block, Fit, Pass, mean_and_deviation
 
 _STEPS_BETWEEN_AVERAGING = 100
 _PATIENCE = 2
@@ -108,12 +109,14 @@ class NeuralNetworkModel(MatrixModel):
 
 
 @dataclass(frozen=True)
-class NeuralNetwork(Learner):
+class NeuralNetwork(IterativeLearner):
     """Minimizes log loss or squared error, with ``alpha`` weighing the squared weights.
 
     Training makes at most ``max_iter`` passes over the rows, and ends once a pass gains less than ``tol``.
     """
 
+    needs_mixed_rows: ClassVar[bool] = True
+
     hidden_layer_sizes: Sequence[int] = (100,)
     alpha: float = 1e-4
     learning_rate_init: float = 1e-3
@@ -125,24 +128,29 @@ class NeuralNetwork(Learner):
         narrowest = min(self.hidden_layer_sizes, default=1)
         require_positive(hidden_layer_sizes=narrowest, batch_size=self.batch_size, max_iter=self.max_iter)
 
-    def train(self, data: TrainingSet) -> NeuralNetworkModel:
-        sizes = [data.n_features, *self.hidden_layer_sizes, data.n_classes or 1]
-        with RowBlocks(data.frame) as blocks:
-            scaling = () if data.n_classes else blocks.mean_and_deviation(lambda block: block.y)
-            network = Network(sizes, bool(data.n_classes), *scaling)
-            adam = _Adam(network, self.alpha, self.learning_rate_init, self.batch_size, self.seed)
-            steps_per_pass = math.ceil(blocks.aggregate(lambda block: len(block.y), max) / self.batch_size)
-            stride = math.ceil(_STEPS_BETWEEN_AVERAGING / steps_per_pass)
-
-            state = np.outer([1, 0, 0], network.initial_weights(self.seed))
-            best, stalled = math.inf, 0
-            for done in range(0, self.max_iter, stride):
-                passes = min(stride, self.max_iter - done)
-                sums = blocks.aggregate(partial(adam.run, state, done * steps_per_pass, passes))
-                state, loss = (total / data.n_rows for total in sums)
-                best, stalled = min(best, loss), 0 if loss < best - self.tol * passes else stalled + 1
-                if stalled == _PATIENCE:
-                    break
+    def _sizes(self, data: TrainingSet) -> list[int]:
+        return [data.n_features, *self.hidden_layer_sizes, data.n_classes or 1]
+
+    def summary_size(self, data: TrainingSet) -> int:
+        return 3 * sum((a + 1) * b for a, b in pairwise(self._sizes(data)))
+
+    def fit(self, data: TrainingSet) -> Fit[NeuralNetworkModel]:
+        scaling = () if data.n_classes else (yield from mean_and_deviation(lambda block: block.y))
+        network = Network(self._sizes(data), bool(data.n_classes), *scaling)
+        adam = _Adam(network, self.alpha, self.learning_rate_init, self.batch_size, self.seed)
+        largest_block = yield Pass(lambda block: len(block.y), max)
+        steps_per_pass = math.ceil(largest_block / self.batch_size)
+        stride = math.ceil(_STEPS_BETWEEN_AVERAGING / steps_per_pass)
+
+        state = np.outer([1, 0, 0], network.initial_weights(self.seed))
+        best, stalled = math.inf, 0
+        for done in range(0, self.max_iter, stride):
+            passes = min(stride, self.max_iter - done)
+            sums = yield Pass(partial(adam.run, state, done * steps_per_pass, passes))
+            state, loss = (total / data.n_rows for total in sums)
+            best, stalled = min(best, loss), 0 if loss < best - self.tol * passes else stalled + 1
+            if stalled == _PATIENCE:
+                break
         if not np.isfinite(state).all():
             raise ValueError("The network diverged; scale the features or lower learning_rate_init")
         return NeuralNetworkModel(self.task, network, state[0])

@@ -9,13 +9,14 @@ from typing import Any
 
 from foldwright.forecasting.arima import Arima
 from foldwright.forecasting.trend_season import TrendSeason
-from foldwright.models.boosting import AdaBoost, GradientBoosting
-from foldwright.models.forests import DecisionTree, ExtraTrees, RandomForest
-from foldwright.models.linear import ElasticNet, Lasso, LinearRegression, LogisticRegression, Ridge
+from foldwright.models.linear import ElasticNet, Lasso, LinearRegression, Ridge
+from foldwright.models.logistic import LogisticRegression
 from foldwright.models.naive_bayes import NaiveBayes
 from foldwright.models.neighbours import NearestNeighbours
 from foldwright.models.neural import NeuralNetwork
 from foldwright.models.svm import SupportVectorMachine
+from foldwright.models.trees.boosting import AdaBoost, GradientBoosting
+from foldwright.models.trees.forests import DecisionTree, ExtraTrees, RandomForest
 from foldwright.operators.sampling import DEFAULT_SEED
 from foldwright.operators.target import CLASSIFICATION, REGRESSION
 from foldwright.tuning.ranges import Choice, FloatRange, IntRange, Range

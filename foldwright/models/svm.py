@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from foldwright.functions.vectors import squared_distances, stabilized, to_matrix
-from foldwright.models.base import Learner, MatrixModel, require_positive
+from foldwright.models.base import IterativeLearner, MatrixModel, require_positive
 from foldwright.models.training_set import TrainingSet
 from foldwright.operators.preprocessing import FEATURES
-from foldwright.plans.row_blocks import Block, RowBlocks
+from foldwright.plans.row_blocks import Block, Fit, Pass, mean_and_deviation
 
 _STEP_LENGTHS = np.append(0.5 ** np.arange(24), 0.0)
 
@@ -104,7 +104,7 @@ class _HingeLoss:
 
 
 @dataclass(frozen=True)
-class SupportVectorMachine(Learner):
+class SupportVectorMachine(IterativeLearner):
     """Minimizes half the squared weights plus ``C`` times the summed hinge loss, with a free intercept.
 
     More than two classes are fitted one against the rest. Regression ignores errors up to ``epsilon``. The
@@ -125,37 +125,42 @@ class SupportVectorMachine(Learner):
         if self.kernel not in ("rbf", "linear"):
             raise ValueError(f"The kernel must be 'rbf' or 'linear', not {self.kernel!r}")
 
-    def train(self, data: TrainingSet) -> SupportVectorModel:
+    def summary_size(self, data: TrainingSet) -> int:
+        return max(data.n_classes, 1) * (1 + (data.n_features if self.kernel == "linear" else self.n_landmarks)) ** 2
+
+    def fit(self, data: TrainingSet) -> Fit[SupportVectorModel]:
         data.require_two_classes()
         classes = [1] if data.n_classes == 2 else list(range(data.n_classes))
-        with RowBlocks(data.frame) as blocks:
-            centre, spread = (0.0, 1.0) if classes else blocks.mean_and_deviation(lambda block: block.y)
-            basis = Basis() if self.kernel == "linear" else self._radial_basis(data, blocks)
-            penalty = basis.penalty(data.n_features)
-            start = np.zeros((len(penalty), max(len(classes), 1)))
-            start[-1] = centre
-            loss = _HingeLoss(basis, classes, self.epsilon)
-            coefficients, objective = self._minimize(blocks, loss, penalty, start, smoothing=spread / 2)
+        centre, spread = (0.0, 1.0) if classes else (yield from mean_and_deviation(lambda block: block.y))
+        basis = Basis() if self.kernel == "linear" else (yield from self._radial_basis(data))
+        penalty = basis.penalty(data.n_features)
+        start = np.zeros((len(penalty), max(len(classes), 1)))
+        start[-1] = centre
+        loss = _HingeLoss(basis, classes, self.epsilon)
+        coefficients, objective = yield from self._minimize(loss, penalty, start, smoothing=spread / 2)
         if data.n_classes == 2:
             coefficients = np.hstack([-coefficients, coefficients])
         return SupportVectorModel(self.task, basis, coefficients, objective)
 
-    def _radial_basis(self, data: TrainingSet, blocks: RowBlocks) -> Basis:
-        drawn = data.sample(2 * self.n_landmarks + 32, self.seed).orderBy(F.xxhash64("id")).limit(self.n_landmarks)
-        landmarks = np.unique(to_matrix(drawn.toArrow()[FEATURES]), axis=0)
+    def _radial_basis(self, data: TrainingSet) -> Fit[Basis]:
+        def draw() -> np.ndarray:
+            drawn = data.sample(2 * self.n_landmarks + 32, self.seed).orderBy(F.xxhash64("id")).limit(self.n_landmarks)
+            return np.unique(to_matrix(drawn.toArrow()[FEATURES]), axis=0)
+
+        landmarks = data.once(("landmarks", self.n_landmarks, self.seed), draw)
         if self.gamma != "scale":
             return Basis(landmarks, self.gamma)
-        _, spread = blocks.mean_and_deviation(lambda block: block.x)
+        _, spread = yield from mean_and_deviation(lambda block: block.x)
         return Basis(landmarks, 1 / (data.n_features * spread**2))
 
     def _minimize(
-        self, blocks: RowBlocks, loss: _HingeLoss, penalty: np.ndarray, coefficients: np.ndarray, smoothing: float
-    ) -> tuple[np.ndarray, float]:
+        self, loss: _HingeLoss, penalty: np.ndarray, coefficients: np.ndarray, smoothing: float
+    ) -> Fit[tuple[np.ndarray, float]]:
         def penalties(candidate: np.ndarray) -> np.ndarray:
             return (candidate * (penalty @ candidate)).sum(axis=-2) / 2
 
         for steps_left in range(self.max_iter, -1, -1):
-            hinge, gap, slope, curvature = blocks.aggregate(partial(loss.derivatives, coefficients, smoothing))
+            hinge, gap, slope, curvature = yield Pass(partial(loss.derivatives, coefficients, smoothing))
             objective, gap = penalties(coefficients).sum() + self.C * hinge, self.C * gap
             gradient, hessians = penalty @ coefficients + self.C * slope, penalty + self.C * curvature
             hessians += np.eye(len(penalty)) * (1e-12 * hessians + 1e-6)
@@ -166,7 +171,7 @@ class SupportVectorMachine(Learner):
             if not steps_left:
                 warnings.warn(f"The support vector machine had not converged in {self.max_iter} steps", stacklevel=2)
                 break
-            losses = blocks.aggregate(partial(loss.along, coefficients, direction, smoothing))
+            losses = yield Pass(partial(loss.along, coefficients, direction, smoothing))
             totals = penalties(coefficients + _STEP_LENGTHS[:, None, None] * direction) + self.C * losses
             coefficients = coefficients + _STEP_LENGTHS[totals.argmin(axis=0)] * direction
             if expected_gain < gap:

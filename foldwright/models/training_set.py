@@ -7,10 +7,11 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,22 +25,36 @@ from foldwright.plans.small_tables import collect_bounded
 MAX_FOLDS = 100
 
 _VALUES_PER_PARTITION = 4_000_000
+_MAX_MIXED_PARTITIONS = 256
+_MAX_PARTITIONS = 16_384
 
 
-@dataclass
+@dataclass(eq=False)
 class TrainingSet:
-    """What a learner trains on: a frame of ``id``, ``features`` and ``label``, and its dimensions.
+    """What a learner trains on: the ``source`` rows that meet a SQL ``condition``, with a SQL feature ``vector``.
 
     Class labels are the numbers ``0 .. n_classes - 1``, and ``class_sizes`` counts the rows of each.
     """
 
-    frame: DataFrame
+    source: LabelledRows
+    condition: str
+    vector: str
     n_rows: int
     n_features: int
     class_sizes: Sequence[int] = ()
     _results: dict[Hashable, Any] = field(default_factory=dict, repr=False)
     _locks: dict[Hashable, threading.Lock] = field(default_factory=dict, repr=False)
 
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The rows as ``id``, ``features`` and ``label``."""
+        return self.source.featured(self.condition, self.vector)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that holds the rows."""
+        return self.source.rows.sparkSession
+
     @property
     def n_classes(self) -> int:
         """The number of classes; 0 for regression."""
@@ -68,16 +83,29 @@ class TrainingSet:
             return self._results[name]
 
 
+def side_by_side(sets: Sequence[TrainingSet], mixed: bool = False) -> DataFrame:
+    """The label and, for each set of the same source, the features or NULL; optionally in random order."""
+    source = sets[0].source
+    vectors = (f"CASE WHEN {data.condition} THEN {data.vector} END AS x{index}" for index, data in enumerate(sets))
+    return (source.mixed() if mixed else source.rows).selectExpr("_label", *vectors)
+
+
 def _partition_count(n_rows: int, n_columns: int) -> int:
     """Depends on the data alone, never on the cluster. Small tables still get a few tasks."""
-    return max(2, min(math.ceil(n_rows / 4_096), 8), math.ceil(n_rows * n_columns / _VALUES_PER_PARTITION))
+    wanted = max(2, min(math.ceil(n_rows / 4_096), 8), math.ceil(n_rows * n_columns / _VALUES_PER_PARTITION))
+    return min(wanted, _MAX_PARTITIONS)
+
+
+def _mixed(rows: DataFrame, n_partitions: int) -> DataFrame:
+    return rows.repartition(n_partitions, "_id").sortWithinPartitions(F.xxhash64("_id"))
 
 
 class LabelledRows:
     """The labelled rows of a table, cached once for all folds and models; use it in a ``with`` statement.
 
-    Rows are partitioned and ordered by a hash of their key, so that resampling, mini-batches and the order of
-    floating-point sums are the same whatever the layout of the input files.
+    Up to about a billion values, rows are dealt and ordered by a hash of their key. That spreads a few files
+    over all cores, and makes every result independent of the file layout down to the last bit. A larger table
+    keeps its partitions, since it has enough of them and the shuffle would cost more than most fits.
     """
 
     def __init__(
@@ -106,13 +134,10 @@ class LabelledRows:
         else:
             rows, identifier = with_lots(rows, key, seed=0), LOT
         label = class_number(quoted(target), self.classes) if self.classes else finite_number(df.schema[target])
-        n_partitions = _partition_count(sum(n for _, _, n in self._counts), len(inputs) + 1)
-        self.rows = (
-            with_expressions(rows, {"_id": identifier, "_label": label}, drop=LOT)
-            .repartition(n_partitions, "_id")
-            .sortWithinPartitions(F.xxhash64("_id"))
-            .persist()
-        )
+        rows = with_expressions(rows, {"_id": identifier, "_label": label}, drop=LOT)
+        self._n_partitions = _partition_count(sum(n for _, _, n in self._counts), len(inputs) + 1)
+        self._is_mixed = self._n_partitions <= _MAX_MIXED_PARTITIONS
+        self.rows = (_mixed(rows, self._n_partitions) if self._is_mixed else rows.coalesce(self._n_partitions)).persist()
 
     def __enter__(self) -> LabelledRows:
         return self
@@ -124,10 +149,13 @@ class LabelledRows:
         """Drop the cache."""
         self.rows.unpersist()
 
-    def _featured(self, preprocessor: PreprocessorModel, condition: str) -> DataFrame:
-        if not preprocessor.encodings:
-            raise ValueError("No column is usable as a feature")
-        return preprocessor.transform(self.rows.where(condition)).selectExpr("_id AS id", FEATURES, "_label AS label")
+    def mixed(self) -> DataFrame:
+        """The rows in an order that is random but repeatable."""
+        return self.rows if self._is_mixed else _mixed(self.rows, self._n_partitions)
+
+    def featured(self, condition: str, vector: str) -> DataFrame:
+        """``id``, ``features`` and ``label`` of the rows that meet a condition."""
+        return self.rows.where(condition).selectExpr("_id AS id", f"{vector} AS {FEATURES}", "_label AS label")
 
     def training_set(self, preprocessor: PreprocessorModel, held_out: int = -1) -> TrainingSet:
         """All rows, or those outside one fold, with their features."""
@@ -136,9 +164,11 @@ class LabelledRows:
             sizes[name] += n * (fold != held_out)
         if not sizes.total():
             raise ValueError(f"No row is left to train on outside fold {held_out}")
-        frame = self._featured(preprocessor, f"_fold != {held_out}")
-        return TrainingSet(frame, sizes.total(), len(preprocessor.feature_names), [sizes[c] for c in self.classes])
+        if not preprocessor.encodings:
+            raise ValueError("No column is usable as a feature")
+        dimensions = sizes.total(), len(preprocessor.feature_names), [sizes[name] for name in self.classes]
+        return TrainingSet(self, f"_fold != {held_out}", preprocessor.vector(self.rows), *dimensions)
 
     def held_out(self, preprocessor: PreprocessorModel, fold: int) -> DataFrame:
         """``id``, ``features`` and ``label`` of the rows in one fold."""
-        return self._featured(preprocessor, f"_fold = {fold}")
+        return self.featured(f"_fold = {fold}", preprocessor.vector(self.rows))

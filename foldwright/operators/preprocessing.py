@@ -151,16 +151,17 @@ class PreprocessorModel(Persistable, Model):
         if not self.encodings:
             warnings.warn("No column is usable as a feature; the rows pass through unchanged", stacklevel=3)
             return dataset
-        featured = with_expressions(dataset, {FEATURES: self._vector(dataset)})
+        featured = with_expressions(dataset, {FEATURES: self.vector(dataset)})
         return featured.withMetadata(FEATURES, {"feature_names": self.feature_names})
 
     def transform_to_rows(self, df: DataFrame, keep: Names) -> DataFrame:
         """The features in long form: one row ``(*keep, feature, value)`` per input row and feature."""
         kept = all_quoted(as_names(keep))
-        values = df.selectExpr(*kept, f"posexplode({self._vector(df)}) AS (_place, value)")
+        values = df.selectExpr(*kept, f"posexplode({self.vector(df)}) AS (_place, value)")
         return values.selectExpr(*kept, f"string({literal(self.feature_names)}[_place]) AS feature", "value")
 
-    def _vector(self, df: DataFrame) -> str:
+    def vector(self, df: DataFrame) -> str:
+        """SQL for the feature vector of a row of ``df``."""
         vectors = [encoding.vector(df.schema[encoding.column]) for encoding in self.encodings]
         return f"concat({', '.join(vectors)})" if vectors else "array_repeat(0D, 0)"
 

@@ -37,8 +37,9 @@ def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     tile = ("cell", "known_part", "visit_part")
 
     def tiled(side: DataFrame, own: str, identifier: str, other: str) -> GroupedData:
+        # Both sides may stem from one table, and a cogroup needs their columns to be distinct attributes.
         tiles = side.join(loads, "cell").selectExpr(
-            *side.columns,
+            *(f"`{name}` AS `{name}`" for name in side.columns),
             f"int(pmod(xxhash64({identifier}), {own}_parts)) AS {own}_part",
             f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
         )

@@ -1,17 +1,22 @@
-"""Repeated aggregation passes over training rows, for the learners that Spark ML lacks.
+"""Repeated aggregation passes over training rows, shared by all folds and settings that train together.
 
 The rows stay on the executors as cached numpy blocks. A pass maps every block to a small summary (a gradient,
-a histogram) and adds the summaries up a tree. This is the library's only use of RDDs: a learner makes hundreds
-of passes, and a DataFrame would be planned and converted to Arrow anew for each of them.
+a histogram) and adds the summaries up a tree. This is the library's only use of RDDs: a learner makes up to
+hundreds of passes, and a DataFrame would be planned and converted to Arrow anew for each of them.
+
+A *fit* is a generator that yields the passes it needs, is sent their results and returns its model. Written
+that way, the next pass of every fit goes into one Spark job, so five folds take no more jobs than one.
 """
 
 from __future__ import annotations
 
-import functools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
+from functools import partial, reduce
 from operator import itemgetter
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +24,15 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from foldwright import storage
-from foldwright.functions.vectors import to_matrix
 
-FAN_IN = 32
+FAN_IN = 16
 
-_UPDATES_PER_CACHE = 5
-_CACHES_PER_CHECKPOINT = 12
+_UPDATES_PER_CACHE = 6
+_CACHES_PER_CHECKPOINT = 10
 
 
 class Block(NamedTuple):
-    """The rows of one Arrow batch: features, labels, and whatever a learner keeps per row."""
+    """The rows of one Arrow batch: features, labels, and whatever a fit keeps per row."""
 
     x: np.ndarray
     y: np.ndarray
@@ -40,83 +44,135 @@ def add(left: Any, right: Any) -> Any:
     return tuple(map(add, left, right)) if isinstance(left, tuple) else left + right
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            x, y = to_matrix(batch["features"]), batch["label"].to_numpy()
-            yield pa.record_batch({"x": [x.tobytes()], "y": [y.tobytes()]})
+class Pass(NamedTuple):
+    """Asks for the merged summaries of all blocks."""
+
+    summarize: Callable[[Block], Any]
+    merge: Callable[[Any, Any], Any] = add
+
+
+class Update(NamedTuple):
+    """Changes every block for the fit's later passes."""
+
+    change: Callable[[Block], Block]
 
 
-def _unpack(row) -> Block:
-    y = np.frombuffer(row.y)
-    return Block(np.frombuffer(row.x).reshape(len(y), -1), y)
+Result = TypeVar("Result")
+Fit = Generator[Pass | Update, Any, Result]
 
 
-def _apply(updates: Iterable[Callable[[Block], Block]], block: Block) -> Block:
-    for update in updates:
-        block = update(block)
-    return block
+def mean_and_deviation(values: Callable[[Block], np.ndarray]) -> Fit[tuple[float, float]]:
+    """The mean and the population deviation (1 if constant) of some values of all blocks."""
+    count, total = yield Pass(lambda block: (values(block).size, values(block).sum()))
+    mean = float(total / count)
+    squares = yield Pass(lambda block: ((values(block) - mean) ** 2).sum())
+    return mean, math.sqrt(squares / count) or 1.0
 
 
-def _merge_in_order(merge: Callable, numbered: Iterable[tuple[int, Any]]) -> Any:
-    return functools.reduce(merge, (summary for _, summary in sorted(numbered, key=itemgetter(0))))
+def run_fits(frame: DataFrame, fits: Sequence[tuple[int, Fit[Result]]], cache: bool = True) -> list[Result]:
+    """Run fits to their end and return their results.
 
+    ``frame`` holds the label and then one or more feature columns, each NULL for the rows that it leaves out.
+    Every fit comes with the number of its feature column. Fits that make a single pass need no ``cache``.
+    """
+    results, answers = {}, dict.fromkeys(range(len(fits)))
+    with closing(_Blocks(frame, [column for column, _ in fits], cache)) as blocks:
+        while answers:
+            passes = {}
+            for number, answer in answers.items():
+                _, fit = fits[number]
+                try:
+                    step = fit.send(answer)
+                    while isinstance(step, Update):
+                        blocks.update(number, step.change)
+                        step = next(fit)
+                    passes[number] = step
+                except StopIteration as end:
+                    results[number] = end.value
+            answers = blocks.aggregate(passes) if passes else {}
+    return [results[number] for number in range(len(fits))]
 
-class RowBlocks:
-    """The ``features`` and ``label`` columns of a frame as blocks, which a ``with`` statement keeps cached."""
 
-    def __init__(self, frame: DataFrame):
+class _Blocks:
+    """An RDD with one element per Arrow batch, which maps the number of each fit to the fields of its block."""
+
+    def __init__(self, frame: DataFrame, columns: Sequence[int], cache: bool):
         storage.shared_folder(frame.sparkSession)
-        packed = frame.select("features", "label").mapInArrow(_pack, "x binary, y binary")
-        self._blocks: RDD = packed.rdd.map(_unpack)
-        self._updates: list[Callable[[Block], Block]] = []
-        self._superseded: list[RDD] = []
+        packed = frame.mapInArrow(_pack, "x array<binary>, y array<binary>")
+        self._rdd: RDD = packed.rdd.map(partial(_unpack, columns))
+        self._cache = cache
+        self._cached: list[RDD] = []
+        self._changes: dict[int, list[Callable[[Block], Block]]] = defaultdict(list)
         self._generation = 0
 
-    def __enter__(self) -> RowBlocks:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._superseded.append(self._blocks)
-        self._release_superseded()
-
-    def update(self, change: Callable[[Block], Block], cache: bool = False) -> None:
-        """Change every block. Passes replay a few cheap changes; after that, or on request, they are cached."""
-        self._updates.append(change)
-        if cache or len(self._updates) == _UPDATES_PER_CACHE:
-            self._superseded.append(self._blocks)
-            changed = self._blocks.map(functools.partial(_apply, self._updates))
-            self._blocks, self._updates = changed.persist(StorageLevel.MEMORY_AND_DISK), []
-            self._generation += 1
-            if self._generation % _CACHES_PER_CHECKPOINT == 0:
-                self._blocks.checkpoint()
-
-    def aggregate(self, summarize: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
-        """Merge the summaries of all blocks, always in the same order, so that reruns agree to the last bit."""
-        updates, fan_in = list(self._updates), FAN_IN
-
-        def summarize_partition(index: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Any]]:
-            summaries = (summarize(_apply(updates, block)) for block in blocks)
-            for first in summaries:
-                yield index, functools.reduce(merge, summaries, first)
-
-        summaries = self._blocks.mapPartitionsWithIndex(summarize_partition)
-        width = self._blocks.getNumPartitions()
+    def update(self, fit: int, change: Callable[[Block], Block]) -> None:
+        self._changes[fit].append(change)
+
+    def aggregate(self, passes: Mapping[int, Pass]) -> dict[int, Any]:
+        """Summaries are always merged in the same order, so that reruns agree to the last bit."""
+        replayed = max(map(len, self._changes.values()), default=0)
+        if self._cache and (not self._cached or replayed >= _UPDATES_PER_CACHE):
+            self._cache_changes(set(passes))
+        merge = partial(_merge_per_fit, {fit: each.merge for fit, each in passes.items()})
+        summaries = self._rdd.mapPartitionsWithIndex(partial(_summarize_partition, passes, self._changes, merge))
+        width, fan_in = self._rdd.getNumPartitions(), FAN_IN
         while width > fan_in:
             width = math.ceil(width / fan_in)
             groups = summaries.groupBy(lambda numbered: numbered[0] // fan_in, width, int)
-            summaries = groups.mapValues(functools.partial(_merge_in_order, merge))
-        total = _merge_in_order(merge, summaries.collect())
-        self._release_superseded()
-        return total
-
-    def mean_and_deviation(self, values: Callable[[Block], np.ndarray]) -> tuple[float, float]:
-        """The mean and the population deviation (1 if constant) of some values of all blocks."""
-        count, total = self.aggregate(lambda block: (values(block).size, values(block).sum()))
-        mean = float(total / count)
-        return mean, math.sqrt(self.aggregate(lambda block: ((values(block) - mean) ** 2).sum()) / count) or 1.0
-
-    def _release_superseded(self) -> None:
-        while self._superseded:
-            self._superseded.pop().unpersist()
+            summaries = groups.mapValues(partial(_merge_in_order, merge))
+        totals = _merge_in_order(merge, summaries.collect())
+        self._release(keep=1)
+        return totals
+
+    def close(self) -> None:
+        self._release(keep=0)
+
+    def _cache_changes(self, running: set[int]) -> None:
+        self._rdd = self._rdd.map(partial(_changed, running, self._changes)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self._rdd)
+        self._changes = defaultdict(list)
+        self._generation += 1
+        if self._generation % _CACHES_PER_CHECKPOINT == 0:
+            self._rdd.checkpoint()
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels, *features = batch.columns
+        x = [column.flatten().to_numpy().tobytes() for column in features]
+        y = [labels.filter(column.is_valid()).to_numpy().tobytes() for column in features]
+        yield pa.record_batch({"x": [x], "y": [y]})
+
+
+def _unpack(columns: Sequence[int], row) -> dict[int, tuple]:
+    labels = [np.frombuffer(y) for y in row.y]
+    features = [np.frombuffer(x).reshape(len(y), -1) if len(y) else None for x, y in zip(row.x, labels)]
+    return {fit: (features[at], labels[at]) for fit, at in enumerate(columns) if len(labels[at])}
+
+
+def _changed(fits: Iterable[int], changes: Mapping[int, Sequence[Callable]], blocks: Mapping[int, tuple]) -> dict:
+    return {
+        fit: tuple(reduce(lambda block, change: change(block), changes.get(fit, ()), Block(*blocks[fit])))
+        for fit in fits
+        if fit in blocks
+    }
+
+
+def _summarize_partition(
+    passes: Mapping[int, Pass], changes: Mapping, merge: Callable, index: int, batches: Iterator[dict]
+) -> Iterator[tuple[int, dict]]:
+    current = (_changed(passes, changes, blocks) for blocks in batches)
+    summaries = ({fit: passes[fit].summarize(Block(*block)) for fit, block in each.items()} for each in current)
+    yield index, reduce(merge, summaries, {})
+
+
+def _merge_per_fit(merges: Mapping[int, Callable], left: dict, right: dict) -> dict:
+    return left | right | {fit: merges[fit](left[fit], right[fit]) for fit in left.keys() & right.keys()}
+
+
+def _merge_in_order(merge: Callable, numbered: Iterable[tuple[int, dict]]) -> dict:
+    return reduce(merge, (summary for _, summary in sorted(numbered, key=itemgetter(0))))
