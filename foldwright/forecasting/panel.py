@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.columns import Names, as_names, finite_number
 from foldwright.functions.sql import all_quoted, array, quoted
+from foldwright.plans.concurrency import shuffle_partitions
 
 
 class _Frequency(NamedTuple):
@@ -103,10 +104,8 @@ class Panel:
         ``x`` holds the regressors period by period, with 0 for a missing one.
         """
         x = array(f"coalesce({name}, 0D)" for name in all_quoted(regressors))
-        # A fixed number of partitions: fitting is heavy per byte, so Spark should not merge small ones.
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            self.rows.repartition(partitions, "series")
+            self.rows.repartition(shuffle_partitions(self.rows), "series")
             .groupBy("series")
             .agg(F.expr(f"sort_array(collect_list(struct(period, y, CAST({x} AS ARRAY<DOUBLE>) AS x))) AS steps"))
             .selectExpr("series", "steps.period", "steps.y", "flatten(steps.x) AS x")

@@ -6,12 +6,12 @@ everywhere, and arithmetic treats the infinities as missing too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from foldwright.functions.sql import quoted
+from foldwright.functions.sql import array, in_small_methods, quoted
 
 NUMBER_TYPES = (T.NumericType, T.DayTimeIntervalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -43,14 +43,31 @@ def finite(number: str) -> str:
     return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
 
 
-def finite_number(field: T.StructField) -> str:
-    """A column as a finite double or NULL; durations count in seconds."""
+def as_double(field: T.StructField) -> str:
+    """A column as a double; durations count in seconds."""
     column = quoted(field.name)
     if isinstance(field.dataType, T.DayTimeIntervalType):
-        return f"double(CAST(CAST({column} AS INTERVAL SECOND) AS DECIMAL(25, 6)))"
-    if isinstance(field.dataType, (T.IntegralType, T.DecimalType)):
-        return f"double({column})"
-    return finite(f"double({column})")
+        column = f"CAST(CAST({column} AS INTERVAL SECOND) AS DECIMAL(25, 6))"
+    return f"double({column})"
+
+
+def finite_number(field: T.StructField) -> str:
+    """A column as a finite double or NULL."""
+    always_finite = isinstance(field.dataType, (T.IntegralType, T.DecimalType, T.DayTimeIntervalType))
+    return as_double(field) if always_finite else finite(as_double(field))
+
+
+def explode_vector(df: DataFrame, vector: str, *keep: str) -> DataFrame:
+    """One row per input row and entry of a non-empty array: the SQL in ``keep``, ``place`` and ``value``."""
+    vectors = df.selectExpr(*keep, f"{vector} AS _vector")
+    # The outer form spares a filter for empty arrays, which would compute the vector a second time.
+    return vectors.selectExpr("*", "posexplode_outer(_vector) AS (place, value)").drop("_vector")
+
+
+def stack_numbers(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per input row and column: the SQL in ``keep``, the column's ``place`` and its finite ``value``."""
+    numbers = in_small_methods(array(as_double(df.schema[name]) for name in columns), len(columns))
+    return with_expressions(explode_vector(df, numbers, *keep), {"value": finite("value")})
 
 
 def present_value(field: T.StructField) -> str:

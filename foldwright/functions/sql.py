@@ -11,6 +11,9 @@ from typing import Any
 
 import numpy as np
 
+# About how many computed entries of an array fit into one generated method that the JVM still compiles.
+ENTRIES_PER_METHOD = 16
+
 # Quotes, backslashes and control characters, and "$" because Spark substitutes ${...} before it parses.
 _NEEDS_ESCAPE = re.compile(r"['\\$\x00-\x1f]")
 
@@ -54,6 +57,15 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def in_small_methods(doubles: str, n_entries: int) -> str:
+    """The same array of doubles, for a projection that computes ``n_entries`` numbers in all.
+
+    Whole-stage code generation puts a projection into one method, and the JVM does not compile methods beyond
+    8,000 bytes, which makes them many times slower. A lambda makes Spark generate small methods instead.
+    """
+    return f"concat({doubles}, filter(array(0D), _nothing -> false))" if n_entries > ENTRIES_PER_METHOD else doubles
+
+
 def is_in(value: str, constants: Iterable[Any]) -> str:
     """Membership in a set of constants, which may be empty."""
     listed = ", ".join(literal(constant) for constant in constants)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from foldwright import storage
 from foldwright.forecasting import panel
+from foldwright.forecasting.arima import ArimaModel
 from foldwright.forecasting.autoregression import first_order_forecast
-from foldwright.jobs.tables import read_table
+from foldwright.jobs.tables import output_folder, read_table
 from foldwright.models.registry import TIME_SERIES, build_model, default_param_grid
 
 TWO_WEEKS = 14
@@ -31,6 +32,17 @@ def ar1_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select("series_id", "differenced", "step", "ds", "n_pairs", "phi", "forecast")
 
 
+def arima_fit_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Coefficients and fit measures of ARIMA(1,1,1) for every series with a value; saves the models.
+
+    A series too short to fit has zero coefficients and no measures.
+    """
+    path = storage.join(output_folder(spark, output_dir, "arima"), "model")
+    build_model("arima", TIME_SERIES, order=(1, 1, 1)).fit(_demand(spark, data_dir)).save(path)
+    measures = ["n_used", "variance", "log_likelihood", "aic"]
+    return ArimaModel.load(path).summary().selectExpr("series_id", "ar[0] AS ar_1", "ma[0] AS ma_1", *measures)
+
+
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks ahead by whichever default ARIMA order has the lowest AIC on the series.
 

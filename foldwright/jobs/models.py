@@ -28,12 +28,14 @@ from foldwright.models.pipeline import FittedPipeline, TabularPipeline
 from foldwright.models.registry import build_model, default_param_grid
 from foldwright.models.training_set import LabelledRows
 from foldwright.operators.approximate_neighbours import approximate_neighbours
+from foldwright.operators.evaluation import evaluate_model
 from foldwright.operators.features import auto_feature_engineering
 from foldwright.operators.lags import add_lag_features
 from foldwright.operators.metrics import regression_metrics
 from foldwright.operators.preprocessing import Preprocessor, build_preprocessor
 from foldwright.operators.splitting import FOLD, SPLIT, split_rows
 from foldwright.operators.target import CLASSIFICATION, REGRESSION, decode_label, is_labelled
+from foldwright.plans.concurrency import map_concurrently
 from foldwright.plans.small_tables import local_frame
 from foldwright.tuning.cross_validation import grid_settings
 
@@ -258,6 +260,21 @@ def text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, "subscribers", "logistic_regression", include_text=True)
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric of a linear baseline on the test rows of each labelled table: the mark that tuning must beat."""
+
+    def evaluate(table: str) -> list[tuple]:
+        task = TASK_OF_TABLE[table]
+        model = "logistic_regression" if task == CLASSIFICATION else "ridge"
+        _, scored = _hold_out(spark, data_dir, table, model)
+        outputs = [name for name in (TARGET, "prediction", "probability") if name in scored.columns]
+        tested = storage.checkpoint(scored.where(f"{SPLIT} = 'test'").select(*outputs))
+        return [(table, model, *measured) for measured in evaluate_model(tested, task, *outputs).items()]
+
+    rows = [row for found in map_concurrently(spark, evaluate, TASK_OF_TABLE) for row in found]
+    return local_frame(spark, rows, "table_name string, model string, metric string, value double")
+
+
 def engineered_features_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dwelling's price by ridge regression on its features and their automatic products."""
     dwellings = auto_feature_engineering(read_table(spark, data_dir, "dwellings"), TARGET, KEY)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright import storage
-from foldwright.functions.sql import all_quoted, array, literal, quoted
+from foldwright.functions.columns import explode_vector
+from foldwright.functions.sql import all_quoted, array, in_small_methods, literal, quoted
 from foldwright.operators.target import is_labelled
 
 KEY, TARGET = "row_id", "target"
@@ -60,6 +61,6 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def one_row_per_feature(df: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Turn feature columns into rows ``(*keep, feature, value)``."""
-    values = f"CAST({array(f'double({quoted(name)})' for name in features)} AS ARRAY<DOUBLE>)"
-    rows = df.selectExpr(*all_quoted(keep), f"posexplode({values}) AS (_place, value)")
-    return rows.selectExpr(*all_quoted(keep), f"string({literal(list(features))}[_place]) AS feature", "value")
+    vector = in_small_methods(array(f"double({quoted(name)})" for name in features), len(features))
+    rows = explode_vector(df, vector, *all_quoted(keep))
+    return rows.selectExpr(*all_quoted(keep), f"{literal(list(features))}[place] AS feature", "value")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwright.functions.columns import Names, as_names, finite_number, with_expressions
-from foldwright.functions.sql import all_quoted, quoted
+from foldwright.functions.sql import all_quoted, in_small_methods, quoted
 from foldwright.operators.preprocessing import FEATURES, PreprocessorModel
 from foldwright.operators.target import CLASSIFICATION, MAX_CLASSES, class_number, is_labelled
 from foldwright.plans.lots import LOT, share_cutoff, with_lots
@@ -84,10 +84,12 @@ class TrainingSet:
 
 
 def side_by_side(sets: Sequence[TrainingSet], mixed: bool = False) -> DataFrame:
-    """The label and, for each set of the same source, the features or NULL; optionally in random order."""
-    source = sets[0].source
-    vectors = (f"CASE WHEN {data.condition} THEN {data.vector} END AS x{index}" for index, data in enumerate(sets))
-    return (source.mixed() if mixed else source.rows).selectExpr("_label", *vectors)
+    """The label and, for each set of the same source, the features and whether the row is in it."""
+    columns, n_features = ["_label"], sum(data.n_features for data in sets)
+    for index, data in enumerate(sets):
+        vector = in_small_methods(data.vector, n_features)
+        columns += [f"{vector} AS features_{index}", f"{data.condition} AS is_in_{index}"]
+    return (sets[0].source.mixed() if mixed else sets[0].source.rows).selectExpr(*columns)
 
 
 def _partition_count(n_rows: int, n_columns: int) -> int:

@@ -14,7 +14,6 @@ import dataclasses
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.vectors import hashed, in_chunks, to_matrix
 from foldwright.models.trees.nodes import NODE_FIELDS, Trees
 from foldwright.models.trees.splits import N_BINS, Histogram, SplitRule, bin_numbers
+from foldwright.plans.concurrency import shuffle_partitions
 
 # A node is finished in one task if its rows hold at most this many values.
 MAX_SUBTREE_VALUES = 2_000_000
@@ -202,11 +202,9 @@ def _as_row(grow: Callable[[int, pa.Table], Trees], rows: pa.Table) -> pa.Table:
 
 
 def _grow_per_group(df: DataFrame, n_groups: int, grow: Callable[[int, pa.Table], Trees]) -> list[Trees]:
-    """Apply ``grow`` to each ``group``. The partitions are fixed, since the work per byte is high."""
-    n_partitions = min(n_groups, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    as_row = partial(_as_row, grow)
-    grouped = df.repartitionById(n_partitions, "group").groupBy("group")
-    table = grouped.applyInArrow(lambda rows: as_row(rows), _PART_COLUMNS).toArrow()
+    """Apply ``grow`` to each ``group`` on the executors, and fetch the nodes."""
+    grouped = df.repartitionById(min(n_groups, shuffle_partitions(df)), "group").groupBy("group")
+    table = grouped.applyInArrow(lambda rows: _as_row(grow, rows), _PART_COLUMNS).toArrow()
 
     def part(index: int) -> Trees:
         arrays = {name: table[name][index].values.to_numpy() for name in NODE_FIELDS}

@@ -9,19 +9,30 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwright.functions.columns import Names, as_names, finite_number, present_value
+from foldwright.functions.columns import (
+    Names,
+    as_names,
+    columns_except,
+    columns_of_type,
+    finite_number,
+    nan_to_null,
+    present_value,
+    with_expressions,
+)
 from foldwright.functions.sql import all_quoted, combine, literal, quoted
+from foldwright.functions.vectors import in_chunks
 
 SLOTS = ("number", "moment", "text")
 IS_PRESENT = "(number IS NOT NULL OR moment IS NOT NULL OR text IS NOT NULL)"
 SHOWN_TEXT = "CASE WHEN number IS NULL THEN coalesce(left(string(moment), 19), text) END"
 
 _SHOWN = ("number AS number_value", f"{SHOWN_TEXT} AS text_value")
+_ROWS_PER_REDUCTION = 250_000
 _PROBED_ROWS = 1_000
 _PROBED_KEY_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampNTZType)
 
@@ -81,9 +92,7 @@ def top_values(df: DataFrame, columns: Names = None, top: int = 5) -> DataFrame:
     return most_frequent(value_counts(df, as_names(columns) or df.columns), top)
 
 
-def approximate_top_values(
-    df: DataFrame, columns: Names = None, top: int = 5, error: float = 0.001
-) -> DataFrame:
+def approximate_top_values(df: DataFrame, columns: Names = None, top: int = 5, error: float = 0.001) -> DataFrame:
     """Like ``top_values``, with counts too low by at most ``error`` times the column's present values.
 
     Each task keeps a Misra-Gries summary of ``1 / error`` values per column, so the shuffle does not grow
@@ -91,26 +100,29 @@ def approximate_top_values(
     """
     if not 0 < error < 1:
         raise ValueError("error must lie between 0 and 1")
-    capacity = max(math.ceil(1 / error), top)
-    keys = ["column_name", *SLOTS]
-
-    def reduced(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        counts = pd.concat(parts).groupby(keys, dropna=False, sort=False, as_index=False)["n"].sum()
-        counts = counts.sort_values("n", ascending=False, kind="stable")
-        place = counts.groupby("column_name").cumcount()
-        first_dropped = counts["n"].where(place == capacity, 0).groupby(counts["column_name"]).transform("max")
-        return counts.assign(n=counts["n"] - first_dropped)[place < capacity]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        for batch in batches:
-            parts = [*parts, batch] if len(parts) < 32 else [reduced(parts), batch]
-        if parts:
-            yield reduced(parts)
-
-    values = stack_values(df, as_names(columns) or df.columns, keep=["1L AS n"]).where(IS_PRESENT)
-    summaries = values.mapInPandas(summarize, values.schema)
-    return most_frequent(summaries.groupBy(*keys).agg(F.expr("greatest(sum(n), 1) AS n")), top)
+    columns, capacity = as_names(columns) or df.columns, max(math.ceil(1 / error), top)
+    nested = columns_except(df, columns_of_type(df, T.AtomicType))
+    values = with_expressions(nan_to_null(df), {name: f"string({quoted(name)})" for name in nested})
+    values = values.select(*all_quoted(columns))
+    schema = T.StructType([*values.schema.toNullable(), T.StructField("_n", T.LongType())])
+    summaries = values.mapInArrow(lambda batches: _frequent_values(batches, capacity), schema)
+    counts = stack_values(summaries, columns, keep=["_n"]).groupBy("column_name", *SLOTS)
+    return most_frequent(counts.agg(F.expr("greatest(sum(_n), 1) AS n")), top)
+
+
+def _frequent_values(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Rows that each hold one value of one column, with its reduced count ``_n``."""
+    summaries: dict[str, pa.Table] = {}
+    for chunk in in_chunks(batches, _ROWS_PER_REDUCTION):
+        for name in chunk.column_names:
+            added = pa.table(chunk[name].drop_null().value_counts().flatten(), names=[name, "_n"])
+            merged = pa.concat_tables([summaries.get(name, added[:0]), added]).group_by(name, use_threads=False)
+            counts = merged.aggregate([("_n", "sum")]).sort_by([("_n_sum", "descending")])
+            first_dropped = counts["_n_sum"][capacity].as_py() if counts.num_rows > capacity else 0
+            kept = counts[:capacity]
+            summaries[name] = pa.table({name: kept[name], "_n": kept["_n_sum"].to_numpy() - first_dropped})
+    if summaries:
+        yield from pa.concat_tables(summaries.values(), promote_options="default").select([*summaries, "_n"]).to_batches()
 
 
 def first_values(df: DataFrame, columns: Names = None, order_by: Names = None, count: int = 7) -> DataFrame:
@@ -122,7 +134,7 @@ def first_values(df: DataFrame, columns: Names = None, order_by: Names = None, c
     columns, order_by = as_names(columns) or df.columns, as_names(order_by)
     if not order_by:
         df, order_by = df.withColumn("_stored_at", F.monotonically_increasing_id()), ["_stored_at"]
-    elif isinstance(df.schema[order_by[0]].dataType, _PROBED_KEY_TYPES):
+    if isinstance(df.schema[order_by[0]].dataType, _PROBED_KEY_TYPES):
         df = df.where(_may_be_among_first(df, columns, order_by[0], count))
     order = ", ".join([*(f"source.{name} NULLS LAST" for name in all_quoted(order_by)), *SLOTS])
     position = f"row_number() OVER (PARTITION BY column_name ORDER BY {order}) AS position"
@@ -134,6 +146,14 @@ def first_values(df: DataFrame, columns: Names = None, order_by: Names = None, c
     )
 
 
+def first_rows(df: DataFrame, order_by: Names, count: int) -> DataFrame:
+    """The first ``count`` rows by ``order_by``, or any rows without it."""
+    order_by = as_names(order_by)
+    if order_by and isinstance(df.schema[order_by[0]].dataType, _PROBED_KEY_TYPES):
+        df = df.where(f"{quoted(order_by[0])} IS NULL OR {_may_be_among_first(df, order_by[:1], order_by[0], count)}")
+    return (df.orderBy(*map(F.asc_nulls_last, all_quoted(order_by))) if order_by else df).limit(count)
+
+
 def _may_be_among_first(df: DataFrame, columns: Sequence[str], key: str, count: int) -> str:
     """A filter that keeps every wanted row and lets Parquet skip most others.
 

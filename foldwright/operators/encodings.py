@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from foldwright.functions.columns import finite_number, with_expressions
+from foldwright.functions.columns import finite_number, stack_numbers, with_expressions
 from foldwright.functions.dates import calendar_part, wall_clock
 from foldwright.functions.sql import array, literal, quoted
-from foldwright.operators.target import MISSING_CATEGORY
-from foldwright.plans.medians import summarize_numbers
+from foldwright.operators.target import MISSING_CATEGORY, class_number
+from foldwright.plans.medians import NumberSummary, summarize_numbers
 from foldwright.plans.scopes import Scopes
 from foldwright.plans.small_tables import collect_bounded
 
@@ -97,7 +97,7 @@ class OrdinalEncoding(Encoding):
     categories: list[str]
 
     def vector(self, field: StructField) -> str:
-        return array([f"double(array_position({literal(self.categories)}, {filled_category(field.name)}) - 1)"])
+        return array([class_number(filled_category(field.name), self.categories)])
 
 
 @dataclass(frozen=True)
@@ -144,12 +144,10 @@ def fit_numeric(
     fitted = [[] for _ in range(len(scopes))]
     if not columns:
         return fitted
-    numbers = array(finite_number(df.schema[name]) for name in columns)
-    values = scopes.spread(df.selectExpr(f"{scopes.fold} AS fold", f"posexplode({numbers}) AS (place, value)"))
-    fills = _fills(values.selectExpr(f"scope * {len(columns)} + place AS slot", "value"), strategy)
+    values = stack_numbers(df, columns, f"{scopes.fold} AS fold")
+    summaries = summarize_numbers(values, scopes) if strategy == "median" else _around_fill(values, scopes, strategy)
 
-    for slot, (present, missing, fill, gap, variance) in sorted(fills.items()):
-        scope, place = divmod(slot, len(columns))
+    for (scope, place), (present, missing, fill, gap, variance) in sorted(summaries.items()):
         # The filled column mixes the present values with copies of the fill, so its moments need no pass.
         share = present / (present + missing)
         deviation = math.sqrt(share * (variance + (1 - share) * gap * gap))
@@ -158,15 +156,12 @@ def fit_numeric(
     return fitted
 
 
-def _fills(values: DataFrame, strategy: str) -> dict[int, tuple[int, int, float, float, float]]:
-    """Per slot: present and missing values, the fill, the present mean above it, and the present variance."""
-    if strategy == "median":
-        summaries = summarize_numbers(values).items()
-        return {slot: (s.count, s.missing, s.median, s.mean_above_median, s.variance) for slot, s in summaries}
-
+def _around_fill(values: DataFrame, scopes: Scopes, strategy: str) -> dict[tuple[int, int], NumberSummary]:
+    """Like ``summarize_numbers``, around the fill of any other strategy."""
+    values, slot = scopes.spread(values), ["scope", "place"]
     mean = "coalesce(if(min(value) = max(value), min(value), avg(value)), 0D)"
     fill = {"mean": mean, APPROXIMATE_MEDIAN: "percentile_approx(value, 0.5, 10000)"}.get(strategy, "0D")
-    moments = values.groupBy("slot").agg(
+    moments = values.groupBy(*slot).agg(
         F.expr("count(value) AS present"),
         F.expr("count_if(value IS NULL) AS missing"),
         F.expr(f"{fill} AS fill"),
@@ -174,11 +169,11 @@ def _fills(values: DataFrame, strategy: str) -> dict[int, tuple[int, int, float,
         F.expr("coalesce(var_pop(value), 0D) AS variance"),
     )
     if strategy == "most_frequent":
-        counts = values.where("value IS NOT NULL").groupBy("slot", "value").count()
-        modes = counts.groupBy("slot").agg(F.expr("min(struct(-count, value)).value AS fill"))
-        moments = moments.drop("fill").join(modes, "slot")
+        counts = values.where("value IS NOT NULL").groupBy(*slot, "value").count()
+        modes = counts.groupBy(*slot).agg(F.expr("min(struct(-count, value)).value AS fill"))
+        moments = moments.drop("fill").join(modes, slot)
     rows = [row for row in moments.collect() if row.present or strategy == "constant"]
-    return {r.slot: (r.present, r.missing, r.fill, r.mean - r.fill, r.variance) for r in rows}
+    return {(r.scope, r.place): NumberSummary(r.present, r.missing, r.fill, r.mean - r.fill, r.variance) for r in rows}
 
 
 def impute(df: DataFrame, columns: Sequence[str], strategy: str = "median") -> DataFrame:

@@ -78,11 +78,13 @@ def add_polynomial_features(
     if len(terms) > max_terms:
         raise ValueError(f"Degree {degree} on {len(columns)} columns makes more than {max_terms} terms")
 
+    factors = {name: f"_factor_{index}" for index, name in enumerate(columns)}
+    filled = with_expressions(df, {factors[n]: f"coalesce({finite_number(df.schema[n])}, 0D)" for n in columns})
     added = {"poly__1": "1D"} if include_bias else {}
     for term in terms:
         label = " ".join(name if power == 1 else f"{name}^{power}" for name, power in Counter(term).items())
-        added[f"poly__{label}"] = " * ".join(f"coalesce({finite_number(df.schema[name])}, 0D)" for name in term)
-    return with_expressions(df, added, drop=columns if drop_original else None)
+        added[f"poly__{label}"] = " * ".join(factors[name] for name in term)
+    return with_expressions(filled, added, drop=[*factors.values(), *(columns if drop_original else [])])
 
 
 def add_date_features(

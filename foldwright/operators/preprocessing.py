@@ -10,8 +10,16 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from foldwright.functions.columns import NUMBER_TYPES, TIME_TYPES, Names, as_names, columns_of_type, with_expressions
-from foldwright.functions.sql import all_quoted, literal
+from foldwright.functions.columns import (
+    NUMBER_TYPES,
+    TIME_TYPES,
+    Names,
+    as_names,
+    columns_of_type,
+    explode_vector,
+    with_expressions,
+)
+from foldwright.functions.sql import all_quoted, in_small_methods, literal
 from foldwright.operators.encodings import (
     DateEncoding,
     Encoding,
@@ -157,13 +165,14 @@ class PreprocessorModel(Persistable, Model):
     def transform_to_rows(self, df: DataFrame, keep: Names) -> DataFrame:
         """The features in long form: one row ``(*keep, feature, value)`` per input row and feature."""
         kept = all_quoted(as_names(keep))
-        values = df.selectExpr(*kept, f"posexplode({self.vector(df)}) AS (_place, value)")
-        return values.selectExpr(*kept, f"string({literal(self.feature_names)}[_place]) AS feature", "value")
+        values = explode_vector(df if self.encodings else df.limit(0), self.vector(df), *kept)
+        return values.selectExpr(*kept, f"string({literal(self.feature_names)}[place]) AS feature", "value")
 
     def vector(self, df: DataFrame) -> str:
         """SQL for the feature vector of a row of ``df``."""
         vectors = [encoding.vector(df.schema[encoding.column]) for encoding in self.encodings]
-        return f"concat({', '.join(vectors)})" if vectors else "array_repeat(0D, 0)"
+        vector = f"concat({', '.join(vectors)})" if vectors else "array_repeat(0D, 0)"
+        return in_small_methods(vector, len(self.feature_names))
 
 
 def build_preprocessor(

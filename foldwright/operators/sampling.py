@@ -5,9 +5,10 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwright.functions.columns import Names
-from foldwright.plans.lots import LOT, LotRanking, lots_only, with_lots
+from foldwright.plans.lots import COPIES, LotRanking, lots_only, rows_up_to
 
 DEFAULT_SEED = 42
 
@@ -33,9 +34,10 @@ def exact_sample(df: DataFrame, fraction: float, seed: int = DEFAULT_SEED, key:
         if size == 0:
             return df.limit(0)
         cutoff = ranking.cutoffs({0: [size]})[0, size]
+        most_copies = 1 if key else lots.agg(F.max(COPIES)).first()[0]
     finally:
         lots.unpersist()
-    return with_lots(df, key, seed).where(f"{LOT} <= {cutoff}").drop(LOT)
+    return rows_up_to(df, key, seed, cutoff, most_copies)
 
 
 def approximate_sample(df: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:

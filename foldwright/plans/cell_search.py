@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foldwright.functions.vectors import grouped_lists, squared_distances, to_matrix
+from foldwright.plans.concurrency import shuffle_partitions
 
 NEIGHBOURS_TYPE = "array<struct<squared_distance double, id bigint, label double>>"
 MAX_GROUP_ROWS = 20_000
@@ -33,7 +34,6 @@ def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
         return side.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {MAX_GROUP_ROWS})) AS {name}_parts"))
 
     loads = parts(known, "known").join(parts(visits, "visit"), "cell")
-    partitions = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ("cell", "known_part", "visit_part")
 
     def tiled(side: DataFrame, own: str, identifier: str, other: str) -> GroupedData:
@@ -43,8 +43,7 @@ def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
             f"int(pmod(xxhash64({identifier}), {own}_parts)) AS {own}_part",
             f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
         )
-        # A fixed number of partitions: the work per byte is high, so Spark should not merge small ones.
-        return tiles.repartition(partitions, *tile).groupBy(*tile)
+        return tiles.repartition(shuffle_partitions(known), *tile).groupBy(*tile)
 
     groups = tiled(known, "known", "id", "visit").cogroup(tiled(visits, "visit", "query", "known"))
     schema = f"cell bigint, query bigint, neighbours {NEIGHBOURS_TYPE}"

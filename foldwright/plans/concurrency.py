@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
+"""Keeping the cluster busy: enough tasks per stage, and independent Spark jobs side by side."""
 
 from __future__ import annotations
 
@@ -7,12 +7,17 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small but costly ones."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
 ) -> list[Result]:

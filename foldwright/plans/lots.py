@@ -19,12 +19,13 @@ from foldwright.functions.columns import Names, as_names, with_expressions
 from foldwright.functions.sql import all_quoted, combine, is_in, literal
 from foldwright.plans.small_tables import collect_bounded
 
-LOT = "_lot"
+LOT, COPIES = "_lot", "_copies"
 MAX_STRATA = 1_000
 
 _FIRST_BITS = 8
 _REFINING_BITS = 10
 _COPIES_PER_CHUNK = 100_000
+_COPIES_TRIED_EARLY = 8
 
 
 def _hash(columns: list[str], seed: int) -> str:
@@ -50,7 +51,7 @@ def _draw_per_copy(df: DataFrame) -> DataFrame:
         .unionByName(further_chunks)
         .withColumn("_copy", F.expr(f"explode(sequence(_start, least(_start + {_COPIES_PER_CHUNK}, _copies) - 1))"))
         .withColumn(LOT, F.expr("xxhash64(_high, _low, _copy)"))
-        .drop("_high", "_low", "_copies", "_start", "_copy")
+        .drop("_high", "_low", "_start", "_copy")
     )
 
 
@@ -58,13 +59,24 @@ def with_lots(df: DataFrame, key: Names, seed: int) -> DataFrame:
     """Add the column ``LOT``: a projection given a unique ``key``, else one shuffle to tell copies apart."""
     if as_names(key):
         return with_expressions(df, {LOT: _hash(as_names(key), seed)})
-    return _draw_per_copy(df.selectExpr("*", *_fingerprints(df.columns, seed)))
+    return _draw_per_copy(df.selectExpr("*", *_fingerprints(df.columns, seed))).drop(COPIES)
+
+
+def rows_up_to(df: DataFrame, key: Names, seed: int, cutoff: int, most_copies: int) -> DataFrame:
+    """The rows whose lot is at most ``cutoff``. If no row has many copies, most others go before the shuffle."""
+    if not as_names(key) and most_copies <= _COPIES_TRIED_EARLY:
+        lots = (f"xxhash64(_high, _low, {copy}L) <= {cutoff}" for copy in range(most_copies))
+        marked = df.selectExpr("*", f"inline(array(struct({', '.join(_fingerprints(df.columns, seed))})))")
+        drawn = _draw_per_copy(marked.where(" OR ".join(lots))).drop(COPIES)
+    else:
+        drawn = with_lots(df, key, seed)
+    return drawn.where(f"{LOT} <= {cutoff}").drop(LOT)
 
 
 def lots_only(df: DataFrame, key: Names, seed: int) -> DataFrame:
-    """The same lots as ``with_lots`` gives, without carrying the rows through a shuffle."""
+    """The lots of ``with_lots`` and each row's number of ``COPIES``, without carrying the rows through a shuffle."""
     if as_names(key):
-        return with_lots(df, key, seed).select(LOT)
+        return with_lots(df, key, seed).select(LOT, F.lit(1).alias(COPIES))
     return _draw_per_copy(df.selectExpr(*_fingerprints(df.columns, seed)))
 
 

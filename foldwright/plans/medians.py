@@ -1,96 +1,144 @@
-"""Exact medians and moments of many columns at once, in bounded memory.
+"""Exact medians and moments of many columns and folds at once, in bounded memory.
 
-Spark's exact ``median`` holds every distinct value in one task. Here a quantile sketch brackets the middle,
-and a second pass counts what lies below the bracket and fetches only what lies inside. Beyond some thirty
-million values further passes narrow the bracket first, each about 200-fold. No value is ever shuffled.
+Spark's exact ``median`` holds every distinct value in one task. Here one pass counts the values per bucket of a
+logarithmic scale, which shows the bucket that holds the middle, and each further pass splits only that bucket.
+A million values take two passes and a trillion four. All passes are plain hash aggregates whose counts add up
+over folds, so no value is sorted or repeated per fold.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import literal
+from foldwright.plans.scopes import Scopes
 
-_ACCURACY = 10_000
-_MARGIN = 3 / _ACCURACY
-_GRID = 1_000
+# A bucket of at most this many values is counted value by value, and a larger one in ``PARTS_PER_BUCKET`` parts.
+MAX_LISTED_VALUES = 20_000
+PARTS_PER_BUCKET = 4_096
 
+# Buckets about 3% wide, numbered in the order of the values; no double has a logarithm below -745.
+_LOG_BUCKET = "if(value = 0, 0D, sign(value) * floor(32 * (ln(abs(value)) + 746)))"
+_OUTSIDE, _MISSING = -1, -2
 
-@dataclass(frozen=True)
-class NumberSummary:
-    """Statistics of a set of numbers. The mean is kept as an offset, which is precise far from zero too."""
 
-    count: int
+class NumberSummary(NamedTuple):
+    """Statistics of a set of numbers. The mean is kept as an offset from ``centre``, which is precise far from 0."""
+
+    present: int
     missing: int
-    median: float
-    mean_above_median: float
+    centre: float
+    mean_above_centre: float
     variance: float
 
 
-class _Bracket(NamedTuple):
-    """Bounds on both middle values of ``count`` numbers, with at most ``inside`` numbers strictly between."""
+class _Span(NamedTuple):
+    """The ``size`` values of a column from ``low`` to ``high``, over all folds."""
 
-    count: int
     low: float
     high: float
-    inside: float
-
+    size: int = 1
 
-def summarize_numbers(values: DataFrame, max_fetched: int = 20_000) -> dict[int, NumberSummary]:
-    """Summarize the non-null ``value`` column for each ``slot``, a small number that names a column."""
-    middle = f"percentile_approx(value, {literal([0.5 - _MARGIN, 0.5 + _MARGIN])}, {_ACCURACY})"
-    sketches = values.groupBy("slot").agg(F.count("*"), F.count("value"), F.expr(middle)).collect()
-    missing = {slot: total - n for slot, total, n, _ in sketches}
-    brackets = {slot: _Bracket(n, *bounds, 2 * _MARGIN * n) for slot, _, n, bounds in sketches if n}
-    if not brackets:
-        return {}
 
-    while max(bracket.inside for bracket in brackets.values()) > max_fetched:
-        grid = literal([step / _GRID for step in range(_GRID + 1)])
-        sketch = f"percentile_approx(inside, {grid}, {_ACCURACY}) AS grid"
-        rows = _aggregate_around(values, brackets, "count(inside) AS inside", sketch)
-        brackets = {row.slot: _narrowed(brackets[row.slot], row) for row in rows}
-
-    moments = ["avg(value - low) AS mean_above_low", "var_pop(value - low) AS variance"]
-    rows = _aggregate_around(values, brackets, "sort_array(collect_list(inside)) AS inside", *moments)
-    return {row.slot: _summary(brackets[row.slot], missing[row.slot], row) for row in rows}
-
-
-def _aggregate_around(values: DataFrame, brackets: dict[int, _Bracket], *aggregates: str) -> list[Row]:
-    unused = _Bracket(0, 0.0, 0.0, 0)
-    _, lows, highs, _ = zip(*(brackets.get(slot, unused) for slot in range(max(brackets) + 1)))
-    return (
-        values.where("value IS NOT NULL")
-        .selectExpr("slot", "value", f"{literal(lows)}[slot] AS low", f"{literal(highs)}[slot] AS high")
-        .selectExpr("*", "CASE WHEN value > low AND value < high THEN value END AS inside")
-        .groupBy("slot")
-        .agg(F.expr("count_if(value <= low) AS up_to_low"), *map(F.expr, aggregates))
-        .collect()
-    )
+class _Middle(NamedTuple):
+    """One of the two middle values of a scope: the ``rank``-th, from 1, of the scope's values in a span."""
 
+    span: _Span
+    rank: int
 
-def _narrowed(bracket: _Bracket, row: Row) -> _Bracket:
-    if not row.inside:
-        return bracket._replace(inside=0)
-    lower_rank, upper_rank = (bracket.count + 1) // 2 - row.up_to_low, bracket.count // 2 + 1 - row.up_to_low
-    first = min(math.floor(lower_rank / row.inside * _GRID) - 1, _GRID)
-    last = max(math.ceil(upper_rank / row.inside * _GRID) + 1, 0)
-    low = row.grid[first] if first >= 0 else bracket.low
-    high = row.grid[last] if last <= _GRID else bracket.high
-    return _Bracket(bracket.count, low, high, 5 * row.inside / _GRID)
 
+def summarize_numbers(values: DataFrame, scopes: Scopes) -> dict[tuple[int, int], NumberSummary]:
+    """Summarize the finite or NULL ``value`` around its median, per scope and ``place`` (the number of a column)."""
+    coarse = _count(values.selectExpr("*", f"if(value IS NULL, {_MISSING}, 0) AS span"), _LOG_BUCKET)
+    middles = {}
+    for (place, span), buckets in coarse.items():
+        for scope, held_out in enumerate(scopes.held_out):
+            if span != _MISSING and (n := _size(buckets, held_out)):
+                middles[scope, place] = [_locate(buckets, held_out, rank) for rank in ((n + 1) // 2, n // 2 + 1)]
+    if not middles:
+        return {}
 
-def _summary(bracket: _Bracket, missing: int, row: Row) -> NumberSummary:
-    ordered = [bracket.low, *row.inside, bracket.high]
-    lower, upper = (
-        ordered[min(max(rank - row.up_to_low, 0), len(ordered) - 1)]
-        for rank in ((bracket.count + 1) // 2, bracket.count // 2 + 1)
+    anchors = np.zeros(1 + max(place for place, _ in coarse))
+    for (_, place), (lower, _) in middles.items():
+        anchors[place] = lower.span.low
+    while True:
+        middles, buckets = _narrow(values.where("value IS NOT NULL"), middles, anchors, scopes)
+        if all(span.low == span.high for both in middles.values() for span, _ in both):
+            break
+
+    def summary(scope: int, place: int) -> NumberSummary:
+        held_out, (lower, upper) = scopes.held_out[scope], middles[scope, place]
+        own, median = buckets[place][buckets[place]["fold"] != held_out], lower.span.low / 2 + upper.span.low / 2
+        counts = _size(own, held_out), _size(coarse[place, _MISSING], held_out) if (place, _MISSING) in coarse else 0
+        if own["low"].min() == own["high"].max():
+            return NumberSummary(*counts, lower.span.low, 0.0, 0.0)
+        mean = np.average(own["mean"], weights=own["n"])
+        variance = np.average(own["variance"] + (own["mean"] - mean) ** 2, weights=own["n"])
+        return NumberSummary(*counts, median, float(anchors[place] - median + mean), float(variance))
+
+    return {key: summary(*key) for key in middles}
+
+
+def _count(values: DataFrame, bucket: str, *more: str) -> dict[tuple[int, int], np.ndarray]:
+    """Per place and span, records of the size and bounds of each fold's buckets, in bucket order."""
+    counted = values.groupBy("place", "span", F.expr(f"{bucket} AS bucket"), "fold").agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), *map(F.expr, more)
+    )
+    table = counted.toArrow().to_pandas().sort_values(["bucket", "fold"])
+    records = table.to_records(index=False).view(np.ndarray)
+    return {(int(place), int(span)): records[at] for (place, span), at in table.groupby(["place", "span"]).indices.items()}
+
+
+def _size(buckets: np.ndarray, held_out: int) -> int:
+    return int(buckets["n"][buckets["fold"] != held_out].sum())
+
+
+def _locate(buckets: np.ndarray, held_out: int, rank: int) -> _Middle:
+    """The bucket with a scope's ``rank``-th value, or the value itself if it is one of the bucket's bounds."""
+    own = buckets[buckets["fold"] != held_out]
+    found = own["bucket"][np.searchsorted(np.cumsum(own["n"]), rank)]
+    rank -= int(own["n"][own["bucket"] < found].sum())
+    own, shared = own[own["bucket"] == found], buckets[buckets["bucket"] == found]
+    if rank in (1, own["n"].sum()):
+        value = float(own["low"].min() if rank == 1 else own["high"].max())
+        return _Middle(_Span(value, value), 1)
+    return _Middle(_Span(float(shared["low"].min()), float(shared["high"].max()), int(shared["n"].sum())), rank)
+
+
+def _narrow(
+    values: DataFrame, middles: Mapping[tuple[int, int], Sequence[_Middle]], anchors: np.ndarray, scopes: Scopes
+) -> tuple[dict, dict[int, np.ndarray]]:
+    """Split every span that holds a middle value. Also returns each column's buckets, with their moments."""
+    spans = [[] for _ in anchors]
+    for (_, place), both in middles.items():
+        spans[place] = sorted({*spans[place], *(span for span, _ in both if span.low < span.high)})
+    width = max(1, *map(len, spans))
+    padded = np.array([[*own, *[_Span(1.0, 0.0)] * (width - len(own))] for own in spans])
+    lows, highs, sizes = (literal(field.ravel()) for field in np.moveaxis(padded, 2, 0))
+
+    first = f"place * {width}"
+    tests = (f"WHEN value >= {lows}[{first} + {i}] AND value <= {highs}[{first} + {i}] THEN {i}" for i in range(width))
+    low, high, size = (f"{field}[{first} + span]" for field in (lows, highs, sizes))
+    bucket = f"""CASE WHEN span = {_OUTSIDE} THEN 0D WHEN {size} <= {MAX_LISTED_VALUES} THEN value
+        ELSE floor((value - {low}) / ({high} - {low}) * {PARTS_PER_BUCKET}) END"""
+    placed = values.selectExpr(
+        "*", f"CASE {' '.join(tests)} ELSE {_OUTSIDE} END AS span", f"value - {literal(anchors)}[place] AS offset"
     )
-    median = lower / 2 + upper / 2
-    mean_above_median = (bracket.low - median) + row.mean_above_low
-    return NumberSummary(bracket.count, missing, median, mean_above_median, row.variance)
+    finer = _count(placed, bucket, "avg(offset) AS mean", "var_pop(offset) AS variance")
+
+    def narrowed(scope: int, place: int, middle: _Middle) -> _Middle:
+        if middle.span not in spans[place]:
+            return middle
+        return _locate(finer[place, spans[place].index(middle.span)], scopes.held_out[scope], middle.rank)
+
+    per_place = defaultdict(list)
+    for (place, _), buckets in sorted(finer.items(), key=lambda item: item[0]):
+        per_place[place].append(buckets)
+    located = {key: [narrowed(*key, middle) for middle in both] for key, both in middles.items()}
+    return located, {place: np.concatenate(parts) for place, parts in per_place.items()}

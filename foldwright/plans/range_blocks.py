@@ -10,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import storage
 from foldwright.functions.columns import with_expressions
-from foldwright.functions.sql import all_quoted, array, literal
+from foldwright.functions.sql import all_quoted, literal
+from foldwright.plans.concurrency import shuffle_partitions
 
 ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 65_536
 
+_AMPLE_SAMPLE = 50_000
 _MAX_SAMPLE = 1_000_000
 _JSON_OPTIONS = (
     "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX', "
@@ -32,48 +34,61 @@ class RangeBlocks:
     """Cuts through the order of a key.
 
     Every block but the last holds at least ``least_rows`` rows. ``crowded`` says that some key is repeated
-    often enough to overfill a block on its own.
+    often enough to overfill a block on its own. A block's last rows lie at or above its entry in ``tails``.
     """
 
     key: str
     key_type: str
     cuts: list[str]
+    tails: list[str]
     least_rows: int
     crowded: bool
 
     def _constants(self, cuts: Sequence[str]) -> str:
         return f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{self.key_type}>', {_JSON_OPTIONS})"
 
-    def block_number(self) -> str:
-        """SQL for a row's block, found by binary search: step ``d`` chooses among ``2**d`` cuts."""
-        strides = [2**height for height in range(max(len(self.cuts).bit_length(), 1), 0, -1)]
-        steps = array(self._constants(self.cuts[stride // 2 - 1 :: stride]) for stride in strides)
-        return f"aggregate({steps}, 0, (_at, _cuts) -> 2 * _at + if({self.key} >= get(_cuts, _at), 1, 0))"
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_block``, found by a binary search whose step ``d`` chooses among ``2**d`` cuts."""
+        rows = df.selectExpr("*", f"CAST({self.key} AS {self.key_type}) AS _key", "0 AS _at")
+        for height in range(len(self.cuts).bit_length(), 0, -1):
+            cuts = self._constants(self.cuts[2 ** (height - 1) - 1 :: 2**height])
+            rows = rows.withColumn("_at", F.expr(f"2 * _at + if(_key >= get({cuts}, _at), 1, 0)"))
+        # The generator keeps later filters from being pushed down, which would copy each step into the next.
+        return rows.selectExpr(*all_quoted(df.columns), "explode(array(_at)) AS _block")
 
-    def end_of(self, block: str) -> str:
-        """SQL for the key at which the next block starts, with fields ``k0, k1, ...``; NULL for the last."""
-        return f"get({self._constants(self.cuts)}, {block})"
+    def end(self) -> str:
+        """SQL for the key at which the next block starts, with fields ``k0, k1, ...``; NULL in the last block."""
+        return f"get({self._constants(self.cuts)}, _block)"
+
+    def is_near_end(self) -> str:
+        """SQL that is true at least for the rows that the next block may have to look back on."""
+        return f"_block < {len(self.cuts)} AND ({self.key} < get({self._constants(self.tails)}, _block)) IS NOT TRUE"
 
 
 def cut_into_blocks(df: DataFrame, key_parts: Sequence[str], reach: int = 1) -> RangeBlocks:
     """Choose cuts for the order of some SQL expressions, aiming at blocks well above ``reach`` rows."""
     n_rows = df.count()
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(4 * partitions, n_rows // ROWS_PER_BLOCK)
+    wanted = max(4 * shuffle_partitions(df), n_rows // ROWS_PER_BLOCK)
     n_blocks = max(4, min(wanted, n_rows // max(8 * reach, 1_024), MAX_BLOCKS))
-    per_block = max(1, min(max(reach, 32), _MAX_SAMPLE // n_blocks, n_rows // (4 * n_blocks)))
+    ample = max(32, reach, min(8 * reach, _AMPLE_SAMPLE // n_blocks))
+    per_block = max(1, min(ample, _MAX_SAMPLE // n_blocks, n_rows // (4 * n_blocks)))
+
+    def before_cuts(distance: int) -> Column:
+        places = f"filter(sequence(0, size(keys), {per_block}), at -> at > 0 AND at < size(keys))"
+        as_json = f"coalesce(to_json(get(keys, at - {distance}), {_JSON_OPTIONS}), 'null')"
+        return F.expr(f"transform({places}, at -> {as_json})")
 
     key = f"struct({', '.join(f'{part} AS k{index}' for index, part in enumerate(key_parts))})"
     sample = df.selectExpr(f"{key} AS key").sample(min(1.0, n_blocks * per_block / max(n_rows, 1)), seed=0)
-    spaced = f"filter(sort_array(collect_list(key)), (cut, index) -> index > 0 AND index % {per_block} = 0)"
-    cuts, most_repeats = (
+    [(cuts, tails, most_repeats)] = (
         sample.groupBy("key")
         .count()
-        .agg(F.expr(f"transform({spaced}, cut -> to_json(cut, {_JSON_OPTIONS}))"), F.max("count"))
-        .first()
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"), F.max("count").alias("most_repeats"))
+        .select(before_cuts(0), before_cuts(reach), "most_repeats")
+        .collect()
     )
     crowded = (most_repeats or 0) > per_block
-    return RangeBlocks(key, sample.schema["key"].dataType.simpleString(), cuts, per_block, crowded)
+    return RangeBlocks(key, sample.schema["key"].dataType.simpleString(), cuts, tails, per_block, crowded)
 
 
 def look_back(
@@ -103,10 +118,10 @@ def look_back(
         blocks = cut(df, order_by)
 
     order = list(dict.fromkeys([*order_by, *inputs]))
-    own = with_expressions(df, {"_block": blocks.block_number(), "_borrowed": "false"})
+    own = blocks.numbered(df).withColumn("_borrowed", F.lit(False))
     rows = own.unionByName(_lent_rows(own, blocks, group_by, order, reach), allowMissingColumns=True)
     window = (
-        f"PARTITION BY {', '.join(['_block', *all_quoted(group_by)])} "
+        f"PARTITION BY {', '.join([*all_quoted(group_by), '_block'])} "
         f"ORDER BY {', '.join(f'{name} NULLS LAST' for name in all_quoted(order))}"
     )
     return with_expressions(rows, features(window)).where("NOT _borrowed").drop("_block", "_borrowed", "_copy")
@@ -116,12 +131,12 @@ def _lent_rows(
     own: DataFrame, blocks: RangeBlocks, group_by: Sequence[str], order: Sequence[str], reach: int
 ) -> DataFrame:
     """The last rows of the group that straddles each cut, addressed to every block that may read them."""
-    same_group = [f"{name} <=> {blocks.end_of('_block')}.k{i}" for i, name in enumerate(all_quoted(group_by))]
+    same_group = [f"{name} <=> {blocks.end()}.k{i}" for i, name in enumerate(all_quoted(group_by))]
     backwards = ", ".join(f"{name} DESC NULLS FIRST" for name in all_quoted(order))
     needed = all_quoted(dict.fromkeys([*group_by, *order]))
     last_reader = f"least(_block + 1 + int(({reach} - _back) div {blocks.least_rows}), {len(blocks.cuts)})"
     return (
-        own.where(" AND ".join([f"_block < {len(blocks.cuts)}", *same_group]))
+        own.where(" AND ".join([blocks.is_near_end(), *same_group]))
         .selectExpr(*needed, "_block", f"row_number() OVER (PARTITION BY _block ORDER BY {backwards}) AS _back")
         .where(f"_back <= {reach}")
         .selectExpr(*needed, f"explode(sequence(_block + 1, {last_reader})) AS _block", "true AS _borrowed")

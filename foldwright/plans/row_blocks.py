@@ -72,8 +72,8 @@ def mean_and_deviation(values: Callable[[Block], np.ndarray]) -> Fit[tuple[float
 def run_fits(frame: DataFrame, fits: Sequence[tuple[int, Fit[Result]]], cache: bool = True) -> list[Result]:
     """Run fits to their end and return their results.
 
-    ``frame`` holds the label and then one or more feature columns, each NULL for the rows that it leaves out.
-    Every fit comes with the number of its feature column. Fits that make a single pass need no ``cache``.
+    ``frame`` holds the label and then, for each set of rows, the features and a flag for the rows in it.
+    Every fit comes with the number of its set. Fits that make a single pass need no ``cache``.
     """
     results, answers = {}, dict.fromkeys(range(len(fits)))
     with closing(_Blocks(frame, [column for column, _ in fits], cache)) as blocks:
@@ -142,9 +142,9 @@ class _Blocks:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels, *features = batch.columns
-        x = [column.flatten().to_numpy().tobytes() for column in features]
-        y = [labels.filter(column.is_valid()).to_numpy().tobytes() for column in features]
+        labels, features, flags = batch.column(0), batch.columns[1::2], batch.columns[2::2]
+        x = [column.filter(flag).flatten().to_numpy().tobytes() for column, flag in zip(features, flags)]
+        y = [labels.filter(flag).to_numpy().tobytes() for flag in flags]
         yield pa.record_batch({"x": [x], "y": [y]})
 
 

@@ -6,9 +6,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 20_000
+MAX_BROADCAST_BYTES = 8 << 20
+
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows of a summary, or raise ``ValueError`` if there are more than ``limit``."""
@@ -18,6 +22,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """A summary, computed and marked for broadcast if it proves small; else as it is, for a shuffled join."""
+    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few tuples as a frame. Going through Arrow keeps them in the plan, so no Python worker starts."""
     struct = StructType.fromDDL(schema)

@@ -9,7 +9,6 @@ from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from foldwright.functions.sql import literal
 from foldwright.sources.files import FileSet
 
 _ROWS_PER_BATCH = 65_536
@@ -28,8 +27,7 @@ def _schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_feather(files: FileSet) -> DataFrame:
     """All Feather files as one table with the first file's columns, which the others match by name."""
-    contents = files.scan("binaryFile", ["feather"])
-    first = contents.where(f"_path = {literal(contents.selectExpr('min(_path)').first()[0])}")
+    first = files.spark.read.load(next(part.path for part in files.parts if part.format == "feather"), "binaryFile")
     [(serialized,)] = first.select("content").mapInArrow(_schemas, "schema binary").collect()
     schema = from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(serialized)), prefer_timestamp_ntz=True).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -38,4 +36,4 @@ def read_feather(files: FileSet) -> DataFrame:
         for table in _tables(batches):
             yield from table.select(arrow_schema.names).cast(arrow_schema).to_batches(_ROWS_PER_BATCH)
 
-    return contents.select("content").mapInArrow(rows, schema)
+    return files.scan("binaryFile", "feather").select("content").mapInArrow(rows, schema)

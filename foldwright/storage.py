@@ -37,10 +37,10 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Nothing found at {path}")
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme and host."""
+def encoded_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system as it stands in a URL, without scheme and host."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return file_system.makeQualified(location).toUri().getRawPath()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:

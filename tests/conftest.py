@@ -28,9 +28,3 @@ def spark(tmp_path_factory):
 def data_dir():
     """Sample tables with a few thousand rows each."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def small_data_dir():
-    """Sample tables with a few hundred rows each."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from foldwright import Preprocessor, TabularPipeline, build_model
 from foldwright.plans.small_tables import local_frame
 
 
@@ -16,6 +17,19 @@ def frame(spark, schema, rows, partitions=3):
     return local_frame(spark, rows, schema).repartition(partitions)
 
 
+def matrix_frame(spark, x, y):
+    """A frame with ``id``, ``y`` and the columns of a matrix, and the names of those."""
+    names = [f"x{index}" for index in range(x.shape[1])]
+    return spark.createDataFrame(pa.table(pd.DataFrame(x, columns=names).assign(id=range(len(x)), y=y))), names
+
+
+def fit_on(spark, x, y, model, **settings):
+    """A pipeline fitted on a matrix as it is; float labels mean regression."""
+    df, names = matrix_frame(spark, x, y)
+    learner = build_model(model, "regression" if y.dtype == float else "classification", **settings)
+    return TabularPipeline(Preprocessor({"numeric": names}, "constant", scale_numeric=False), learner, "y", "id").fit(df)
+
+
 def rows_of(df, *columns):
     """The rows as tuples, sorted with NULL first."""
     rows = (df.selectExpr(*columns) if columns else df).collect()
