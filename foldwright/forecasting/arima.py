@@ -19,7 +19,9 @@ _FIT_COLUMNS = (
     "`order` array<int>, seasonal_order array<int>, ar array<double>, ma array<double>, effects array<double>, "
     "n_used bigint, variance double, log_likelihood double, aic double"
 )
-_PERIODS_AT_ONCE = 16_384
+_PERIODS_AT_ONCE = 32_768
+# A stray date centuries away must not cost a step per period, so longer gaps count as about this long.
+MAX_GAP = 1_000
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,9 @@ class Arima:
 
         def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for chunk, _, values in _on_calendar(batch):
-                    fits = pd.concat(_fit(candidate, values).assign(series=chunk["series"].to_numpy()) for candidate in candidates)
+                for chunk, _, values in _on_calendar(batch, candidates[0]):
+                    names = chunk["series"].to_numpy()
+                    fits = pd.concat(_fit(candidate, values).assign(series=names) for candidate in candidates)
                     yield fits.sort_values("aic", kind="stable").groupby(level=0).head(1)
 
         packed = panel.packed(self.regressors)
@@ -73,8 +76,9 @@ class ArimaModel(Persistable):
         def predict_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for orders, alike in batch.groupby([batch["order"].map(tuple), batch["seasonal_order"].map(tuple)]):
-                    for chunk, places, values in _on_calendar(alike):
-                        forecasts = _predict(ArimaLikelihood(*orders), chunk, values)
+                    likelihood = ArimaLikelihood(*orders)
+                    for chunk, places, values in _on_calendar(alike, likelihood):
+                        forecasts = _predict(likelihood, chunk, values)
                         at_rows = [np.where(at >= 0, row[at.clip(0)], np.nan) for row, at in zip(forecasts, places)]
                         yield chunk[["series", "period", "order", "aic"]].assign(forecast=at_rows)
 
@@ -85,12 +89,18 @@ class ArimaModel(Persistable):
         return panel.with_rows(panel.rows.join(forecasts, ["series", "period"]))
 
 
-def _on_calendar(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[np.ndarray], np.ndarray]]:
-    """Chunks of series of similar length: their rows, each period's place, and ``values[series, place, column]``.
+def _places(periods: np.ndarray, y: np.ndarray, season: int) -> np.ndarray:
+    """Each period's distance from the first one with a value. Shortening a gap keeps the place in the season."""
+    gaps = np.diff(periods, prepend=periods[0])
+    places = np.cumsum(np.minimum(gaps, MAX_GAP + (gaps - MAX_GAP) % season))
+    return places - places[np.argmax(~np.isnan(y))]
 
-    Place 0 is a series' first period with a value.
-    """
-    places = [period - period[np.argmax(~np.isnan(y))] for period, y in zip(batch["period"], batch["y"])]
+
+def _on_calendar(
+    batch: pd.DataFrame, likelihood: ArimaLikelihood
+) -> Iterator[tuple[pd.DataFrame, list[np.ndarray], np.ndarray]]:
+    """Chunks of series of similar length: their rows, each period's place, and ``values[series, place, column]``."""
+    places = [_places(period, y, likelihood.season) for period, y in zip(batch["period"], batch["y"])]
     waiting = sorted(range(len(batch)), key=lambda index: -places[index][-1])
     while waiting:
         length = places[waiting[0]][-1] + 1

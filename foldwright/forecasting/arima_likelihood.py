@@ -12,6 +12,7 @@ import numpy as np
 _UNKNOWN_VARIANCE = 1e8
 _NUDGE = 1e-4
 _MAX_STEPS = 40
+_DOUBLINGS = 22
 
 
 def _stable_polynomial(free: np.ndarray, spacing: int) -> np.ndarray:
@@ -24,6 +25,11 @@ def _stable_polynomial(free: np.ndarray, spacing: int) -> np.ndarray:
     return polynomial
 
 
+def _as_matrix(polynomials: np.ndarray, size: int) -> np.ndarray:
+    """Lag polynomials as the lower triangular matrices that apply them to ``size`` consecutive values."""
+    return sum(terms[:, None, None] * np.eye(size, k=-lag) for lag, terms in enumerate(polynomials.T))
+
+
 @dataclass(frozen=True)
 class ArimaLikelihood:
     """The orders of a model. The first ``skip`` values of a series only start the filter."""
@@ -36,6 +42,11 @@ class ArimaLikelihood:
     def _sizes(self) -> list[int]:
         return [self.order[0], self.seasonal_order[0], self.order[2], self.seasonal_order[2]]
 
+    @property
+    def season(self) -> int:
+        """The number of periods in a season; 1 without one."""
+        return max(self.seasonal_order[3], 1)
+
     @property
     def n_coefficients(self) -> int:
         """The number of autoregressive and moving-average coefficients."""
@@ -43,44 +54,56 @@ class ArimaLikelihood:
 
     def lag_weights(self, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights of earlier values and of earlier shocks, lag by lag, with the seasonal part multiplied in."""
-        season = max(self.seasonal_order[3], 1)
         parts = np.split(free, np.cumsum(self._sizes)[:-1], axis=1)
-        ar, seasonal_ar, ma, seasonal_ma = map(_stable_polynomial, parts, [1, season, 1, season])
+        ar, seasonal_ar, ma, seasonal_ma = map(_stable_polynomial, parts, [1, self.season] * 2)
         ar, ma = np.array([*map(np.convolve, ar, seasonal_ar)]), np.array([*map(np.convolve, ma, seasonal_ma)])
         return -ar[:, 1:], ma[:, 1:]
 
-    def one_step(self, ar: np.ndarray, ma: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Predict each of ``values[series, time, column]`` from those before; also the relative error variances.
-
-        The state holds the ARMA part, then the earlier levels that undo the differencing.
+    def _state_space(self, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a state of the current value and its next forecasts: the weights that give one forecast more, the
+        covariance that a shock adds, and the covariance at the start (Gomez and Maravall, 1994).
         """
         differences = np.ones(1)
         for lag in [1] * self.order[1] + [self.seasonal_order[3]] * self.seasonal_order[1]:
             differences = np.convolve(differences, np.r_[1, np.zeros(lag - 1), -1])
-        n_arma = max(ar.shape[1], ma.shape[1] + 1)
-        observe = np.r_[1, np.zeros(n_arma - 1), -differences[1:]]
-        levels = np.arange(n_arma, len(observe))
-
-        move, shock = np.zeros((len(ar), len(observe), len(observe))), np.zeros((len(ar), len(observe), 1))
-        move[:, :n_arma, :n_arma], move[:, : ar.shape[1], 0] = np.eye(n_arma, k=1), ar
-        shock[:, 0], shock[:, 1 : ma.shape[1] + 1, 0] = 1, ma
-        noise = covariance = shock @ shock.mT
-        power = move
-        for _ in range(22):
+        n_levels = len(differences) - 1
+        size = max(ar.shape[1] + n_levels, ma.shape[1] + 1)
+        stationary, moving = (_as_matrix(np.column_stack([np.ones(len(ar)), terms]), size + 1) for terms in (-ar, ma))
+        differencing = _as_matrix(differences[None], size + 1)
+
+        # The differenced series is stationary; doubling sums up its covariance.
+        shock = np.linalg.solve(stationary, moving[:, :, :1])[:, :size]
+        power = np.tile(np.eye(size, k=1), (len(ar), 1, 1))
+        power[:, -1], covariance = -stationary[:, -1, :-1], shock @ shock.mT
+        for _ in range(_DOUBLINGS):
             covariance, power = covariance + power @ covariance @ power.mT, power @ power
-        move[:, levels[:1]], move[:, levels[1:], levels[:-1]] = observe, 1
-        covariance[:, levels, levels] = _UNKNOWN_VARIANCE
-
-        state, move_back = np.zeros((len(ar), len(observe), values.shape[2])), move.mT.copy()
-        state[:, levels] = values[:, :1]
-        predictions, variances = np.empty_like(values), np.empty(values.shape[:2])
-        for time, seen in enumerate(~np.isnan(values[:, :, 0]).T):
-            shared = covariance @ observe
-            predictions[:, time], variances[:, time] = observe @ state, (shared * observe).sum(axis=1)
-            gain = (shared * (seen / variances[:, time])[:, None])[:, :, None]
-            state = move @ (state + gain * np.nan_to_num(values[:, time] - predictions[:, time])[:, None])
-            covariance = move @ (covariance - gain * shared[:, None]) @ move_back + noise
-        return predictions, variances
+
+        summing = np.linalg.inv(differencing[0, :size, :size])
+        shock, unknown_levels = summing @ shock, _UNKNOWN_VARIANCE * np.diag(np.arange(size) < n_levels)
+        weights = -(stationary @ differencing)[:, -1, :-1]
+        return weights, shock @ shock.mT, summing @ (covariance + unknown_levels) @ summing.T
+
+    def one_step(self, ar: np.ndarray, ma: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Predict each of ``values[series, time, column]`` from those before; also the relative error variances."""
+        # Within the loop the series run along the last axis, which keeps every operation one long vector.
+        parts = (*self._state_space(ar, ma), values)
+        weights, noise, covariance, values = (np.moveaxis(part, 0, -1).copy() for part in parts)
+
+        def advanced(rows: np.ndarray) -> np.ndarray:
+            return np.concatenate([rows[1:], np.einsum("is,ijs->js", weights, rows)[None]])
+
+        is_differenced = self.order[1] + self.seasonal_order[1] > 0
+        state = np.tile(values[0] * is_differenced, (len(weights), 1, 1))
+        predictions, variances = np.empty_like(values), np.empty_like(values[:, 0])
+        for time, (seen, known) in enumerate(zip(~np.isnan(values[:, 0]), np.nan_to_num(values))):
+            predictions[time], variances[time] = state[0], covariance[0, 0]
+            # Column times row, not row times row: otherwise rounding makes the covariance ever less symmetric.
+            gain = (covariance[:, 0] * (seen / variances[time]))[:, None]
+            state = advanced(state + gain * (known - state[0]))
+            covariance -= gain * covariance[0]
+            covariance = advanced(advanced(covariance).swapaxes(0, 1))
+            covariance += noise
+        return np.moveaxis(predictions, -1, 0), variances.T
 
     def evaluate(self, free: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
         """The fit at given coefficients; column 0 of ``values`` is the series and the others are regressors.
@@ -109,7 +132,7 @@ class ArimaLikelihood:
     def maximize(self, values: np.ndarray) -> np.ndarray:
         """The most likely coefficients, by Levenberg-Marquardt steps; a series that cannot improve stays at 0."""
         k = self.n_coefficients
-        best, slope, curvature = np.zeros((len(values), k)), np.zeros((len(values), k, 1)), np.zeros((len(values), k, k))
+        best, slope, curvature = (np.zeros((len(values), *shape)) for shape in [(k,), (k, 1), (k, k)])
         loss, damping = np.full(len(values), np.inf), np.full(len(values), 0.1)
         active = np.arange(len(values) if k else 0)
         for _ in range(_MAX_STEPS):

@@ -81,8 +81,8 @@ class Panel:
     def extended(self, horizon: int) -> Panel:
         """The periods with a value, followed by ``horizon`` empty ones after each series' last."""
         valued = self.rows.where("y IS NOT NULL")
-        future = valued.groupBy("series").agg(F.max("period").alias("last"))
-        future = future.selectExpr("series", f"explode(slice(sequence(last, last + {horizon}), 2, {horizon})) AS period")
+        ends = valued.groupBy("series").agg(F.max("period").alias("last"))
+        future = ends.selectExpr("series", f"explode(slice(sequence(last, last + {horizon}), 2, {horizon})) AS period")
         known_ahead = future.join(self.rows, ["series", "period"], "left") if len(self.rows.columns) > 3 else future
         return self.with_rows(valued.unionByName(known_ahead, allowMissingColumns=True))
 

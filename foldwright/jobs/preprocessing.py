@@ -108,7 +108,9 @@ def tfidf_features(
 ) -> DataFrame:
     """The TF-IDF weight of each vocabulary term in each subscriber's note; saves the vocabulary for new notes."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    recipe = Preprocessor({"text": ["note"]}, include_text=True, text_max_features=max_features, stop_words=[*stop_words])
+    recipe = Preprocessor(
+        {"text": ["note"]}, include_text=True, text_max_features=max_features, stop_words=[*stop_words]
+    )
     model = recipe.fit(subscribers)
     model.save(storage.join(output_folder(spark, output_dir, "tfidf"), "preprocessor"))
     if not model.encodings:
@@ -140,9 +142,8 @@ def fold_preprocessor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for fold, n_train, found in zip(scopes.held_out, scopes.sizes(dwellings), fitted):
         learned = {e.column: (e.n_missing, e.fill, e.mean, e.scale) for e in found}
         rows += [(fold, name, n_train, *learned.get(name, (n_train, None, None, None))) for name in DWELLING_FEATURES]
-    return local_frame(
-        spark, rows, "fold int, feature string, n_train bigint, n_missing bigint, fill double, mean double, scale double"
-    )
+    schema = "fold int, feature string, n_train bigint, n_missing bigint, fill double, mean double, scale double"
+    return local_frame(spark, rows, schema)
 
 
 def preprocessor_fit_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -55,7 +55,8 @@ FROM ({_COLUMN_SIZES})"""
 
 FIRST_ROWS = f"SELECT row_id, {not_nan('COLUMNS(* EXCLUDE row_id)')} FROM dwellings ORDER BY row_id LIMIT 10"
 
-_CENTRED_ASSAYS = f"SELECT row_id, feature, x - median(x) OVER (PARTITION BY feature) AS x FROM ({numbers('assays', ASSAY_COLUMNS)})"
+_CENTRED_ASSAYS = f"""
+SELECT row_id, feature, x - median(x) OVER (PARTITION BY feature) AS x FROM ({numbers("assays", ASSAY_COLUMNS)})"""
 
 RANKED_VARIANCES = f"""
 SELECT feature AS column_name, row_number() OVER (ORDER BY var_samp(x) DESC NULLS LAST, feature)::INT AS rank,

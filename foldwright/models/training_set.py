@@ -139,7 +139,8 @@ class LabelledRows:
         rows = with_expressions(rows, {"_id": identifier, "_label": label}, drop=LOT)
         self._n_partitions = _partition_count(sum(n for _, _, n in self._counts), len(inputs) + 1)
         self._is_mixed = self._n_partitions <= _MAX_MIXED_PARTITIONS
-        self.rows = (_mixed(rows, self._n_partitions) if self._is_mixed else rows.coalesce(self._n_partitions)).persist()
+        self.rows = _mixed(rows, self._n_partitions) if self._is_mixed else rows.coalesce(self._n_partitions)
+        self.rows.persist()
 
     def __enter__(self) -> LabelledRows:
         return self

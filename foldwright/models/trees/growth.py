@@ -76,7 +76,7 @@ class ForestGrower:
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features = self._features(nodes)
             for _, rows in self._rows_in(trees, nodes, batches):
-                cells, sums = self._histogram(rows["slot"], rows["bins"], self._statistics(rows), features)
+                cells, sums = Histogram.of(rows["slot"], rows["bins"], self._statistics(rows), features)
                 statistic, at = np.nonzero(sums)
                 yield pa.record_batch({"cell": cells[at], "statistic": statistic, "total": sums[statistic, at]})
 
@@ -120,7 +120,7 @@ class ForestGrower:
         nodes["node"] = trees.roots
         while len(nodes):
             features = self._features(nodes)
-            level = self.rule.split(self._histogram(slots, bins, statistics, features), features, self._cut_draws(nodes))
+            level = self.rule.split(Histogram.of(slots, bins, statistics, features), features, self._cut_draws(nodes))
             trees, at = trees.grafted(nodes["node"], [level]), nodes["node"].take(slots)
             exceeds = bins[np.arange(len(at)), trees.feature.take(at)] > trees.threshold.take(at)
             nodes = self._children(trees, nodes)
@@ -158,23 +158,13 @@ class ForestGrower:
         targets = labels == np.arange(self.n_classes)[:, None] if self.n_classes else labels - self.centre
         return np.vstack([targets, np.ones(len(rows))]) * rows["copies"]
 
-    def _histogram(self, slots: np.ndarray, bins: np.ndarray, statistics: np.ndarray, features: np.ndarray) -> Histogram:
-        chosen = bins.ravel().take(features.T.take(slots, axis=1) + np.arange(len(slots)) * bins.shape[1])
-        columns = slots.astype(np.intp) * self.width + np.arange(self.width)[:, None]
-        places, size = (columns * N_BINS + chosen).ravel(), features.size * N_BINS
-        if size > 4 * len(places):
-            cells, places = np.unique(places, return_inverse=True)
-        else:
-            cells = np.arange(size)
-        sums = np.array([np.bincount(places, np.tile(values, self.width), len(cells)) for values in statistics], float)
-        filled = np.flatnonzero(sums[-1] > 0)
-        return Histogram(cells.take(filled), sums.take(filled, axis=1))
-
     def _features(self, nodes: np.ndarray) -> np.ndarray:
         return np.argsort(hashed(nodes["path"], len(self.edges), first=2), axis=1)[:, : self.width]
 
     def _cut_draws(self, nodes: np.ndarray) -> np.ndarray | None:
-        return (hashed(nodes["path"], self.width, first=2 + len(self.edges)) >> 11) / 2**53 if self.random_cuts else None
+        if not self.random_cuts:
+            return None
+        return (hashed(nodes["path"], self.width, first=2 + len(self.edges)) >> 11) / 2**53
 
     def _children(self, trees: Trees, nodes: np.ndarray) -> np.ndarray:
         """The children of the nodes that were split, as far as they can be split again."""

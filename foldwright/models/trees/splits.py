@@ -86,6 +86,28 @@ class Histogram(NamedTuple):
     cells: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def of(cls, nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray, features: np.ndarray) -> Histogram:
+        """Sum ``statistics[statistic, row]`` by each row's node and its ``bins`` in that node's ``features``."""
+        nodes, width = nodes.astype(np.intp), features.shape[1]
+        values, row_starts = bins.ravel(), np.arange(len(nodes)) * bins.shape[1]
+        places = np.add.outer(np.arange(width) * N_BINS, nodes * (width * N_BINS))
+        for own, chosen in zip(places, features.T):
+            own += values.take(row_starts + chosen.take(nodes))
+
+        # Deep in a tree most cells are empty, and it is cheaper to number the others.
+        is_sparse = features.size * N_BINS > 2 * places.size
+        if is_sparse:
+            cells, places = np.unique(places, return_inverse=True)
+        sums = np.zeros((len(statistics), len(cells) if is_sparse else features.size * N_BINS))
+        for total, per_row in zip(sums, statistics):
+            for own in places.reshape(width, len(nodes)):
+                np.add.at(total, own, per_row)
+        if is_sparse:
+            return cls(cells, sums)
+        cells = np.flatnonzero(sums[-1] > 0)
+        return cls(cells, sums.take(cells, axis=1))
+
 
 @dataclass(frozen=True)
 class SplitRule:

@@ -122,7 +122,8 @@ def _frequent_values(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterat
             kept = counts[:capacity]
             summaries[name] = pa.table({name: kept[name], "_n": kept["_n_sum"].to_numpy() - first_dropped})
     if summaries:
-        yield from pa.concat_tables(summaries.values(), promote_options="default").select([*summaries, "_n"]).to_batches()
+        stacked = pa.concat_tables(summaries.values(), promote_options="default")
+        yield from stacked.select([*summaries, "_n"]).to_batches()
 
 
 def first_values(df: DataFrame, columns: Names = None, order_by: Names = None, count: int = 7) -> DataFrame:

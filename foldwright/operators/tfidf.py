@@ -30,18 +30,22 @@ class TfidfEncoding(Encoding):
         return [f"{self.column}__{term}" for term in self.vocabulary]
 
     def weights(self) -> str:
-        """SQL for a row's non-zero weights, as a map from the place of the term in the vocabulary."""
+        """SQL for a row's non-zero weights, as an ordered map from the place of the term in the vocabulary."""
         known = f"filter({terms(quoted(self.column))}, _term -> {is_in('_term', self.vocabulary)})"
         places = f"transform({known}, _term -> int(array_position({literal(self.vocabulary)}, _term) - 1))"
         count = "(size(_places) - size(array_remove(_places, _place)))"
         entries = f"transform(array_distinct(_places), _place -> (_place, {count} * {literal(self.idf)}[_place]))"
         length = "sqrt(aggregate(map_values(_raw), 0D, (_sum, _weight) -> _sum + _weight * _weight))"
         scaled = let("_length", length, "transform_values(_raw, (_place, _weight) -> _weight / _length)")
-        return let("_raw", let("_places", places, f"map_from_entries({entries})"), scaled)
+        return let("_raw", let("_places", f"sort_array({places})", f"map_from_entries({entries})"), scaled)
 
     def vector(self, field: StructField) -> str:
-        every_place = f"sequence(0, {len(self.vocabulary) - 1})"
-        return let("_weights", self.weights(), f"transform({every_place}, _at -> coalesce(_weights[_at], 0D))")
+        # Runs of zeros between the weights cost a step per term of the text, not per term of the vocabulary.
+        start = "coalesce(get(_entries, _index - 1).key + 1, 0)"
+        run = f"array_append(array_repeat(0D, _entry.key - {start}), _entry.value)"
+        runs = f"transform(_entries, (_entry, _index) -> {run})"
+        padded = f"concat(flatten({runs}), array_repeat(0D, {len(self.vocabulary)}))"
+        return let("_entries", f"map_entries({self.weights()})", f"slice({padded}, 1, {len(self.vocabulary)})")
 
     def sparse_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row ``(*keep, feature, weight)`` per text and vocabulary term in it."""
@@ -67,9 +71,10 @@ def fit_tfidf(
         return fitted
     stop_words = english_stop_words() if stop_words is None else stop_words
 
+    term_lists = array(map(terms, all_quoted(columns)))
     # Listing a text's distinct terms after all its terms yields both counts from one explode.
     per_fold = (
-        df.selectExpr(f"{scopes.fold} AS fold", f"posexplode({array(map(terms, all_quoted(columns)))}) AS (place, used)")
+        df.selectExpr(f"{scopes.fold} AS fold", f"posexplode({term_lists}) AS (place, used)")
         .selectExpr("fold", "place", "size(used) AS n_used", "concat(used, array_distinct(used)) AS listed")
         .selectExpr("fold", "place", "n_used", "posexplode(listed) AS (index, term)")
         .where(f"NOT {is_in('term', stop_words)}")

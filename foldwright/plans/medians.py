@@ -92,7 +92,9 @@ def _count(values: DataFrame, bucket: str, *more: str) -> dict[tuple[int, int],
     )
     table = counted.toArrow().to_pandas().sort_values(["bucket", "fold"])
     records = table.to_records(index=False).view(np.ndarray)
-    return {(int(place), int(span)): records[at] for (place, span), at in table.groupby(["place", "span"]).indices.items()}
+    return {
+        (int(place), int(span)): records[at] for (place, span), at in table.groupby(["place", "span"]).indices.items()
+    }
 
 
 def _size(buckets: np.ndarray, held_out: int) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldwright.functions.columns import Names, as_names
 from foldwright.functions.sql import all_quoted
 from foldwright.operators.metrics import confusion_counts, metrics_from_confusion
+from foldwright.streaming.repeats import first_arrivals
 from foldwright.streaming.upserts import upsert_each_batch
 
 
@@ -19,5 +20,5 @@ def track_classification_metrics(
     Beyond the keys seen, the state is one confusion matrix per group.
     """
     needed = all_quoted([*as_names(key), *as_names(group_by), truth, prediction])
-    counts = confusion_counts(stream.select(*needed).dropDuplicates(as_names(key)), truth, prediction, group_by)
+    counts = confusion_counts(first_arrivals(stream.select(*needed), key), truth, prediction, group_by)
     return upsert_each_batch(counts, table, lambda matrices, _: metrics_from_confusion(matrices, group_by), "complete")

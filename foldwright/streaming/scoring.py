@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from foldwright.functions.columns import Names, as_names
+from foldwright.functions.columns import Names
+from foldwright.streaming.repeats import first_arrivals
 
 
 def transform_once(
@@ -17,4 +18,4 @@ def transform_once(
 
     ``transform`` must keep the key. It runs first, so that only its narrower result is shuffled.
     """
-    return transform(stream).dropDuplicates(as_names(key)).writeStream.format("parquet").option("path", table)
+    return first_arrivals(transform(stream), key).writeStream.format("parquet").option("path", table)

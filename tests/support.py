@@ -27,7 +27,8 @@ def fit_on(spark, x, y, model, **settings):
     """A pipeline fitted on a matrix as it is; float labels mean regression."""
     df, names = matrix_frame(spark, x, y)
     learner = build_model(model, "regression" if y.dtype == float else "classification", **settings)
-    return TabularPipeline(Preprocessor({"numeric": names}, "constant", scale_numeric=False), learner, "y", "id").fit(df)
+    unchanged = Preprocessor({"numeric": names}, "constant", scale_numeric=False)
+    return TabularPipeline(unchanged, learner, "y", "id").fit(df)
 
 
 def rows_of(df, *columns):

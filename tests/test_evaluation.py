@@ -30,10 +30,16 @@ def test_regression_metrics_of_biased_and_constant_cases(spark):
     rows = [("biased", 1.0, 2.0), ("biased", 3.0, 4.0), ("biased", 9.0, math.nan)]
     rows += [("flat", 0.1, 0.1)] * 3 + [("flat and wrong", 1.0, 2.0), ("flat and wrong", 1.0, 0.0)]
     measured = regression_metrics(frame(spark, "model string, y double, p double", rows), "y", "p", "model")
-    assert rows_of(measured) == [("biased", 2, 1, 1, 1, 0, 1), ("flat", 3, 0, 0, 0, 1, 1), ("flat and wrong", 2, 1, 1, 1, 0, 0)]
+    assert rows_of(measured) == [
+        ("biased", 2, 1, 1, 1, 0, 1),
+        ("flat", 3, 0, 0, 0, 1, 1),
+        ("flat and wrong", 2, 1, 1, 1, 0, 0),
+    ]
 
 
-@pytest.mark.parametrize("measure, error, broadcast_rows", [(roc_auc, 1e-12, 99), (roc_auc, 1e-12, 0), (approximate_roc_auc, 0.002, 99)])
+@pytest.mark.parametrize(
+    "measure, error, broadcast_rows", [(roc_auc, 1e-12, 99), (roc_auc, 1e-12, 0), (approximate_roc_auc, 0.002, 99)]
+)
 def test_areas_equal_the_share_of_well_ranked_pairs(spark, monkeypatch, measure, error, broadcast_rows):
     monkeypatch.setattr(small_tables, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = np.random.default_rng(0)
@@ -41,7 +47,12 @@ def test_areas_equal_the_share_of_well_ranked_pairs(spark, monkeypatch, measure,
     margin = truth + rng.normal(size=2_000)
     scores = {"margins": margin, "tied": margin.round(), "crowded": 0.5 + margin * 1e-9, None: 1 / (1 + np.exp(margin))}
     rows = [(name, 3 + 4 * int(y), float(s)) for name, score in scores.items() for y, s in zip(truth, score)]
-    rows += [("tied", None, 0.5), ("tied", 3, math.nan), ("one class", 1, 0.5), *(("three", y, 0.1 * y) for y in range(3))]
+    rows += [
+        ("tied", None, 0.5),
+        ("tied", 3, math.nan),
+        ("one class", 1, 0.5),
+        *(("three", y, 0.1 * y) for y in range(3)),
+    ]
     expected = [(name, 2_000, area_by_pairs(truth, score)) for name, score in scores.items()]
     found = measure(frame(spark, "model string, y int, score double", rows), "y", "score", "model")
     assert_same_rows(rows_of(found), [*expected, ("one class", 1, None), ("three", 3, None)], error)

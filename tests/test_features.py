@@ -7,7 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwright import add_date_features, add_interactions, add_lag_features, add_polynomial_features, auto_feature_engineering
+from foldwright import (
+    add_date_features,
+    add_interactions,
+    add_lag_features,
+    add_polynomial_features,
+    auto_feature_engineering,
+)
 from foldwright.plans import range_blocks
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -40,7 +46,12 @@ def test_monomials_come_in_graded_order(spark):
 def test_calendar_parts_at_the_turn_of_the_year(spark):
     df = frame(spark, "d date", [(date(2021, 1, 1),), (date(2024, 2, 29),), (date(2024, 12, 29),), (None,)])
     parts = add_date_features(df, features=["weekofyear", "weekday", "is_weekend", "is_month_start", "is_month_end"])
-    assert [row[1:] for row in rows_of(parts)] == [(None, None, 0, 0, 0), (53, 4, 0, 1, 0), (9, 3, 0, 0, 1), (52, 6, 1, 0, 0)]
+    assert [row[1:] for row in rows_of(parts)] == [
+        (None, None, 0, 0, 0),
+        (53, 4, 0, 1, 0),
+        (9, 3, 0, 0, 1),
+        (52, 6, 1, 0, 0),
+    ]
     with pytest.raises(ValueError, match="century"):
         add_date_features(df, features=["century"])
 
@@ -55,9 +66,11 @@ def test_automatic_features_are_one_projection_with_the_target_last(spark):
 def lagged_by_pandas(table, group, lag, window):
     ordered = table.dropna(subset=group).sort_values(["t", "id"], na_position="last")
     values = ordered.v.where(np.isfinite).groupby([ordered[name] for name in group] or np.zeros(len(ordered)))
-    columns = [ordered.id, values.shift(lag)]
-    for aggregate in ("mean", "std", "sum"):
-        columns.append(values.transform(lambda own, name: own.shift().rolling(window, min_periods=1).agg(name), aggregate))
+
+    def rolled(aggregate):
+        return values.transform(lambda own: own.shift().rolling(window, min_periods=1).agg(aggregate))
+
+    columns = [ordered.id, values.shift(lag), rolled("mean"), rolled("std"), rolled("sum")]
     return [tuple(None if pd.isna(value) else value for value in row) for row in zip(*columns)]
 
 

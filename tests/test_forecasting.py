@@ -41,11 +41,15 @@ def test_values_are_averaged_per_period(spark, frequency, starts):
 
 def test_a_future_frame_of_one_series_by_month(spark):
     history = frame(spark, "ds timestamp_ntz", [(datetime(2024, 1, 31),)] * 2)
-    assert rows_of(future_frame(history, 1, frequency="month")) == [(datetime(2024, 1, 31), False), (datetime(2024, 2, 29), True)]
+    assert rows_of(future_frame(history, 1, frequency="month")) == [
+        (datetime(2024, 1, 31), False),
+        (datetime(2024, 2, 29), True),
+    ]
 
 
 def test_the_filter_gives_the_gaussian_likelihood_across_gaps():
-    likelihood, free, y = ArimaLikelihood((1, 0, 1), (0, 0, 1, 4)), np.array([[0.7, -0.3, 0.5]]), simulated_arma(0.5, 0, 60)
+    likelihood, free = ArimaLikelihood((1, 0, 1), (0, 0, 1, 4)), np.array([[0.7, -0.3, 0.5]])
+    y = simulated_arma(0.5, 0, 60)
     y[[5, 6, 30]] = np.nan
     [[ar]], [ma] = likelihood.lag_weights(free)
     response = np.convolve(ar ** np.arange(300), [1, *ma])
@@ -56,9 +60,24 @@ def test_the_filter_gives_the_gaussian_likelihood_across_gaps():
     assert likelihood.evaluate(free, y[None, :, None])["log_likelihood"] == pytest.approx(expected)
 
 
+def test_a_differenced_model_has_the_likelihood_of_the_differences():
+    free, y = np.array([[0.7, -0.3, 0.5]]), 1_000 + simulated_arma(0.5, 0, 80).cumsum()
+    changes = np.diff(y[4:] - y[:-4])
+    of_levels = ArimaLikelihood((1, 1, 1), (0, 1, 1, 4)).evaluate(free, y[None, :, None])
+    of_changes = ArimaLikelihood((1, 0, 1), (0, 0, 1, 4)).evaluate(free, changes[None, :, None])
+    assert of_levels["log_likelihood"] == pytest.approx(of_changes["log_likelihood"])
+
+
+def test_a_stray_date_centuries_earlier_costs_little(spark):
+    rows = [(datetime(1700, 1, 1), 9.0), *zip(pd.date_range("2024-01-01", periods=50), simulated_arma(0.5, 0, 50))]
+    panel = Panel.of(frame(spark, "ds timestamp_ntz, y double", rows))
+    assert rows_of(build_model("arima", "time_series").fit(panel).summary(), "n_used") == [(51,)]
+
+
 def test_each_series_gets_its_own_order_and_odd_ones_stop_nothing(spark):
     walk = 100 + simulated_arma(0.6, 0.4, 600).cumsum()
-    panel = panel_of(spark, {"walk": walk, "level": simulated_arma(0.5, 0, 600), "flat": [5] * 30, "one": [7], "wild": [1e200, -1e200] * 9})
+    odd = {"flat": [5] * 30, "one": [7], "wild": [1e200, -1e200] * 9}
+    panel = panel_of(spark, {"walk": walk, "level": simulated_arma(0.5, 0, 600), **odd})
     model = build_model("arima", "time_series").fit(panel, [(1, 0, 0), (1, 1, 1)])
     fits = {row.name: row for row in model.summary().collect()}
     assert (fits["walk"].order, fits["level"].order, fits["one"].aic) == ([1, 1, 1], [1, 0, 0], None)
@@ -70,10 +89,14 @@ def test_each_series_gets_its_own_order_and_odd_ones_stop_nothing(spark):
 def test_a_bend_and_a_weekly_pattern_are_recovered(spark):
     days, pattern = np.arange(147), np.array([3, 1, 0, 0, -1, -1, -2])
     truth = 50 + 0.5 * days - 0.8 * np.maximum(days - 60, 0) + pattern[days % 7]
-    panel = panel_of(spark, {"bent": truth[:140] + np.random.default_rng(0).normal(0, 0.1, 140), "short": [1, 2], "one": [1]})
+    noise = np.random.default_rng(0).normal(0, 0.1, 140)
+    panel = panel_of(spark, {"bent": truth[:140] + noise, "short": [1, 2], "one": [1]})
     ahead = build_model("prophet", "time_series").fit(panel).predict(panel.extended(7)).table().where("y IS NULL")
     ahead = ahead.toPandas().sort_values("ds").groupby("name").yhat.agg(list)
-    assert ahead.to_dict() == {"bent": pytest.approx(truth[140:], abs=0.3), "short": pytest.approx(range(3, 10), abs=1e-3)}
+    assert ahead.to_dict() == {
+        "bent": pytest.approx(truth[140:], abs=0.3),
+        "short": pytest.approx(range(3, 10), abs=1e-3),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -92,9 +115,11 @@ def test_every_demand_series_gets_a_fit_and_two_weeks(spark, data_dir, daily):
 
 def test_seasonal_forecasts_halve_the_error_of_repeating_the_last_value(spark, data_dir, daily):
     ahead = forecasting.seasonal_arima_forecast(spark, data_dir).toPandas()
-    earlier = daily[daily.ds <= daily.groupby("series_id").ds.transform("max") - pd.Timedelta(days=14)].groupby("series_id").y
+    age = daily.groupby("series_id").ds.transform("max") - daily.ds
+    earlier = daily[age.dt.days >= 14].groupby("series_id").y
     assert np.isfinite(ahead.forecast).all() and len(ahead) == 14 * (earlier.size() >= 56).sum()
-    assert (ahead.forecast - ahead.actual).abs().sum() <= (ahead.series_id.map(earlier.last()) - ahead.actual).abs().sum() / 2
+    repeated = ahead.series_id.map(earlier.last())
+    assert (ahead.forecast - ahead.actual).abs().sum() <= (repeated - ahead.actual).abs().sum() / 2
 
 
 def test_trend_and_season_explain_the_demand(spark, data_dir):
@@ -103,4 +128,5 @@ def test_trend_and_season_explain_the_demand(spark, data_dir):
     assert set(rows[rows.y.isna()].groupby("series_id").size()) == {30}
     past = rows.dropna(subset="y")
     assert 0.7 <= past.y.between(past.yhat_lower, past.yhat_upper).mean() <= 0.95
-    assert ((past.y - past.yhat) ** 2).sum() <= ((past.y - past.groupby("series_id").y.transform("mean")) ** 2).sum() / 4
+    means = past.groupby("series_id").y.transform("mean")
+    assert ((past.y - past.yhat) ** 2).sum() <= ((past.y - means) ** 2).sum() / 4

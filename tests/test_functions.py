@@ -58,5 +58,7 @@ def test_nan_is_missing_but_infinity_is_a_value(spark):
 
 
 def test_numbers_of_any_type_become_finite_doubles(spark):
-    df = frame(spark, "d decimal(5,2), x double, t interval day to second", [(Decimal("1.25"), -math.inf, timedelta(1))])
+    df = frame(
+        spark, "d decimal(5,2), x double, t interval day to second", [(Decimal("1.25"), -math.inf, timedelta(1))]
+    )
     assert rows_of(stack_numbers(df, df.columns)) == [(0, 1.25), (1, None), (2, 86_400.0)]

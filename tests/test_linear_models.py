@@ -1,5 +1,7 @@
 """Linear models reach the optimum of their stated objective, as checked in numpy."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -110,7 +112,7 @@ def test_no_nearby_point_beats_the_linear_support_vector_machine(spark, data_dir
 
 def test_ridge_on_automatic_products(spark, data_dir):
     table = sample_table(data_dir, "dwellings").set_index("row_id").sort_index()
-    products = [table[a] * table[b] for at, a in enumerate(DWELLING_FEATURES[:5]) for b in DWELLING_FEATURES[at + 1 : 5]]
+    products = [table[a] * table[b] for a, b in combinations(DWELLING_FEATURES[:5], 2)]
     features, priced = pd.concat([table[DWELLING_FEATURES], *products], axis=1), np.isfinite(table.target)
     train, every = standardized(features[priced], features)
     intercept, *weights = ridge_solution(train, table.target[priced].to_numpy(), alpha=1)
@@ -123,7 +125,8 @@ def test_ridge_on_lags(spark, data_dir):
     readings = sample_table(data_dir, "readings").dropna(subset="meter_id").sort_values(["ts", "reading_id"])
     load = readings.groupby("meter_id").load_kw
     rolled = load.transform(lambda own: own.shift().rolling(7, min_periods=1).mean())
-    [x] = standardized(pd.concat([load.shift(1), load.shift(2), rolled], axis=1, keys=range(3))[readings.load_kw.notna()])
+    features = pd.concat([load.shift(1), load.shift(2), rolled], axis=1, keys=range(3))
+    [x] = standardized(features[readings.load_kw.notna()])
     y = readings.load_kw.dropna().to_numpy()
     solution, fitted = ridge_solution(x, y, alpha=1), models.lag_features_regression(spark, data_dir).toPandas()
     np.testing.assert_allclose(fitted.coefficient, solution, atol=1e-9)
@@ -136,7 +139,8 @@ def test_the_saved_churn_model_scores_new_subscribers(spark, data_dir):
 
     def flags(table):
         for name in SUBSCRIBER_CATEGORIES:
-            seen, filled = sorted(known[name].dropna().unique()), np.where(table[name].isna(), known[name].mode()[0], table[name])
+            seen = sorted(known[name].dropna().unique())
+            filled = np.where(table[name].isna(), known[name].mode()[0], table[name])
             yield from (filled == value for value in seen[len(seen) == 2 :])
 
     x_known, x_new = standardized(known[SUBSCRIBER_NUMBERS], new[SUBSCRIBER_NUMBERS])

@@ -47,7 +47,9 @@ def test_the_network_gradient_matches_finite_differences(classifies):
     rng, network = np.random.default_rng(0), Network([3, 4, 2 if classifies else 1], classifies)
     x, y, weights = rng.normal(size=(8, 3)), rng.integers(0, 2, 8).astype(float), network.initial_weights(0)
     loss, gradient = network.gradient(weights, x, y, alpha=0)
-    slopes = [(network.gradient(weights + nudge, x, y, alpha=0)[0] - loss) / 8e-7 for nudge in 1e-7 * np.eye(len(weights))]
+    slopes = [
+        (network.gradient(weights + nudge, x, y, alpha=0)[0] - loss) / 8e-7 for nudge in 1e-7 * np.eye(len(weights))
+    ]
     np.testing.assert_allclose(gradient, slopes, atol=1e-5)
 
 
@@ -56,7 +58,9 @@ def test_the_network_gradient_matches_finite_differences(classifies):
     [("naive_bayes", {}), ("extra_trees", {"n_estimators": 3}), ("svm", {}), ("mlp", {"hidden_units": (16,)})],
 )
 def test_a_reloaded_pipeline_predicts_the_same_text_classes(spark, tmp_path, name, settings):
-    df = spark.range(60).selectExpr("nullif(id, 7) AS x", "CASE WHEN id < 30 THEN 'low' WHEN id > 30 THEN 'high' END AS y")
+    df = spark.range(60).selectExpr(
+        "nullif(id, 7) AS x", "CASE WHEN id < 30 THEN 'low' WHEN id > 30 THEN 'high' END AS y"
+    )
     fitted = TabularPipeline(Preprocessor({"numeric": ["x"]}), build_model(name, **settings), "y").fit(df)
     fitted.save(str(tmp_path / "model"))
     scored = FittedPipeline.load(str(tmp_path / "model")).transform(df)
@@ -93,7 +97,9 @@ def test_held_out_quality(spark, data_dir, job, table, least):
     assert (r2 if table == "dwellings" else f1_macro)(test.target, test.prediction) >= least
     if "leaf_id" in scored:
         observed = train.target if table == "dwellings" else train.target == train.prediction
-        np.testing.assert_allclose(observed.groupby(train.leaf_id).transform("mean"), train.get("probability", train.prediction))
+        np.testing.assert_allclose(
+            observed.groupby(train.leaf_id).transform("mean"), train.get("probability", train.prediction)
+        )
 
 
 def test_baselines_report_every_metric_of_their_task(spark, data_dir):

@@ -6,7 +6,14 @@ from datetime import date
 import numpy as np
 import pytest
 
-from foldwright import Preprocessor, PreprocessorModel, build_preprocessor, detect_column_types, detect_schema, encode_target
+from foldwright import (
+    Preprocessor,
+    PreprocessorModel,
+    build_preprocessor,
+    detect_column_types,
+    detect_schema,
+    encode_target,
+)
 from foldwright.jobs.preprocessing import impute_median_approx
 from foldwright.operators.encodings import impute
 from tests.support import frame, plan_of, rows_of, sample_table
@@ -38,7 +45,12 @@ def test_buckets_change_exactly_at_their_thresholds(spark):
 
 
 @pytest.mark.parametrize(
-    "strategy, fill, without_values", [("median", 3, None), ("mean", 4, None), ("most_frequent", 1, None), ("constant", 0, 0)]
+    "strategy, fill, without_values", [
+        ("median", 3, None),
+        ("mean", 4, None),
+        ("most_frequent", 1, None),
+        ("constant", 0, 0),
+    ]
 )
 def test_fill_strategies(spark, strategy, fill, without_values):
     values = [1.0, 1.0, 2.0, 4.0, 8.0, 8.0, None, math.nan, math.inf]
@@ -91,7 +103,11 @@ def test_term_weights_use_whole_texts(spark):
 @pytest.mark.parametrize("strategy", ["median", "most_frequent"])
 def test_fitting_all_folds_at_once_equals_fitting_each_alone(spark, strategy):
     df = spark.range(40).selectExpr(
-        "id", "int(id % 2) AS fold", "nullif(id * id % 17, 4) AS x", "string(id % 6) AS kind", "repeat('w' || id % 8, 2) AS text"
+        "id",
+        "int(id % 2) AS fold",
+        "nullif(id * id % 17, 4) AS x",
+        "string(id % 6) AS kind",
+        "repeat('w' || id % 8, 2) AS text",
     )
     types = {"numeric": ["x"], "categorical_low": ["kind"], "categorical_high": ["kind"], "text": ["text"]}
     recipe = Preprocessor(types, strategy, include_text=True)

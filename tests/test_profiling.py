@@ -52,7 +52,7 @@ def test_an_empty_table_has_a_schema(spark):
 
 
 def test_first_values_reach_a_column_that_fills_late(spark):
-    df = spark.range(5_000).selectExpr("id", "id AS full", "if(id > 4997, 'late', NULL) AS late").orderBy("id", ascending=False)
+    df = spark.range(4_999, -1, -1).selectExpr("id", "id AS full", "if(id > 4997, 'late', NULL) AS late")
     assert rows_of(first_values(df, ["full", "late"], "id", count=3), "column_name", "position", "source.id") == [
         ("full", 1, 0),
         ("full", 2, 1),
@@ -79,13 +79,19 @@ def test_estimated_top_values_keep_their_error_bound(spark, monkeypatch):
     skewed = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 20 = 1 THEN 'warm' ELSE string(id) END AS skewed"
     df = spark.range(0, 60_000, numPartitions=2).selectExpr(skewed, "id AS flat", "double('nan') AS empty")
     found = rows_of(approximate_top_values(df, top=2, error=0.01), "column_name", "rank", "text_value", "n")
-    assert [row[:3] for row in found] == [("flat", 1, None), ("flat", 2, None), ("skewed", 1, "hot"), ("skewed", 2, "warm")]
+    assert [row[:3] for row in found] == [
+        ("flat", 1, None),
+        ("flat", 2, None),
+        ("skewed", 1, "hot"),
+        ("skewed", 2, "warm"),
+    ]
     assert [row[3] for row in found] == pytest.approx([1, 1, 20_000, 2_000], abs=600)
 
 
 def test_correlations_equal_those_of_pandas(spark):
     rng = np.random.default_rng(0)
-    table = pd.DataFrame(rng.normal(size=(300, 3)).cumsum(axis=1), columns=["a", "b", "c"]).mask(rng.random((300, 3)) < 0.2)
+    table = pd.DataFrame(rng.normal(size=(300, 3)).cumsum(axis=1), columns=["a", "b", "c"])
+    table = table.mask(rng.random((300, 3)) < 0.2)
     table = table.assign(flat=0.1, flat_beside_a=np.where(table.a.isna(), table.b, 0.3), none=math.nan)
     expected = table.corr()
     shifted = spark.createDataFrame(table.assign(b=table.b + 1e9, c=table.c.fillna(math.inf)))

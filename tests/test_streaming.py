@@ -73,7 +73,12 @@ def test_a_late_reading_corrects_the_rows_after_it(spark, feed):
 
     forget_last_commit(feed)
     expected = [(n, 1, n - 1, (max(n - 7, 1) + n - 1) / 2) for n in range(2, 26)]
-    assert rows_of(streams.update_reading_lags(spark, feed)) == [(1, 1, None, None), *expected, (91, 2, None, None), (92, 2, None, None)]
+    assert rows_of(streams.update_reading_lags(spark, feed)) == [
+        (1, 1, None, None),
+        *expected,
+        (91, 2, None, None),
+        (92, 2, None, None),
+    ]
 
 
 def test_the_best_model_can_lose_its_mark(spark, feed):
@@ -81,4 +86,8 @@ def test_the_best_model_can_lose_its_mark(spark, feed):
     for rows in (first, [(1, "a", 4, 0.1, "{}", day(3)), (1, "b", 5, 0.0, "{}", day(1))]):
         deliver(spark, feed, streams.RESULTS, rows)
         summary = streams.update_candidate_summary(spark, feed)
-    assert rows_of(summary) == [(1, "a", 4, 0.1, "{}", False), (1, "b", 2, 0.8, "{}", True), (2, "a", 3, None, None, False)]
+    assert rows_of(summary) == [
+        (1, "a", 4, 0.1, "{}", False),
+        (1, "b", 2, 0.8, "{}", True),
+        (2, "a", 3, None, None, False),
+    ]

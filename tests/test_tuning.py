@@ -10,6 +10,7 @@ from foldwright import CrossValidation, FittedPipeline, Preprocessor, Study, Tra
 from foldwright.jobs import automl, tuning
 from foldwright.jobs.tables import DWELLING_FEATURES
 from foldwright.models.logistic import LogisticRegression
+from foldwright.tuning.trials import Trial
 from tests.support import r2, ridge_solution, rows_of, sample_table, standardized
 
 
@@ -33,6 +34,13 @@ def test_later_trials_gather_near_the_best(spark):
     assert np.mean(scores[30:]) < np.mean(scores[:10]) / 2 and study.best_trial.score == min(scores)
 
 
+def test_drawn_settings_cover_their_ranges():
+    trials = [Trial(number, seed=0) for number in range(60)]
+    assert {trial.suggest_int("depth", 3, 5) for trial in trials} == {3, 4, 5}
+    assert {trial.suggest_categorical("layers", [(8,), (8, 4)]) for trial in trials} == {(8,), (8, 4)}
+    assert 0.001 < np.median([trial.suggest_float("rate", 1e-4, 1, log=True) for trial in trials]) < 0.1
+
+
 def test_a_resumed_study_equals_an_uninterrupted_one(spark, tmp_path):
     objective, stored = plain_objective(spark, parabola), {"name": "s", "storage_dir": str(tmp_path)}
     Study(spark, "minimize", **stored).optimize(objective, n_trials=10)
@@ -119,14 +127,25 @@ def test_a_tree_study_runs_over_two_sessions(spark, data_dir):
 
 @pytest.mark.parametrize(
     "job, tried, metric, least",
-    [(automl.automl_classification, [1, 3, 12], "f1_macro", 0.73), (automl.automl_regression, [1, 3, 4, 9], "r2", 0.65)],
+    [
+        (automl.automl_classification, [1, 3, 12], "f1_macro", 0.73),
+        (automl.automl_regression, [1, 3, 4, 9], "r2", 0.65),
+    ],
 )
 def test_a_whole_run_leaves_its_artifacts(spark, data_dir, tmp_path, job, tried, metric, least):
     board = job(spark, data_dir, str(tmp_path)).toPandas()
     assert sorted(board.settings_tried) == tried and board.cv_score.is_monotonic_decreasing
     assert min(board.cv_score[0], board[f"test_{metric}"].dropna().item()) >= least
     assert all(json.loads(params) for params in board.best_params[board.settings_tried > 1])
-    artifacts = {"profile", "preprocessor", "best_pipeline", "candidates", "trials", "leaderboard.csv", "leaderboard.html"}
+    artifacts = {
+        "profile",
+        "preprocessor",
+        "best_pipeline",
+        "candidates",
+        "trials",
+        "leaderboard.csv",
+        "leaderboard.html",
+    }
     assert artifacts <= {path.name for path in tmp_path.iterdir()}
     with pytest.raises(FileExistsError):
         job(spark, data_dir, str(tmp_path))
