@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwright import storage, workflows
+from foldwright import jobs, storage, workflows
 from foldwright.models.pipeline import FittedPipeline
 from foldwright.operators.encodings import FILL_STRATEGIES
 from foldwright.operators.preprocessing import FEATURES
@@ -19,7 +22,12 @@ from foldwright.sources.loader import load_data
 from foldwright.tuning.trainer import SEARCH_MODES, Trainer
 
 
-def _profile(df: DataFrame, options: argparse.Namespace) -> None:
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_data(spark, options.source, sql_table=options.sql_table, infer_schema=False, parse_once=True).table
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    df = _load(spark, options)
     profile = profile_dataframe(df, storage.join(options.artifact_dir, "profile"), options.sample, options.key)
     profile.columns.drop("top_values").show(len(df.columns), truncate=False)
     print(f"Report: {profile.paths['html']}")
@@ -29,7 +37,8 @@ def _encoding_settings(options: argparse.Namespace) -> dict:
     return {"include_text": options.include_text, "numeric_strategy": options.fill}
 
 
-def _preprocess(df: DataFrame, options: argparse.Namespace) -> None:
+def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
+    df = _load(spark, options)
     validate_target_column(df, options.target)
     settings = _encoding_settings(options)
     model = workflows.prepare_features(df, options.artifact_dir, options.target, options.key, **settings)
@@ -41,7 +50,7 @@ def _preprocess(df: DataFrame, options: argparse.Namespace) -> None:
     print(f"Saved a preprocessor with {len(model.feature_names)} features in {options.artifact_dir}")
 
 
-def _train(df: DataFrame, options: argparse.Namespace) -> None:
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     trainer = Trainer(
         task=options.task,
         candidates=options.candidates,
@@ -52,18 +61,51 @@ def _train(df: DataFrame, options: argparse.Namespace) -> None:
         metric=options.metric,
         seed=options.seed,
     )
-    settings = _encoding_settings(options)
+    df, settings = _load(spark, options), _encoding_settings(options)
     run = workflows.run_automl(df, options.target, trainer, options.artifact_dir, options.key, **settings)
     run.leaderboard.show(truncate=False)
     print(f"Best model: {run.best_name}, with test metrics {run.metrics}")
 
 
-def _score(df: DataFrame, options: argparse.Namespace) -> None:
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     model = FittedPipeline.load(storage.join(options.artifact_dir, "best_pipeline"))
-    model.transform(df).drop(FEATURES).write.parquet(options.output)
+    model.transform(_load(spark, options)).drop(FEATURES).write.parquet(options.output)
     print(f"Predictions: {options.output}")
 
 
+def _table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``foldwright.jobs`` that turn a folder of tables into a result."""
+    modules = (import_module(found.name) for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and _required_parameters(function) == ["spark", "data_dir"]
+    }
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    return [name for name, each in inspect.signature(function).parameters.items() if each.default is each.empty]
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = options.job(spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _add_jobs(parser: argparse.ArgumentParser) -> None:
+    choices = parser.add_subparsers(required=True, metavar="name")
+    for name, job in _table_jobs().items():
+        description = inspect.getdoc(job)
+        one = choices.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        one.add_argument("data_dir", help="the folder of Parquet tables")
+        one.add_argument("--output", help="a new Parquet folder for the result (default: show its first rows)")
+        one.set_defaults(run=_run_job, job=job)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     table = argparse.ArgumentParser(add_help=False)
@@ -101,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
     score = commands.add_parser("score", parents=[table], help="apply the saved best model to new rows")
     score.add_argument("--output", required=True, help="a new Parquet folder for the predictions")
     score.set_defaults(run=_score)
+
+    _add_jobs(commands.add_parser("job", help="run one of the ready-made jobs on a folder of tables"))
     return parser
 
 
@@ -109,6 +153,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("foldwright").getOrCreate()
-    loaded = load_data(spark, options.source, sql_table=options.sql_table, infer_schema=False, parse_once=True)
-    options.run(loaded.table, options)
+    options.run(SparkSession.builder.appName("foldwright").getOrCreate(), options)

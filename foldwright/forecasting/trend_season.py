@@ -19,7 +19,7 @@ from foldwright.persistence import Persistable
 SEASON_LENGTHS = {"hour": 24, "day": 7, "week": 52, "month": 12}
 
 _FIT_COLUMNS = (
-    "first int, last int, level double, knots array<int>, slopes array<double>, pattern array<double>, "
+    "last int, knots array<int>, levels array<double>, slopes array<double>, pattern array<double>, "
     "noise double, drift double"
 )
 _REWEIGHTINGS = 15
@@ -70,26 +70,28 @@ def _fit(periods: np.ndarray, y: np.ndarray, season: int, n_bends: int, bend_ran
         coefficients = np.linalg.solve(gram + np.diag(penalty), pull)
         variance = np.mean((y / size - design @ coefficients) ** 2) + 1e-12
 
-    slopes, pattern = coefficients[1 : bends.stop] * size / span, contrasts @ coefficients[bends.stop :] * size
+    slopes, pattern = coefficients[1 : bends.stop].cumsum() / span, contrasts @ coefficients[bends.stop :]
+    levels = coefficients[0] + np.append(0, np.cumsum(slopes[:-1] * np.diff(knots)))
     # Future bends are taken to be as frequent and as large as past ones.
-    drift = np.sqrt(np.sum((slopes[1:] / size) ** 2) / span / 3) * size
-    return periods[0], periods[-1], coefficients[0] * size, knots, slopes, pattern, np.sqrt(variance) * size, drift
+    drift = np.sqrt(np.sum(np.diff(slopes) ** 2) / span / 3)
+    return periods[-1], knots, *(part * size for part in (levels, slopes, pattern, np.sqrt(variance), drift))
 
 
 @dataclass(eq=False)
 class TrendSeasonModel(Persistable):
-    """One row of ``fits`` per series: from each of the ``knots`` on, the trend gains one of the ``slopes``."""
+    """One row of ``fits`` per series: at each of the ``knots`` the trend has one of the ``levels`` and ``slopes``."""
 
     fits: DataFrame
     interval_width: float
 
     def predict(self, panel: Panel) -> Panel:
         """Add ``trend``, ``seasonal``, their sum ``yhat``, and an interval that widens into the future."""
-        gains = "zip_with(knots, slopes, (knot, slope) -> slope * greatest(period - knot, 0))"
+        last_knot_before = "int(greatest(array_position(sort_array(array_append(knots, period)), period) - 2, 0))"
         reach = literal(NormalDist().inv_cdf((1 + self.interval_width) / 2))
-        parts = panel.rows.join(self.fits, "series").selectExpr(
+        placed = panel.rows.join(self.fits, "series").selectExpr("*", f"{last_knot_before} AS piece")
+        parts = placed.selectExpr(
             *all_quoted(panel.rows.columns),
-            f"aggregate({gains}, level + slopes[0] * least(period - first, 0), (total, gain) -> total + gain) AS trend",
+            "levels[piece] + slopes[piece] * (period - knots[piece]) AS trend",
             "pattern[pmod(period, size(pattern))] AS seasonal",
             f"{reach} * hypot(noise, drift * pow(greatest(period - last, 0), 1.5)) AS margin",
         )

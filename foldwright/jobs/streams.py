@@ -17,7 +17,7 @@ from foldwright.jobs.tables import KEY
 from foldwright.models.pipeline import FittedPipeline
 from foldwright.operators.preprocessing import FEATURES, PreprocessorModel
 from foldwright.streaming.column_profile import track_column_profile
-from foldwright.streaming.lags import track_lag_features
+from foldwright.streaming.lags import NEEDED_UNTIL, track_lag_features
 from foldwright.streaming.leaderboard import track_best_models
 from foldwright.streaming.metrics import track_classification_metrics
 from foldwright.streaming.runs import catch_up, read_stream
@@ -100,7 +100,7 @@ def update_reading_lags(spark: SparkSession, feed: Feed) -> DataFrame:
     readings = feed.read(spark, READINGS)
     writer = track_lag_features(readings, "reading_id", "meter_id", "ts", "load_kw", feed.table, windows=[7])
     catch_up(spark, writer, feed.checkpoint)
-    return current_rows(spark, feed.table, "reading_id").drop("ts", "load_kw")
+    return current_rows(spark, feed.table, "reading_id").drop("ts", "load_kw", NEEDED_UNTIL)
 
 
 def update_candidate_summary(spark: SparkSession, feed: Feed) -> DataFrame:

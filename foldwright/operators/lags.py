@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from foldwright.functions.columns import NUMBER_TYPES, Names, as_names, columns_of_type, finite_number, present_value
 from foldwright.functions.sql import quoted
@@ -13,6 +16,44 @@ from foldwright.plans.range_blocks import look_back
 ROLLING_AGGREGATES = {"mean": "avg", "std": "stddev_samp", "sum": "sum"}
 
 
+@dataclass(frozen=True)
+class LagFeatures:
+    """The lags, and the aggregates over rolling windows, to make of some columns."""
+
+    fields: Sequence[StructField]
+    lags: Sequence[int]
+    windows: Sequence[int]
+    aggregates: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.aggregates) - set(ROLLING_AGGREGATES):
+            raise ValueError(f"Unknown rolling aggregates {sorted(unknown)}; choose from {list(ROLLING_AGGREGATES)}")
+        if min([*self.lags, *self.windows], default=1) < 1:
+            raise ValueError("Lags and windows must be at least 1")
+
+    @property
+    def names(self) -> list[str]:
+        """The names of the features, in order."""
+        return list(self.over(""))
+
+    @property
+    def reach(self) -> int:
+        """How many rows back the features look."""
+        return max([*self.lags, *self.windows])
+
+    def over(self, window: str) -> dict[str, str]:
+        """SQL by feature name, given a ``PARTITION BY ... ORDER BY ...`` clause."""
+        features = {}
+        for field in self.fields:
+            value = finite_number(field) if isinstance(field.dataType, NUMBER_TYPES) else quoted(field.name)
+            for lag in self.lags:
+                features[f"{field.name}__lag_{lag}"] = f"lag({value}, {lag}) OVER ({window})"
+            for size, name in product(self.windows, self.aggregates):
+                frame = f"{window} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING"
+                features[f"{field.name}__roll_{name}_{size}"] = f"{ROLLING_AGGREGATES[name]}({value}) OVER ({frame})"
+        return features
+
+
 def add_lag_features(
     df: DataFrame,
     order_by: Names,
@@ -30,38 +71,12 @@ def add_lag_features(
     group key are dropped. ``value_columns`` defaults to all numeric columns; names that the table lacks are
     skipped.
     """
-    order_by, group_by, aggregates = as_names(order_by), as_names(group_by), as_names(aggregates)
+    order_by, group_by = as_names(order_by), as_names(group_by)
     if not order_by:
         raise ValueError("Lag features need order_by, because the rows of a Spark table have no order")
-    if unknown := set(aggregates) - set(ROLLING_AGGREGATES):
-        raise ValueError(f"Unknown rolling aggregates {sorted(unknown)}; choose from {list(ROLLING_AGGREGATES)}")
-    if min([*lags, *windows], default=1) < 1:
-        raise ValueError("Lags and windows must be at least 1")
-
     wanted = columns_of_type(df, NUMBER_TYPES) if value_columns is None else as_names(value_columns)
-    fields = [df.schema[name] for name in wanted if name in df.columns]
+    inputs = [name for name in wanted if name in df.columns]
+    features = LagFeatures([df.schema[name] for name in inputs], lags, windows, as_names(aggregates))
     for name in group_by:
         df = df.where(f"{present_value(df.schema[name])} IS NOT NULL")
-    if not fields or not [*lags, *windows]:
-        return df
-
-    def features(window: str) -> dict[str, str]:
-        added = {}
-        for field in fields:
-            value = finite_number(field) if isinstance(field.dataType, NUMBER_TYPES) else quoted(field.name)
-            lagged = [f"lag({value}, {lag}) OVER ({window})" for lag in lags]
-            rolled = [
-                f"{ROLLING_AGGREGATES[name]}({value}) OVER ({window} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING)"
-                for size in windows
-                for name in aggregates
-            ]
-            added.update(zip(lag_feature_names(field.name, lags, windows, aggregates), lagged + rolled, strict=True))
-        return added
-
-    return look_back(df, group_by, order_by, [field.name for field in fields], max([*lags, *windows]), features)
-
-
-def lag_feature_names(columns: Names, lags: Sequence[int], windows: Sequence[int], aggregates: Names) -> list[str]:
-    """The names of the columns that ``add_lag_features`` adds, in order."""
-    rolled = [f"roll_{name}_{size}" for size in windows for name in as_names(aggregates)]
-    return [f"{column}__{suffix}" for column in as_names(columns) for suffix in [*map("lag_{}".format, lags), *rolled]]
+    return look_back(df, group_by, order_by, inputs, features.reach, features.over) if features.names else df

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.vectors import grouped_lists, squared_distances, to_matrix
 from foldwright.plans.concurrency import shuffle_partitions
+from foldwright.plans.small_tables import broadcast_if_small
 
 NEIGHBOURS_TYPE = "array<struct<squared_distance double, id bigint, label double>>"
 MAX_GROUP_ROWS = 20_000
@@ -33,7 +34,7 @@ def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {MAX_GROUP_ROWS})) AS {name}_parts"))
 
-    loads = parts(known, "known").join(parts(visits, "visit"), "cell")
+    loads = broadcast_if_small(parts(known, "known").join(parts(visits, "visit"), "cell"))
     tile = ("cell", "known_part", "visit_part")
 
     def tiled(side: DataFrame, own: str, identifier: str, other: str) -> GroupedData:

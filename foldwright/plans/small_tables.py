@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 20_000
+MAX_BROADCAST_ROWS = 300_000
 MAX_BROADCAST_BYTES = 8 << 20
 
 

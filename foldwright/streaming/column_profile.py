@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from foldwright.operators.column_values import IS_PRESENT, SHOWN_TEXT, SLOTS, stack_values
 from foldwright.operators.leaderboard import latest_rows
-from foldwright.streaming.upserts import BATCH, upsert_each_batch
+from foldwright.streaming.upserts import BATCH, History, upsert_each_batch
 
 
 def track_column_profile(stream: DataFrame, columns: Sequence[str], table: str) -> DataStreamWriter:
@@ -28,7 +27,7 @@ def track_column_profile(stream: DataFrame, columns: Sequence[str], table: str)
     return upsert_each_batch(counts, table, _merge, "update")
 
 
-def _merge(changed: DataFrame, earlier_versions: Callable[[StructType], DataFrame]) -> DataFrame:
+def _merge(changed: DataFrame, history: History) -> DataFrame:
     news = changed.selectExpr(
         "column_name",
         "if(column_name = '', n, 0) AS total_count",
@@ -36,7 +35,7 @@ def _merge(changed: DataFrame, earlier_versions: Callable[[StructType], DataFram
         f"bigint({IS_PRESENT} AND is_new) AS nunique",
         f"CASE WHEN {IS_PRESENT} THEN struct(-n AS negated, {', '.join(SLOTS)}, {SHOWN_TEXT} AS shown) END AS top",
     )
-    previous = latest_rows(earlier_versions(news.schema), "column_name", BATCH).drop(BATCH)
+    previous = latest_rows(history.last_batch(news.schema), "column_name", BATCH).drop(BATCH)
     merged = (
         news.unionByName(previous)
         .groupBy("column_name")

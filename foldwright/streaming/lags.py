@@ -1,20 +1,29 @@
-"""Lag and rolling features that are corrected when late rows arrive."""
+"""Lag and rolling features that are corrected when late rows arrive.
+
+A row may be arbitrarily late, so the history lives in the table and not in stream state. To keep a batch from
+reading all of it, every row records ``NEEDED_UNTIL``: the time of the last row that looks back on it. A new row
+can only concern rows that are needed until its own time or later, and Parquet skips the files without any.
+The newest rows of a group have no such time yet; they are *open*, and each batch hands them on to the next.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from foldwright import storage
 from foldwright.functions.columns import Names, as_names, finite_number, with_expressions
 from foldwright.functions.sql import all_quoted, quoted
-from foldwright.operators.lags import add_lag_features, lag_feature_names
+from foldwright.operators.lags import LagFeatures
 from foldwright.operators.leaderboard import latest_rows
-from foldwright.streaming.upserts import BATCH, upsert_each_batch
+from foldwright.plans.range_blocks import look_back
+from foldwright.plans.small_tables import broadcast_if_small
+from foldwright.streaming.upserts import BATCH, History, upsert_each_batch
+
+NEEDED_UNTIL = "needed_until"
 
 
 def track_lag_features(
@@ -28,34 +37,37 @@ def track_lag_features(
     windows: Sequence[int] = (),
     aggregates: Names = "mean",
 ) -> DataStreamWriter:
-    """Upsert one row per ``key`` with the features of ``add_lag_features`` for numeric ``value_columns``.
-
-    A row may be arbitrarily late, so the history lives in the table and not in stream state. Per group, a batch
-    recomputes only the rows from its earliest arrival on, and writes only those that are new or have changed.
-    """
+    """Upsert one row per ``key`` with the features of ``add_lag_features`` for numeric ``value_columns``."""
     group_by, value_columns = as_names(group_by), as_names(value_columns)
-    groups, reach = all_quoted(group_by), max([*lags, *windows])
-    features = lag_feature_names(value_columns, lags, windows, aggregates)
-    all_features = f"array({', '.join(all_quoted(features))})"
-    position = f"struct(isnull({quoted(time)}), {quoted(time)}, {quoted(key)})"
-
-    def merge(batch: DataFrame, earlier_versions: Callable[[StructType], DataFrame]) -> DataFrame:
-        arrived = with_expressions(batch, dict.fromkeys(features, "double(NULL)"))
-        starts = arrived.groupBy(*groups).agg(F.expr(f"min({position}) AS _start"))
-        stored = earlier_versions(arrived.schema).join(starts, group_by)
-        stored = with_expressions(stored, {"_settled": f"{position} < _start"}, drop="_start")
-
-        # Versions of a row share its position, so a dense rank counts rows.
-        back = f"dense_rank() OVER (PARTITION BY {', '.join(groups)} ORDER BY {position} DESC)"
-        lead_in = stored.where("_settled").withColumn("_back", F.expr(back)).where(f"_back <= {reach}").drop("_back")
-        unstored = with_expressions(arrived, {BATCH: "-1L", "_settled": "false"})
-        rows = latest_rows(lead_in.unionByName(stored.where("NOT _settled")).unionByName(unstored), key, BATCH)
-        rows = storage.checkpoint(with_expressions(rows, {"_before": all_features}, drop=features))
-
-        updated = add_lag_features(rows, [time, key], value_columns, group_by, lags, windows, aggregates)
-        differs = f"NOT _settled AND ({BATCH} < 0 OR NOT _before <=> {all_features})"
-        return updated.where(differs).select(*all_quoted(arrived.columns))
-
     numbers = [f"{finite_number(stream.schema[name])} AS {quoted(name)}" for name in value_columns]
-    grouped = stream.dropna(subset=group_by).selectExpr(quoted(key), *groups, quoted(time), *numbers)
+    grouped = stream.dropna(subset=group_by).selectExpr(*all_quoted([key, *group_by, time]), *numbers)
+    features = LagFeatures([grouped.schema[name] for name in value_columns], lags, windows, as_names(aggregates))
+    unknown = dict.fromkeys(features.names, "double(NULL)") | {NEEDED_UNTIL: f"if(false, {quoted(time)}, NULL)"}
+
+    def corrections(window: str) -> dict[str, str]:
+        is_touched = f"max(_is_new) OVER ({window} ROWS {features.reach} PRECEDING)"
+        # A row whose followers are not at hand stays open or gets a later time, which is safe.
+        last_reader = f"lead({quoted(time)}, {features.reach}) OVER ({window})"
+        return {
+            **{name: f"if({is_touched}, {sql}, {quoted(name)})" for name, sql in features.over(window).items()},
+            NEEDED_UNTIL: f"coalesce({NEEDED_UNTIL}, {last_reader})",
+            "_is_due": f"{is_touched} OR {NEEDED_UNTIL} IS NULL",
+        }
+
+    def merge(batch: DataFrame, history: History) -> DataFrame:
+        arrived = with_expressions(batch, unknown)
+        versions = _concerned_rows(arrived, history, group_by, time).unionByName(arrived.withColumn(BATCH, F.lit(-1)))
+        rows = storage.checkpoint(latest_rows(versions, key, BATCH).withColumn("_is_new", F.col(BATCH) < 0))
+        corrected = look_back(rows, group_by, [time, key], [*value_columns, "_is_new"], features.reach, corrections)
+        return corrected.where("_is_due").select(*all_quoted(arrived.columns))
+
     return upsert_each_batch(grouped, table, merge)
+
+
+def _concerned_rows(arrived: DataFrame, history: History, group_by: Sequence[str], time: str) -> DataFrame:
+    """The open rows, and the stored rows that an arrival looks back on or that look back on an arrival."""
+    earliest = F.min(quoted(time)).alias("_earliest")
+    per_group = broadcast_if_small(arrived.groupBy(*all_quoted(group_by)).agg(earliest))
+    recent = history.all_versions(arrived.schema).where(F.col(NEEDED_UNTIL) >= arrived.agg(earliest).scalar())
+    near = recent.join(per_group, list(group_by)).where(f"{NEEDED_UNTIL} >= _earliest").drop("_earliest")
+    return near.unionByName(history.last_batch(arrived.schema).where(f"{NEEDED_UNTIL} IS NULL"))

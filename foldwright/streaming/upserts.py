@@ -7,8 +7,10 @@ earlier batches and appends the same rows again, which changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,23 +20,44 @@ from foldwright.operators.leaderboard import latest_rows
 
 BATCH = "batch_id"
 
-# From a batch and a function that reads all earlier versions with a given schema, to the rows to upsert.
-Merge = Callable[[DataFrame, Callable[[StructType], DataFrame]], DataFrame]
 
+@dataclass(frozen=True)
+class History:
+    """What the batches before batch ``number`` wrote to a table."""
 
-def upsert_each_batch(stream: DataFrame, table: str, merge: Merge, output_mode: str = "append") -> DataStreamWriter:
-    """A writer that upserts into ``table`` whatever ``merge`` makes of each batch."""
+    spark: SparkSession
+    table: str
+    number: int
+
+    def all_versions(self, schema: StructType) -> DataFrame:
+        """The rows of all earlier batches, with their ``BATCH``."""
+        return self._read(self.table, schema).where(F.col(BATCH) < self.number)
+
+    def last_batch(self, schema: StructType) -> DataFrame:
+        """The rows of the batch just before, with their ``BATCH``; twice, if that batch was replayed."""
+        return self._read(_batch_folder(self.table, self.number - 1), schema)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema, StructField(BATCH, LongType())]))
+        if not storage.exists(self.spark, path):
+            return reader.parquet()
+        return reader.option("basePath", self.table).parquet(path)
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
 
-        def earlier_versions(schema: StructType) -> DataFrame:
-            reader = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())]))
-            return reader.parquet(*([table] if storage.exists(spark, table) else [])).where(f"{BATCH} < {number}")
+def _batch_folder(table: str, number: int) -> str:
+    return storage.join(table, f"{BATCH}={number}")
 
+
+def upsert_each_batch(
+    stream: DataFrame, table: str, merge: Callable[[DataFrame, History], DataFrame], output_mode: str = "append"
+) -> DataStreamWriter:
+    """A writer that upserts into ``table`` whatever ``merge`` makes of each batch."""
+
+    def write_batch(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            merge(batch, earlier_versions).write.parquet(storage.join(table, f"{BATCH}={number}"), mode="append")
+            merged = merge(batch, History(batch.sparkSession, table, number))
+            merged.write.parquet(_batch_folder(table, number), mode="append")
         finally:
             batch.unpersist()
 

@@ -33,6 +33,11 @@ def test_profile_and_preprocess(orders, tmp_path):
     assert PreprocessorModel.load(str(artifacts / "preprocessor")).feature_names == ["amount", "shop_b"]
 
 
+def test_a_ready_made_job_runs_by_name(spark, data_dir, tmp_path):
+    main(["job", "table_preview", data_dir, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
 def test_an_unknown_task_is_a_usage_error(orders):
     with pytest.raises(SystemExit):
         main(["train", *orders, "--task", "ranking"])

@@ -1,14 +1,16 @@
 """Streams are stopped after every delivery and must resume without losing or doubling anything."""
 
 import math
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
+from itertools import batched
 from pathlib import Path
 
 import pytest
 
-from foldwright import Preprocessor
+from foldwright import Preprocessor, add_lag_features
 from foldwright.jobs import streams
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture
@@ -28,7 +30,7 @@ def forget_last_commit(feed):
 
 
 def day(number):
-    return datetime(2024, 1, number)
+    return datetime(2024, 1, 1) + timedelta(days=number)
 
 
 def test_each_subscriber_gets_features_once(spark, feed, tmp_path):
@@ -61,24 +63,33 @@ def test_the_profile_survives_a_replayed_batch(spark, feed):
     ]
 
 
-def test_a_late_reading_corrects_the_rows_after_it(spark, feed):
+def test_a_late_reading_corrects_its_followers_without_rewriting_the_history(spark, feed):
     schema = "reading_id bigint, meter_id bigint, ts timestamp_ntz, load_kw double"
-    punctual = [(n, 1, day(n), float(n)) for n in range(1, 25) if n != 12]
-    deliver(spark, feed, schema, [*punctual, (25, 1, None, 25.0), (90, None, day(1), 1.0), (91, 2, day(2), 1.0)])
+    punctual = [(n, 1, day(n), float(n)) for n in range(1, 3_000) if n != 12]
+    deliver(spark, feed, schema, [*punctual, (3_000, 1, None, 0.0), (-3, None, day(1), 1.0), (-2, 2, day(2), 1.0)])
     streams.update_reading_lags(spark, feed)
-    deliver(spark, feed, schema, [(12, 1, day(12), 12.0), punctual[-1], (92, 2, day(1), math.inf)])
+    deliver(spark, feed, schema, [(12, 1, day(12), 12.0), punctual[500], (-1, 2, day(1), math.inf)])
     streams.update_reading_lags(spark, feed)
-    rewritten = spark.read.parquet(feed.table).where("batch_id = 1")
-    assert rows_of(rewritten, "reading_id") == [(n,) for n in [*range(12, 20), 92]]
+    rewritten = {key for (key,) in rows_of(spark.read.parquet(feed.table).where("batch_id = 1"), "reading_id")}
+    # Besides the new and the corrected rows, only the open rows at the ends of groups and blocks are written again.
+    assert rewritten >= {*range(12, 20), -1} and len(rewritten) < 60
 
     forget_last_commit(feed)
-    expected = [(n, 1, n - 1, (max(n - 7, 1) + n - 1) / 2) for n in range(2, 26)]
-    assert rows_of(streams.update_reading_lags(spark, feed)) == [
-        (1, 1, None, None),
-        *expected,
-        (91, 2, None, None),
-        (92, 2, None, None),
-    ]
+    firsts = [(-2, 2, None, None), (-1, 2, None, None), (1, 1, None, None)]
+    others = [(n, 1, n - 1, (max(n - 7, 1) + n - 1) / 2) for n in range(2, 3_001)]
+    assert rows_of(streams.update_reading_lags(spark, feed)) == firsts + others
+
+
+def test_lags_do_not_depend_on_how_readings_arrive(spark, feed):
+    schema, rng = "reading_id bigint, meter_id bigint, ts timestamp_ntz, load_kw double", random.Random(0)
+    meters, times = [1] * 12 + [2] * 3 + [3], [day(1 + n // 20) if rng.random() < 0.9 else None for n in range(500)]
+    rows = [(n, rng.choice(meters), at, rng.choice([None, n, n / 3])) for n, at in enumerate(times)]
+    arrivals = sorted(rows + rng.sample(rows, 30), key=lambda row: row[0] + rng.choice([0] * 9 + [rng.randrange(300)]))
+    for delivery in batched(arrivals, 110):
+        deliver(spark, feed, schema, delivery)
+    streamed = streams.update_reading_lags(spark, feed._replace(files_per_batch=1))
+    at_once = add_lag_features(frame(spark, schema, rows), ["ts", "reading_id"], "load_kw", "meter_id", windows=[7])
+    assert_same_rows(rows_of(streamed), rows_of(at_once.drop("ts", "load_kw")))
 
 
 def test_the_best_model_can_lose_its_mark(spark, feed):
