@@ -41,7 +41,7 @@ class Arima:
     def fit(self, panel: Panel, orders: Sequence[Sequence[int]] | None = None) -> ArimaModel:
         """Fit each series. Given several ``orders``, each series keeps the one with the lowest AIC.
 
-        All orders are then judged on the same values, so that their likelihoods compare.
+        All orders are then measured on the same values, so that their likelihoods compare.
         """
         orders = orders or [self.order]
         skip = max(order[1] for order in orders) + self.seasonal_order[1] * self.seasonal_order[3]

@@ -289,7 +289,9 @@ def lag_features_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
     features = ["load_kw__lag_1", "load_kw__lag_2", "load_kw__roll_mean_7"]
     lagged = add_lag_features(readings, READING_ORDER, "load_kw", "meter_id", lags=[1, 2], windows=[7])
-    rows = storage.checkpoint(lagged.selectExpr(f"reading_id AS {KEY}", *features, f"load_kw AS {TARGET}"))
+    # Reading ids repeat, so the rows get keys of their own, which the checkpoint keeps stable.
+    keyed = lagged.select(F.monotonically_increasing_id().alias(KEY), *features, F.col("load_kw").alias(TARGET))
+    rows = storage.checkpoint(keyed)
 
     fitted = _fit_numbers(rows, features, "ridge", REGRESSION)
     quality = regression_metrics(fitted.transform(rows), TARGET, "prediction").select("n", "r2").first()

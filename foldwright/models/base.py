@@ -59,15 +59,20 @@ class IterativeLearner(Learner):
 
     @classmethod
     def train_all(cls, learners: Sequence[IterativeLearner], sets: Sequence[TrainingSet]) -> list[list[FittedModel]]:
-        wanted = list(product(sets, learners))
-        together = max(_NUMBERS_PER_PASS // max(learner.summary_size(data) for data, learner in wanted), 1)
+        batches, room = [], 0
+        for learner, data in product(learners, sets):
+            if learner.summary_size(data) > room:
+                batches.append([])
+                room = _NUMBERS_PER_PASS
+            batches[-1].append((data, learner))
+            room -= learner.summary_size(data)
+
         models = []
-        for first in range(0, len(wanted), together):
-            batch = wanted[first : first + together]
+        for batch in batches:
             used = list(dict.fromkeys(data for data, _ in batch))
             fits = [(used.index(data), learner.fit(data)) for data, learner in batch]
             models += run_fits(side_by_side(used, cls.needs_mixed_rows), fits)
-        return [models[first : first + len(learners)] for first in range(0, len(models), len(learners))]
+        return [models[index :: len(sets)] for index in range(len(sets))]
 
 
 def require_positive(**settings: float | None) -> None:

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import functions as F
 
-from foldwright.functions.vectors import squared_distances, stabilized, to_matrix
+from foldwright.functions.vectors import stabilized, to_matrix
 from foldwright.models.base import IterativeLearner, MatrixModel, require_positive
 from foldwright.models.training_set import TrainingSet
 from foldwright.operators.preprocessing import FEATURES
@@ -31,9 +31,13 @@ class Basis:
     gamma: float = 1.0
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        if self.landmarks is not None:
-            x = np.exp(-self.gamma * squared_distances(x, self.landmarks))
-        return np.column_stack([x, np.ones(len(x))])
+        if self.landmarks is None:
+            return np.column_stack([x, np.ones(len(x))])
+        # One product gives all squared distances, and a last column of zeros that becomes the constant.
+        points = np.column_stack([x, (x * x).sum(axis=1), np.ones(len(x))])
+        marks = np.column_stack([-2 * self.landmarks, np.ones(len(self.landmarks)), (self.landmarks**2).sum(axis=1)])
+        exponents = points @ np.pad(-self.gamma * marks.T, ((0, 0), (0, 1)))
+        return np.exp(exponents, out=exponents)
 
     def penalty(self, n_features: int) -> np.ndarray:
         """The matrix ``P`` for which ``c' P c`` is the squared length of the weights; the constant is free."""
@@ -89,7 +93,8 @@ class _HingeLoss:
         hessians = []
         for curvature in (active * (1 - active)).sum(axis=0).T:
             near = curvature > 1e-9
-            scaled = design[near] * np.sqrt(curvature[near] / smoothing)[:, None]
+            scaled = design[near]
+            scaled *= np.sqrt(curvature[near] / smoothing)[:, None]
             hessians.append(scaled.T @ scaled)
         loss = np.maximum(violations, 0).sum()
         return loss, loss - (active * violations).sum(), design.T @ (active * slopes).sum(axis=0), np.array(hessians)

@@ -44,8 +44,8 @@ class TfidfEncoding(Encoding):
         start = "coalesce(get(_entries, _index - 1).key + 1, 0)"
         run = f"array_append(array_repeat(0D, _entry.key - {start}), _entry.value)"
         runs = f"transform(_entries, (_entry, _index) -> {run})"
-        padded = f"concat(flatten({runs}), array_repeat(0D, {len(self.vocabulary)}))"
-        return let("_entries", f"map_entries({self.weights()})", f"slice({padded}, 1, {len(self.vocabulary)})")
+        rest = f"array_repeat(0D, {len(self.vocabulary)} - coalesce(array_max(_entries.key) + 1, 0))"
+        return let("_entries", f"map_entries({self.weights()})", f"flatten(array_append({runs}, {rest}))")
 
     def sparse_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row ``(*keep, feature, weight)`` per text and vocabulary term in it."""

@@ -2,7 +2,7 @@
 
 Spark's exact ``median`` holds every distinct value in one task. Here one pass counts the values per bucket of a
 logarithmic scale, which shows the bucket that holds the middle, and each further pass splits only that bucket.
-A million values take two passes and a trillion four. All passes are plain hash aggregates whose counts add up
+Small tables take two passes and a trillion rows four. All passes are plain hash aggregates whose counts add up
 over folds, so no value is sorted or repeated per fold.
 """
 
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from foldwright.functions.sql import literal
 from foldwright.plans.scopes import Scopes
 
-# A bucket of at most this many values is counted value by value, and a larger one in ``PARTS_PER_BUCKET`` parts.
-MAX_LISTED_VALUES = 20_000
-PARTS_PER_BUCKET = 4_096
+# A pass splits a bucket into up to this many parts, or counts it value by value if it holds no more than that.
+MAX_PARTS = 16_384
+# With many columns and folds it makes fewer parts, so as to fetch about this many counts at most.
+MAX_COUNTS = 1_000_000
 
 # Buckets about 3% wide, numbered in the order of the values; no double has a logarithm below -745.
 _LOG_BUCKET = "if(value = 0, 0D, sign(value) * floor(32 * (ln(abs(value)) + 746)))"
@@ -124,11 +125,12 @@ def _narrow(
     padded = np.array([[*own, *[_Span(1.0, 0.0)] * (width - len(own))] for own in spans])
     lows, highs, sizes = (literal(field.ravel()) for field in np.moveaxis(padded, 2, 0))
 
+    parts = min(max(MAX_COUNTS // (max(sum(map(len, spans)), 1) * len(scopes)), 64), MAX_PARTS)
     first = f"place * {width}"
     tests = (f"WHEN value >= {lows}[{first} + {i}] AND value <= {highs}[{first} + {i}] THEN {i}" for i in range(width))
     low, high, size = (f"{field}[{first} + span]" for field in (lows, highs, sizes))
-    bucket = f"""CASE WHEN span = {_OUTSIDE} THEN 0D WHEN {size} <= {MAX_LISTED_VALUES} THEN value
-        ELSE floor((value - {low}) / ({high} - {low}) * {PARTS_PER_BUCKET}) END"""
+    bucket = f"""CASE WHEN span = {_OUTSIDE} THEN 0D WHEN {size} <= {parts} THEN value
+        ELSE floor((value - {low}) / ({high} - {low}) * {parts}) END"""
     placed = values.selectExpr(
         "*", f"CASE {' '.join(tests)} ELSE {_OUTSIDE} END AS span", f"value - {literal(anchors)}[place] AS offset"
     )

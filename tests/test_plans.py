@@ -15,10 +15,9 @@ from foldwright.plans.scopes import Scopes
 from tests.support import frame, plan_of, rows_of
 
 
-@pytest.mark.parametrize("listed, parts", [(20_000, 4_096), (3, 16)])
-def test_medians_and_moments_are_exact_in_every_scope(spark, monkeypatch, listed, parts):
-    monkeypatch.setattr(medians, "MAX_LISTED_VALUES", listed)
-    monkeypatch.setattr(medians, "PARTS_PER_BUCKET", parts)
+@pytest.mark.parametrize("parts", [medians.MAX_PARTS, 8])
+def test_medians_and_moments_are_exact_in_every_scope(spark, monkeypatch, parts):
+    monkeypatch.setattr(medians, "MAX_PARTS", parts)
     rng, n = np.random.default_rng(0), 2_001
     columns = {
         "around_zero": rng.normal(size=n),
