@@ -78,6 +78,12 @@ def present_value(field: T.StructField) -> str:
     return column
 
 
+def comparable_value(field: T.StructField) -> str:
+    """A column in a form that Spark can hash and group by: nested values and variants become text."""
+    is_plain = isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)
+    return quoted(field.name) if is_plain else f"string({quoted(field.name)})"
+
+
 def with_expressions(df: DataFrame, expressions: Mapping[str, str], drop: Names = None) -> DataFrame:
     """Add or replace columns given as SQL, and drop others, in a single projection."""
     selected = {name: quoted(name) for name in columns_except(df, drop)} | dict(expressions)

@@ -79,7 +79,9 @@ class LogisticRegression(IterativeLearner):
         for _ in range(self.max_iter):
             loss, gradient, hessian = yield Pass(partial(_derivatives, means, best + step))
             objective = loss + (penalty * (best + step) ** 2).sum() / 2
-            if not objective <= least:
+            if not np.isfinite(hessian).all():
+                raise ValueError("The features are too large to fit; scale them")
+            if objective > least:
                 step /= 2
                 continue
             best, least = best + step, objective

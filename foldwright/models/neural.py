@@ -1,7 +1,7 @@
 """A small fully connected network, trained by local Adam steps and periodic averaging (Stich, 2019).
 
-Spark ML's perceptron has neither regression nor a weight penalty. Here every block of rows takes mini-batch
-steps from the same weights, and one aggregation averages the results; only weights cross the network.
+Spark ML's perceptron has neither regression nor a weight penalty. Here every task starts from the same weights
+and takes mini-batch steps through its rows, and one aggregation averages the results. Only weights are sent.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
@@ -74,6 +74,21 @@ class Network:
         return loss, gradient / len(y)
 
 
+class _Progress(NamedTuple):
+    """Weights and both Adam moments after some ``steps``, and the summed loss of the rows last seen."""
+
+    state: np.ndarray
+    steps: int = 0
+    n_rows: int = 0
+    loss: float = 0.0
+
+
+def _averaged(left: _Progress, right: _Progress) -> _Progress:
+    n_rows = left.n_rows + right.n_rows
+    state = left.state + (right.state - left.state) * (right.n_rows / n_rows)
+    return _Progress(state, max(left.steps, right.steps), n_rows, left.loss + right.loss)
+
+
 @dataclass(frozen=True)
 class _Adam:
     network: Network
@@ -82,9 +97,9 @@ class _Adam:
     batch_size: int
     seed: int
 
-    def run(self, state: np.ndarray, steps: int, passes: int, block: Block) -> tuple[np.ndarray, float]:
-        """Weights and both moments after some passes over a block, times its rows; and the last pass's loss."""
-        state, rng = state.copy(), np.random.default_rng([self.seed, steps])
+    def run(self, passes: int, before: _Progress, block: Block) -> _Progress:
+        """Go on with some passes over a block."""
+        state, steps, rng = before.state.copy(), before.steps, np.random.default_rng([self.seed, before.steps])
         weights, mean, square = state
         for _ in range(passes):
             total = 0.0
@@ -94,7 +109,7 @@ class _Adam:
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient * gradient - square)
                 weights -= self.rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-8)
-        return state * len(block.y), total
+        return _Progress(state, steps, before.n_rows + len(block.y), before.loss + total)
 
 
 @dataclass(frozen=True, eq=False)
@@ -142,15 +157,16 @@ class NeuralNetwork(IterativeLearner):
         steps_per_pass = math.ceil(largest_block / self.batch_size)
         stride = math.ceil(_STEPS_BETWEEN_AVERAGING / steps_per_pass)
 
-        state = np.outer([1, 0, 0], network.initial_weights(self.seed))
+        progress = _Progress(np.outer([1, 0, 0], network.initial_weights(self.seed)))
         best, stalled = math.inf, 0
         for done in range(0, self.max_iter, stride):
             passes = min(stride, self.max_iter - done)
-            sums = yield Pass(partial(adam.run, state, done * steps_per_pass, passes))
-            state, loss = (total / data.n_rows for total in sums)
+            run = partial(adam.run, passes)
+            progress = yield Pass(partial(run, _Progress(progress.state, progress.steps)), _averaged, extend=run)
+            loss = progress.loss / progress.n_rows
             best, stalled = min(best, loss), 0 if loss < best - self.tol * passes else stalled + 1
             if stalled == _PATIENCE:
                 break
-        if not np.isfinite(state).all():
+        if not np.isfinite(progress.state).all():
             raise ValueError("The network diverged; scale the features or lower learning_rate_init")
-        return NeuralNetworkModel(self.task, network, state[0])
+        return NeuralNetworkModel(self.task, network, progress.state[0])

@@ -135,7 +135,10 @@ class LabelledRows:
             identifier = f"bigint({quoted(key[0])})"
         else:
             rows, identifier = with_lots(rows, key, seed=0), LOT
-        label = class_number(quoted(target), self.classes) if self.classes else finite_number(df.schema[target])
+        if self.classes:
+            label = class_number(quoted(target), self.classes, self.class_type)
+        else:
+            label = finite_number(df.schema[target])
         rows = with_expressions(rows, {"_id": identifier, "_label": label}, drop=LOT)
         self._n_partitions = _partition_count(sum(n for _, _, n in self._counts), len(inputs) + 1)
         self._is_mixed = self._n_partitions <= _MAX_MIXED_PARTITIONS

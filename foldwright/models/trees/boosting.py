@@ -26,6 +26,8 @@ MAX_BOOSTED_DEPTH = 12
 # Stages of gradient boosting overlap as long as their learning rates add up to no more than this.
 MAX_RATE_IN_FLIGHT = 0.3
 
+_MAX_DENSE_LEAVES = 16
+
 # Maps a block to the statistics ``[tree of a stage, statistic, row]`` that a ``Histogram`` sums.
 RowStatistics = Callable[[Block], np.ndarray]
 
@@ -34,28 +36,40 @@ def _binned(edges: np.ndarray, state: np.ndarray, block: Block) -> Block:
     return Block(bin_numbers(edges, block.x), block.y, np.tile(state, (len(block.y), 1)))
 
 
-def _leaf_sums(statistics: RowStatistics, growing: Sequence[Trees], block: Block) -> tuple[np.ndarray, ...]:
-    """Per tree, the sums ``[feature, statistic, leaf and bin]``."""
-    sums = []
+def _all_features(n_leaves: int, n_features: int) -> np.ndarray:
+    return np.tile(np.arange(n_features), (n_leaves, 1))
+
+
+def _leaf_sums(statistics: RowStatistics, growing: Sequence[Trees], block: Block) -> tuple[np.ndarray | Histogram, ...]:
+    """Per tree, the sums ``[feature, statistic, leaf and bin]``; only those of filled cells if it has many leaves."""
+    sums, columns = [], np.ascontiguousarray(block.x.T)
     for tree, per_row in zip(growing, cycle(statistics(block))):
-        ends = np.cumsum(tree.is_leaf) * N_BINS
-        cells = ends.take(tree.walk(block.x)[0]) - N_BINS + np.ascontiguousarray(block.x.T)
-        sums.append(np.array([[np.bincount(column, values, ends[-1]) for values in per_row] for column in cells]))
+        n_leaves, leaves = np.count_nonzero(tree.is_leaf), np.cumsum(tree.is_leaf).take(tree.walk(block.x)[0]) - 1
+        if n_leaves > _MAX_DENSE_LEAVES:
+            sums.append(Histogram.of(leaves, block.x, per_row, _all_features(n_leaves, len(columns))))
+        else:
+            cells, size = leaves * N_BINS + columns, n_leaves * N_BINS
+            sums.append(np.array([[np.bincount(own, values, size) for values in per_row] for own in cells]))
     return tuple(sums)
 
 
+def _as_histogram(sums: np.ndarray | Histogram) -> Histogram:
+    if isinstance(sums, Histogram):
+        return sums
+    by_statistic = sums.reshape(*sums.shape[:2], -1, N_BINS).transpose(1, 2, 0, 3).reshape(sums.shape[1], -1)
+    return Histogram(np.arange(by_statistic.shape[1]), by_statistic)
+
+
 def _deepen(
-    growing: Sequence[Trees], statistics: RowStatistics, rule: SplitRule, max_leaves: int | None = None
+    growing: Sequence[Trees], statistics: RowStatistics, n_features: int, rule: SplitRule, max_leaves: int | None = None
 ) -> Fit[list[Trees]]:
     """One pass that sets the value of every leaf of the trees, and splits it where that pays."""
     deeper = []
     for tree, sums in zip(growing, (yield Pass(partial(_leaf_sums, statistics, growing)))):
-        leaves, (n_features, n_statistics, _) = np.flatnonzero(tree.is_leaf), sums.shape
-        sums = sums.reshape(n_features, n_statistics, len(leaves), N_BINS).transpose(1, 2, 0, 3)
-        histogram = Histogram(np.arange(sums[0].size), sums.reshape(n_statistics, -1))
-        features = np.tile(np.arange(n_features), (len(leaves), 1))
+        leaves = np.flatnonzero(tree.is_leaf)
         room = None if max_leaves is None else max_leaves - len(leaves)
-        deeper.append(tree.grafted(leaves, [rule.split(histogram, features, limit=room)]))
+        level = rule.split(_as_histogram(sums), _all_features(len(leaves), n_features), limit=room)
+        deeper.append(tree.grafted(leaves, [level]))
     return deeper
 
 
@@ -91,7 +105,8 @@ class _Boosting(IterativeLearner):
         ]
 
     def summary_size(self, data: TrainingSet) -> int:
-        return 2**self._depth * data.n_features * N_BINS * 2 * max(data.n_classes, 1)
+        cells_per_feature = sum(min(2**level * N_BINS, data.n_rows) for level in range(self._depth))
+        return cells_per_feature * data.n_features * 2 * max(data.n_classes, 1)
 
     def _n_trees(self, data: TrainingSet) -> int:
         return self.n_estimators
@@ -137,10 +152,6 @@ class GradientBoosting(_Boosting):
     def _n_trees(self, data: TrainingSet) -> int:
         return 1 + self.n_estimators * len(self._outputs(data))
 
-    def summary_size(self, data: TrainingSet) -> int:
-        share_of_leaves = min((self.max_leaf_nodes or math.inf) * self._depth / 2**self._depth, 1)
-        return math.ceil(super().summary_size(data) * share_of_leaves)
-
     def fit(self, data: TrainingSet) -> Fit[TreeEnsemble]:
         data.require_two_classes()
         binning, outputs = Binning.of(data, self.seed), self._outputs(data)
@@ -152,13 +163,13 @@ class GradientBoosting(_Boosting):
         steps = rate * np.eye(len(start))[outputs]
 
         yield Update(partial(_binned, binning.edges, start))
-        stages = yield from self._stages(statistics, steps)
+        stages = yield from self._stages(statistics, data.n_features, steps)
         constant = dataclasses.replace(Trees.unsplit(1), value=np.ones((1, 1)))
         trees = binning.restored(Trees.joined([constant, *stages]), means_of_labels=False)
         weights = np.vstack([start, *[steps] * len(stages)])
         return TreeEnsemble(self.task, trees, weights, "softmax" if data.n_classes else "sum")
 
-    def _stages(self, statistics: RowStatistics, steps: np.ndarray) -> Fit[list[Trees]]:
+    def _stages(self, statistics: RowStatistics, n_features: int, steps: np.ndarray) -> Fit[list[Trees]]:
         rule, per_stage = SplitRule(self.min_child_weight, self.l2_regularization), len(steps)
         in_flight = max(int(MAX_RATE_IN_FLIGHT / self.learning_rate + 1e-9), 1) if self.overlap else 1
         stages, growing = [], []
@@ -166,7 +177,7 @@ class GradientBoosting(_Boosting):
             if len(growing) < per_stage * min(in_flight, self.n_estimators - len(stages)):
                 growing += [Trees.unsplit(1)] * per_stage
             size_before = sum(map(len, growing[:per_stage]))
-            growing = yield from _deepen(growing, statistics, rule, self.max_leaf_nodes)
+            growing = yield from _deepen(growing, statistics, n_features, rule, self.max_leaf_nodes)
             if growing[0].depth == self._depth or sum(map(len, growing[:per_stage])) == size_before:
                 stages.append(Trees.joined(growing[:per_stage]))
                 growing = growing[per_stage:]
@@ -232,7 +243,7 @@ class AdaBoost(_Boosting):
 
         voters, votes = [], []
         while len(voters) < self.n_estimators:
-            weak_fit = self._fit_classes(data.n_classes) if data.n_classes else self._fit_numbers(binning.centre)
+            weak_fit = self._fit_classes(data) if data.n_classes else self._fit_numbers(data, binning.centre)
             tree, losses, error = yield from weak_fit
             is_perfect = error < 1e-12
             odds = math.inf if is_perfect else (1 - error) / error * chance_odds
@@ -247,20 +258,20 @@ class AdaBoost(_Boosting):
         trees = binning.restored(Trees.joined(voters), means_of_labels=True)
         return TreeEnsemble(self.task, trees, np.array(votes, float), "sum" if data.n_classes else "median")
 
-    def _grow(self, statistics: RowStatistics, n_outputs: int) -> Fit[Trees]:
-        tree = Trees.unsplit(1, n_outputs)
+    def _grow(self, data: TrainingSet, statistics: RowStatistics) -> Fit[Trees]:
+        tree = Trees.unsplit(1, data.n_classes or 1)
         for _ in range(self._depth):
-            [tree] = yield from _deepen([tree], statistics, SplitRule())
+            [tree] = yield from _deepen([tree], statistics, data.n_features, SplitRule())
         return tree
 
-    def _fit_classes(self, n_classes: int) -> Fit[_WeakFit]:
-        tree = yield from self._grow(partial(_weighted_classes, n_classes), n_classes)
+    def _fit_classes(self, data: TrainingSet) -> Fit[_WeakFit]:
+        tree = yield from self._grow(data, partial(_weighted_classes, data.n_classes))
         error = (tree.weight * (1 - tree.value.max(axis=1)))[tree.is_leaf].sum() / tree.weight[0]
-        voter = dataclasses.replace(tree, value=np.eye(n_classes)[tree.value.argmax(axis=1)])
+        voter = dataclasses.replace(tree, value=np.eye(data.n_classes)[tree.value.argmax(axis=1)])
         return _WeakFit(voter, partial(_misclassified, voter), error)
 
-    def _fit_numbers(self, centre: float) -> Fit[_WeakFit]:
-        tree = yield from self._grow(partial(_weighted_labels, centre), 1)
+    def _fit_numbers(self, data: TrainingSet, centre: float) -> Fit[_WeakFit]:
+        tree = yield from self._grow(data, partial(_weighted_labels, centre))
         total, largest = yield _weighted_sum_and_largest(partial(_errors, tree, centre, 1.0))
         is_perfect = largest <= 1e-12 * np.abs(tree.value + centre).max()
         error = 0.0 if is_perfect else total / largest / tree.weight[0]

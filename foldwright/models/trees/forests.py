@@ -97,7 +97,7 @@ class RandomForest(Learner):
     def _cut_from(self, trees: Trees) -> TreeEnsemble:
         roots, depth = trees.roots[: self.n_estimators], self.max_depth or trees.depth
         kept = dataclasses.replace(trees, roots=roots, depth=depth, min_split=self.min_samples_split)
-        return TreeEnsemble(self.task, kept, np.ones(self.n_estimators), "mean")
+        return TreeEnsemble(self.task, kept, np.where(trees.weight[roots] > 0, 1.0, 0.0), "mean")
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,7 @@ MAX_SUBTREE_VALUES = 2_000_000
 
 _VALUES_PER_CHUNK = 2_000_000
 _ROWS_PER_GROUP = 16_384
+_LEAST_GROUPS = 8
 _SUMS_PER_GROUP = 262_144
 _PART_COLUMNS = (
     "`group` int, n_roots int, feature array<int>, threshold array<double>, left array<int>, "
@@ -58,17 +59,22 @@ class ForestGrower:
         trees = Trees.unsplit(len(depths), self._n_statistics - 1)
         paths = hashed(np.array([self.seed]), len(depths))[0]
         large = np.rec.fromarrays([trees.roots, trees.roots, paths, depths], dtype=_OPEN_NODE).view(np.ndarray)
-        small, max_rows = large[:0], MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics)
+        small = large[:0]
         while len(large):
             trees = trees.grafted(large["node"], self._split_large(frame, trees, large))
             children = self._children(trees, large)
-            fits_task = trees.weight[children["node"]] <= max_rows
+            fits_task = trees.weight[children["node"]] <= self._rows_per_task(trees)
             large, small = children[~fits_task], np.append(small, children[fits_task])
         if len(small):
             small = np.sort(small)
             trees = trees.grafted(small["node"], self._finish_small(frame, trees, small))
         return dataclasses.replace(trees, depth=int(depths.max()))
 
+    def _rows_per_task(self, trees: Trees) -> float:
+        """Few enough for a task's memory, and only a share of the work, even if there is just one tree."""
+        share = max(trees.weight[trees.roots].sum() / _LEAST_GROUPS, _ROWS_PER_GROUP / 2)
+        return min(share, MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics))
+
     def _split_large(self, frame: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         n_statistics, cells_per_node = self._n_statistics, self.width * N_BINS
         per_group = _SUMS_PER_GROUP // (cells_per_node * n_statistics) + 1
@@ -76,15 +82,17 @@ class ForestGrower:
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features = self._features(nodes)
             for _, rows in self._rows_in(trees, nodes, batches):
-                cells, sums = Histogram.of(rows["slot"], rows["bins"], self._statistics(rows), features)
-                statistic, at = np.nonzero(sums)
-                yield pa.record_batch({"cell": cells[at], "statistic": statistic, "total": sums[statistic, at]})
+                found = Histogram.of(rows["slot"], rows["bins"], self._statistics(rows), features)
+                kind, at = np.nonzero(found.sums)
+                yield pa.record_batch({"cell": found.cells[at], "statistic": kind, "total": found.sums[kind, at]})
 
         def choose_splits(group: int, totals: pa.Table) -> Trees:
             own = nodes[group * per_group : (group + 1) * per_group]
-            cells, at = np.unique(totals["cell"].to_numpy() % (per_group * cells_per_node), return_inverse=True)
+            filled = totals["cell"].to_numpy() % (per_group * cells_per_node)
+            # The resample of a tiny table can be empty, and then its root needs empty cells.
+            cells = np.union1d(filled, np.setdiff1d(np.arange(len(own) * self.width), filled // N_BINS) * N_BINS)
             sums = np.zeros((n_statistics, len(cells)))
-            sums[totals["statistic"].to_numpy(), at] = totals["total"].to_numpy()
+            sums[totals["statistic"].to_numpy(), np.searchsorted(cells, filled)] = totals["total"].to_numpy()
             return self.rule.split(Histogram(cells, sums), self._features(own), self._cut_draws(own))
 
         totals = (
@@ -97,7 +105,8 @@ class ForestGrower:
 
     def _finish_small(self, frame: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         sizes = trees.weight[nodes["node"]]
-        _, groups = np.unique((np.cumsum(sizes) - sizes) // _ROWS_PER_GROUP, return_inverse=True)
+        per_group = min(_ROWS_PER_GROUP, sizes.sum() / _LEAST_GROUPS)
+        _, groups = np.unique((np.cumsum(sizes) - sizes / 2) // per_group, return_inverse=True)
 
         def address_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk, rows in self._rows_in(trees, nodes, batches):

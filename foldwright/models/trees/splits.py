@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import dataclasses
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,7 +75,8 @@ def bin_numbers(edges: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.column_stack([np.searchsorted(row, column).astype(np.uint8) for row, column in zip(edges, x.T)])
 
 
-class Histogram(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Histogram:
     """``sums[statistic, i]`` over the rows in ``cells[i] = (node * n_features + feature) * N_BINS + bin``.
 
     Cells ascend and empty ones may be left out. The last statistic is the rows' weight and the others are
@@ -108,6 +108,10 @@ class Histogram(NamedTuple):
         cells = np.flatnonzero(sums[-1] > 0)
         return cls(cells, sums.take(cells, axis=1))
 
+    def __add__(self, other: Histogram) -> Histogram:
+        cells, places = np.unique(np.append(self.cells, other.cells), return_inverse=True)
+        return Histogram(cells, np.array([np.bincount(places, sums) for sums in np.hstack([self.sums, other.sums])]))
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -127,7 +131,7 @@ class SplitRule:
         ``features[node]`` names the features of the node's cells. Given ``draws`` from 0 to 1 of the same shape,
         a feature is cut only at that point of its range.
         """
-        cells, sums = histogram
+        cells, sums = histogram.cells, histogram.sums
         n_nodes, width = features.shape
         starts = np.flatnonzero(np.diff(cells // N_BINS, prepend=-1))
         ends = np.append(starts[1:], len(cells))

@@ -14,18 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwright.functions.columns import (
-    Names,
-    as_names,
-    columns_except,
-    columns_of_type,
-    finite_number,
-    nan_to_null,
-    present_value,
-    with_expressions,
-)
+from foldwright.functions.columns import Names, as_names, comparable_value, finite_number, nan_to_null, present_value
 from foldwright.functions.sql import all_quoted, combine, literal, quoted
 from foldwright.functions.vectors import in_chunks
+from foldwright.plans.top_rows import top_per_group
 
 SLOTS = ("number", "moment", "text")
 IS_PRESENT = "(number IS NOT NULL OR moment IS NOT NULL OR text IS NOT NULL)"
@@ -79,12 +71,9 @@ def column_counts(counts: DataFrame) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, top: int) -> DataFrame:
-    """The ``top`` present values per column, from ``value_counts``; ties go to the smaller value.
-
-    Spark applies the rank limit before the shuffle too, so each task sends on only ``top`` values per column.
-    """
-    rank = f"row_number() OVER (PARTITION BY column_name ORDER BY n DESC, {', '.join(SLOTS)}) AS rank"
-    return counts.where(IS_PRESENT).selectExpr("column_name", rank, *_SHOWN, "n").where(f"rank <= {top}")
+    """The ``top`` present values per column, from ``value_counts``; ties go to the smaller value."""
+    ranked = top_per_group(counts.where(IS_PRESENT), ["column_name"], ["n DESC", *SLOTS], top)
+    return ranked.selectExpr("column_name", "rank", *_SHOWN, "n")
 
 
 def top_values(df: DataFrame, columns: Names = None, top: int = 5) -> DataFrame:
@@ -101,11 +90,10 @@ def approximate_top_values(df: DataFrame, columns: Names = None, top: int = 5, e
     if not 0 < error < 1:
         raise ValueError("error must lie between 0 and 1")
     columns, capacity = as_names(columns) or df.columns, max(math.ceil(1 / error), top)
-    nested = columns_except(df, columns_of_type(df, T.AtomicType))
-    values = with_expressions(nan_to_null(df), {name: f"string({quoted(name)})" for name in nested})
-    values = values.select(*all_quoted(columns))
+    values = nan_to_null(df).selectExpr(*(comparable_value(df.schema[name]) for name in columns))
+    values = values.toDF(*(f"c{index}" for index in range(len(columns))))
     schema = T.StructType([*values.schema.toNullable(), T.StructField("_n", T.LongType())])
-    summaries = values.mapInArrow(lambda batches: _frequent_values(batches, capacity), schema)
+    summaries = values.mapInArrow(lambda batches: _frequent_values(batches, capacity), schema).toDF(*columns, "_n")
     counts = stack_values(summaries, columns, keep=["_n"]).groupBy("column_name", *SLOTS)
     return most_frequent(counts.agg(F.expr("greatest(sum(_n), 1) AS n")), top)
 
@@ -137,14 +125,10 @@ def first_values(df: DataFrame, columns: Names = None, order_by: Names = None, c
         df, order_by = df.withColumn("_stored_at", F.monotonically_increasing_id()), ["_stored_at"]
     if isinstance(df.schema[order_by[0]].dataType, _PROBED_KEY_TYPES):
         df = df.where(_may_be_among_first(df, columns, order_by[0], count))
-    order = ", ".join([*(f"source.{name} NULLS LAST" for name in all_quoted(order_by)), *SLOTS])
-    position = f"row_number() OVER (PARTITION BY column_name ORDER BY {order}) AS position"
-    return (
-        stack_values(df, columns, keep=[f"struct({', '.join(all_quoted(order_by))}) AS source"])
-        .where(IS_PRESENT)
-        .selectExpr("column_name", position, "source", *_SHOWN)
-        .where(f"position <= {count}")
-    )
+    order = [*(f"source.{name} NULLS LAST" for name in all_quoted(order_by)), *SLOTS]
+    values = stack_values(df, columns, keep=[f"struct({', '.join(all_quoted(order_by))}) AS source"])
+    first = top_per_group(values.where(IS_PRESENT), ["column_name"], order, count, rank="position")
+    return first.selectExpr("column_name", "position", "source", *_SHOWN)
 
 
 def first_rows(df: DataFrame, order_by: Names, count: int) -> DataFrame:

@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from foldwright import storage
-from foldwright.functions.columns import NUMBER_TYPES, TIME_TYPES, Names, columns_except, present_value
+from foldwright.functions.columns import (
+    NUMBER_TYPES,
+    TIME_TYPES,
+    Names,
+    columns_except,
+    comparable_value,
+    present_value,
+)
 from foldwright.functions.dates import parse_date_text
-from foldwright.functions.sql import quoted
 from foldwright.operators.column_values import column_counts, first_values, value_counts
 from foldwright.plans.concurrency import run_concurrently
 from foldwright.plans.small_tables import local_frame
@@ -86,8 +92,7 @@ def count_columns(df: DataFrame, columns: Sequence[str], exact_up_to: int | None
 
 
 def _sketch(field: T.StructField) -> str:
-    value = quoted(field.name) if isinstance(field.dataType, T.AtomicType) else f"string({quoted(field.name)})"
-    hashed = f"CASE WHEN {present_value(field)} IS NOT NULL THEN xxhash64({value}) END"
+    hashed = f"CASE WHEN {present_value(field)} IS NOT NULL THEN xxhash64({comparable_value(field)}) END"
     return f"array(count({present_value(field)}), hll_sketch_estimate(hll_sketch_agg({hashed}, 14)))"
 
 

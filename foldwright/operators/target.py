@@ -73,9 +73,9 @@ def distinct_classes(df: DataFrame, value: str) -> list[Any]:
     return sorted(row[0] for row in rows)
 
 
-def class_number(value: str, classes: list[Any]) -> str:
+def class_number(value: str, classes: list[Any], sql_type: str = "string") -> str:
     """SQL for the place of a value in ``classes``, from 0, as a double; -1 if it is not among them."""
-    return f"double(array_position({literal(classes)}, {value}) - 1)" if classes else "-1D"
+    return f"double(array_position(CAST({literal(classes)} AS ARRAY<{sql_type}>), {value}) - 1)"
 
 
 def encode_target(df: DataFrame, target: str, task: str = CLASSIFICATION) -> tuple[DataFrame, list[str] | None]:

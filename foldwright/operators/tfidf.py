@@ -15,6 +15,7 @@ from foldwright.functions.sql import all_quoted, array, is_in, let, literal, quo
 from foldwright.functions.text import english_stop_words, terms
 from foldwright.operators.encodings import Encoding
 from foldwright.plans.scopes import Scopes
+from foldwright.plans.top_rows import top_per_group
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,9 @@ def fit_tfidf(
         .groupBy("fold", "place", "term")
         .agg(F.expr("count_if(index < n_used) AS uses"), F.expr("count_if(index >= n_used) AS texts"))
     )
-    vocabulary = (
-        scopes.spread(per_fold)
-        .groupBy("scope", "place", "term")
-        .agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
-        .withColumn("rank", F.expr("row_number() OVER (PARTITION BY scope, place ORDER BY uses DESC, term)"))
-        .where(f"rank <= {max_features}")
-    )
+    per_scope = scopes.spread(per_fold).groupBy("scope", "place", "term")
+    counts = per_scope.agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
+    vocabulary = top_per_group(counts, ["scope", "place"], ["uses DESC", "term"], max_features)
 
     n_texts, idf = scopes.sizes(df), defaultdict(dict)
     for row in sorted(vocabulary.collect()):

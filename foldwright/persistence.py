@@ -7,6 +7,8 @@ Parquet. The layout follows Spark ML's, so a stage can also be saved inside a ``
 from __future__ import annotations
 
 import dataclasses
+import datetime
+import decimal
 import importlib
 import io
 from typing import Any
@@ -36,6 +38,8 @@ def _describe(value: Any, arrays: list[np.ndarray], frames: list[DataFrame]) ->
     if dataclasses.is_dataclass(value):
         fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
         return {"class": f"{type(value).__module__}.{type(value).__name__}", **_describe(fields, arrays, frames)}
+    if isinstance(value, (datetime.date, decimal.Decimal)):
+        return str(value)
     return value.item() if isinstance(value, np.generic) else value
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.vectors import grouped_lists, squared_distances, to_matrix
 from foldwright.plans.concurrency import shuffle_partitions
 from foldwright.plans.small_tables import broadcast_if_small
+from foldwright.plans.top_rows import top_per_group
 
 NEIGHBOURS_TYPE = "array<struct<squared_distance double, id bigint, label double>>"
 MAX_GROUP_ROWS = 20_000
@@ -19,8 +20,7 @@ _DISTANCES_AT_ONCE = 250_000
 
 def without_surplus_copies(known: DataFrame, k: int) -> DataFrame:
     """Of points with equal ``features`` only the ``k`` smallest ids can ever be among the ``k`` nearest."""
-    place = F.expr("row_number() OVER (PARTITION BY features ORDER BY id)")
-    return known.withColumn("_place", place).where(f"_place <= {k}").drop("_place")
+    return top_per_group(known, ["features"], ["id"], k).drop("rank")
 
 
 def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:

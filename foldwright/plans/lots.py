@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.functions.columns import Names, as_names, with_expressions
+from foldwright.functions.columns import Names, as_names, comparable_value, with_expressions
 from foldwright.functions.sql import all_quoted, combine, is_in, literal
 from foldwright.plans.small_tables import collect_bounded
 
@@ -28,14 +28,14 @@ _COPIES_PER_CHUNK = 100_000
 _COPIES_TRIED_EARLY = 8
 
 
-def _hash(columns: list[str], seed: int) -> str:
+def _hash(df: DataFrame, columns: list[str], seed: int) -> str:
     # xxhash64 skips NULL, so (NULL, 1) and (1, NULL) need the flags to differ.
-    names = all_quoted(columns)
-    return f"xxhash64({', '.join([f'bigint({seed})', *names, *(f'isnull({name})' for name in names)])})"
+    values = [comparable_value(df.schema[name]) for name in columns]
+    return f"xxhash64({', '.join([f'bigint({seed})', *values, *(f'isnull({value})' for value in values)])})"
 
 
-def _fingerprints(columns: list[str], seed: int) -> list[str]:
-    return [f"{_hash(columns, seed)} AS _high", f"{_hash(columns, ~seed)} AS _low"]
+def _fingerprints(df: DataFrame, seed: int) -> list[str]:
+    return [f"{_hash(df, df.columns, seed)} AS _high", f"{_hash(df, df.columns, ~seed)} AS _low"]
 
 
 def _draw_per_copy(df: DataFrame) -> DataFrame:
@@ -58,15 +58,15 @@ def _draw_per_copy(df: DataFrame) -> DataFrame:
 def with_lots(df: DataFrame, key: Names, seed: int) -> DataFrame:
     """Add the column ``LOT``: a projection given a unique ``key``, else one shuffle to tell copies apart."""
     if as_names(key):
-        return with_expressions(df, {LOT: _hash(as_names(key), seed)})
-    return _draw_per_copy(df.selectExpr("*", *_fingerprints(df.columns, seed))).drop(COPIES)
+        return with_expressions(df, {LOT: _hash(df, as_names(key), seed)})
+    return _draw_per_copy(df.selectExpr("*", *_fingerprints(df, seed))).drop(COPIES)
 
 
 def rows_up_to(df: DataFrame, key: Names, seed: int, cutoff: int, most_copies: int) -> DataFrame:
     """The rows whose lot is at most ``cutoff``. If no row has many copies, most others go before the shuffle."""
     if not as_names(key) and most_copies <= _COPIES_TRIED_EARLY:
         lots = (f"xxhash64(_high, _low, {copy}L) <= {cutoff}" for copy in range(most_copies))
-        marked = df.selectExpr("*", f"inline(array(struct({', '.join(_fingerprints(df.columns, seed))})))")
+        marked = df.selectExpr("*", f"inline(array(struct({', '.join(_fingerprints(df, seed))})))")
         drawn = _draw_per_copy(marked.where(" OR ".join(lots))).drop(COPIES)
     else:
         drawn = with_lots(df, key, seed)
@@ -77,7 +77,7 @@ def lots_only(df: DataFrame, key: Names, seed: int) -> DataFrame:
     """The lots of ``with_lots`` and each row's number of ``COPIES``, without carrying the rows through a shuffle."""
     if as_names(key):
         return with_lots(df, key, seed).select(LOT, F.lit(1).alias(COPIES))
-    return _draw_per_copy(df.selectExpr(*_fingerprints(df.columns, seed)))
+    return _draw_per_copy(df.selectExpr(*_fingerprints(df, seed)))
 
 
 def share_cutoff(share: float) -> int:

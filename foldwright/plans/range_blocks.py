@@ -45,7 +45,8 @@ class RangeBlocks:
     crowded: bool
 
     def _constants(self, cuts: Sequence[str]) -> str:
-        return f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{self.key_type}>', {_JSON_OPTIONS})"
+        document, sql_type = f"[{','.join(cuts)}]", f"array<{self.key_type}>"
+        return f"from_json({literal(document)}, {literal(sql_type)}, {_JSON_OPTIONS})"
 
     def numbered(self, df: DataFrame) -> DataFrame:
         """Add each row's ``_block``, found by a binary search whose step ``d`` chooses among ``2**d`` cuts."""
@@ -88,7 +89,8 @@ def cut_into_blocks(df: DataFrame, key_parts: Sequence[str], reach: int = 1) ->
         .collect()
     )
     crowded = (most_repeats or 0) > per_block
-    return RangeBlocks(key, sample.schema["key"].dataType.simpleString(), cuts, tails, per_block, crowded)
+    key_type = f"struct<{sample.schema['key'].dataType.toNullable().toDDL()}>"
+    return RangeBlocks(key, key_type, cuts, tails, per_block, crowded)
 
 
 def look_back(

@@ -45,10 +45,11 @@ def add(left: Any, right: Any) -> Any:
 
 
 class Pass(NamedTuple):
-    """Asks for the merged summaries of all blocks."""
+    """Asks for the merged summaries of all blocks. With ``extend``, a task carries one summary from block to block."""
 
     summarize: Callable[[Block], Any]
     merge: Callable[[Any, Any], Any] = add
+    extend: Callable[[Any, Block], Any] | None = None
 
 
 class Update(NamedTuple):
@@ -114,7 +115,7 @@ class _Blocks:
         if self._cache and (not self._cached or replayed >= _UPDATES_PER_CACHE):
             self._cache_changes(set(passes))
         merge = partial(_merge_per_fit, {fit: each.merge for fit, each in passes.items()})
-        summaries = self._rdd.mapPartitionsWithIndex(partial(_summarize_partition, passes, self._changes, merge))
+        summaries = self._rdd.mapPartitionsWithIndex(partial(_summarize_partition, passes, self._changes))
         width, fan_in = self._rdd.getNumPartitions(), FAN_IN
         while width > fan_in:
             width = math.ceil(width / fan_in)
@@ -163,11 +164,17 @@ def _changed(fits: Iterable[int], changes: Mapping[int, Sequence[Callable]], blo
 
 
 def _summarize_partition(
-    passes: Mapping[int, Pass], changes: Mapping, merge: Callable, index: int, batches: Iterator[dict]
+    passes: Mapping[int, Pass], changes: Mapping, index: int, batches: Iterator[dict]
 ) -> Iterator[tuple[int, dict]]:
-    current = (_changed(passes, changes, blocks) for blocks in batches)
-    summaries = ({fit: passes[fit].summarize(Block(*block)) for fit, block in each.items()} for each in current)
-    yield index, reduce(merge, summaries, {})
+    summaries = {}
+    for blocks in batches:
+        for fit, fields in _changed(passes, changes, blocks).items():
+            (summarize, merge, extend), block = passes[fit], Block(*fields)
+            if fit not in summaries:
+                summaries[fit] = summarize(block)
+            else:
+                summaries[fit] = extend(summaries[fit], block) if extend else merge(summaries[fit], summarize(block))
+    yield index, summaries
 
 
 def _merge_per_fit(merges: Mapping[int, Callable], left: dict, right: dict) -> dict:

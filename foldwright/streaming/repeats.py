@@ -17,7 +17,9 @@ def first_arrivals(stream: DataFrame, key: Names) -> DataFrame:
     Streaming ``dropDuplicates`` sends every copy of a key to one task. Each Arrow batch is therefore freed of its
     own repeats first, so a row that floods the stream reaches that task only once per ten thousand copies.
     """
-    key = as_names(key)
+    # Plain names, because mapInArrow would read a dot in a column name as the way into a struct.
+    plain = {name: f"c{index}" for index, name in enumerate(stream.columns)}
+    key, renamed = [plain[name] for name in as_names(key)], stream.toDF(*plain.values())
 
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -25,4 +27,4 @@ def first_arrivals(stream: DataFrame, key: Names) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates(key)
+    return renamed.mapInArrow(without_repeats, renamed.schema).dropDuplicates(key).toDF(*plain)

@@ -68,6 +68,14 @@ def test_a_reloaded_pipeline_predicts_the_same_text_classes(spark, tmp_path, nam
     assert scored.where("prediction = y").count() >= 55
 
 
+def test_decimal_classes_keep_their_type_through_saving(spark, tmp_path):
+    df = spark.range(20).selectExpr("id", "id div 10 AS x", "CAST(id div 10 AS DECIMAL(3, 1)) AS y")
+    pipeline = TabularPipeline(Preprocessor({"numeric": ["x"]}), build_model("naive_bayes"), "y", "id")
+    pipeline.fit(df).save(str(tmp_path / "model"))
+    scored = FittedPipeline.load(str(tmp_path / "model")).transform(df)
+    assert rows_of(scored, "id", "prediction") == rows_of(df, "id", "y")
+
+
 @pytest.mark.parametrize(
     "job, table, least",
     [

@@ -12,6 +12,7 @@ from foldwright.plans.lots import LOT, LotRanking, with_lots
 from foldwright.plans.range_blocks import cut_into_blocks
 from foldwright.plans.row_blocks import Pass, Update, run_fits
 from foldwright.plans.scopes import Scopes
+from foldwright.plans.top_rows import top_per_group
 from tests.support import frame, plan_of, rows_of
 
 
@@ -66,6 +67,13 @@ def test_blocks_follow_the_order_and_split_a_hot_group(spark):
     assert numbered["_block"].value_counts().max() < 60_000 / 12
 
 
+@pytest.mark.parametrize("count, early_cut", [(3, "WindowGroupLimit"), (1_500, "_salt")])
+def test_the_top_of_a_group_is_cut_before_it_meets_in_one_task(spark, count, early_cut):
+    top = top_per_group(spark.range(4_000).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], count)
+    assert rows_of(top, "id", "rank") == [(n, n // 2 + 1) for n in range(2 * count)]
+    assert early_cut in plan_of(top)
+
+
 def _doubling_sum(times):
     for _ in range(times):
         yield Update(lambda block: block._replace(x=2 * block.x))
@@ -84,6 +92,14 @@ def test_fits_of_different_length_share_passes_up_a_tree(spark, monkeypatch):
     assert run_fits(_two_sets(spark, 5), fits) == [8 * 4_950, 4 * 10, 2 * 4_950]
 
 
+def test_a_task_can_carry_its_summary_through_its_blocks(spark):
+    def blocks_per_task():
+        return (yield Pass(lambda block: [1], extend=lambda seen, block: [seen[0] + 1]))
+
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("0D AS label", "array(1D) AS x", "true AS is_in")
+    assert run_fits(rows, [(0, blocks_per_task())], cache=False) == [[3, 3]]
+
+
 def test_a_fit_survives_losing_its_cache_and_leaves_none(spark, monkeypatch):
     monkeypatch.setattr(row_blocks, "_UPDATES_PER_CACHE", 2)
     monkeypatch.setattr(row_blocks, "_CACHES_PER_CHECKPOINT", 2)

@@ -66,6 +66,10 @@ def test_large_and_small_nodes_grow_the_same_forest(spark, monkeypatch, model, l
     assert len(np.unique(in_tasks.model.trees.predict(X), axis=0)) == 5
 
 
+def test_a_forest_of_two_rows_still_gives_probabilities(spark):
+    np.testing.assert_allclose(predict(fit_on(spark, X[:2], np.arange(2), "random_forest")).sum(axis=1), 1)
+
+
 def test_a_forest_does_not_grow_with_its_data(spark):
     trees = fit_on(spark, X, NUMBERS, "extra_trees", n_estimators=3, max_leaves=16).model.trees
     assert trees.weight.min() >= 400 / 16 and trees.is_leaf.sum() <= 3 * 16
@@ -98,6 +102,11 @@ def test_gradient_boosting_fits_each_tree_to_the_residuals(spark):
     assert r2(NUMBERS, predict(overlapping)[:, 0]) == pytest.approx(r2(NUMBERS, expected[:, 0]), abs=0.01)
 
 
+def test_deep_boosted_trees_equal_greedy_trees(spark):
+    fitted = fit_on(spark, X, NUMBERS, "gradient_boosting", n_estimators=1, max_depth=7, learning_rate=1.0)
+    np.testing.assert_allclose(predict(fitted), greedy_tree(X, NUMBERS[:, None], np.ones(400), depth=7), atol=1e-12)
+
+
 def test_two_classes_are_boosted_with_a_limit_on_leaves(spark):
     fitted = fit_on(spark, X, CLASSES > 0, "lightgbm", n_estimators=3, num_leaves=5, learning_rate=0.5)
     assert fitted.model.trees.is_leaf.sum() == 1 + 3 * 5
