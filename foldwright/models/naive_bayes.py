@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import functions as F
 
+from foldwright.functions.columns import explode_vector
 from foldwright.functions.sql import combine, literal
 from foldwright.models.base import ExpressionModel, Learner, require_positive
 from foldwright.models.training_set import TrainingSet
@@ -37,10 +38,10 @@ class NaiveBayesModel(ExpressionModel):
 
 def _class_moments(data: TrainingSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The share of each class, and the means and variances ``[class, feature]``."""
-    values = data.frame.selectExpr("int(label) AS label", f"posexplode({FEATURES}) AS (feature, value)")
+    values = explode_vector(data.frame, FEATURES, "int(label) AS label")
     means, variances = np.zeros((2, data.n_classes, data.n_features))
-    for row in values.groupBy("label", "feature").agg(F.avg("value"), F.var_pop("value")).collect():
-        means[row.label, row.feature], variances[row.label, row.feature] = row[2:]
+    for row in values.groupBy("label", "place").agg(F.avg("value"), F.var_pop("value")).collect():
+        means[row.label, row.place], variances[row.label, row.place] = row[2:]
     return np.array(data.class_sizes) / data.n_rows, means, variances
 
 

@@ -14,6 +14,7 @@ import dataclasses
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,26 +57,41 @@ class ForestGrower:
 
     def grow(self, frame: DataFrame, depths: np.ndarray) -> Trees:
         """One tree for each of the depth limits, with thresholds as bin numbers."""
+        chunks = frame.mapInArrow(self._binned_chunks, "ids binary, rows binary").persist()
+        try:
+            return dataclasses.replace(self._grow_from(chunks, depths), depth=int(depths.max()))
+        finally:
+            chunks.unpersist()
+
+    def _binned_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with a byte per feature, packed so that no level has to compute or convert features again."""
+        for chunk in in_chunks(batches, _VALUES_PER_CHUNK // len(self.edges)):
+            rows = np.ones(chunk.num_rows, self._row_type)
+            rows["label"] = chunk["label"].to_numpy()
+            rows["bins"] = bin_numbers(self.edges, to_matrix(chunk["features"]))
+            yield pa.record_batch({"ids": [chunk["id"].to_numpy().tobytes()], "rows": [rows.tobytes()]})
+
+    def _grow_from(self, chunks: DataFrame, depths: np.ndarray) -> Trees:
         trees = Trees.unsplit(len(depths), self._n_statistics - 1)
         paths = hashed(np.array([self.seed]), len(depths))[0]
         large = np.rec.fromarrays([trees.roots, trees.roots, paths, depths], dtype=_OPEN_NODE).view(np.ndarray)
         small = large[:0]
         while len(large):
-            trees = trees.grafted(large["node"], self._split_large(frame, trees, large))
+            trees = trees.grafted(large["node"], self._split_large(chunks, trees, large))
             children = self._children(trees, large)
             fits_task = trees.weight[children["node"]] <= self._rows_per_task(trees)
             large, small = children[~fits_task], np.append(small, children[fits_task])
         if len(small):
             small = np.sort(small)
-            trees = trees.grafted(small["node"], self._finish_small(frame, trees, small))
-        return dataclasses.replace(trees, depth=int(depths.max()))
+            trees = trees.grafted(small["node"], self._finish_small(chunks, trees, small))
+        return trees
 
     def _rows_per_task(self, trees: Trees) -> float:
         """Few enough for a task's memory, and only a share of the work, even if there is just one tree."""
         share = max(trees.weight[trees.roots].sum() / _LEAST_GROUPS, _ROWS_PER_GROUP / 2)
         return min(share, MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics))
 
-    def _split_large(self, frame: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
+    def _split_large(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         n_statistics, cells_per_node = self._n_statistics, self.width * N_BINS
         per_group = _SUMS_PER_GROUP // (cells_per_node * n_statistics) + 1
 
@@ -96,14 +112,14 @@ class ForestGrower:
             return self.rule.split(Histogram(cells, sums), self._features(own), self._cut_draws(own))
 
         totals = (
-            frame.mapInArrow(partial_sums, "cell bigint, statistic bigint, total double")
+            chunks.mapInArrow(partial_sums, "cell bigint, statistic bigint, total double")
             .groupBy("cell", "statistic")
             .agg(F.sum("total").alias("total"))
             .withColumn("group", F.expr(f"int(cell div {per_group * cells_per_node})"))
         )
         return _grow_per_group(totals, math.ceil(len(nodes) / per_group), choose_splits)
 
-    def _finish_small(self, frame: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
+    def _finish_small(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         sizes = trees.weight[nodes["node"]]
         per_group = min(_ROWS_PER_GROUP, sizes.sum() / _LEAST_GROUPS)
         _, groups = np.unique((np.cumsum(sizes) - sizes / 2) // per_group, return_inverse=True)
@@ -120,7 +136,7 @@ class ForestGrower:
             rows = np.frombuffer(b"".join(packed.sort_by("chunk")["rows"].to_pylist()), self._row_type)
             return self._grow_out(nodes[first:end], rows["slot"] - first, rows["bins"].copy(), self._statistics(rows))
 
-        addressed = frame.mapInArrow(address_rows, "`group` int, chunk bigint, rows binary")
+        addressed = chunks.mapInArrow(address_rows, "`group` int, chunk bigint, rows binary")
         return _grow_per_group(addressed, int(groups[-1]) + 1, grow_subtrees)
 
     def _grow_out(self, nodes: np.ndarray, slots: np.ndarray, bins: np.ndarray, statistics: np.ndarray) -> Trees:
@@ -144,10 +160,9 @@ class ForestGrower:
         """Per chunk of rows and tree: the chunk's first id, and the tree's rows that lie in one of the nodes."""
         slot_of = _slots(trees, nodes)
         copies_at = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-        for chunk in in_chunks(batches, _VALUES_PER_CHUNK // len(self.edges)):
-            ids, bins = chunk["id"].to_numpy(), bin_numbers(self.edges, to_matrix(chunk["features"]))
-            rows, lots = np.ones(len(ids), self._row_type), hashed(ids, 1, self.seed)[:, 0]
-            rows["label"], rows["bins"] = chunk["label"].to_numpy(), bins
+        for chunk in chain.from_iterable(batch.to_pylist() for batch in batches):
+            ids, rows = np.frombuffer(chunk["ids"], np.int64), np.frombuffer(chunk["rows"], self._row_type).copy()
+            bins, lots = rows["bins"].copy(), hashed(ids, 1, self.seed)[:, 0]
             for tree in np.unique(nodes["tree"]):
                 rows["slot"] = slot_of.take(trees.walk(bins, trees.roots[[tree]])[0])
                 if self.bootstrap:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import functions as F
 
+from foldwright.functions.columns import explode_vector
 from foldwright.models.training_set import TrainingSet
 from foldwright.models.trees.nodes import Trees
 from foldwright.operators.preprocessing import FEATURES
@@ -52,12 +53,11 @@ def _edges(data: TrainingSet, seed: int) -> np.ndarray:
     """The quantiles of a seeded sample; a feature with few values gets a threshold at each of them."""
     quantiles = f"transform(sequence(1, {N_BINS - 1}), i -> points[i * size(points) div {N_BINS}])"
     per_feature = (
-        data.sample(_EDGE_SAMPLE, seed)
-        .selectExpr(f"posexplode({FEATURES}) AS (feature, value)")
-        .groupBy("feature")
+        explode_vector(data.sample(_EDGE_SAMPLE, seed), FEATURES)
+        .groupBy("place")
         .agg(F.collect_list("value").alias("drawn"), F.collect_set("value").alias("kinds"))
-        .selectExpr("feature", f"explode(array(sort_array(if(size(kinds) < {N_BINS}, kinds, drawn)))) AS points")
-        .selectExpr("feature", quantiles)
+        .selectExpr("place", f"explode(array(sort_array(if(size(kinds) < {N_BINS}, kinds, drawn)))) AS points")
+        .selectExpr("place", quantiles)
     )
     return np.array([edges for _, edges in sorted(per_feature.collect())])
 

@@ -10,7 +10,7 @@ from foldwright.jobs import models
 from foldwright.models.neural import Network
 from foldwright.models.registry import MODELS, PRESETS
 from foldwright.tuning.cross_validation import grid_settings
-from tests.support import f1_macro, r2, rows_of, sample_table
+from tests.support import f1_macro, frame, r2, rows_of, sample_table
 
 
 def test_models_are_listed_by_task():
@@ -68,6 +68,16 @@ def test_a_reloaded_pipeline_predicts_the_same_text_classes(spark, tmp_path, nam
     assert scored.where("prediction = y").count() >= 55
 
 
+@pytest.mark.parametrize("name", ["svm", "mlp"])
+def test_a_curve_is_learned_among_odd_rows(spark, name):
+    x = np.random.default_rng(0).uniform(-2, 2, 500)
+    odd = [(None, 1.0), (math.nan, 1.0), (math.inf, 1.0), (0.0, None), (0.0, math.inf), *[(1.0, 1.0)] * 200]
+    pipeline = TabularPipeline(Preprocessor({"numeric": ["x"]}), build_model(name, "regression"), "y")
+    fitted = pipeline.fit(frame(spark, "x double, y double", [*zip(x[:400], x[:400] ** 2), *odd]))
+    held_out = fitted.transform(frame(spark, "x double", zip(x[400:]))).toPandas()
+    assert r2(held_out.x**2, held_out.prediction) > 0.98
+
+
 def test_decimal_classes_keep_their_type_through_saving(spark, tmp_path):
     df = spark.range(20).selectExpr("id", "id div 10 AS x", "CAST(id div 10 AS DECIMAL(3, 1)) AS y")
     pipeline = TabularPipeline(Preprocessor({"numeric": ["x"]}), build_model("naive_bayes"), "y", "id")
