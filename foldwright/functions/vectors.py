@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,9 +58,9 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return (odds / odds.sum(axis=0)).T
 
 
-def hashed(keys: np.ndarray, count: int, first: int = 0) -> np.ndarray:
-    """For each key, the draws ``first .. first + count - 1`` of the SplitMix64 generator seeded with it."""
-    steps = np.arange(first + 1, first + count + 1).astype(np.uint64) * 0x9E3779B97F4A7C15
+def hashed(keys: np.ndarray, draws: ArrayLike) -> np.ndarray:
+    """For each key, the numbered ``draws`` of the SplitMix64 generator seeded with it."""
+    steps = (np.asarray(draws) + 1).astype(np.uint64) * 0x9E3779B97F4A7C15
     state = keys.astype(np.uint64)[:, None] + steps
     state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
     state = (state ^ (state >> 27)) * 0x94D049BB133111EB

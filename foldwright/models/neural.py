@@ -18,7 +18,7 @@ import numpy as np
 from foldwright.functions.vectors import softmax, stabilized
 from foldwright.models.base import IterativeLearner, MatrixModel, require_positive
 from foldwright.models.training_set import TrainingSet
-from foldwright.plans.row_blocks import Block, Fit, Pass, mean_and_deviation
+from foldwright.plans.row_blocks import Block, Fit, Pass, Update, mean_and_deviation
 
 _STEPS_BETWEEN_AVERAGING = 100
 _PATIENCE = 2
@@ -150,6 +150,8 @@ class NeuralNetwork(IterativeLearner):
         return 3 * sum((a + 1) * b for a, b in pairwise(self._sizes(data)))
 
     def fit(self, data: TrainingSet) -> Fit[NeuralNetworkModel]:
+        # Single precision halves the cache and hides last-bit differences between runs, which training would amplify.
+        yield Update(lambda block: block._replace(x=block.x.astype(np.float32)))
         scaling = () if data.n_classes else (yield from mean_and_deviation(lambda block: block.y))
         network = Network(self._sizes(data), bool(data.n_classes), *scaling)
         adam = _Adam(network, self.alpha, self.learning_rate_init, self.batch_size, self.seed)

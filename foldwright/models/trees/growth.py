@@ -14,7 +14,7 @@ import dataclasses
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from foldwright.plans.concurrency import shuffle_partitions
 MAX_SUBTREE_VALUES = 2_000_000
 
 _VALUES_PER_CHUNK = 2_000_000
+_ROWS_AT_ONCE = 32_768
 _ROWS_PER_GROUP = 16_384
 _LEAST_GROUPS = 8
 _SUMS_PER_GROUP = 262_144
@@ -73,7 +74,7 @@ class ForestGrower:
 
     def _grow_from(self, chunks: DataFrame, depths: np.ndarray) -> Trees:
         trees = Trees.unsplit(len(depths), self._n_statistics - 1)
-        paths = hashed(np.array([self.seed]), len(depths))[0]
+        paths = hashed(np.array([self.seed]), trees.roots)[0]
         large = np.rec.fromarrays([trees.roots, trees.roots, paths, depths], dtype=_OPEN_NODE).view(np.ndarray)
         small = large[:0]
         while len(large):
@@ -92,6 +93,7 @@ class ForestGrower:
         return min(share, MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics))
 
     def _split_large(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
+        """One split for each of the nodes, from sums over all rows."""
         n_statistics, cells_per_node = self._n_statistics, self.width * N_BINS
         per_group = _SUMS_PER_GROUP // (cells_per_node * n_statistics) + 1
 
@@ -120,6 +122,7 @@ class ForestGrower:
         return _grow_per_group(totals, math.ceil(len(nodes) / per_group), choose_splits)
 
     def _finish_small(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
+        """The whole subtree of each of the nodes, grown where its rows are shuffled to."""
         sizes = trees.weight[nodes["node"]]
         per_group = min(_ROWS_PER_GROUP, sizes.sum() / _LEAST_GROUPS)
         _, groups = np.unique((np.cumsum(sizes) - sizes / 2) // per_group, return_inverse=True)
@@ -157,17 +160,18 @@ class ForestGrower:
     def _rows_in(
         self, trees: Trees, nodes: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Per chunk of rows and tree: the chunk's first id, and the tree's rows that lie in one of the nodes."""
+        """Per chunk and a few trees: the chunk's first id, and each tree's rows that lie in one of the nodes."""
         slot_of = _slots(trees, nodes)
         copies_at = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
         for chunk in chain.from_iterable(batch.to_pylist() for batch in batches):
-            ids, rows = np.frombuffer(chunk["ids"], np.int64), np.frombuffer(chunk["rows"], self._row_type).copy()
-            bins, lots = rows["bins"].copy(), hashed(ids, 1, self.seed)[:, 0]
-            for tree in np.unique(nodes["tree"]):
-                rows["slot"] = slot_of.take(trees.walk(bins, trees.roots[[tree]])[0])
+            ids, rows = np.frombuffer(chunk["ids"], np.int64), np.frombuffer(chunk["rows"], self._row_type)
+            bins, lots = rows["bins"].copy(), hashed(ids, [self.seed])[:, 0]
+            for some in map(np.array, batched(np.unique(nodes["tree"]), _ROWS_AT_ONCE // len(rows) + 1)):
+                placed = np.tile(rows, len(some))
+                placed["slot"] = slot_of.take(trees.walk(bins, trees.roots[some]).ravel())
                 if self.bootstrap:
-                    rows["copies"] = copies_at[hashed(lots, 1, int(tree))[:, 0] >> 48]
-                yield ids[0], rows.compress((rows["slot"] >= 0) & (rows["copies"] > 0))
+                    placed["copies"] = copies_at[hashed(lots, some).T.ravel() >> 48]
+                yield ids[0], placed.compress((placed["slot"] >= 0) & (placed["copies"] > 0))
 
     @property
     def _n_statistics(self) -> int:
@@ -175,6 +179,7 @@ class ForestGrower:
 
     @property
     def _row_type(self) -> np.dtype:
+        """A row in one tree: its node's place among the open ones, how often it was drawn, its label and bins."""
         return np.dtype([("slot", "i4"), ("copies", "u1"), ("label", "f8"), ("bins", "u1", (len(self.edges),))])
 
     def _statistics(self, rows: np.ndarray) -> np.ndarray:
@@ -183,19 +188,20 @@ class ForestGrower:
         return np.vstack([targets, np.ones(len(rows))]) * rows["copies"]
 
     def _features(self, nodes: np.ndarray) -> np.ndarray:
-        return np.argsort(hashed(nodes["path"], len(self.edges), first=2), axis=1)[:, : self.width]
+        """Each node's subset. Draws 0 and 1 of a path name its children, the next its features, the rest its cuts."""
+        return np.argsort(hashed(nodes["path"], 2 + np.arange(len(self.edges))), axis=1)[:, : self.width]
 
     def _cut_draws(self, nodes: np.ndarray) -> np.ndarray | None:
         if not self.random_cuts:
             return None
-        return (hashed(nodes["path"], self.width, first=2 + len(self.edges)) >> 11) / 2**53
+        return (hashed(nodes["path"], 2 + len(self.edges) + np.arange(self.width)) >> 11) / 2**53
 
     def _children(self, trees: Trees, nodes: np.ndarray) -> np.ndarray:
         """The children of the nodes that were split, as far as they can be split again."""
         parents = nodes[np.isfinite(trees.threshold[nodes["node"]])]
         children = np.repeat(parents, 2)
         children["node"] = (trees.left[parents["node"], None] + [0, 1]).ravel()
-        children["path"] = hashed(parents["path"], 2).ravel()
+        children["path"] = hashed(parents["path"], [0, 1]).ravel()
         children["levels"] -= 1
         is_mixed = trees.value[children["node"]].max(axis=1) < 1 if self.n_classes else True
         is_heavy = trees.weight[children["node"]] >= 2 * self.rule.min_weight
