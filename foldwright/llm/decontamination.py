@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwright.llm.corpus import broadcast_if_few, join_by_document, materialize, text_or_empty, texts
+from foldwright.plans.hot_keys import summarize_for_join
 
 # The bit filter has at most this many rows of 64 bits, whatever the size of the benchmark.
 FILTER_ROWS = 1 << 20
@@ -56,7 +57,7 @@ def _sketch(items: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     """``(item, hash, needed)``: a document that contains the item has at least ``needed`` of these hashes."""
     hashes = _shingle_hashes(items, shingle_words, "item", "size").distinct()
     # Wording that many items share comes last, so that a common prompt does not pair them with every document.
-    hashes = hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("sharers")), "hash")
+    hashes = hashes.join(summarize_for_join(hashes, "hash", F.count("*").alias("sharers")), "hash")
     rank = F.row_number().over(Window.partitionBy("item").orderBy("sharers", "hash"))
     partition_bound = F.pow(2, F.ceil(F.log2("size")))
     length = F.least("size", _may_lack(partition_bound, threshold) + _SPARE_HASHES)

@@ -122,7 +122,8 @@ def _resolve(docs: DataFrame, index: DigestIndex | None) -> DataFrame:
     strangers = rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
     strangers = strangers.join(members, "digest", "anti")
     groups = members.withColumn("in_history", F.lit(True)).unionByName(strangers.withColumn("in_history", F.lit(False)))
-    return rows.join(groups, "digest").withColumn("kept", F.expr("doc_id <=> keep_id"))
+    # Stored first, so that both sides of the join are shuffled and Spark can split a digest with very many copies.
+    return rows.join(materialize(groups, "digest-groups"), "digest").withColumn("kept", F.expr("doc_id <=> keep_id"))
 
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.corpus import materialize
+from foldwright.plans.hot_keys import summarize_for_join
 
 _COUNTS = ("pages", "labelled", "bad")
 _BRANCH = ["host", "template", "segment"]
@@ -47,7 +48,7 @@ def _segments(max_depth: int) -> Column:
 
 
 def _total(df: DataFrame, *keys: str, prefix: str = "") -> DataFrame:
-    return df.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
+    return summarize_for_join(df, keys, *(F.sum(name).alias(prefix + name) for name in _COUNTS))
 
 
 def _own_branches(paths: DataFrame, level: int, min_pages: int, z_score: float) -> DataFrame:
