@@ -36,11 +36,10 @@ _REPORTING, _ADDRESSING = (
 _STEM_LENGTHS = (5, 7)
 _MIN_TERM_LENGTH, _MAX_TERM_LENGTH = 3, 40
 _MIN_TOXIC_DOCUMENTS = 3
-_MIN_PRECISION = 0.7
+_MIN_WORD_PRECISION, _MIN_STEM_PRECISION = 0.7, 0.5
 _MIN_BLAME_SHARE = 0.04
-_BLAME_STEPS = 3
+_BLAME_STEPS = 2
 _VARIANT_DISCOUNT = 0.8
-_MAX_HARMLESS_WORDS = 50_000
 _VERDICT = (
     "struct<score: double, worst_window: double, average_window: double, hits: array<struct<"
     "start: int, end: int, word: string, term: string, exact: boolean, context: string, weight: double>>>"
@@ -131,10 +130,12 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> list[Term]:
     """Words and stems that come mostly in toxic documents and are not just bystanders of stronger terms.
 
     Each toxic document shares one unit of blame among its candidates, in proportion to the blame that they have
-    gathered elsewhere. The rare words of a much-copied toxic text end up with none.
+    gathered elsewhere. The rare words of a much-copied toxic text end up with next to none. A term's weight grows
+    with its precision, and with its blame set against the clean documents that use it.
     """
     counts = _term_occurrences(sample).groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("seen"))
-    counts = counts.where(f"toxic >= {_MIN_TOXIC_DOCUMENTS} AND toxic >= {_MIN_PRECISION} * seen")
+    precision = f"if(endswith(term, '*'), {_MIN_STEM_PRECISION}, {_MIN_WORD_PRECISION})"
+    counts = counts.where(f"toxic >= {_MIN_TOXIC_DOCUMENTS} AND toxic >= {precision} * seen")
     counts = counts.where(F.length("term").between(_MIN_TERM_LENGTH, _MAX_TERM_LENGTH))
     candidates = materialize(counts.orderBy(F.desc("toxic"), "term").limit(max_terms), "toxic-terms")
     suspects = _term_occurrences(sample.where("label = 1")).join(F.broadcast(candidates), "term")
@@ -147,22 +148,25 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> list[Term]:
         blame = toxic
         for _ in range(_BLAME_STEPS):
             blame = np.bincount(places, blame[places] / np.bincount(documents, blame[places])[documents])
-        weights = blame / (blame + seen - toxic + 1)
+        weights = toxic / (seen + 2) * np.sqrt(blame / (blame + seen - toxic + 1))
         for place in np.flatnonzero(blame >= _MIN_BLAME_SHARE * toxic):
             name, weight = names[place], float(weights[place])
             terms.append(Term(name.removesuffix("*"), weight, _VARIANT_DISCOUNT * weight, name.endswith("*")))
     return terms
 
 
-def _spare_lookalikes(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Exempt the variants that clean documents use, and trust a term's other variants the less, the more there are."""
+def _spare_lookalikes(model: ToxicityModel, sample: DataFrame, max_variants: int) -> ToxicityModel:
+    """Exempt the variants that clean documents use, and trust a term's unseen variants as far as its seen ones."""
     variants = sample.select("label", F.inline(model.verdict()["hits"])).where("NOT exact AND context != 'quoted'")
-    usage = variants.groupBy("word", "term").agg(F.avg("label").alias("precision"), F.count("*").alias("seen"))
-    harmless = usage.where(F.col("precision") < _MIN_PRECISION).orderBy(F.desc("seen"), "word")
-    harmless = harmless.limit(_MAX_HARMLESS_WORDS).collect()
-    lookalikes = Counter(row.term for row in harmless)
-    terms = [t._replace(variant_weight=t.variant_weight / (1 + lookalikes[t.text])) for t in model.lexicon.terms]
-    return ToxicityModel(Lexicon(terms), frozenset(row.word for row in harmless))
+    is_toxic = (F.avg("label") >= _MIN_WORD_PRECISION).alias("toxic")
+    usage = variants.groupBy("word", "term").agg(is_toxic, F.count("*").alias("seen"))
+    usage = usage.orderBy(F.desc("seen"), "word").limit(max_variants).collect()
+    seen, toxic = Counter(row.term for row in usage), Counter(row.term for row in usage if row.toxic)
+    terms = [
+        term._replace(variant_weight=term.variant_weight * (1 + toxic[term.text]) / (1 + seen[term.text]))
+        for term in model.lexicon.terms
+    ]
+    return ToxicityModel(Lexicon(terms), frozenset(row.word for row in usage if not row.toxic))
 
 
 def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
@@ -175,10 +179,11 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_terms: int = 5_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_terms: int = 5_000, max_variants: int = 50_000
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` terms from at most ``max_labelled`` documents, chosen by a hash of the id.
+    """Learn from at most ``max_labelled`` documents, chosen by a hash of the id.
 
+    The model travels to every task, so it knows only the ``max_terms`` and ``max_variants`` most frequent of each.
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic and 0 for clean; rows with a null in either are left out.
     Equal texts count once, as toxic if any of them is. Without toxic examples there are no terms and no text is toxic.
     """
@@ -186,4 +191,4 @@ def fit_toxicity(
     sample = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
     sample = materialize(sample, "toxicity-sample")
     model = ToxicityModel(Lexicon(_learn_terms(sample, max_terms)))
-    return _calibrate(_spare_lookalikes(model, sample), sample)
+    return _calibrate(_spare_lookalikes(model, sample, max_variants), sample)

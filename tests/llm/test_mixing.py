@@ -46,7 +46,8 @@ def test_expected_tokens_meet_the_targets_and_copies_follow_the_rates(spark, cla
 
     drawn = mixture.resample(docs)
     assert drawn.columns == docs.columns and not any(name in plan_of(drawn) for name in ("Python", "Pandas", "Arrow"))
-    assert rows_of(drawn.dropna(subset="doc_id"), "doc_id") == [(k,) for k in rates.doc_id.repeat(rates.copies).dropna()]
+    expected_ids = rates.doc_id.repeat(rates.copies).dropna()
+    assert rows_of(drawn.dropna(subset="doc_id"), "doc_id") == [(key,) for key in expected_ids]
 
 
 def test_rates_stay_in_range_where_the_target_is_out_of_reach(spark, classifier, corpus):
