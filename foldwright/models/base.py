@@ -18,7 +18,7 @@ from foldwright.models.training_set import TrainingSet, side_by_side
 from foldwright.operators.preprocessing import FEATURES
 from foldwright.operators.sampling import DEFAULT_SEED
 from foldwright.operators.target import CLASSIFICATION
-from foldwright.plans.row_blocks import Fit, run_fits
+from foldwright.plans.row_blocks import Fit, SharedRows, run_fits
 
 OUTPUTS = "_outputs"
 
@@ -29,6 +29,9 @@ _NUMBERS_PER_PASS = 2_000_000
 class Learner(ABC):
     """A kind of model with its settings."""
 
+    # Models that grow with their rows are scored and dropped fold by fold, so that few are held at a time.
+    has_large_models: ClassVar[bool] = False
+
     task: str
     seed: int = DEFAULT_SEED
 
@@ -57,6 +60,10 @@ class IterativeLearner(Learner):
     def summary_size(self, data: TrainingSet) -> int:
         """About how many numbers a pass returns at most, which limits how many fits share it."""
 
+    def shared_rows(self, sets: Sequence[TrainingSet]) -> SharedRows:
+        """The rows of the sets in the form that the passes read."""
+        return side_by_side(sets, self.needs_mixed_rows)
+
     @classmethod
     def train_all(cls, learners: Sequence[IterativeLearner], sets: Sequence[TrainingSet]) -> list[list[FittedModel]]:
         batches, room = [], 0
@@ -71,7 +78,7 @@ class IterativeLearner(Learner):
         for batch in batches:
             used = list(dict.fromkeys(data for data, _ in batch))
             fits = [(used.index(data), learner.fit(data)) for data, learner in batch]
-            models += run_fits(side_by_side(used, cls.needs_mixed_rows), fits)
+            models += run_fits(learners[0].shared_rows(used), fits)
         return [models[index :: len(sets)] for index in range(len(sets))]
 
 

@@ -12,7 +12,7 @@ from foldwright.functions.sql import combine, literal
 from foldwright.models.base import ExpressionModel, Learner
 from foldwright.models.training_set import TrainingSet, side_by_side
 from foldwright.operators.preprocessing import FEATURES
-from foldwright.plans.row_blocks import Block, Fit, Pass, run_fits
+from foldwright.plans.row_blocks import Block, Pass, single_pass
 
 # The row count, the means, and the summed products of deviations, of the features followed by the label.
 Moments = tuple[int, np.ndarray, np.ndarray]
@@ -47,14 +47,8 @@ def _merge_moments(left: Moments, right: Moments) -> Moments:
 
 def _moments(sets: Sequence[TrainingSet]) -> list[Moments]:
     """All that least squares needs to know of the rows. One pass serves every fold, penalty and setting."""
-
-    def one_pass() -> Fit[Moments]:
-        return (yield Pass(_block_moments, _merge_moments))
-
-    def compute() -> list[Moments]:
-        return run_fits(side_by_side(sets), [(index, one_pass()) for index in range(len(sets))], cache=False)
-
-    return sets[0].once(("moments", *sets[1:]), compute)
+    step = Pass(_block_moments, _merge_moments)
+    return sets[0].once(("moments", *sets[1:]), lambda: single_pass(side_by_side(sets), step))
 
 
 @dataclass(frozen=True)

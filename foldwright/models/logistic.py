@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.ml import classification
 
+from foldwright.functions.sql import literal
 from foldwright.models.base import IterativeLearner, require_positive
 from foldwright.models.linear import LinearModel
 from foldwright.models.training_set import TrainingSet
@@ -20,8 +21,11 @@ from foldwright.plans.row_blocks import Block, Fit, Pass
 MAX_NEWTON_COEFFICIENTS = 512
 
 
-def _derivatives(means: np.ndarray, coefficients: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss with its gradient and Hessian. Of two classes, the first has the score 0."""
+def _derivatives(
+    means: np.ndarray, class_weights: np.ndarray, coefficients: np.ndarray, block: Block
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted sum of the log loss with its gradient and Hessian. Of two classes, the first has the score 0."""
+    weights = class_weights.take(block.y.astype(np.intp))
     design = np.column_stack([block.x - means, np.ones(len(block.y))])
     n_outputs, width = coefficients.shape
     scores = np.pad(coefficients @ design.T, ((int(n_outputs == 1), 0), (0, 0)))
@@ -32,10 +36,10 @@ def _derivatives(means: np.ndarray, coefficients: np.ndarray, block: Block) -> t
 
     hessian = np.empty((n_outputs, width, n_outputs, width))
     for a, b in combinations_with_replacement(range(n_outputs), 2):
-        scaled = design * np.sqrt(probabilities[a] * np.abs((a == b) - probabilities[b]))[:, None]
+        scaled = design * np.sqrt(weights * probabilities[a] * np.abs((a == b) - probabilities[b]))[:, None]
         hessian[a, :, b] = hessian[b, :, a] = (1 if a == b else -1) * (scaled.T @ scaled)
-    gradient = (probabilities - truth[-n_outputs:]) @ design
-    return -scores[truth].sum(), gradient, hessian.reshape(coefficients.size, -1)
+    gradient = (probabilities - truth[-n_outputs:]) * weights @ design
+    return -(scores * weights)[truth].sum(), gradient, hessian.reshape(coefficients.size, -1)
 
 
 def _n_outputs(data: TrainingSet) -> int:
@@ -49,14 +53,32 @@ class LogisticRegression(IterativeLearner):
     Newton's method needs about eight passes however the features are scaled, where L-BFGS needs hundreds on date
     parts or term weights. Its Hessian grows with the square of the coefficients, so beyond
     ``MAX_NEWTON_COEFFICIENTS`` Spark ML's L-BFGS takes over.
+
+    ``class_weight`` multiplies each row's loss: by a mapping from classes, 1 for those that it does not name, or
+    with ``"balanced"`` so that all classes weigh the same in total.
     """
 
     C: float = 1.0
     max_iter: int = 1_000
     tol: float = 1e-10
+    class_weight: str | Mapping[object, float] | None = None
 
     def __post_init__(self) -> None:
         require_positive(C=self.C, max_iter=self.max_iter)
+        if isinstance(self.class_weight, Mapping):
+            require_positive(class_weight=min(self.class_weight.values(), default=1))
+        elif self.class_weight not in (None, "balanced"):
+            raise ValueError(f"class_weight must be 'balanced' or a mapping, not {self.class_weight!r}")
+
+    def _class_weights(self, data: TrainingSet) -> np.ndarray:
+        if self.class_weight == "balanced":
+            return data.n_rows / np.count_nonzero(data.class_sizes) / np.maximum(data.class_sizes, 1)
+        # Classes are matched as text, which is how the keys of a saved mapping come back.
+        given = {str(name): weight for name, weight in (self.class_weight or {}).items()}
+        classes = list(map(str, data.source.classes))
+        if unknown := set(given) - set(classes):
+            raise ValueError(f"class_weight names {sorted(unknown)}, which are no classes of the target")
+        return np.array([given.get(name, 1) for name in classes], float)
 
     @classmethod
     def train_all(cls, learners: Sequence[LogisticRegression], sets: Sequence[TrainingSet]) -> list[list[LinearModel]]:
@@ -72,12 +94,13 @@ class LogisticRegression(IterativeLearner):
     def fit(self, data: TrainingSet) -> Fit[LinearModel]:
         means = (yield Pass(lambda block: block.x.sum(axis=0))) / data.n_rows
         penalty = np.tile(np.append(np.full(data.n_features, 1 / self.C), 0.0), (_n_outputs(data), 1))
-        log_sizes = np.log(np.maximum(data.class_sizes, 1e-9))
+        class_weights = self._class_weights(data)
+        log_sizes = np.log(np.maximum(data.class_sizes * class_weights, 1e-9))
         best, step, least = np.zeros_like(penalty), np.zeros_like(penalty), np.inf
         best[:, -1] = (log_sizes - log_sizes[0])[-len(best) :]
 
         for _ in range(self.max_iter):
-            loss, gradient, hessian = yield Pass(partial(_derivatives, means, best + step))
+            loss, gradient, hessian = yield Pass(partial(_derivatives, means, class_weights, best + step))
             objective = loss + (penalty * (best + step) ** 2).sum() / 2
             if not np.isfinite(hessian).all():
                 raise ValueError("The features are too large to fit; scale them")
@@ -96,9 +119,11 @@ class LogisticRegression(IterativeLearner):
         return self._model(best[:, :-1], best[:, -1] - best[:, :-1] @ means)
 
     def _by_lbfgs(self, data: TrainingSet) -> LinearModel:
+        class_weights = self._class_weights(data)
+        penalty = float(1 / (self.C * (class_weights @ data.class_sizes)))
         fitted = classification.LogisticRegression(
-            regParam=1 / (self.C * data.n_rows), standardization=False, maxIter=self.max_iter, tol=self.tol
-        ).fit(data.vectors())
+            regParam=penalty, standardization=False, maxIter=self.max_iter, tol=self.tol, weightCol="weight"
+        ).fit(data.vectors().selectExpr("*", f"{literal(class_weights)}[int(label)] AS weight"))
         return self._model(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
 
     def _model(self, weights: np.ndarray, intercepts: np.ndarray) -> LinearModel:

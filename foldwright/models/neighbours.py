@@ -21,13 +21,22 @@ class NearestNeighboursModel(FittedModel):
     index: NeighbourIndex
     n_neighbors: int
     n_classes: int
+    by_distance: bool = False
 
     def _output(self) -> str:
-        labels = f"slice(neighbours.label, 1, {self.n_neighbors})"
+        weight = "1D"
+        if self.by_distance:
+            squared = "_near.squared_distance"
+            weight = f"if(neighbours[0].squared_distance = 0, double({squared} = 0), 1 / sqrt({squared}))"
+
+        def total(value: str) -> str:
+            nearest = f"slice(neighbours, 1, {self.n_neighbors})"
+            return f"aggregate({nearest}, 0D, (_sum, _near) -> _sum + {weight} * {value})"
+
         if not self.n_classes:
-            return f"array(aggregate({labels}, 0D, (_sum, _other) -> _sum + _other) / size({labels}))"
-        votes = f"size(filter({labels}, _other -> _other = _class))"
-        return f"transform(sequence(0, {self.n_classes - 1}), _class -> {votes} / size({labels}))"
+            return f"array({total('_near.label')} / {total('1')})"
+        votes = total("double(_near.label = _class)")
+        return f"transform(sequence(0, {self.n_classes - 1}), _class -> {votes} / {total('1')})"
 
     @classmethod
     def with_outputs(cls, models: Sequence[NearestNeighboursModel], df: DataFrame) -> DataFrame:
@@ -38,12 +47,18 @@ class NearestNeighboursModel(FittedModel):
 
 @dataclass(frozen=True)
 class NearestNeighbours(Learner):
-    """The vote or the mean of the ``n_neighbors`` nearest rows, found exactly; ties go to the smaller key."""
+    """The vote or the mean of the ``n_neighbors`` nearest rows, found exactly; ties go to the smaller key.
+
+    With ``weights="distance"`` each counts by its inverse distance; if some are at distance 0, only they count.
+    """
 
     n_neighbors: int = 5
+    weights: str = "uniform"
 
     def __post_init__(self) -> None:
         require_positive(n_neighbors=self.n_neighbors)
+        if self.weights not in ("uniform", "distance"):
+            raise ValueError(f"weights must be 'uniform' or 'distance', not {self.weights!r}")
 
     @classmethod
     def train_all(
@@ -53,6 +68,9 @@ class NearestNeighbours(Learner):
 
         def train(data: TrainingSet) -> list[NearestNeighboursModel]:
             index = NeighbourIndex.build(data.frame, data.n_rows, max(each.n_neighbors for each in learners))
-            return [NearestNeighboursModel(each.task, index, each.n_neighbors, data.n_classes) for each in learners]
+            return [
+                NearestNeighboursModel(each.task, index, each.n_neighbors, data.n_classes, each.weights == "distance")
+                for each in learners
+            ]
 
         return map_concurrently(sets[0].spark, train, sets)

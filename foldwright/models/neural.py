@@ -1,7 +1,8 @@
 """A small fully connected network, trained by local Adam steps and periodic averaging (Stich, 2019).
 
 Spark ML's perceptron has neither regression nor a weight penalty. Here every task starts from the same weights
-and takes mini-batch steps through its rows, and one aggregation averages the results. Only weights are sent.
+and takes a set number of mini-batch steps on its next rows, and one aggregation averages the results. Only weights
+are sent.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, count, islice, pairwise
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -18,9 +19,8 @@ import numpy as np
 from foldwright.functions.vectors import softmax, stabilized
 from foldwright.models.base import IterativeLearner, MatrixModel, require_positive
 from foldwright.models.training_set import TrainingSet
-from foldwright.plans.row_blocks import Block, Fit, Pass, Update, mean_and_deviation
+from foldwright.plans.row_blocks import Block, Fit, Pass, mean_and_deviation
 
-_STEPS_BETWEEN_AVERAGING = 100
 _PATIENCE = 2
 
 
@@ -85,10 +85,24 @@ class _Progress(NamedTuple):
 
 def _averaged(left: _Progress, right: _Progress) -> _Progress:
     n_rows = left.n_rows + right.n_rows
-    state = left.state + (right.state - left.state) * (right.n_rows / n_rows)
+    state = left.state + (right.state - left.state) * (right.n_rows / max(n_rows, 1))
     return _Progress(state, max(left.steps, right.steps), n_rows, left.loss + right.loss)
 
 
+class _Window(NamedTuple):
+    """The features and labels that a task has gathered, and how many of its rows it has passed."""
+
+    passed: int = 0
+    parts: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+
+
+def _gather(wanted: range, window: _Window, block: Block) -> _Window:
+    own = slice(max(wanted.start - window.passed, 0), max(wanted.stop - window.passed, 0))
+    # Single precision hides last-bit differences between runs, which training would amplify.
+    found = [(block.x[own].astype(np.float32), block.y[own])] if len(block.y[own]) else []
+    return _Window(window.passed + len(block.y), (*window.parts, *found))
+
+
 @dataclass(frozen=True)
 class _Adam:
     network: Network
@@ -97,19 +111,21 @@ class _Adam:
     batch_size: int
     seed: int
 
-    def run(self, passes: int, before: _Progress, block: Block) -> _Progress:
-        """Go on with some passes over a block."""
-        state, steps, rng = before.state.copy(), before.steps, np.random.default_rng([self.seed, before.steps])
-        weights, mean, square = state
-        for _ in range(passes):
-            total = 0.0
-            for batch in np.array_split(rng.permutation(len(block.y)), math.ceil(len(block.y) / self.batch_size)):
-                loss, gradient = self.network.gradient(weights, block.x[batch], block.y[batch], self.alpha)
-                total, steps = total + loss, steps + 1
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient * gradient - square)
-                weights -= self.rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-8)
-        return _Progress(state, steps, before.n_rows + len(block.y), before.loss + total)
+    def run(self, n_steps: int, before: _Progress, window: _Window) -> _Progress:
+        """Take ``n_steps`` steps through the window's rows, shuffling them anew whenever they are used up."""
+        if not window.parts:
+            return _Progress(before.state, before.steps)
+        x, y = map(np.concatenate, zip(*window.parts))
+        state, rng = before.state.copy(), np.random.default_rng([self.seed, before.steps])
+        passes = (np.array_split(rng.permutation(len(y)), math.ceil(len(y) / self.batch_size)) for _ in count())
+        (weights, mean, square), total = state, 0.0
+        for step, batch in enumerate(islice(chain.from_iterable(passes), n_steps), before.steps + 1):
+            loss, gradient = self.network.gradient(weights, x[batch], y[batch], self.alpha)
+            total += loss / len(batch)
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient * gradient - square)
+            weights -= self.rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+        return _Progress(state, before.steps + n_steps, len(y), total / n_steps * len(y))
 
 
 @dataclass(frozen=True, eq=False)
@@ -127,7 +143,9 @@ class NeuralNetworkModel(MatrixModel):
 class NeuralNetwork(IterativeLearner):
     """Minimizes log loss or squared error, with ``alpha`` weighing the squared weights.
 
-    Training makes at most ``max_iter`` passes over the rows, and ends once a pass gains less than ``tol``.
+    Training makes at most ``max_iter`` passes over the rows, and ends once a pass gains less than ``tol``. Tasks
+    average their weights after every ``steps_between_averaging`` mini-batches, at any size of the table: a task with
+    many rows needs several such turns for one pass, and one with few makes several passes in a turn.
     """
 
     needs_mixed_rows: ClassVar[bool] = True
@@ -138,10 +156,12 @@ class NeuralNetwork(IterativeLearner):
     batch_size: int = 200
     max_iter: int = 500
     tol: float = 1e-4
+    steps_between_averaging: int = 100
 
     def __post_init__(self) -> None:
         narrowest = min(self.hidden_layer_sizes, default=1)
         require_positive(hidden_layer_sizes=narrowest, batch_size=self.batch_size, max_iter=self.max_iter)
+        require_positive(steps_between_averaging=self.steps_between_averaging)
 
     def _sizes(self, data: TrainingSet) -> list[int]:
         return [data.n_features, *self.hidden_layer_sizes, data.n_classes or 1]
@@ -150,23 +170,25 @@ class NeuralNetwork(IterativeLearner):
         return 3 * sum((a + 1) * b for a, b in pairwise(self._sizes(data)))
 
     def fit(self, data: TrainingSet) -> Fit[NeuralNetworkModel]:
-        # Single precision halves the cache and hides last-bit differences between runs, which training would amplify.
-        yield Update(lambda block: block._replace(x=block.x.astype(np.float32)))
         scaling = () if data.n_classes else (yield from mean_and_deviation(lambda block: block.y))
         network = Network(self._sizes(data), bool(data.n_classes), *scaling)
         adam = _Adam(network, self.alpha, self.learning_rate_init, self.batch_size, self.seed)
-        largest_block = yield Pass(lambda block: len(block.y), max)
-        steps_per_pass = math.ceil(largest_block / self.batch_size)
-        stride = math.ceil(_STEPS_BETWEEN_AVERAGING / steps_per_pass)
+        most_rows = yield Pass(lambda block: len(block.y), max, extend=lambda rows, block: rows + len(block.y))
+        turns_per_pass = math.ceil(most_rows / (self.steps_between_averaging * self.batch_size))
+        window_rows = math.ceil(most_rows / turns_per_pass)
+        steps_per_pass = math.ceil(window_rows / self.batch_size)
 
         progress = _Progress(np.outer([1, 0, 0], network.initial_weights(self.seed)))
         best, stalled = math.inf, 0
-        for done in range(0, self.max_iter, stride):
-            passes = min(stride, self.max_iter - done)
-            run = partial(adam.run, passes)
-            progress = yield Pass(partial(run, _Progress(progress.state, progress.steps)), _averaged, extend=run)
-            loss = progress.loss / progress.n_rows
-            best, stalled = min(best, loss), 0 if loss < best - self.tol * passes else stalled + 1
+        for steps_left in range(self.max_iter * steps_per_pass, 0, -self.steps_between_averaging):
+            n_steps, loss = min(steps_left, self.steps_between_averaging), 0.0
+            for start in range(0, most_rows, window_rows):
+                gather = partial(_gather, range(start, start + window_rows))
+                run = partial(adam.run, n_steps, progress)
+                progress = yield Pass(partial(gather, _Window()), _averaged, extend=gather, finish=run)
+                loss += progress.loss / data.n_rows
+            has_gained = loss < best - self.tol * n_steps / steps_per_pass
+            best, stalled = min(best, loss), 0 if has_gained else stalled + 1
             if stalled == _PATIENCE:
                 break
         if not np.isfinite(progress.state).all():

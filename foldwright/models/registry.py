@@ -35,7 +35,6 @@ class ModelEntry:
     gives_probabilities: bool = False
     grid: Mapping[str, Sequence[Any]] = field(default_factory=dict)
     ranges: Mapping[str, Range] = field(default_factory=dict)
-    defaults: Mapping[str, Any] = field(default_factory=dict)
     aliases: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -146,55 +145,22 @@ MODELS = {
     "prophet": ModelEntry(TrendSeason, [TIME_SERIES], "Bending trend plus weekly pattern"),
 }
 
-# Names of single-machine engines. They run on the built-in learners with that engine's setting names and main
-# defaults, so results resemble the engine's but do not equal them. They are candidates only when asked for.
-PRESETS = {
-    "xgboost": dataclasses.replace(
-        MODELS["gradient_boosting"],
-        description="Gradient-boosted trees with XGBoost's setting names",
-        grid={"n_estimators": [100, 200], "max_depth": [3, 6, 9], "learning_rate": [0.01, 0.1]},
-        defaults={"max_depth": 6, "learning_rate": 0.3, "l2_regularization": 1.0, "min_child_weight": 1.0},
-        aliases={"reg_lambda": "l2_regularization"},
-    ),
-    "lightgbm": dataclasses.replace(
-        MODELS["gradient_boosting"],
-        description="Gradient-boosted trees with LightGBM's setting names",
-        grid={"n_estimators": [100, 200], "num_leaves": [31, 63], "learning_rate": [0.01, 0.1]},
-        defaults={"max_depth": None, "max_leaf_nodes": 31},
-        aliases={"num_leaves": "max_leaf_nodes", "reg_lambda": "l2_regularization"},
-    ),
-    "catboost": dataclasses.replace(
-        MODELS["gradient_boosting"],
-        description="Gradient-boosted trees with CatBoost's setting names",
-        grid={"iterations": [100, 200], "learning_rate": [0.01, 0.1], "depth": [4, 6, 8]},
-        defaults={"max_depth": 6, "l2_regularization": 3.0},
-        aliases={"iterations": "n_estimators", "depth": "max_depth", "l2_leaf_reg": "l2_regularization"},
-    ),
-    "pytorch_mlp": dataclasses.replace(
-        MODELS["mlp"],
-        description="Fully connected network trained for a set number of epochs",
-        grid={"epochs": [10, 20], "lr": [0.001, 0.01]},
-        defaults={"hidden_layer_sizes": (64, 32), "max_iter": 10, "batch_size": 64, "alpha": 0.0},
-        aliases={
-            "hidden_units": "hidden_layer_sizes",
-            "hidden_dims": "hidden_layer_sizes",
-            "epochs": "max_iter",
-            "lr": "learning_rate_init",
-        },
-    ),
-}
-
 
 def available_models(task: str | None = None) -> list[str]:
     """The names of the built-in models, optionally only those that serve a task."""
     return [name for name, entry in MODELS.items() if task is None or task in entry.tasks]
 
 
-def model_metadata(name: str, task: str | None = None) -> ModelEntry:
-    """Look a model up by name, in any case; ``ValueError`` if there is none or it does not serve ``task``."""
-    entry = (MODELS | PRESETS).get(name.lower())
+def model_metadata(name: str | None = None, task: str | None = None) -> ModelEntry | dict[str, ModelEntry]:
+    """Look a model up by name, in any case; ``ValueError`` if there is none or it does not serve ``task``.
+
+    Without a name, all models that serve the task are returned by name.
+    """
+    if name is None:
+        return {each: MODELS[each] for each in available_models(task)}
+    entry = MODELS.get(name.lower())
     if entry is None:
-        raise ValueError(f"Unknown model {name!r}; choose from {[*MODELS, *PRESETS]}")
+        raise ValueError(f"Unknown model {name!r}; choose from {list(MODELS)}")
     if task is not None and task not in TASKS:
         raise ValueError(f"Unknown task {task!r}; choose from {TASKS}")
     if task is not None and task not in entry.tasks:
@@ -210,7 +176,7 @@ def default_param_grid(name: str) -> dict[str, list[Any]] | None:
 def build_model(name: str, task: str = CLASSIFICATION, seed: int = DEFAULT_SEED, **settings: Any):
     """An unfitted learner, or a forecaster for the task ``time_series``."""
     entry = model_metadata(name, task)
-    settings = {**entry.defaults, **{entry.aliases.get(key, key): value for key, value in settings.items()}}
+    settings = {entry.aliases.get(key, key): value for key, value in settings.items()}
     known = {setting.name for setting in dataclasses.fields(entry.learner)}
     if unknown := set(settings) - known:
         raise ValueError(f"The model {name!r} has no settings {sorted(unknown)}; it has {sorted(known - {'task'})}")

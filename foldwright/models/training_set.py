@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwright.functions.columns import Names, as_names, finite_number, with_expressions
-from foldwright.functions.sql import all_quoted, in_small_methods, quoted
+from foldwright.functions.sql import all_quoted, quoted
+from foldwright.models.fold_features import share_features
 from foldwright.operators.preprocessing import FEATURES, PreprocessorModel
 from foldwright.operators.target import CLASSIFICATION, MAX_CLASSES, class_number, is_labelled
 from foldwright.plans.lots import LOT, share_cutoff, with_lots
+from foldwright.plans.row_blocks import RowSet, SharedRows
 from foldwright.plans.small_tables import collect_bounded
 
 MAX_FOLDS = 100
@@ -31,14 +33,14 @@ _MAX_PARTITIONS = 16_384
 
 @dataclass(eq=False)
 class TrainingSet:
-    """What a learner trains on: the ``source`` rows that meet a SQL ``condition``, with a SQL feature ``vector``.
+    """What a learner trains on: the ``source`` rows outside the fold ``held_out``, as a preprocessor encodes them.
 
     Class labels are the numbers ``0 .. n_classes - 1``, and ``class_sizes`` counts the rows of each.
     """
 
     source: LabelledRows
-    condition: str
-    vector: str
+    held_out: int
+    preprocessor: PreprocessorModel
     n_rows: int
     n_features: int
     class_sizes: Sequence[int] = ()
@@ -48,7 +50,7 @@ class TrainingSet:
     @cached_property
     def frame(self) -> DataFrame:
         """The rows as ``id``, ``features`` and ``label``."""
-        return self.source.featured(self.condition, self.vector)
+        return self.source.featured(f"_fold != {self.held_out}", self.preprocessor)
 
     @property
     def spark(self) -> SparkSession:
@@ -83,13 +85,12 @@ class TrainingSet:
             return self._results[name]
 
 
-def side_by_side(sets: Sequence[TrainingSet], mixed: bool = False) -> DataFrame:
-    """The label and, for each set of the same source, the features and whether the row is in it."""
-    columns, n_features = ["_label"], sum(data.n_features for data in sets)
-    for index, data in enumerate(sets):
-        vector = in_small_methods(data.vector, n_features)
-        columns += [f"{vector} AS features_{index}", f"{data.condition} AS is_in_{index}"]
-    return (sets[0].source.mixed() if mixed else sets[0].source.rows).selectExpr(*columns)
+def side_by_side(sets: Sequence[TrainingSet], mixed: bool = False) -> SharedRows:
+    """One copy of the rows that serves several sets of the same source."""
+    rows = sets[0].source.mixed() if mixed else sets[0].source.rows
+    common, readers = share_features([data.preprocessor for data in sets])
+    frame = rows.selectExpr("_label AS label", "_fold AS fold", f"{common.vector(rows)} AS vector")
+    return SharedRows(frame, [RowSet(data.held_out, reader) for data, reader in zip(sets, readers)])
 
 
 def _partition_count(n_rows: int, n_columns: int) -> int:
@@ -140,9 +141,9 @@ class LabelledRows:
         else:
             label = finite_number(df.schema[target])
         rows = with_expressions(rows, {"_id": identifier, "_label": label}, drop=LOT)
-        self._n_partitions = _partition_count(sum(n for _, _, n in self._counts), len(inputs) + 1)
-        self._is_mixed = self._n_partitions <= _MAX_MIXED_PARTITIONS
-        self.rows = _mixed(rows, self._n_partitions) if self._is_mixed else rows.coalesce(self._n_partitions)
+        self.n_partitions = _partition_count(sum(n for _, _, n in self._counts), len(inputs) + 1)
+        self._is_mixed = self.n_partitions <= _MAX_MIXED_PARTITIONS
+        self.rows = _mixed(rows, self.n_partitions) if self._is_mixed else rows.coalesce(self.n_partitions)
         self.rows.persist()
 
     def __enter__(self) -> LabelledRows:
@@ -157,10 +158,11 @@ class LabelledRows:
 
     def mixed(self) -> DataFrame:
         """The rows in an order that is random but repeatable."""
-        return self.rows if self._is_mixed else _mixed(self.rows, self._n_partitions)
+        return self.rows if self._is_mixed else _mixed(self.rows, self.n_partitions)
 
-    def featured(self, condition: str, vector: str) -> DataFrame:
+    def featured(self, condition: str, preprocessor: PreprocessorModel) -> DataFrame:
         """``id``, ``features`` and ``label`` of the rows that meet a condition."""
+        vector = preprocessor.vector(self.rows)
         return self.rows.where(condition).selectExpr("_id AS id", f"{vector} AS {FEATURES}", "_label AS label")
 
     def training_set(self, preprocessor: PreprocessorModel, held_out: int = -1) -> TrainingSet:
@@ -173,8 +175,8 @@ class LabelledRows:
         if not preprocessor.encodings:
             raise ValueError("No column is usable as a feature")
         dimensions = sizes.total(), len(preprocessor.feature_names), [sizes[name] for name in self.classes]
-        return TrainingSet(self, f"_fold != {held_out}", preprocessor.vector(self.rows), *dimensions)
+        return TrainingSet(self, held_out, preprocessor, *dimensions)
 
     def held_out(self, preprocessor: PreprocessorModel, fold: int) -> DataFrame:
         """``id``, ``features`` and ``label`` of the rows in one fold."""
-        return self.featured(f"_fold = {fold}", preprocessor.vector(self.rows))
+        return self.featured(f"_fold = {fold}", preprocessor)

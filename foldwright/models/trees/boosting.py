@@ -7,7 +7,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +15,12 @@ from foldwright.functions.vectors import softmax
 from foldwright.models.base import IterativeLearner, require_positive
 from foldwright.models.training_set import TrainingSet
 from foldwright.models.trees.nodes import TreeEnsemble, Trees
-from foldwright.models.trees.splits import N_BINS, Binning, Histogram, SplitRule, bin_numbers
+from foldwright.models.trees.splits import DEFAULT_BINS, Binning, Histogram, SplitRule, bin_numbers, check_bins
 from foldwright.operators.target import CLASSIFICATION
-from foldwright.plans.concurrency import map_concurrently
-from foldwright.plans.row_blocks import Block, Fit, Pass, Update
+from foldwright.plans.row_blocks import Block, Fit, Pass, RowSet, SharedRows, Update
 
-# A pass returns sums for every leaf, so the depth of boosted trees is limited.
-MAX_BOOSTED_DEPTH = 12
-# Stages of gradient boosting overlap as long as their learning rates add up to no more than this.
-MAX_RATE_IN_FLIGHT = 0.3
+# A pass returns sums for every leaf, so settings that allow more leaves per tree are refused.
+MAX_BOOSTED_LEAVES = 4_096
 
 _MAX_DENSE_LEAVES = 16
 
@@ -32,45 +28,51 @@ _MAX_DENSE_LEAVES = 16
 RowStatistics = Callable[[Block], np.ndarray]
 
 
-def _binned(edges: np.ndarray, state: np.ndarray, block: Block) -> Block:
-    return Block(bin_numbers(edges, block.x), block.y, np.tile(state, (len(block.y), 1)))
+def _bins_of_all_sets(sets: Sequence[RowSet], edges: Sequence[np.ndarray], stored: np.ndarray) -> list[tuple]:
+    """Per feature: the combinations ``[combination, set]`` of bins that occur, and each row's combination.
+
+    The sets' thresholds are so alike that there are only a few hundred, so a value takes two bytes for all of them.
+    """
+    bins = np.zeros((max(map(len, edges)), stored.shape[1], len(sets)), np.uint8)
+    for number, (row_set, own) in enumerate(zip(sets, edges)):
+        bins[: len(own), :, number] = bin_numbers(own, row_set.features(stored, np.arange(stored.shape[1]))).T
+    found = (np.unique(feature.view(f"S{len(sets)}").ravel(), return_inverse=True) for feature in bins)
+    return [
+        (combinations.view(np.uint8).reshape(-1, len(sets)), codes.astype(np.min_scalar_type(len(combinations))))
+        for combinations, codes in found
+    ]
+
+
+def _bins_of_set(number: int, n_features: int, stored: list[tuple], rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([bins[:, number].take(codes.take(rows)) for bins, codes in stored[:n_features]])
+
+
+def _same_for_all_rows(state: np.ndarray, block: Block) -> np.ndarray:
+    return np.tile(state, (len(block.y), 1))
 
 
 def _all_features(n_leaves: int, n_features: int) -> np.ndarray:
     return np.tile(np.arange(n_features), (n_leaves, 1))
 
 
-def _leaf_sums(statistics: RowStatistics, growing: Sequence[Trees], block: Block) -> tuple[np.ndarray | Histogram, ...]:
-    """Per tree, the sums ``[feature, statistic, leaf and bin]``; only those of filled cells if it has many leaves."""
+def _leaf_sums(statistics: RowStatistics, growing: Sequence[Trees], n_bins: int, block: Block) -> tuple:
+    """Per tree, the sums ``[feature, statistic, leaf and bin]``, or a ``Histogram`` if it has many leaves."""
     sums, columns = [], np.ascontiguousarray(block.x.T)
-    for tree, per_row in zip(growing, cycle(statistics(block))):
+    for tree, per_row in zip(growing, statistics(block)):
         n_leaves, leaves = np.count_nonzero(tree.is_leaf), np.cumsum(tree.is_leaf).take(tree.walk(block.x)[0]) - 1
         if n_leaves > _MAX_DENSE_LEAVES:
-            sums.append(Histogram.of(leaves, block.x, per_row, _all_features(n_leaves, len(columns))))
+            sums.append(Histogram.of(leaves, block.x, per_row, _all_features(n_leaves, len(columns)), n_bins))
         else:
-            cells, size = leaves * N_BINS + columns, n_leaves * N_BINS
+            cells, size = leaves * n_bins + columns, n_leaves * n_bins
             sums.append(np.array([[np.bincount(own, values, size) for values in per_row] for own in cells]))
     return tuple(sums)
 
 
-def _as_histogram(sums: np.ndarray | Histogram) -> Histogram:
+def _as_histogram(sums: np.ndarray | Histogram, n_bins: int) -> Histogram:
     if isinstance(sums, Histogram):
         return sums
-    by_statistic = sums.reshape(*sums.shape[:2], -1, N_BINS).transpose(1, 2, 0, 3).reshape(sums.shape[1], -1)
-    return Histogram(np.arange(by_statistic.shape[1]), by_statistic)
-
-
-def _deepen(
-    growing: Sequence[Trees], statistics: RowStatistics, n_features: int, rule: SplitRule, max_leaves: int | None = None
-) -> Fit[list[Trees]]:
-    """One pass that sets the value of every leaf of the trees, and splits it where that pays."""
-    deeper = []
-    for tree, sums in zip(growing, (yield Pass(partial(_leaf_sums, statistics, growing)))):
-        leaves = np.flatnonzero(tree.is_leaf)
-        room = None if max_leaves is None else max_leaves - len(leaves)
-        level = rule.split(_as_histogram(sums), _all_features(len(leaves), n_features), limit=room)
-        deeper.append(tree.grafted(leaves, [level]))
-    return deeper
+    by_statistic = sums.reshape(*sums.shape[:2], -1, n_bins).transpose(1, 2, 0, 3).reshape(sums.shape[1], -1)
+    return Histogram(np.arange(by_statistic.shape[1]), by_statistic, n_bins)
 
 
 def _class_flags(block: Block, n_classes: int) -> np.ndarray:
@@ -82,31 +84,56 @@ class _Boosting(IterativeLearner):
     n_estimators: int = 100
     learning_rate: float = 0.1
     max_depth: int | None = 3
+    max_leaf_nodes: int | None = None
+    max_bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
-        require_positive(n_estimators=self.n_estimators, learning_rate=self.learning_rate, max_depth=self.max_depth)
-        if self._depth > MAX_BOOSTED_DEPTH:
-            raise ValueError(f"Boosted trees can be at most {MAX_BOOSTED_DEPTH} deep")
+        require_positive(n_estimators=self.n_estimators, learning_rate=self.learning_rate)
+        require_positive(max_depth=self.max_depth, max_leaf_nodes=self.max_leaf_nodes)
+        check_bins(self.max_bins)
+        if min(2**self._depth, self.max_leaf_nodes or math.inf) > MAX_BOOSTED_LEAVES:
+            raise ValueError(f"max_depth or max_leaf_nodes must keep a boosted tree to {MAX_BOOSTED_LEAVES} leaves")
 
     @property
-    def _depth(self) -> int:
-        return self.max_depth or MAX_BOOSTED_DEPTH
+    def _depth(self) -> float:
+        return self.max_depth or self.max_leaf_nodes or math.inf
 
     @classmethod
     def train_all(cls, learners: Sequence[_Boosting], sets: Sequence[TrainingSet]) -> list[list[TreeEnsemble]]:
         """Settings that differ only in ``n_estimators`` are prefixes of the same run."""
-        map_concurrently(sets[0].spark, lambda data: Binning.of(data, learners[0].seed), sets)
-        by_length = sorted(learners, key=lambda learner: learner.n_estimators)
-        longest = {dataclasses.replace(learner, n_estimators=1): learner for learner in by_length}
-        places = [list(longest).index(dataclasses.replace(learner, n_estimators=1)) for learner in learners]
-        return [
-            [learner._cut_from(runs[place], data) for learner, place in zip(learners, places)]
-            for runs, data in zip(super().train_all(list(longest.values()), sets), sets)
-        ]
+
+        def kind(learner: _Boosting) -> _Boosting:
+            return dataclasses.replace(learner, n_estimators=1)
+
+        longest = {kind(learner): learner for learner in sorted(learners, key=lambda learner: learner.n_estimators)}
+        runs = {}
+        for max_bins in {learner.max_bins for learner in learners}:
+            alike = [learner for learner in longest.values() if learner.max_bins == max_bins]
+            runs.update(zip(map(kind, alike), zip(*super().train_all(alike, sets))))
+        return [[each._cut_from(runs[kind(each)][place], data) for each in learners] for place, data in enumerate(sets)]
+
+    def shared_rows(self, sets: Sequence[TrainingSet]) -> SharedRows:
+        """Bin numbers in place of the features."""
+        rows, edges = super().shared_rows(sets), [Binning.of(data, self.max_bins, sets).edges for data in sets]
+        binned = [RowSet(data.held_out, partial(_bins_of_set, at, data.n_features)) for at, data in enumerate(sets)]
+        return SharedRows(rows.frame, binned, partial(_bins_of_all_sets, rows.sets, edges))
 
     def summary_size(self, data: TrainingSet) -> int:
-        cells_per_feature = sum(min(2**level * N_BINS, data.n_rows) for level in range(self._depth))
-        return cells_per_feature * data.n_features * 2 * max(data.n_classes, 1)
+        n_leaves = min(2 ** (self._depth - 1), self.max_leaf_nodes or math.inf)
+        return min(n_leaves * self.max_bins, data.n_rows) * data.n_features * 2 * max(data.n_classes, 1)
+
+    def _grow(self, data: TrainingSet, bare: list[Trees], statistics: RowStatistics, rule: SplitRule) -> Fit[Trees]:
+        """The trees of one stage. Each pass sets the value of every leaf, and splits it where that pays."""
+        growing, most_leaves = bare, self.max_leaf_nodes or MAX_BOOSTED_LEAVES
+        for _ in range(self._depth):
+            before, growing = growing, []
+            for tree, sums in zip(before, (yield Pass(partial(_leaf_sums, statistics, before, self.max_bins)))):
+                leaves, histogram = np.flatnonzero(tree.is_leaf), _as_histogram(sums, self.max_bins)
+                features = _all_features(len(leaves), data.n_features)
+                growing.append(tree.grafted(leaves, [rule.split(histogram, features, limit=most_leaves - len(leaves))]))
+            if all(len(new) in (len(old), 2 * most_leaves - 1) for old, new in zip(before, growing)):
+                break
+        return Trees.joined(growing)
 
     def _n_trees(self, data: TrainingSet) -> int:
         return self.n_estimators
@@ -127,22 +154,16 @@ def _log_loss_derivatives(classes: list[int], block: Block) -> np.ndarray:
     return np.stack([gradients, np.maximum(probabilities * (1 - probabilities), 1e-16)], axis=1)[classes]
 
 
-def _add_scores(stage: Trees, steps: np.ndarray, block: Block) -> Block:
-    return block._replace(state=block.state + stage.predict(block.x)[:, :, 0].T @ steps)
+def _add_scores(stage: Trees, steps: np.ndarray, block: Block) -> np.ndarray:
+    return block.state + stage.predict(block.x)[:, :, 0].T @ steps
 
 
 @dataclass(frozen=True)
 class GradientBoosting(_Boosting):
-    """Newton boosting of squared error or log loss (Friedman, 2001), with a tree per class beyond two classes.
-
-    With ``overlap``, a stage chooses its upper splits while the few stages before it are still growing. Its last
-    splits and all its leaf values use the current gradients. At the defaults that takes a third of the passes.
-    """
+    """Newton boosting of squared error or log loss (Friedman, 2001), with a tree per class beyond two classes."""
 
     l2_regularization: float = 0.0
     min_child_weight: float = 1e-3
-    max_leaf_nodes: int | None = None
-    overlap: bool = True
 
     @staticmethod
     def _outputs(data: TrainingSet) -> list[int]:
@@ -154,7 +175,7 @@ class GradientBoosting(_Boosting):
 
     def fit(self, data: TrainingSet) -> Fit[TreeEnsemble]:
         data.require_two_classes()
-        binning, outputs = Binning.of(data, self.seed), self._outputs(data)
+        binning, outputs = Binning.of(data, self.max_bins), self._outputs(data)
         if data.n_classes:
             start, statistics = np.log(np.maximum(data.class_sizes, 1e-9)), partial(_log_loss_derivatives, outputs)
         else:
@@ -162,28 +183,17 @@ class GradientBoosting(_Boosting):
         rate = self.learning_rate * (1 - 1 / data.n_classes if data.n_classes > 2 else 1)
         steps = rate * np.eye(len(start))[outputs]
 
-        yield Update(partial(_binned, binning.edges, start))
-        stages = yield from self._stages(statistics, data.n_features, steps)
+        rule, stages = SplitRule(self.min_child_weight, self.l2_regularization), []
+        yield Update(partial(_same_for_all_rows, start))
+        for _ in range(self.n_estimators):
+            stages.append((yield from self._grow(data, [Trees.unsplit(1)] * len(outputs), statistics, rule)))
+            yield Update(partial(_add_scores, stages[-1], steps))
+
         constant = dataclasses.replace(Trees.unsplit(1), value=np.ones((1, 1)))
         trees = binning.restored(Trees.joined([constant, *stages]), means_of_labels=False)
         weights = np.vstack([start, *[steps] * len(stages)])
         return TreeEnsemble(self.task, trees, weights, "softmax" if data.n_classes else "sum")
 
-    def _stages(self, statistics: RowStatistics, n_features: int, steps: np.ndarray) -> Fit[list[Trees]]:
-        rule, per_stage = SplitRule(self.min_child_weight, self.l2_regularization), len(steps)
-        in_flight = max(int(MAX_RATE_IN_FLIGHT / self.learning_rate + 1e-9), 1) if self.overlap else 1
-        stages, growing = [], []
-        while len(stages) < self.n_estimators:
-            if len(growing) < per_stage * min(in_flight, self.n_estimators - len(stages)):
-                growing += [Trees.unsplit(1)] * per_stage
-            size_before = sum(map(len, growing[:per_stage]))
-            growing = yield from _deepen(growing, statistics, n_features, rule, self.max_leaf_nodes)
-            if growing[0].depth == self._depth or sum(map(len, growing[:per_stage])) == size_before:
-                stages.append(Trees.joined(growing[:per_stage]))
-                growing = growing[per_stage:]
-                yield Update(partial(_add_scores, stages[-1], steps))
-        return stages
-
 
 def _weighted_classes(n_classes: int, block: Block) -> np.ndarray:
     return np.vstack([_class_flags(block, n_classes), np.ones(len(block.y))])[None] * block.state[:, 0]
@@ -209,8 +219,8 @@ def _weighted_sum_and_largest(values: Callable[[Block], np.ndarray]) -> Pass:
     return Pass(summarize, lambda left, right: (left[0] + right[0], max(left[1], right[1])))
 
 
-def _reweigh(losses: Callable[[Block], np.ndarray], vote: float, total: float, block: Block) -> Block:
-    return block._replace(state=block.state * np.exp(vote * losses(block))[:, None] / total)
+def _reweigh(losses: Callable[[Block], np.ndarray], vote: float, total: float, block: Block) -> np.ndarray:
+    return block.state * np.exp(vote * losses(block))[:, None] / total
 
 
 class _WeakFit(NamedTuple):
@@ -235,11 +245,11 @@ class AdaBoost(_Boosting):
 
     @property
     def _depth(self) -> int:
-        return self.max_depth or (1 if self.task == CLASSIFICATION else 3)
+        return self.max_depth or self.max_leaf_nodes or (1 if self.task == CLASSIFICATION else 3)
 
     def fit(self, data: TrainingSet) -> Fit[TreeEnsemble]:
-        binning, chance_odds = Binning.of(data, self.seed), max(data.n_classes - 1, 1)
-        yield Update(partial(_binned, binning.edges, np.ones(1)))
+        binning, chance_odds = Binning.of(data, self.max_bins), max(data.n_classes - 1, 1)
+        yield Update(partial(_same_for_all_rows, np.ones(1)))
 
         voters, votes = [], []
         while len(voters) < self.n_estimators:
@@ -258,20 +268,15 @@ class AdaBoost(_Boosting):
         trees = binning.restored(Trees.joined(voters), means_of_labels=True)
         return TreeEnsemble(self.task, trees, np.array(votes, float), "sum" if data.n_classes else "median")
 
-    def _grow(self, data: TrainingSet, statistics: RowStatistics) -> Fit[Trees]:
-        tree = Trees.unsplit(1, data.n_classes or 1)
-        for _ in range(self._depth):
-            [tree] = yield from _deepen([tree], statistics, data.n_features, SplitRule())
-        return tree
-
     def _fit_classes(self, data: TrainingSet) -> Fit[_WeakFit]:
-        tree = yield from self._grow(data, partial(_weighted_classes, data.n_classes))
+        bare = [Trees.unsplit(1, data.n_classes)]
+        tree = yield from self._grow(data, bare, partial(_weighted_classes, data.n_classes), SplitRule())
         error = (tree.weight * (1 - tree.value.max(axis=1)))[tree.is_leaf].sum() / tree.weight[0]
         voter = dataclasses.replace(tree, value=np.eye(data.n_classes)[tree.value.argmax(axis=1)])
         return _WeakFit(voter, partial(_misclassified, voter), error)
 
     def _fit_numbers(self, data: TrainingSet, centre: float) -> Fit[_WeakFit]:
-        tree = yield from self._grow(data, partial(_weighted_labels, centre))
+        tree = yield from self._grow(data, [Trees.unsplit(1)], partial(_weighted_labels, centre), SplitRule())
         total, largest = yield _weighted_sum_and_largest(partial(_errors, tree, centre, 1.0))
         is_perfect = largest <= 1e-12 * np.abs(tree.value + centre).max()
         error = 0.0 if is_perfect else total / largest / tree.weight[0]

@@ -18,10 +18,11 @@ from foldwright.models.base import Learner, require_positive
 from foldwright.models.training_set import TrainingSet
 from foldwright.models.trees.growth import ForestGrower
 from foldwright.models.trees.nodes import TreeEnsemble, Trees
-from foldwright.models.trees.splits import Binning, SplitRule
+from foldwright.models.trees.splits import DEFAULT_BINS, Binning, SplitRule, check_bins
 from foldwright.plans.concurrency import map_concurrently
 
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
+_NO_DEPTH_LIMIT = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,11 @@ class RandomForest(Learner):
     """The mean of trees grown on resamples of the rows, each split chosen among a random subset of features.
 
     ``max_features`` is ``sqrt``, ``log2``, a count, a share or None for all; ``auto`` means ``sqrt`` for classes
-    and all for numbers. A model must not grow with its data: if the depth allows more than ``max_leaves`` leaves,
-    each leaf keeps at least the share ``1 / max_leaves`` of the rows.
+    and all for numbers. Without ``max_depth`` or a least node size, trees grow with their rows. Training raises
+    ``ValueError`` once they take more than ``max_model_bytes``; no setting is ever changed to make them fit.
     """
 
+    has_large_models: ClassVar[bool] = True
     random_cuts: ClassVar[bool] = False
 
     n_estimators: int = 100
@@ -41,10 +43,12 @@ class RandomForest(Learner):
     min_samples_leaf: int = 1
     max_features: str | float | None = "auto"
     bootstrap: bool = True
-    max_leaves: int = 8_192
+    max_bins: int = DEFAULT_BINS
+    max_model_bytes: int = 1 << 30
 
     def __post_init__(self) -> None:
-        require_positive(n_estimators=self.n_estimators, max_depth=self.max_depth, max_leaves=self.max_leaves)
+        require_positive(n_estimators=self.n_estimators, max_depth=self.max_depth)
+        check_bins(self.max_bins)
         if self.min_samples_split < 2 or self.min_samples_leaf < 1:
             raise ValueError("min_samples_split must be at least 2 and min_samples_leaf at least 1")
         if isinstance(self.max_features, str) and self.max_features not in ("auto", *_FEATURE_RULES):
@@ -53,7 +57,7 @@ class RandomForest(Learner):
     @classmethod
     def train_all(cls, learners: Sequence[RandomForest], sets: Sequence[TrainingSet]) -> list[list[TreeEnsemble]]:
         def train(data: TrainingSet) -> list[TreeEnsemble]:
-            kinds = [learner._unsized(data) for learner in learners]
+            kinds = [learner._unsized() for learner in learners]
             grown = {
                 kind: kind._grow([learner for learner, own in zip(learners, kinds) if own == kind], data)
                 for kind in dict.fromkeys(kinds)
@@ -62,29 +66,29 @@ class RandomForest(Learner):
 
         return map_concurrently(sets[0].spark, train, sets)
 
-    def _unsized(self, data: TrainingSet) -> RandomForest:
+    def _unsized(self) -> RandomForest:
         """The settings that decide how trees grow, without those that only say how much of them is used."""
-        min_leaf = self.min_samples_leaf
-        if (self.max_depth or math.inf) > math.log2(self.max_leaves):
-            min_leaf = max(min_leaf, math.ceil(data.n_rows / self.max_leaves))
-        return dataclasses.replace(self, n_estimators=1, max_depth=None, min_samples_split=2, min_samples_leaf=min_leaf)
+        return dataclasses.replace(self, n_estimators=1, max_depth=None, min_samples_split=2)
 
     def _grow(self, sizes: Sequence[RandomForest], data: TrainingSet) -> Trees:
         """Grow each tree as deep as the deepest of the settings that use it."""
         depths = [
-            max(size.max_depth or self.max_leaves for size in sizes if size.n_estimators > tree)
+            max(size.max_depth or _NO_DEPTH_LIMIT for size in sizes if size.n_estimators > tree)
             for tree in range(max(size.n_estimators for size in sizes))
         ]
-        binning = Binning.of(data, self.seed)
+        binning = Binning.of(data, self.max_bins)
         grower = ForestGrower(
             edges=binning.edges,
             centre=binning.centre,
             n_classes=data.n_classes,
             rule=SplitRule(min_weight=self.min_samples_leaf),
+            min_split=min(size.min_samples_split for size in sizes),
             width=min(max(self._width(data), 1), data.n_features),
             bootstrap=self.bootstrap,
             random_cuts=self.random_cuts,
             seed=self.seed,
+            n_tasks=data.source.n_partitions,
+            max_bytes=self.max_model_bytes,
         )
         return binning.restored(grower.grow(data.frame, np.array(depths)), means_of_labels=True)
 
@@ -116,4 +120,3 @@ class DecisionTree(RandomForest):
     n_estimators: int = 1
     max_features: str | float | None = None
     bootstrap: bool = False
-    max_leaves: int = 1_048_576

@@ -1,8 +1,9 @@
 """Growing all trees of a forest together, as two kinds of Spark job (after Panda et al., 2009).
 
 While nodes are large, each level is one aggregation: tasks sum their rows per node, feature and bin, Spark adds
-the sums up, and the splits are chosen from them. Once a node's rows fit a task, they are shuffled there and its
-whole subtree is grown in one go. So a deep tree does not cost a pass per level, and no group is unbounded.
+the sums up, and the splits are chosen from them. Once a node's rows fit a task, and are fewer bytes than the sums of
+its remaining levels, they are shuffled there and its whole subtree is grown in one go. So a deep tree does not cost a
+pass per level, and no group is unbounded. A task that serves several trees gets each row only once.
 
 Every random choice is a hash of the seed with the row's id or the node's path. A retried task therefore draws
 the same, and both kinds of job would grow the same tree.
@@ -14,7 +15,7 @@ import dataclasses
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.vectors import hashed, in_chunks, to_matrix
 from foldwright.models.trees.nodes import NODE_FIELDS, Trees
-from foldwright.models.trees.splits import N_BINS, Histogram, SplitRule, bin_numbers
+from foldwright.models.trees.splits import Histogram, SplitRule, bin_numbers
 from foldwright.plans.concurrency import shuffle_partitions
 
 # A node is finished in one task if its rows hold at most this many values.
@@ -31,9 +32,13 @@ MAX_SUBTREE_VALUES = 2_000_000
 
 _VALUES_PER_CHUNK = 2_000_000
 _ROWS_AT_ONCE = 32_768
-_ROWS_PER_GROUP = 16_384
+_ROWS_GROWN_TOGETHER = 16_384
+_MAX_GROUP_WEIGHT = 1 << 19
+_NODES_PER_JOB = 1 << 22
+_SUMS_PER_TASK = 1 << 22
 _LEAST_GROUPS = 8
 _SUMS_PER_GROUP = 262_144
+_BYTES_PER_SUM = 16
 _PART_COLUMNS = (
     "`group` int, n_roots int, feature array<int>, threshold array<double>, left array<int>, "
     "value array<double>, weight array<double>"
@@ -41,6 +46,7 @@ _PART_COLUMNS = (
 # A leaf that may still be split: its number, its tree, the hash of its path, and the levels left below it.
 _OPEN_NODE = [("tree", "i4"), ("node", "i8"), ("path", "u8"), ("levels", "i8")]
 _POISSON_SHARES = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(8)])
+_POISSON_DRAWS = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,14 +57,17 @@ class ForestGrower:
     centre: float
     n_classes: int
     rule: SplitRule
+    min_split: int
     width: int
     bootstrap: bool
     random_cuts: bool
     seed: int
+    n_tasks: int
+    max_bytes: int
 
     def grow(self, frame: DataFrame, depths: np.ndarray) -> Trees:
         """One tree for each of the depth limits, with thresholds as bin numbers."""
-        chunks = frame.mapInArrow(self._binned_chunks, "ids binary, rows binary").persist()
+        chunks = frame.mapInArrow(self._binned_chunks, "rows binary").persist()
         try:
             return dataclasses.replace(self._grow_from(chunks, depths), depth=int(depths.max()))
         finally:
@@ -67,10 +76,11 @@ class ForestGrower:
     def _binned_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows with a byte per feature, packed so that no level has to compute or convert features again."""
         for chunk in in_chunks(batches, _VALUES_PER_CHUNK // len(self.edges)):
-            rows = np.ones(chunk.num_rows, self._row_type)
+            rows = np.empty(chunk.num_rows, self._row_type)
+            rows["lot"] = hashed(chunk["id"].to_numpy(), [self.seed])[:, 0] >> 32
             rows["label"] = chunk["label"].to_numpy()
             rows["bins"] = bin_numbers(self.edges, to_matrix(chunk["features"]))
-            yield pa.record_batch({"ids": [chunk["id"].to_numpy().tobytes()], "rows": [rows.tobytes()]})
+            yield pa.record_batch({"rows": [rows.tobytes()]})
 
     def _grow_from(self, chunks: DataFrame, depths: np.ndarray) -> Trees:
         trees = Trees.unsplit(len(depths), self._n_statistics - 1)
@@ -79,28 +89,51 @@ class ForestGrower:
         small = large[:0]
         while len(large):
             trees = trees.grafted(large["node"], self._split_large(chunks, trees, large))
+            self._check_size(trees.nbytes)
             children = self._children(trees, large)
-            fits_task = trees.weight[children["node"]] <= self._rows_per_task(trees)
-            large, small = children[~fits_task], np.append(small, children[fits_task])
-        if len(small):
-            small = np.sort(small)
-            trees = trees.grafted(small["node"], self._finish_small(chunks, trees, small))
-        return trees
+            is_small = self._are_cheaper_in_a_task(trees, children)
+            large, small = children[~is_small], np.append(small, children[is_small])
+
+        # Subtrees are fetched a bounded number at a time, so that an oversized model fails early and cleanly.
+        small, parts = np.sort(small), []
+        most_nodes = 2 * np.minimum(trees.weight[small["node"]] / self.rule.min_weight, _most_leaves(small))
+        for nodes in _runs_of_weight(small, most_nodes, _NODES_PER_JOB):
+            parts += self._finish_small(chunks, trees, nodes)
+            self._check_size(trees.nbytes + sum(part.nbytes for part in parts))
+        return trees.grafted(small["node"], parts) if parts else trees
+
+    def _check_size(self, n_bytes: int) -> None:
+        if n_bytes > self.max_bytes:
+            raise ValueError(
+                f"The trees have outgrown {self.max_bytes:,} bytes. Limit max_depth, raise min_samples_leaf or "
+                "min_samples_split, use fewer trees, or allow more with max_model_bytes"
+            )
+
+    @property
+    def _rows_per_task(self) -> int:
+        return MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics)
 
-    def _rows_per_task(self, trees: Trees) -> float:
-        """Few enough for a task's memory, and only a share of the work, even if there is just one tree."""
-        share = max(trees.weight[trees.roots].sum() / _LEAST_GROUPS, _ROWS_PER_GROUP / 2)
-        return min(share, MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics))
+    def _are_cheaper_in_a_task(self, trees: Trees, nodes: np.ndarray) -> np.ndarray:
+        """Whether a node's rows fit a task, are only a share of the work, and are fewer bytes than its histograms."""
+        rows = trees.weight[nodes["node"]]
+        share = max(trees.weight[trees.roots].sum() / _LEAST_GROUPS, _ROWS_GROWN_TOGETHER / 2)
+        cells = self.width * np.minimum((_most_leaves(nodes) - 1) * self._n_bins * self.n_tasks, nodes["levels"] * rows)
+        are_fewer_bytes = rows * self._row_type.itemsize <= cells * self._n_statistics * _BYTES_PER_SUM
+        return (rows <= min(share, self._rows_per_task)) & are_fewer_bytes
 
     def _split_large(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         """One split for each of the nodes, from sums over all rows."""
-        n_statistics, cells_per_node = self._n_statistics, self.width * N_BINS
+        n_bins, n_statistics, cells_per_node = self._n_bins, self._n_statistics, self.width * self._n_bins
         per_group = _SUMS_PER_GROUP // (cells_per_node * n_statistics) + 1
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features = self._features(nodes)
-            for _, rows in self._rows_in(trees, nodes, batches):
-                found = Histogram.of(rows["slot"], rows["bins"], self._statistics(rows), features)
+            histograms = (
+                Histogram.of(slots, rows["bins"][at], self._statistics(rows["label"][at], copies), features, n_bins)
+                for rows in self._unpacked(batches)
+                for at, slots, copies in self._placements(trees, nodes, rows)
+            )
+            for found in _added_up(histograms):
                 kind, at = np.nonzero(found.sums)
                 yield pa.record_batch({"cell": found.cells[at], "statistic": kind, "total": found.sums[kind, at]})
 
@@ -108,10 +141,10 @@ class ForestGrower:
             own = nodes[group * per_group : (group + 1) * per_group]
             filled = totals["cell"].to_numpy() % (per_group * cells_per_node)
             # The resample of a tiny table can be empty, and then its root needs empty cells.
-            cells = np.union1d(filled, np.setdiff1d(np.arange(len(own) * self.width), filled // N_BINS) * N_BINS)
+            cells = np.union1d(filled, np.setdiff1d(np.arange(len(own) * self.width), filled // n_bins) * n_bins)
             sums = np.zeros((n_statistics, len(cells)))
             sums[totals["statistic"].to_numpy(), np.searchsorted(cells, filled)] = totals["total"].to_numpy()
-            return self.rule.split(Histogram(cells, sums), self._features(own), self._cut_draws(own))
+            return self.rule.split(Histogram(cells, sums, n_bins), self._features(own), self._cut_draws(own))
 
         totals = (
             chunks.mapInArrow(partial_sums, "cell bigint, statistic bigint, total double")
@@ -124,23 +157,27 @@ class ForestGrower:
     def _finish_small(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         """The whole subtree of each of the nodes, grown where its rows are shuffled to."""
         sizes = trees.weight[nodes["node"]]
-        per_group = min(_ROWS_PER_GROUP, sizes.sum() / _LEAST_GROUPS)
-        _, groups = np.unique((np.cumsum(sizes) - sizes / 2) // per_group, return_inverse=True)
+        # A group never has more rows than the table, so with a small table it can serve many trees.
+        room = _MAX_GROUP_WEIGHT if trees.weight[trees.roots].max() <= self._rows_per_task else self._rows_per_task
+        groups = _runs_of_weight(nodes, sizes, min(room, sizes.sum() / _LEAST_GROUPS))
+        group_of = np.repeat(np.arange(len(groups)), [len(group) for group in groups])
 
         def address_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, rows in self._rows_in(trees, nodes, batches):
-                rows = rows.take(np.argsort(groups[rows["slot"]], kind="stable"))
-                reached, starts = np.unique(groups[rows["slot"]].astype(np.int32), return_index=True)
-                packed = pa.array([part.tobytes() for part in np.split(rows, starts)[1:]], pa.binary())
-                yield pa.record_batch({"group": reached, "chunk": np.full(len(reached), chunk), "rows": packed})
+            for rows in self._unpacked(batches):
+                visits = (group_of[slots] * len(rows) + at for at, slots, _ in self._placements(trees, nodes, rows))
+                for receivers, at in _distinct_visits(visits, len(rows)):
+                    reached, starts = np.unique(receivers.astype(np.int32), return_index=True)
+                    packed = pa.array([part.tobytes() for part in np.split(rows.take(at), starts)[1:]], pa.binary())
+                    yield pa.record_batch({"group": reached, "rows": packed})
 
         def grow_subtrees(group: int, packed: pa.Table) -> Trees:
-            first, end = np.searchsorted(groups, [group, group + 1])
-            rows = np.frombuffer(b"".join(packed.sort_by("chunk")["rows"].to_pylist()), self._row_type)
-            return self._grow_out(nodes[first:end], rows["slot"] - first, rows["bins"].copy(), self._statistics(rows))
+            rows, parts = np.frombuffer(b"".join(sorted(packed["rows"].to_pylist())), self._row_type), []
+            for some in _runs_of_weight(groups[group], trees.weight[groups[group]["node"]], _ROWS_GROWN_TOGETHER):
+                at, slots, copies = map(np.concatenate, zip(*self._placements(trees, some, rows)))
+                parts.append(self._grow_out(some, slots, rows["bins"][at], self._statistics(rows["label"][at], copies)))
+            return Trees.joined(parts)
 
-        addressed = chunks.mapInArrow(address_rows, "`group` int, chunk bigint, rows binary")
-        return _grow_per_group(addressed, int(groups[-1]) + 1, grow_subtrees)
+        return _grow_per_group(chunks.mapInArrow(address_rows, "`group` int, rows binary"), len(groups), grow_subtrees)
 
     def _grow_out(self, nodes: np.ndarray, slots: np.ndarray, bins: np.ndarray, statistics: np.ndarray) -> Trees:
         """The subtrees below some nodes, level by level, from all the rows that they hold."""
@@ -148,7 +185,8 @@ class ForestGrower:
         nodes["node"] = trees.roots
         while len(nodes):
             features = self._features(nodes)
-            level = self.rule.split(Histogram.of(slots, bins, statistics, features), features, self._cut_draws(nodes))
+            histogram = Histogram.of(slots, bins, statistics, features, self._n_bins)
+            level = self.rule.split(histogram, features, self._cut_draws(nodes))
             trees, at = trees.grafted(nodes["node"], [level]), nodes["node"].take(slots)
             exceeds = bins[np.arange(len(at)), trees.feature.take(at)] > trees.threshold.take(at)
             nodes = self._children(trees, nodes)
@@ -157,21 +195,23 @@ class ForestGrower:
             slots, bins, statistics = slots.take(kept), bins.take(kept, axis=0), statistics.take(kept, axis=1)
         return trees
 
-    def _rows_in(
-        self, trees: Trees, nodes: np.ndarray, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Per chunk and a few trees: the chunk's first id, and each tree's rows that lie in one of the nodes."""
-        slot_of = _slots(trees, nodes)
-        copies_at = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-        for chunk in chain.from_iterable(batch.to_pylist() for batch in batches):
-            ids, rows = np.frombuffer(chunk["ids"], np.int64), np.frombuffer(chunk["rows"], self._row_type)
-            bins, lots = rows["bins"].copy(), hashed(ids, [self.seed])[:, 0]
-            for some in map(np.array, batched(np.unique(nodes["tree"]), _ROWS_AT_ONCE // len(rows) + 1)):
-                placed = np.tile(rows, len(some))
-                placed["slot"] = slot_of.take(trees.walk(bins, trees.roots[some]).ravel())
-                if self.bootstrap:
-                    placed["copies"] = copies_at[hashed(lots, some).T.ravel() >> 48]
-                yield ids[0], placed.compress((placed["slot"] >= 0) & (placed["copies"] > 0))
+    def _unpacked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(rows.as_buffer(), self._row_type) for batch in batches for rows in batch["rows"])
+
+    def _placements(self, trees: Trees, nodes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few trees at a time: the rows in one of the nodes, that node's place, and how often each was drawn."""
+        slot_of, bins = _slots(trees, nodes), rows["bins"].copy()
+        for some in map(np.array, batched(np.unique(nodes["tree"]), _ROWS_AT_ONCE // len(rows) + 1)):
+            slots = slot_of.take(trees.walk(bins, trees.roots[some]).ravel())
+            copies = np.ones(len(slots), np.uint8)
+            if self.bootstrap:
+                copies = _POISSON_DRAWS[hashed(rows["lot"], some).T.ravel() >> 48]
+            found = np.flatnonzero((slots >= 0) & (copies > 0))
+            yield found % len(rows), slots.take(found), copies.take(found)
+
+    @property
+    def _n_bins(self) -> int:
+        return self.edges.shape[1] + 1
 
     @property
     def _n_statistics(self) -> int:
@@ -179,13 +219,13 @@ class ForestGrower:
 
     @property
     def _row_type(self) -> np.dtype:
-        """A row in one tree: its node's place among the open ones, how often it was drawn, its label and bins."""
-        return np.dtype([("slot", "i4"), ("copies", "u1"), ("label", "f8"), ("bins", "u1", (len(self.edges),))])
+        """A row: the hash from which each tree draws its number of copies, its label and its bins."""
+        label = np.min_scalar_type(self.n_classes) if self.n_classes else "f8"
+        return np.dtype([("lot", "u4"), ("label", label), ("bins", "u1", (len(self.edges),))])
 
-    def _statistics(self, rows: np.ndarray) -> np.ndarray:
-        labels = rows["label"]
+    def _statistics(self, labels: np.ndarray, copies: np.ndarray) -> np.ndarray:
         targets = labels == np.arange(self.n_classes)[:, None] if self.n_classes else labels - self.centre
-        return np.vstack([targets, np.ones(len(rows))]) * rows["copies"]
+        return np.vstack([targets, np.ones(len(labels))]) * copies
 
     def _features(self, nodes: np.ndarray) -> np.ndarray:
         """Each node's subset. Draws 0 and 1 of a path name its children, the next its features, the rest its cuts."""
@@ -204,10 +244,46 @@ class ForestGrower:
         children["path"] = hashed(parents["path"], [0, 1]).ravel()
         children["levels"] -= 1
         is_mixed = trees.value[children["node"]].max(axis=1) < 1 if self.n_classes else True
-        is_heavy = trees.weight[children["node"]] >= 2 * self.rule.min_weight
+        is_heavy = trees.weight[children["node"]] >= max(2 * self.rule.min_weight, self.min_split)
         return children[(children["levels"] > 0) & is_mixed & is_heavy]
 
 
+def _most_leaves(nodes: np.ndarray) -> np.ndarray:
+    return 2.0 ** np.minimum(nodes["levels"], 64)
+
+
+def _runs_of_weight(nodes: np.ndarray, weights: np.ndarray, limit: float) -> list[np.ndarray]:
+    """The nodes in consecutive runs whose weights add up to about ``limit``."""
+    _, starts = np.unique((np.cumsum(weights) - weights / 2) // limit, return_index=True)
+    return np.split(nodes, starts)[1:]
+
+
+def _added_up(histograms: Iterator[Histogram]) -> Iterator[Histogram]:
+    """The sum of a task's histograms; in several parts only if it would outgrow ``_SUMS_PER_TASK``."""
+    held, size = [], 0
+    for histogram in histograms:
+        held.append(histogram)
+        size += histogram.sums.size
+        if size > 2 * _SUMS_PER_TASK:
+            held = [Histogram.total(held)]
+            if (size := held[0].sums.size) > _SUMS_PER_TASK:
+                yield held.pop()
+                size = 0
+    if held:
+        yield Histogram.total(held)
+
+
+def _distinct_visits(visits: Iterator[np.ndarray], n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct groups and rows from arrays of ``group * n_rows + row``, none of which returns to an earlier group."""
+    unfinished = np.empty(0, np.int64)
+    for some in filter(len, visits):
+        merged = np.sort(np.append(unfinished, some))
+        merged = merged[np.diff(merged, prepend=-1) > 0]
+        finished, unfinished = np.split(merged, [np.searchsorted(merged, merged[-1] // n_rows * n_rows)])
+        yield np.divmod(finished, n_rows)
+    yield np.divmod(unfinished, n_rows)
+
+
 def _slots(trees: Trees, nodes: np.ndarray) -> np.ndarray:
     """For every node of the trees, its place among the open ``nodes``, or -1."""
     slots = np.full(len(trees), -1, dtype=np.int32)

@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.vectors import softmax, to_matrix
@@ -17,6 +17,8 @@ from foldwright.models.base import MatrixModel
 from foldwright.operators.preprocessing import FEATURES
 
 NODE_FIELDS = ("feature", "threshold", "left", "value", "weight")
+# Trees are sent to every task that predicts with them, and Spark cannot send a function of 2 GiB.
+MAX_SHIPPED_BYTES = 1_900 << 20
 
 _WALKS_AT_ONCE = 16_384
 _STEPS_BETWEEN_SWEEPS = 6
@@ -55,6 +57,11 @@ class Trees:
     def __len__(self) -> int:
         return len(self.left)
 
+    @property
+    def nbytes(self) -> int:
+        """The size of the node arrays."""
+        return sum(getattr(self, name).nbytes for name in NODE_FIELDS)
+
     @property
     def is_leaf(self) -> np.ndarray:
         """A flag per node."""
@@ -141,6 +148,13 @@ class TreeEnsemble(MatrixModel):
     def gives_probabilities(self) -> bool:
         return super().gives_probabilities and self.combination != "sum"
 
+    @classmethod
+    def with_outputs(cls, models: Sequence[TreeEnsemble], df: DataFrame) -> DataFrame:
+        size = sum({id(model.trees.left): model.trees.nbytes for model in models}.values())
+        if size > MAX_SHIPPED_BYTES:
+            raise ValueError(f"The trees take {size:,} bytes, too many to send to the executors")
+        return super().with_outputs(models, df)
+
     def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
         return partial(_COMBINATIONS[self.combination], self.trees, self.weights)
 

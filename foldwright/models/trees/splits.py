@@ -3,27 +3,69 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from foldwright.functions.columns import explode_vector
-from foldwright.models.training_set import TrainingSet
+from foldwright.models.training_set import TrainingSet, side_by_side
 from foldwright.models.trees.nodes import Trees
-from foldwright.operators.preprocessing import FEATURES
-from foldwright.plans.concurrency import run_concurrently
+from foldwright.plans.row_blocks import Block, Pass, single_pass
 
-N_BINS = 64
+DEFAULT_BINS, MAX_BINS = 64, 256
 
-_EDGE_SAMPLE = 10_000
+_SUMMARY_POINTS = 2_048
+
+# Per feature its ascending values and their rows, as ``[2, point]``; then the least, largest and summed label.
+_Summary = tuple[list[np.ndarray], float, float, float]
+
+
+def check_bins(max_bins: int) -> None:
+    """Raise ``ValueError`` unless a bin's number fits a byte."""
+    if not 2 <= max_bins <= MAX_BINS:
+        raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}, not {max_bins}")
+
+
+def _quantile_places(weights: np.ndarray, parts: int) -> np.ndarray:
+    """Where ``parts`` even shares end, of more values than parts. A frequent value takes up only one share."""
+    heaviest = -np.sort(-weights)[:parts]
+    shares = (weights.sum() - np.cumsum(heaviest) + heaviest) / np.arange(parts, 0, -1)
+    share = shares[np.argmax(heaviest <= shares)]
+    return np.searchsorted(np.cumsum(np.minimum(weights, share)), share * (np.arange(1, parts) - 1e-9))
+
+
+def _thinned(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    if len(values) <= _SUMMARY_POINTS:
+        return np.array([values, weights])
+    kept = np.union1d(_quantile_places(weights, _SUMMARY_POINTS - 1), [0, len(values) - 1])
+    return np.array([values[kept], np.diff(np.cumsum(weights)[kept], prepend=0)])
+
+
+def _summarize(block: Block) -> _Summary:
+    features = [_thinned(*np.unique(column, return_counts=True)) for column in block.x.T]
+    return features, block.y.min(), block.y.max(), block.y.sum()
+
+
+def _merge_summaries(left: _Summary, right: _Summary) -> _Summary:
+    features = []
+    for values, weights in map(np.hstack, zip(left[0], right[0])):
+        values, places = np.unique(values, return_inverse=True)
+        features.append(_thinned(values, np.bincount(places, weights)))
+    return features, min(left[1], right[1]), max(left[2], right[2]), left[3] + right[3]
+
+
+def _edges(values: np.ndarray, weights: np.ndarray, n_bins: int) -> np.ndarray:
+    if len(values) > n_bins:
+        return values[_quantile_places(weights, n_bins)]
+    return values[np.arange(n_bins - 1) * len(values) // n_bins]
 
 
 @dataclass(frozen=True, eq=False)
 class Binning:
-    """The candidate thresholds ``edges[feature, N_BINS - 1]``, and the range and centre of a numeric label.
+    """The candidate thresholds ``edges[feature, n_bins - 1]``, and the range and centre of a numeric label.
 
-    Trees are grown on labels minus the centre, which keeps their sums precise far from zero.
+    Thresholds are quantiles of all rows. A feature with no more values than bins gets one at each value, however
+    rare. Trees are grown on labels minus the centre, which keeps their sums precise far from zero.
     """
 
     edges: np.ndarray
@@ -32,14 +74,21 @@ class Binning:
     centre: float = 0.0
 
     @classmethod
-    def of(cls, data: TrainingSet, seed: int) -> Binning:
-        """Computed once per training set and seed, however many learners ask."""
-
-        def compute() -> Binning:
-            edges, labels = run_concurrently(data.spark, lambda: _edges(data, seed), lambda: _label_range(data))
-            return cls(edges, *labels)
-
-        return data.once(("binning", seed), compute)
+    def of(cls, data: TrainingSet, n_bins: int, alongside: Sequence[TrainingSet] = ()) -> Binning:
+        """A set's rows are summarized once, in one pass with all sets ``alongside`` it, however many learners ask."""
+        sets = list(alongside or [data])
+
+        def summarize_all() -> list[_Summary]:
+            return single_pass(side_by_side(sets), Pass(_summarize, _merge_summaries))
+
+        features, lowest, highest, total = data.once(
+            "value summary", lambda: sets[0].once(("value summaries", *sets), summarize_all)[sets.index(data)]
+        )
+        edges = np.array([_edges(*points, n_bins) for points in features])
+        if data.n_classes:
+            return cls(edges)
+        # Rounded, because the last digits of a distributed mean depend on the layout of the rows.
+        return cls(edges, lowest, highest, min(max(float(f"{total / data.n_rows:.8g}"), lowest), highest))
 
     def restored(self, trees: Trees, means_of_labels: bool) -> Trees:
         """Trees that were grown on bins, for features as they are."""
@@ -49,27 +98,6 @@ class Binning:
         return dataclasses.replace(trees, threshold=threshold, value=value)
 
 
-def _edges(data: TrainingSet, seed: int) -> np.ndarray:
-    """The quantiles of a seeded sample; a feature with few values gets a threshold at each of them."""
-    quantiles = f"transform(sequence(1, {N_BINS - 1}), i -> points[i * size(points) div {N_BINS}])"
-    per_feature = (
-        explode_vector(data.sample(_EDGE_SAMPLE, seed), FEATURES)
-        .groupBy("place")
-        .agg(F.collect_list("value").alias("drawn"), F.collect_set("value").alias("kinds"))
-        .selectExpr("place", f"explode(array(sort_array(if(size(kinds) < {N_BINS}, kinds, drawn)))) AS points")
-        .selectExpr("place", quantiles)
-    )
-    return np.array([edges for _, edges in sorted(per_feature.collect())])
-
-
-def _label_range(data: TrainingSet) -> tuple[float, ...]:
-    if data.n_classes:
-        return ()
-    lowest, highest, mean = data.frame.agg(F.min("label"), F.max("label"), F.avg("label")).collect()[0]
-    # Rounded, because the last digits of a distributed mean differ from run to run.
-    return lowest, highest, min(max(float(f"{mean:.8g}"), lowest), highest)
-
-
 def bin_numbers(edges: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The bin of every value; it exceeds ``b`` exactly if the value exceeds ``edges[feature, b]``."""
     return np.column_stack([np.searchsorted(row, column).astype(np.uint8) for row, column in zip(edges, x.T)])
@@ -77,7 +105,7 @@ def bin_numbers(edges: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Histogram:
-    """``sums[statistic, i]`` over the rows in ``cells[i] = (node * n_features + feature) * N_BINS + bin``.
+    """``sums[statistic, i]`` over the rows in ``cells[i] = (node * n_features + feature) * n_bins + bin``.
 
     Cells ascend and empty ones may be left out. The last statistic is the rows' weight and the others are
     weighted targets; a node's value is the ratio of their sums.
@@ -85,32 +113,41 @@ class Histogram:
 
     cells: np.ndarray
     sums: np.ndarray
+    n_bins: int
 
     @classmethod
-    def of(cls, nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray, features: np.ndarray) -> Histogram:
+    def of(
+        cls, nodes: np.ndarray, bins: np.ndarray, statistics: np.ndarray, features: np.ndarray, n_bins: int
+    ) -> Histogram:
         """Sum ``statistics[statistic, row]`` by each row's node and its ``bins`` in that node's ``features``."""
         nodes, width = nodes.astype(np.intp), features.shape[1]
         values, row_starts = bins.ravel(), np.arange(len(nodes)) * bins.shape[1]
-        places = np.add.outer(np.arange(width) * N_BINS, nodes * (width * N_BINS))
+        places = np.add.outer(np.arange(width) * n_bins, nodes * (width * n_bins))
         for own, chosen in zip(places, features.T):
             own += values.take(row_starts + chosen.take(nodes))
 
         # Deep in a tree most cells are empty, and it is cheaper to number the others.
-        is_sparse = features.size * N_BINS > 2 * places.size
+        is_sparse = features.size * n_bins > 2 * places.size
         if is_sparse:
             cells, places = np.unique(places, return_inverse=True)
-        sums = np.zeros((len(statistics), len(cells) if is_sparse else features.size * N_BINS))
+        sums = np.zeros((len(statistics), len(cells) if is_sparse else features.size * n_bins))
         for total, per_row in zip(sums, statistics):
             for own in places.reshape(width, len(nodes)):
                 np.add.at(total, own, per_row)
         if is_sparse:
-            return cls(cells, sums)
+            return cls(cells, sums, n_bins)
         cells = np.flatnonzero(sums[-1] > 0)
-        return cls(cells, sums.take(cells, axis=1))
+        return cls(cells, sums.take(cells, axis=1), n_bins)
+
+    @classmethod
+    def total(cls, parts: Sequence[Histogram]) -> Histogram:
+        """The sum of one or more histograms."""
+        cells, places = np.unique(np.concatenate([part.cells for part in parts]), return_inverse=True)
+        sums = np.hstack([part.sums for part in parts])
+        return cls(cells, np.array([np.bincount(places, values) for values in sums], float), parts[0].n_bins)
 
     def __add__(self, other: Histogram) -> Histogram:
-        cells, places = np.unique(np.append(self.cells, other.cells), return_inverse=True)
-        return Histogram(cells, np.array([np.bincount(places, sums) for sums in np.hstack([self.sums, other.sums])]))
+        return Histogram.total([self, other])
 
 
 @dataclass(frozen=True)
@@ -131,9 +168,9 @@ class SplitRule:
         ``features[node]`` names the features of the node's cells. Given ``draws`` from 0 to 1 of the same shape,
         a feature is cut only at that point of its range.
         """
-        cells, sums = histogram.cells, histogram.sums
+        cells, sums, n_bins = histogram.cells, histogram.sums, histogram.n_bins
         n_nodes, width = features.shape
-        starts = np.flatnonzero(np.diff(cells // N_BINS, prepend=-1))
+        starts = np.flatnonzero(np.diff(cells // n_bins, prepend=-1))
         ends = np.append(starts[1:], len(cells))
         if draws is None:
             last_left, cuts = np.arange(len(cells)), (cells + np.append(cells[1:], 0) - 1) // 2
@@ -141,7 +178,7 @@ class SplitRule:
             cuts = cells[starts] + (draws.ravel() * (cells[ends - 1] - cells[starts])).astype(int)
             last_left = np.searchsorted(cells, cuts, "right") - 1
 
-        columns, totals = cells.take(last_left) // N_BINS, np.add.reduceat(sums, starts, axis=1)
+        columns, totals = cells.take(last_left) // n_bins, np.add.reduceat(sums, starts, axis=1)
         running = np.cumsum(sums, axis=1)
         right = running[:, ends - 1].take(columns, axis=1) - running.take(last_left, axis=1)
         gains = self._gains(totals, columns, right)
@@ -161,7 +198,7 @@ class SplitRule:
         node_sums = np.hstack([totals[:, ::width], np.delete(sides, slice(2, None, 3), axis=1)])
 
         nodes = Trees.unsplit(n_nodes + 2 * len(parents))
-        nodes.feature[parents], nodes.threshold[parents] = features.ravel()[columns[chosen]], cuts[chosen] % N_BINS
+        nodes.feature[parents], nodes.threshold[parents] = features.ravel()[columns[chosen]], cuts[chosen] % n_bins
         nodes.left[parents] = nodes.roots[n_nodes::2]
         values = (node_sums[:-1] / self._damped(node_sums)).T
         return dataclasses.replace(nodes, roots=nodes.roots[:n_nodes], value=values, weight=node_sums[-1], depth=1)

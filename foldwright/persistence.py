@@ -34,7 +34,7 @@ def _describe(value: Any, arrays: list[np.ndarray], frames: list[DataFrame]) ->
     if isinstance(value, (list, tuple)):
         return [_describe(item, arrays, frames) for item in value]
     if isinstance(value, dict):
-        return {"entries": {key: _describe(item, arrays, frames) for key, item in value.items()}}
+        return {"entries": {str(key): _describe(item, arrays, frames) for key, item in value.items()}}
     if dataclasses.is_dataclass(value):
         fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
         return {"class": f"{type(value).__module__}.{type(value).__name__}", **_describe(fields, arrays, frames)}

@@ -5,7 +5,8 @@ a histogram) and adds the summaries up a tree. This is the library's only use of
 hundreds of passes, and a DataFrame would be planned and converted to Arrow anew for each of them.
 
 A *fit* is a generator that yields the passes it needs, is sent their results and returns its model. Written
-that way, the next pass of every fit goes into one Spark job, so five folds take no more jobs than one.
+that way, the next pass of every fit goes into one Spark job, so five folds take no more jobs than one. They take
+no more cache either: the features are cached once for all folds, apart from the scores or weights that fits change.
 """
 
 from __future__ import annotations
@@ -14,30 +15,56 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import itemgetter
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
 from foldwright import storage
+from foldwright.functions.vectors import to_matrix
 
 FAN_IN = 16
+BLOCK_ROWS = 10_000
 
 _UPDATES_PER_CACHE = 6
 _CACHES_PER_CHECKPOINT = 10
 
 
+class RowSet(NamedTuple):
+    """The rows outside the fold ``held_out``; ``features`` maps a stored block and row numbers to their matrix."""
+
+    held_out: int
+    features: Callable[[Any, np.ndarray], np.ndarray]
+
+
+class SharedRows(NamedTuple):
+    """A frame of ``label``, ``fold`` and ``vector`` that serves several sets.
+
+    ``store`` turns a block's vectors, as a matrix ``[entry, row]``, into what is cached.
+    """
+
+    frame: DataFrame
+    sets: Sequence[RowSet]
+    store: Callable[[np.ndarray], Any] = np.asarray
+
+
 class Block(NamedTuple):
-    """The rows of one Arrow batch: features, labels, and whatever a fit keeps per row."""
+    """A set's rows among ``BLOCK_ROWS`` stored ones: their labels, and whatever a fit keeps per row."""
 
-    x: np.ndarray
+    read_features: Callable[[], np.ndarray]
     y: np.ndarray
     state: np.ndarray | None = None
 
+    @property
+    def x(self) -> np.ndarray:
+        """The features, computed on first use in a pass."""
+        return self.read_features()
+
 
 def add(left: Any, right: Any) -> Any:
     """Add two summaries, which are numbers, arrays or tuples of them."""
@@ -45,17 +72,21 @@ def add(left: Any, right: Any) -> Any:
 
 
 class Pass(NamedTuple):
-    """Asks for the merged summaries of all blocks. With ``extend``, a task carries one summary from block to block."""
+    """Asks for the merged summaries of all blocks.
+
+    With ``extend``, a task carries one summary from block to block; ``finish`` is applied before it leaves the task.
+    """
 
     summarize: Callable[[Block], Any]
     merge: Callable[[Any, Any], Any] = add
     extend: Callable[[Any, Block], Any] | None = None
+    finish: Callable[[Any], Any] | None = None
 
 
 class Update(NamedTuple):
-    """Changes every block for the fit's later passes."""
+    """Gives every block a new ``state`` for the fit's later passes."""
 
-    change: Callable[[Block], Block]
+    change: Callable[[Block], np.ndarray]
 
 
 Result = TypeVar("Result")
@@ -70,14 +101,10 @@ def mean_and_deviation(values: Callable[[Block], np.ndarray]) -> Fit[tuple[float
     return mean, math.sqrt(squares / count) or 1.0
 
 
-def run_fits(frame: DataFrame, fits: Sequence[tuple[int, Fit[Result]]], cache: bool = True) -> list[Result]:
-    """Run fits to their end and return their results.
-
-    ``frame`` holds the label and then, for each set of rows, the features and a flag for the rows in it.
-    Every fit comes with the number of its set. Fits that make a single pass need no ``cache``.
-    """
+def run_fits(rows: SharedRows, fits: Sequence[tuple[int, Fit[Result]]], cached: bool = True) -> list[Result]:
+    """Run fits, each given with the number of its set, and return their results. A single pass needs no cache."""
     results, answers = {}, dict.fromkeys(range(len(fits)))
-    with closing(_Blocks(frame, [column for column, _ in fits], cache)) as blocks:
+    with closing(_Blocks(rows, [rows.sets[number] for number, _ in fits], cached)) as blocks:
         while answers:
             passes = {}
             for number, answer in answers.items():
@@ -94,87 +121,130 @@ def run_fits(frame: DataFrame, fits: Sequence[tuple[int, Fit[Result]]], cache: b
     return [results[number] for number in range(len(fits))]
 
 
+def single_pass(rows: SharedRows, step: Pass) -> list[Any]:
+    """The result of one pass for each of the sets."""
+
+    def fit() -> Fit[Any]:
+        return (yield step)
+
+    return run_fits(rows, [(number, fit()) for number in range(len(rows.sets))], cached=False)
+
+
 class _Blocks:
-    """An RDD with one element per Arrow batch, which maps the number of each fit to the fields of its block."""
+    """Two aligned RDDs with an element per block: its features, labels and folds, and the states of the fits."""
 
-    def __init__(self, frame: DataFrame, columns: Sequence[int], cache: bool):
-        storage.shared_folder(frame.sparkSession)
-        packed = frame.mapInArrow(_pack, "x array<binary>, y array<binary>")
-        self._rdd: RDD = packed.rdd.map(partial(_unpack, columns))
-        self._cache = cache
+    def __init__(self, rows: SharedRows, set_of_fit: Sequence[RowSet], cached: bool):
+        storage.shared_folder(rows.frame.sparkSession)
+        packed = rows.frame.mapInArrow(_pack, "vectors binary, labels binary, folds binary")
+        self._features: RDD = packed.rdd.map(partial(_unpack, rows.store))
+        self._states: RDD | None = None
         self._cached: list[RDD] = []
-        self._changes: dict[int, list[Callable[[Block], Block]]] = defaultdict(list)
+        self._set_of_fit = set_of_fit
+        self._changes: dict[int, list[Callable[[Block], np.ndarray]]] = defaultdict(list)
         self._generation = 0
+        if cached:
+            self._features = self._persist(self._features)
 
-    def update(self, fit: int, change: Callable[[Block], Block]) -> None:
+    def update(self, fit: int, change: Callable[[Block], np.ndarray]) -> None:
         self._changes[fit].append(change)
 
     def aggregate(self, passes: Mapping[int, Pass]) -> dict[int, Any]:
         """Summaries are always merged in the same order, so that reruns agree to the last bit."""
-        replayed = max(map(len, self._changes.values()), default=0)
-        if self._cache and (not self._cached or replayed >= _UPDATES_PER_CACHE):
-            self._cache_changes(set(passes))
+        if max(map(len, self._changes.values()), default=0) >= _UPDATES_PER_CACHE:
+            self._cache_states(list(passes))
         merge = partial(_merge_per_fit, {fit: each.merge for fit, each in passes.items()})
-        summaries = self._rdd.mapPartitionsWithIndex(partial(_summarize_partition, passes, self._changes))
-        width, fan_in = self._rdd.getNumPartitions(), FAN_IN
+        summaries = self._blocks(list(passes)).mapPartitionsWithIndex(partial(_summarize_partition, passes))
+        width, fan_in = self._features.getNumPartitions(), FAN_IN
         while width > fan_in:
             width = math.ceil(width / fan_in)
             groups = summaries.groupBy(lambda numbered: numbered[0] // fan_in, width, int)
             summaries = groups.mapValues(partial(_merge_in_order, merge))
         totals = _merge_in_order(merge, summaries.collect())
-        self._release(keep=1)
+        self._release(keep=[self._features, self._states])
         return totals
 
     def close(self) -> None:
-        self._release(keep=0)
-
-    def _cache_changes(self, running: set[int]) -> None:
-        self._rdd = self._rdd.map(partial(_changed, running, self._changes)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(self._rdd)
-        self._changes = defaultdict(list)
+        self._release(keep=[])
+
+    def _blocks(self, fits: Sequence[int]) -> RDD:
+        views = partial(_blocks_of_fits, {fit: self._set_of_fit[fit] for fit in fits}, self._changes)
+        if self._states is None:
+            return self._features.map(lambda stored: views(stored, {}))
+        return self._features.zip(self._states).map(lambda pair: views(*pair))
+
+    def _cache_states(self, running: Sequence[int]) -> None:
+        if self._states is None:
+            # States match their rows by position, so from now on lost rows must come back in the same order.
+            self._features = self._persist(self._features.map(tuple))
+            self._features.checkpoint()
+        states = self._blocks(running).map(lambda blocks: {fit: block.state for fit, block in blocks.items()})
+        self._states, self._changes = self._persist(states), defaultdict(list)
         self._generation += 1
         if self._generation % _CACHES_PER_CHECKPOINT == 0:
-            self._rdd.checkpoint()
+            self._states.checkpoint()
 
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+    def _persist(self, rdd: RDD) -> RDD:
+        # Pickled one element at a time; otherwise every zip would start two more workers just to align batches.
+        single = rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+        self._cached.append(single.persist(StorageLevel.MEMORY_AND_DISK))
+        return single
 
+    def _release(self, keep: Sequence[RDD | None]) -> None:
+        for rdd in [rdd for rdd in self._cached if rdd not in keep]:
+            self._cached.remove(rdd.unpersist())
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels, features, flags = batch.column(0), batch.columns[1::2], batch.columns[2::2]
-        x = [column.filter(flag).flatten().to_numpy().tobytes() for column, flag in zip(features, flags)]
-        y = [labels.filter(flag).to_numpy().tobytes() for flag in flags]
-        yield pa.record_batch({"x": [x], "y": [y]})
 
+def _packed(rows: pa.Table) -> pa.RecordBatch:
+    parts = to_matrix(rows["vector"]).T, rows["label"].to_numpy(), rows["fold"].to_numpy()
+    return pa.record_batch([[part.tobytes()] for part in parts], ["vectors", "labels", "folds"])
 
-def _unpack(columns: Sequence[int], row) -> dict[int, tuple]:
-    labels = [np.frombuffer(y) for y in row.y]
-    features = [np.frombuffer(x).reshape(len(y), -1) if len(y) else None for x, y in zip(row.x, labels)]
-    return {fit: (features[at], labels[at]) for fit, at in enumerate(columns) if len(labels[at])}
 
-
-def _changed(fits: Iterable[int], changes: Mapping[int, Sequence[Callable]], blocks: Mapping[int, tuple]) -> dict:
-    return {
-        fit: tuple(reduce(lambda block, change: change(block), changes.get(fit, ()), Block(*blocks[fit])))
-        for fit in fits
-        if fit in blocks
-    }
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of ``BLOCK_ROWS`` rows, however the session sizes its Arrow batches."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        while sum(map(len, waiting)) > BLOCK_ROWS:
+            rows = pa.Table.from_batches(waiting)
+            yield _packed(rows[:BLOCK_ROWS])
+            waiting = rows[BLOCK_ROWS:].to_batches()
+    if waiting:
+        yield _packed(pa.Table.from_batches(waiting))
+
+
+def _unpack(store: Callable[[np.ndarray], Any], row) -> tuple:
+    labels = np.frombuffer(row.labels)
+    return store(np.frombuffer(row.vectors).reshape(-1, len(labels))), labels, np.frombuffer(row.folds, np.int32)
+
+
+def _blocks_of_fits(
+    sets: Mapping[int, RowSet], changes: Mapping[int, Sequence[Callable]], stored: tuple, states: Mapping[int, Any]
+) -> dict[int, Block]:
+    features, labels, folds = stored
+    views, blocks = {}, {}
+    for fit, row_set in sets.items():
+        if row_set not in views:
+            rows = np.flatnonzero(folds != row_set.held_out)
+            views[row_set] = Block(cache(partial(row_set.features, features, rows)), labels[rows])
+        if len(views[row_set].y):
+            blocks[fit] = views[row_set]._replace(state=states.get(fit))
+            for change in changes.get(fit, ()):
+                blocks[fit] = blocks[fit]._replace(state=change(blocks[fit]))
+    return blocks
 
 
 def _summarize_partition(
-    passes: Mapping[int, Pass], changes: Mapping, index: int, batches: Iterator[dict]
+    passes: Mapping[int, Pass], index: int, batches: Iterator[dict[int, Block]]
 ) -> Iterator[tuple[int, dict]]:
     summaries = {}
     for blocks in batches:
-        for fit, fields in _changed(passes, changes, blocks).items():
-            (summarize, merge, extend), block = passes[fit], Block(*fields)
+        for fit, block in blocks.items():
+            summarize, merge, extend, _ = passes[fit]
             if fit not in summaries:
                 summaries[fit] = summarize(block)
             else:
                 summaries[fit] = extend(summaries[fit], block) if extend else merge(summaries[fit], summarize(block))
-    yield index, summaries
+    yield index, {fit: passes[fit].finish(each) if passes[fit].finish else each for fit, each in summaries.items()}
 
 
 def _merge_per_fit(merges: Mapping[int, Callable], left: dict, right: dict) -> dict:

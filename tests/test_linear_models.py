@@ -90,6 +90,18 @@ def test_wide_problems_get_the_same_model_from_spark_ml(spark, monkeypatch):
     np.testing.assert_allclose(fit_on(spark, x, y, "logistic_regression").model.weights, by_newton.weights, atol=1e-5)
 
 
+def test_a_class_weight_counts_like_repeated_rows(spark, monkeypatch):
+    y = np.arange(200) < 50
+    x = np.random.default_rng(0).normal(size=(200, 2)) + y[:, None]
+    repeated = fit_on(spark, x.repeat(1 + 2 * y, axis=0), y.repeat(1 + 2 * y), "logistic_regression").model
+    weighted = fit_on(spark, x, y, "logistic_regression", class_weight={True: 3}).model
+    monkeypatch.setattr(logistic, "MAX_NEWTON_COEFFICIENTS", 2)
+    balanced = fit_on(spark, x, y, "logistic_regression", class_weight="balanced", C=1.5).model
+    for model in (weighted, balanced):
+        np.testing.assert_allclose(model.weights, repeated.weights, atol=1e-5)
+        np.testing.assert_allclose(model.intercepts, repeated.intercepts, atol=1e-5)
+
+
 @pytest.mark.parametrize("model", ["logistic_regression", "svm"])
 def test_one_class_is_not_enough(spark, model):
     pipeline = TabularPipeline(Preprocessor({"numeric": ["x"]}), build_model(model), "y")

@@ -1,6 +1,7 @@
 """The registry, saved pipelines, and how well each kind of model does on held-out sample rows."""
 
 import math
+from functools import cache
 
 import numpy as np
 import pytest
@@ -8,18 +9,26 @@ import pytest
 from foldwright import FittedPipeline, Preprocessor, TabularPipeline, available_models, build_model, default_param_grid
 from foldwright.jobs import models
 from foldwright.models.neural import Network
-from foldwright.models.registry import MODELS, PRESETS
+from foldwright.models.registry import MODELS, model_metadata
+from foldwright.models.training_set import LabelledRows, side_by_side
+from foldwright.plans.row_blocks import Pass, single_pass
 from foldwright.tuning.cross_validation import grid_settings
-from tests.support import f1_macro, frame, r2, rows_of, sample_table
+from tests.support import assert_same_rows, f1_macro, frame, r2, rows_of, sample_table
+
+
+@cache
+def scored_once(job, spark, data_dir):
+    return job(spark, data_dir)
 
 
 def test_models_are_listed_by_task():
     assert available_models("time_series") == ["arima", "prophet"]
     assert (len(available_models("classification")), len(available_models("regression"))) == (10, 12)
     assert default_param_grid("naive_bayes") is None
+    assert model_metadata() == MODELS and list(model_metadata(task="time_series")) == ["arima", "prophet"]
 
 
-@pytest.mark.parametrize("name, entry", (MODELS | PRESETS).items())
+@pytest.mark.parametrize("name, entry", MODELS.items())
 def test_every_listed_setting_can_be_built(name, entry):
     extremes = [{setting: values.value_at(end) for setting, values in entry.ranges.items()} for end in (0, 1)]
     for task in entry.tasks:
@@ -35,6 +44,10 @@ def test_every_listed_setting_can_be_built(name, entry):
         ("ridge", "classification", {}, "serves regression"),
         ("ridge", "regression", {"depth": 3}, "no settings"),
         ("svm", "regression", {"C": 0}, "positive"),
+        ("xgboost", "regression", {}, "Unknown model"),
+        ("gradient_boosting", "regression", {"max_depth": None}, "max_leaf_nodes"),
+        ("random_forest", "regression", {"max_bins": 300}, "max_bins"),
+        ("logistic_regression", "classification", {"class_weight": "even"}, "balanced"),
     ],
 )
 def test_bad_requests_are_explained(name, task, settings, message):
@@ -78,6 +91,48 @@ def test_a_curve_is_learned_among_odd_rows(spark, name):
     assert r2(held_out.x**2, held_out.prediction) > 0.98
 
 
+def test_a_network_keeps_its_schedule_whatever_the_arrow_batch_size(spark):
+    df = spark.range(3_000).selectExpr("id", "sin(id) AS x", "sin(id) * sin(id) AS y")
+    learner = build_model("mlp", "regression", batch_size=20, steps_between_averaging=25, max_iter=3)
+    pipeline = TabularPipeline(Preprocessor({"numeric": ["x"]}), learner, "y", "id")
+    usual = pipeline.fit(df)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        np.testing.assert_array_equal(pipeline.fit(df).model.weights, usual.model.weights)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    scored = usual.transform(df).toPandas()
+    assert r2(scored.y, scored.prediction) > 0.7
+
+
+def test_all_folds_get_their_own_features_from_one_stored_vector(spark):
+    df = spark.range(90).selectExpr(
+        "id",
+        "id % 3 AS fold",
+        "double(id) AS y",
+        "nullif(id * id % 17, 4) AS number",
+        "if(id % 3 = 0, id, NULL) AS in_one_fold",
+        "CASE WHEN id = 4 THEN 'rare' WHEN id % 7 > 0 THEN string(id % 2) END AS few",
+        "nullif(string(id % 24), '5') AS many",
+        "date_add(DATE'2024-01-01', int(id)) AS day",
+        "if(id = 8, NULL, concat('w', id % 6, ' w', id % 5, ' often')) AS note",
+    )
+    columns = {"numeric": ["number", "in_one_fold"], "categorical_low": ["few"], "categorical_high": ["many"]}
+    recipe = Preprocessor(columns | {"datetime": ["day"], "text": ["note"]}, include_text=True, text_max_features=4)
+    with LabelledRows(df, recipe.input_columns, "y", "regression", "id", "fold") as rows:
+        fitted = recipe.fit_folds(rows.rows, "_fold", range(3))
+        sets = [rows.training_set(preprocessor, fold) for fold, preprocessor in fitted.items()]
+        shared = side_by_side(sets)
+        assert len(shared.frame.first().vector) <= max(data.n_features for data in sets) + 1
+        for data, found in zip(sets, single_pass(shared, Pass(lambda block: [*zip(block.y, block.x.tolist())]))):
+            assert_same_rows(found, rows_of(data.frame, "label", "features"))
+
+
+@pytest.mark.parametrize("job", [models.random_forest_regress, models.adaboost_classify, models.mlp_classify])
+def test_reruns_agree(spark, data_dir, job):
+    assert rows_of(job(spark, data_dir)) == rows_of(scored_once(job, spark, data_dir))
+
+
 def test_decimal_classes_keep_their_type_through_saving(spark, tmp_path):
     df = spark.range(20).selectExpr("id", "id div 10 AS x", "CAST(id div 10 AS DECIMAL(3, 1)) AS y")
     pipeline = TabularPipeline(Preprocessor({"numeric": ["x"]}), build_model("naive_bayes"), "y", "id")
@@ -108,7 +163,7 @@ def test_decimal_classes_keep_their_type_through_saving(spark, tmp_path):
 )
 def test_held_out_quality(spark, data_dir, job, table, least):
     truth = sample_table(data_dir, table)[["row_id", "target"]]
-    scored = job(spark, data_dir).toPandas().merge(truth, validate="1:1")
+    scored = scored_once(job, spark, data_dir).toPandas().merge(truth, validate="1:1")
     test, train = scored[scored.split == "test"], scored[scored.split == "train"]
     assert len(scored) == len(truth) and scored.prediction.notna().all()
     assert len(test) == math.ceil(truth.target.count() / 5) == truth.target.count() - len(train)

@@ -5,12 +5,14 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldwright.functions.columns import stack_numbers
 from foldwright.plans import lots, medians, row_blocks, small_tables
+from foldwright.plans.hot_keys import summarize_for_join
 from foldwright.plans.lots import LOT, LotRanking, with_lots
 from foldwright.plans.range_blocks import cut_into_blocks
-from foldwright.plans.row_blocks import Pass, Update, run_fits
+from foldwright.plans.row_blocks import Pass, RowSet, SharedRows, Update, run_fits, single_pass
 from foldwright.plans.scopes import Scopes
 from foldwright.plans.top_rows import top_per_group
 from tests.support import frame, plan_of, rows_of
@@ -76,14 +78,17 @@ def test_the_top_of_a_group_is_cut_before_it_meets_in_one_task(spark, count, ear
 
 def _doubling_sum(times):
     for _ in range(times):
-        yield Update(lambda block: block._replace(x=2 * block.x))
-        total = yield Pass(lambda block: block.x.sum())
+        yield Update(lambda block: 2 * (block.x if block.state is None else block.state))
+        total = yield Pass(lambda block: block.state.sum())
     return total
 
 
-def _two_sets(spark, partitions):
-    rows = spark.range(0, 100, numPartitions=partitions)
-    return rows.selectExpr("0D AS label", "array(double(id)) AS a", "true AS in_a", "array(1D) AS b", "id < 10 AS in_b")
+def _two_sets(spark, partitions, n_rows=100):
+    """All rows with their id as the feature, and the first ten with a 1."""
+    rows = spark.range(0, n_rows, numPartitions=partitions)
+    rows = rows.selectExpr("0D AS label", "int(id >= 10) AS fold", "array(double(id), 1D) AS vector")
+    sets = [RowSet(-1, lambda stored, own: stored[:1, own].T), RowSet(1, lambda stored, own: stored[1:, own].T)]
+    return SharedRows(rows, sets)
 
 
 def test_fits_of_different_length_share_passes_up_a_tree(spark, monkeypatch):
@@ -93,11 +98,8 @@ def test_fits_of_different_length_share_passes_up_a_tree(spark, monkeypatch):
 
 
 def test_a_task_can_carry_its_summary_through_its_blocks(spark):
-    def blocks_per_task():
-        return (yield Pass(lambda block: [1], extend=lambda seen, block: [seen[0] + 1]))
-
-    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("0D AS label", "array(1D) AS x", "true AS is_in")
-    assert run_fits(rows, [(0, blocks_per_task())], cache=False) == [[3, 3]]
+    blocks_per_task = Pass(lambda block: 1, extend=lambda seen, block: seen + 1, finish=lambda seen: [seen])
+    assert single_pass(_two_sets(spark, 2, n_rows=50_000), blocks_per_task) == [[3, 3], [1]]
 
 
 def test_a_fit_survives_losing_its_cache_and_leaves_none(spark, monkeypatch):
@@ -125,6 +127,16 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     assert small_tables.broadcast_if_small(summary) is summary
 
 
+def test_the_join_with_a_summary_is_split_at_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = session.range(0, 20_000, numPartitions=4).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    joined = rows.join(summarize_for_join(rows, "key", F.count("*").alias("n")), "key")
+    assert sum(row.n for row in joined.collect()) == 18_000**2 + 2_000 and "skew=true" in plan_of(joined)
+
+
 def test_collecting_more_than_the_bound_is_an_error(spark):
     with pytest.raises(ValueError, match="Too many things"):
         small_tables.collect_bounded(spark.range(4), 3, "things")

@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from foldwright import Preprocessor, build_model
+from foldwright import Preprocessor, TabularPipeline, build_model
 from foldwright.models import training_set
 from foldwright.models.training_set import LabelledRows
-from foldwright.models.trees import growth
+from foldwright.models.trees import growth, nodes
+from foldwright.models.trees.splits import Binning
 from tests.support import fit_on, matrix_frame, r2
 
 RNG = np.random.default_rng(0)
@@ -59,7 +60,10 @@ def test_large_and_small_nodes_grow_the_same_forest(spark, monkeypatch, model, l
     in_tasks = fit_on(spark, X, labels, model, n_estimators=5, max_depth=4)
     monkeypatch.setattr(growth, "MAX_SUBTREE_VALUES", 500)
     monkeypatch.setattr(growth, "_SUMS_PER_GROUP", 1_000)
-    monkeypatch.setattr(growth, "_ROWS_PER_GROUP", 100)
+    monkeypatch.setattr(growth, "_SUMS_PER_TASK", 200)
+    monkeypatch.setattr(growth, "_ROWS_GROWN_TOGETHER", 100)
+    monkeypatch.setattr(growth, "_ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(growth, "_NODES_PER_JOB", 60)
     monkeypatch.setattr(training_set, "_MAX_MIXED_PARTITIONS", 0)
     by_histograms = fit_on(spark, X, labels, model, n_estimators=5, max_depth=4)
     np.testing.assert_allclose(predict(by_histograms), predict(in_tasks), atol=1e-12)
@@ -70,9 +74,39 @@ def test_a_forest_of_two_rows_still_gives_probabilities(spark):
     np.testing.assert_allclose(predict(fit_on(spark, X[:2], np.arange(2), "random_forest")).sum(axis=1), 1)
 
 
-def test_a_forest_does_not_grow_with_its_data(spark):
-    trees = fit_on(spark, X, NUMBERS, "extra_trees", n_estimators=3, max_leaves=16).model.trees
-    assert trees.weight.min() >= 400 / 16 and trees.is_leaf.sum() <= 3 * 16
+def test_an_oversized_forest_is_refused_and_never_shrunk(spark, monkeypatch):
+    with pytest.raises(ValueError, match="outgrown 20,000 bytes"):
+        fit_on(spark, X, NUMBERS, "extra_trees", n_estimators=3, max_model_bytes=20_000)
+    fitted = fit_on(spark, X, NUMBERS, "extra_trees", n_estimators=3, max_model_bytes=20_000, min_samples_split=30)
+    monkeypatch.setattr(nodes, "MAX_SHIPPED_BYTES", 100)
+    with pytest.raises(ValueError, match="too many to send"):
+        fitted.transform(matrix_frame(spark, X, NUMBERS)[0])
+
+
+def test_node_sizes_hold_as_given_on_many_rows(spark):
+    df = spark.range(50_000).selectExpr("id", *(f"hash(id, '{name}') / pow(2, 31) AS {name}" for name in "abcy"))
+    learners = [build_model("random_forest", "regression", n_estimators=2, min_samples_split=n) for n in (2, 10)]
+    with LabelledRows(df, list("abc"), "y", "regression", "id") as rows:
+        data = rows.training_set(Preprocessor({"numeric": list("abc")}, "constant", False).fit(rows.rows))
+        [(fine, coarse)] = learners[0].train_all(learners, [data])
+    x = RNG.uniform(-1, 1, (500, 3))
+    assert fine.trees.weight.min() == 1 and np.mean(predict(fine, x) != predict(coarse, x)) > 0.5
+
+
+def test_a_feature_value_of_five_rows_in_many_gets_its_threshold(spark):
+    df = spark.range(300_000).selectExpr("id", "int(id % 60000 != 7) AS x", "100D * (1 - x) AS y")
+    unchanged = Preprocessor({"numeric": ["x"]}, "constant", scale_numeric=False)
+    fitted = TabularPipeline(unchanged, build_model("decision_tree", "regression"), "y", "id").fit(df)
+    np.testing.assert_allclose(predict(fitted, np.array([[0.0], [1.0]]))[:, 0], [100, 0], atol=1e-9)
+
+
+def test_thresholds_are_quantiles_of_all_rows_and_a_frequent_value_takes_one_bin(spark):
+    df = spark.range(100_000).selectExpr("id", "double(id) AS even", "if(id < 900, id + 1D, 0D) AS sparse", "0D AS y")
+    with LabelledRows(df, ["even", "sparse"], "y", "regression", "id") as rows:
+        data = rows.training_set(Preprocessor({"numeric": ["even", "sparse"]}, "constant", False).fit(rows.rows))
+        even, sparse = Binning.of(data, n_bins=10).edges
+    np.testing.assert_allclose(even, np.arange(1, 10) * 10_000, atol=300)
+    np.testing.assert_allclose(sparse, np.arange(9) * 100, atol=1)
 
 
 @pytest.mark.parametrize(
@@ -96,10 +130,8 @@ def test_gradient_boosting_fits_each_tree_to_the_residuals(spark):
     expected = np.full((400, 1), NUMBERS.mean())
     for _ in range(8):
         expected += 0.1 * greedy_tree(X, NUMBERS[:, None] - expected, np.ones(400), depth=2)
-    one_by_one = fit_on(spark, X, NUMBERS, "gradient_boosting", n_estimators=8, max_depth=2, overlap=False)
-    np.testing.assert_allclose(predict(one_by_one), expected, atol=1e-7)
-    overlapping = fit_on(spark, X, NUMBERS, "gradient_boosting", n_estimators=8, max_depth=2)
-    assert r2(NUMBERS, predict(overlapping)[:, 0]) == pytest.approx(r2(NUMBERS, expected[:, 0]), abs=0.01)
+    fitted = fit_on(spark, X, NUMBERS, "gradient_boosting", n_estimators=8, max_depth=2)
+    np.testing.assert_allclose(predict(fitted), expected, atol=1e-7)
 
 
 def test_deep_boosted_trees_equal_greedy_trees(spark):
@@ -108,7 +140,8 @@ def test_deep_boosted_trees_equal_greedy_trees(spark):
 
 
 def test_two_classes_are_boosted_with_a_limit_on_leaves(spark):
-    fitted = fit_on(spark, X, CLASSES > 0, "lightgbm", n_estimators=3, num_leaves=5, learning_rate=0.5)
+    settings = {"n_estimators": 3, "max_depth": None, "max_leaf_nodes": 5, "learning_rate": 0.5, "max_bins": 16}
+    fitted = fit_on(spark, X, CLASSES > 0, "gradient_boosting", **settings)
     assert fitted.model.trees.is_leaf.sum() == 1 + 3 * 5
     assert np.mean(predict(fitted).argmax(axis=1) == (CLASSES > 0)) > 0.85
 
