@@ -24,21 +24,26 @@ _TEST = -1
 
 @dataclass(frozen=True)
 class Split:
-    """A table with the columns ``split`` (train, test or unlabelled) and ``fold`` (NULL outside train)."""
+    """A table with a ``split_column`` (train, test or unlabelled) and a ``fold_column`` (NULL outside train)."""
 
     rows: DataFrame
     n_train: int
     n_test: int
+    split_column: str = SPLIT
+    fold_column: str = FOLD
+
+    def _part(self, name: str) -> DataFrame:
+        return self.rows.where(f"{quoted(self.split_column)} = {literal(name)}").drop(self.split_column)
 
     @property
     def train(self) -> DataFrame:
         """The training rows with their fold."""
-        return self.rows.where(f"{SPLIT} = 'train'").drop(SPLIT)
+        return self._part("train")
 
     @property
     def test(self) -> DataFrame:
         """The held-out rows."""
-        return self.rows.where(f"{SPLIT} = 'test'").drop(SPLIT, FOLD)
+        return self._part("test").drop(self.fold_column)
 
 
 def split_rows(
@@ -49,6 +54,8 @@ def split_rows(
     test_size: float = 0.2,
     folds: int = 5,
     seed: int = DEFAULT_SEED,
+    split_column: str = SPLIT,
+    fold_column: str = FOLD,
 ) -> Split:
     """Hold out ``ceil(test_size * n)`` of the labelled rows at random and deal the others into folds.
 
@@ -57,8 +64,8 @@ def split_rows(
     """
     if not 0 <= test_size < 1 or folds < 1:
         raise ValueError("test_size must lie in [0, 1) and folds must be at least 1")
-    if taken := {SPLIT, FOLD} & {name.lower() for name in df.columns}:
-        raise ValueError(f"Rename the columns {sorted(taken)}; the split needs these names")
+    if taken := {split_column.lower(), fold_column.lower()} & {name.lower() for name in df.columns}:
+        raise ValueError(f"Rename the columns {sorted(taken)}, or choose another split_column and fold_column")
     labelled = is_labelled(df, target, task)
     stratum = quoted(target) if task == CLASSIFICATION else "0"
     drawn = with_lots(df, key, seed)
@@ -68,11 +75,11 @@ def split_rows(
 
     part = f"CASE WHEN {labelled} THEN {_part_of_row(ranking, stratum, n_test, folds)} END"
     columns = {
-        SPLIT: f"CASE WHEN _part = {_TEST} THEN 'test' WHEN _part >= 0 THEN 'train' ELSE 'unlabelled' END",
-        FOLD: f"nullif(_part, {_TEST})",
+        split_column: f"CASE WHEN _part = {_TEST} THEN 'test' WHEN _part >= 0 THEN 'train' ELSE 'unlabelled' END",
+        fold_column: f"nullif(_part, {_TEST})",
     }
     rows = with_expressions(with_expressions(drawn, {"_part": part}), columns, drop=[LOT, "_part"])
-    return Split(rows, n_rows - n_test, n_test)
+    return Split(rows, n_rows - n_test, n_test, split_column, fold_column)
 
 
 def _part_of_row(ranking: LotRanking, stratum: str, n_test: int, folds: int) -> str:

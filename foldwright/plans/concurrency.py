@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,12 +21,17 @@ def shuffle_partitions(df: DataFrame) -> int:
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
 ) -> list[Result]:
-    """Apply ``work`` to every item in threads that keep the caller's job group; results keep their order."""
+    """Apply ``work`` to every item in threads that keep the caller's job group; results keep their order.
+
+    After a failure, items that are still waiting are not started.
+    """
     items = list(items)
     if len(items) < 2 or parallelism < 2:
         return [work(item) for item in items]
     with ThreadPoolExecutor(parallelism) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]
 
 

@@ -30,8 +30,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """A few tuples as an Arrow table with the types that Spark expects."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few tuples as a frame. Going through Arrow keeps them in the plan, so no Python worker starts."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)

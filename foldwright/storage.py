@@ -43,13 +43,28 @@ def encoded_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last components of the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create one small file and its folders."""
+    """Create one small file and its folders. It gets its name only once it is complete."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} exists already")
-    with closing(file_system.create(location, False)) as stream:
+    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
     return path
 
 

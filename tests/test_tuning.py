@@ -2,9 +2,12 @@
 
 import json
 import math
+import threading
+import time
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from foldwright import CrossValidation, FittedPipeline, Preprocessor, Study, Trainer, build_model, plain_objective
 from foldwright.jobs import automl, tuning
@@ -62,6 +65,20 @@ def test_failed_trials_warn_and_never_win(spark):
 
 def test_no_trial_starts_after_the_time_limit(spark):
     assert Study(spark).optimize(plain_objective(spark, parabola), timeout=0).trials == []
+    slow = plain_objective(spark, lambda trial: time.sleep(0.3) or 1.0)
+    assert 1 <= len(Study(spark).optimize(slow, n_trials=10, timeout=0.4).trials) <= 2
+
+
+def test_a_stop_after_seven_trials_leaves_seven_stored(spark, tmp_path):
+    def interrupted(trial):
+        if trial.number == 7:
+            raise KeyboardInterrupt
+        return parabola(trial)
+
+    stored = {"name": "s", "storage_dir": str(tmp_path)}
+    with pytest.raises(KeyboardInterrupt):
+        Study(spark, **stored).optimize(plain_objective(spark, interrupted), n_trials=10)
+    assert [trial.trial_number for trial in Study(spark, load_if_exists=True, **stored).trials] == list(range(7))
 
 
 @pytest.fixture
@@ -86,6 +103,36 @@ def test_a_failing_candidate_is_skipped_unless_it_is_the_only_one(spark, separab
     assert ranking == [(1, "naive_bayes", False), (2, "logistic_regression", True)]
 
 
+def test_a_cancelled_job_ends_the_run(spark, separable, monkeypatch):
+    attempts = []
+
+    def cancelled(*_):
+        attempts.append(threading.Timer(0.1, cancel))
+        attempts[-1].start()
+        spark.sparkContext.parallelize([5], 1).map(time.sleep).collect()
+
+    def cancel():
+        while not spark.sparkContext.statusTracker().getActiveJobsIds():
+            time.sleep(0.05)
+        spark.sparkContext.cancelAllJobs()
+
+    monkeypatch.setattr(LogisticRegression, "train_all", cancelled)
+    trainer = Trainer(candidates=["logistic_regression", "naive_bayes"], trials=4, folds=2, parallelism=1)
+    with pytest.raises(Py4JJavaError, match="cancelled"):
+        trainer.run(separable, "y", "id")
+    assert len(attempts) == 1
+
+
+def test_every_candidate_can_be_kept_and_columns_may_be_named_split_or_fold(spark, separable, tmp_path):
+    df = separable.selectExpr("id", "x AS fold", "y AS split")
+    trainer = Trainer(candidates=["naive_bayes", "logistic_regression"], search="none", folds=2, keep_all=True)
+    run = trainer.run(df, "split", "id")
+    [other] = run.runners_up
+    reloaded = FittedPipeline.load(run.save(str(tmp_path))[f"runners_up/{other}"])
+    assert {other, run.best_name} == set(trainer.candidates) and reloaded.preprocessor.feature_names == ["fold"]
+    assert reloaded.transform(df).where("prediction = split").count() >= 57
+
+
 def test_test_rows_do_not_influence_the_choice(spark):
     trainer = Trainer("regression", ["ridge"], search="guided", trials=12, folds=2)
     df = spark.range(80).selectExpr("id", "sin(id) AS x", "sin(id) + cos(7 * id) AS y")
@@ -159,3 +206,4 @@ def test_every_model_of_a_task_can_be_compared(spark, data_dir, job, n_models, m
     board = job(spark, data_dir).toPandas()
     assert board.cv_score.count() == n_models and board.cv_score.is_monotonic_decreasing
     assert board[f"test_{metric}"].dropna().item() >= least
+    assert metric == "r2" or board.cv_score.min() >= 0.72
