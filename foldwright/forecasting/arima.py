@@ -20,8 +20,8 @@ _FIT_COLUMNS = (
     "n_used bigint, variance double, log_likelihood double, aic double"
 )
 _PERIODS_AT_ONCE = 32_768
-# A stray date centuries away must not cost a step per period, so longer gaps count as about this long.
-MAX_GAP = 1_000
+# A stray date centuries away must not cost a step per period, so the filter crosses longer gaps in one exact leap.
+_LONGEST_WALKED_GAP = 128
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,9 @@ class Arima:
 
         def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for chunk, _, values in _on_calendar(batch, candidates[0]):
+                for chunk, _, values, skips in _on_calendar(batch):
                     names = chunk["series"].to_numpy()
-                    fits = pd.concat(_fit(candidate, values).assign(series=names) for candidate in candidates)
+                    fits = pd.concat(_fit(candidate, values, skips).assign(series=names) for candidate in candidates)
                     yield fits.sort_values("aic", kind="stable").groupby(level=0).head(1)
 
         packed = panel.packed(self.regressors)
@@ -77,8 +77,8 @@ class ArimaModel(Persistable):
             for batch in batches:
                 for orders, alike in batch.groupby([batch["order"].map(tuple), batch["seasonal_order"].map(tuple)]):
                     likelihood = ArimaLikelihood(*orders)
-                    for chunk, places, values in _on_calendar(alike, likelihood):
-                        forecasts = _predict(likelihood, chunk, values)
+                    for chunk, places, values, skips in _on_calendar(alike):
+                        forecasts = _predict(likelihood, chunk, values, skips)
                         at_rows = [np.where(at >= 0, row[at.clip(0)], np.nan) for row, at in zip(forecasts, places)]
                         yield chunk[["series", "period", "order", "aic"]].assign(forecast=at_rows)
 
@@ -89,18 +89,19 @@ class ArimaModel(Persistable):
         return panel.with_rows(panel.rows.join(forecasts, ["series", "period"]))
 
 
-def _places(periods: np.ndarray, y: np.ndarray, season: int) -> np.ndarray:
-    """Each period's distance from the first one with a value. Shortening a gap keeps the place in the season."""
+def _places(periods: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Each period's place, counted from the first one with a value. A long gap takes up no places."""
     gaps = np.diff(periods, prepend=periods[0])
-    places = np.cumsum(np.minimum(gaps, MAX_GAP + (gaps - MAX_GAP) % season))
+    places = np.cumsum(np.where(gaps > _LONGEST_WALKED_GAP, 1, gaps))
     return places - places[np.argmax(~np.isnan(y))]
 
 
-def _on_calendar(
-    batch: pd.DataFrame, likelihood: ArimaLikelihood
-) -> Iterator[tuple[pd.DataFrame, list[np.ndarray], np.ndarray]]:
-    """Chunks of series of similar length: their rows, each period's place, and ``values[series, place, column]``."""
-    places = [_places(period, y, likelihood.season) for period, y in zip(batch["period"], batch["y"])]
+def _on_calendar(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Chunks of series of similar length.
+
+    Each has their rows, each period's place, ``values[series, place, column]``, and the periods skipped before a place.
+    """
+    places = [_places(period, y) for period, y in zip(batch["period"], batch["y"])]
     waiting = sorted(range(len(batch)), key=lambda index: -places[index][-1])
     while waiting:
         length = places[waiting[0]][-1] + 1
@@ -109,15 +110,17 @@ def _on_calendar(
         columns = [np.column_stack([y, x.reshape(len(y), -1)]) for y, x in zip(chunk["y"], chunk["x"])]
         values = np.zeros((len(chunk), length, columns[0].shape[1]))
         values[:, :, 0] = np.nan
-        for series, at, known in zip(values, chosen, columns):
+        skips = np.zeros(values.shape[:2], np.int64)
+        for series, skipped, at, known, periods in zip(values, skips, chosen, columns, chunk["period"]):
             series[at[at >= 0]] = known[at >= 0]
-        yield chunk, chosen, values
+            skipped[at[at > 0]] = np.diff(periods - at)[at[1:] > 0]
+        yield chunk, chosen, values, skips
 
 
-def _fit(likelihood: ArimaLikelihood, values: np.ndarray) -> pd.DataFrame:
+def _fit(likelihood: ArimaLikelihood, values: np.ndarray, skips: np.ndarray) -> pd.DataFrame:
     with np.errstate(all="ignore"):
-        free = likelihood.maximize(values)
-        fit = likelihood.evaluate(free, values)
+        free = likelihood.maximize(values, skips)
+        fit = likelihood.evaluate(free, values, skips)
     n_parameters = likelihood.n_coefficients + values.shape[2]
     usable = (fit["n_used"] > n_parameters) & np.isfinite(fit["log_likelihood"])
     ar, ma = likelihood.lag_weights(free * usable[:, None])
@@ -136,11 +139,11 @@ def _fit(likelihood: ArimaLikelihood, values: np.ndarray) -> pd.DataFrame:
     )
 
 
-def _predict(likelihood: ArimaLikelihood, fits: pd.DataFrame, values: np.ndarray) -> np.ndarray:
+def _predict(likelihood: ArimaLikelihood, fits: pd.DataFrame, values: np.ndarray, skips: np.ndarray) -> np.ndarray:
     """Forecasts ``[series, place]``. A series without a usable fit carries its latest value forward."""
     ar, ma, effects = (np.stack(fits[name].tolist()) for name in ("ar", "ma", "effects"))
     explained = values[:, :, 1:] @ effects[:, :, None]
     with np.errstate(all="ignore"):
-        forecasts = (likelihood.one_step(ar, ma, values[:, :, :1] - explained)[0] + explained)[:, :, 0]
+        forecasts = (likelihood.one_step(ar, ma, values[:, :, :1] - explained, skips)[0] + explained)[:, :, 0]
     latest = pd.DataFrame(values[:, :, 0]).shift(axis=1).ffill(axis=1).to_numpy()
     return np.where(fits["aic"].notna().to_numpy()[:, None], forecasts, latest)

@@ -1,6 +1,7 @@
 """The exact ARIMA likelihood by Kalman filter (Harvey, 1989), for a batch of series inside one task.
 
-The first axis of every array runs over the series, which never mix. NaN marks a gap.
+The first axis of every array runs over the series, which never mix. NaN marks a gap, and ``skips[series, time]``
+counts further periods without a value that come before that time.
 """
 
 from __future__ import annotations
@@ -30,6 +31,16 @@ def _as_matrix(polynomials: np.ndarray, size: int) -> np.ndarray:
     return sum(terms[:, None, None] * np.eye(size, k=-lag) for lag, terms in enumerate(polynomials.T))
 
 
+def _leap(weights: np.ndarray, noise: np.ndarray, state: np.ndarray, covariance: np.ndarray, periods: int) -> tuple:
+    """One series' state and covariance after ``periods`` periods without a value, by repeated squaring."""
+    power = np.vstack([np.eye(len(weights))[1:], weights])
+    for bit in range(int(periods).bit_length()):
+        if periods >> bit & 1:
+            state, covariance = power @ state, power @ covariance @ power.T + noise
+        noise, power = power @ noise @ power.T + noise, power @ power
+    return state, covariance
+
+
 @dataclass(frozen=True)
 class ArimaLikelihood:
     """The orders of a model. The first ``skip`` values of a series only start the filter."""
@@ -83,7 +94,9 @@ class ArimaLikelihood:
         weights = -(stationary @ differencing)[:, -1, :-1]
         return weights, shock @ shock.mT, summing @ (covariance + unknown_levels) @ summing.T
 
-    def one_step(self, ar: np.ndarray, ma: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def one_step(
+        self, ar: np.ndarray, ma: np.ndarray, values: np.ndarray, skips: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Predict each of ``values[series, time, column]`` from those before; also the relative error variances."""
         # Within the loop the series run along the last axis, which keeps every operation one long vector.
         parts = (*self._state_space(ar, ma), values)
@@ -95,7 +108,11 @@ class ArimaLikelihood:
         is_differenced = self.order[1] + self.seasonal_order[1] > 0
         state = np.tile(values[0] * is_differenced, (len(weights), 1, 1))
         predictions, variances = np.empty_like(values), np.empty_like(values[:, 0])
+        leaps = set() if skips is None else set(np.flatnonzero(skips.any(axis=0)))
         for time, (seen, known) in enumerate(zip(~np.isnan(values[:, 0]), np.nan_to_num(values))):
+            for at in np.flatnonzero(skips[:, time]) if time in leaps else ():
+                own = (part[..., at] for part in (weights, noise, state, covariance))
+                state[..., at], covariance[..., at] = _leap(*own, skips[at, time])
             predictions[time], variances[time] = state[0], covariance[0, 0]
             # Column times row, not row times row: otherwise rounding makes the covariance ever less symmetric.
             gain = (covariance[:, 0] * (seen / variances[time]))[:, None]
@@ -105,15 +122,18 @@ class ArimaLikelihood:
             covariance += noise
         return np.moveaxis(predictions, -1, 0), variances.T
 
-    def evaluate(self, free: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
+    def evaluate(self, free: np.ndarray, values: np.ndarray, skips: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """The fit at given coefficients; column 0 of ``values`` is the series and the others are regressors.
 
         The regressors' ``effects`` and the shock ``variance`` have closed forms. The likelihood is highest where
         the squares of ``residuals`` sum to the least.
         """
-        predictions, variances = self.one_step(*self.lag_weights(free), values)
+        predictions, variances = self.one_step(*self.lag_weights(free), values, skips)
         seen = ~np.isnan(values[:, :, 0])
-        used = seen & (seen.cumsum(axis=1) > self.skip) & (variances < _UNKNOWN_VARIANCE / 1e3)
+        # The first vague predictions reveal the unknown levels; later ones follow a long gap and count in full.
+        vague = seen & (variances >= _UNKNOWN_VARIANCE / 1e3)
+        n_levels = self.order[1] + self.seasonal_order[1] * self.season
+        used = seen & (seen.cumsum(axis=1) > self.skip) & ~(vague & (vague.cumsum(axis=1) <= n_levels))
         n_used, variances = used.sum(axis=1), np.where(used, variances, 1.0)
         errors = np.where(used[:, :, None], values - predictions, 0.0) / np.sqrt(variances)[:, :, None]
         y, x = errors[:, :, :1], errors[:, :, 1:]
@@ -129,7 +149,7 @@ class ArimaLikelihood:
             "log_likelihood": -n_used / 2 * (np.log(2 * np.pi * (residuals**2).sum(axis=1) / count + 1e-30) + 1),
         }
 
-    def maximize(self, values: np.ndarray) -> np.ndarray:
+    def maximize(self, values: np.ndarray, skips: np.ndarray) -> np.ndarray:
         """The most likely coefficients, by Levenberg-Marquardt steps; a series that cannot improve stays at 0."""
         k = self.n_coefficients
         best, slope, curvature = (np.zeros((len(values), *shape)) for shape in [(k,), (k, 1), (k, k)])
@@ -141,7 +161,8 @@ class ArimaLikelihood:
             step = np.linalg.solve(curvature[active] + damping[active, None, None] * np.eye(k), slope[active])
             trial = best[active] - step[:, :, 0].clip(-1, 1)
             nudged = (trial[:, None] + _NUDGE * np.eye(k + 1, k, -1)).reshape(-1, k)
-            residuals = self.evaluate(nudged, values[active].repeat(k + 1, axis=0))["residuals"]
+            copies = (part[active].repeat(k + 1, axis=0) for part in (values, skips))
+            residuals = self.evaluate(nudged, *copies)["residuals"]
             here, nearby = np.split(residuals.reshape(len(active), k + 1, -1), [1], axis=1)
             trial_loss = (here**2).sum(axis=(1, 2))
 

@@ -57,7 +57,7 @@ def _fit(periods: np.ndarray, y: np.ndarray, season: int, n_bends: int, bend_ran
     """The most probable coefficients by reweighted ridge regression, with time and values scaled to 1."""
     span, size = periods[-1] - periods[0], np.abs(y).max() or 1.0
     knots = periods[np.unique(np.linspace(0, max(int(len(y) * bend_range) - 1, 0), n_bends + 1).round().astype(int))]
-    n_terms = season - 1 if min(span, len(y)) >= 2 * season else 0
+    n_terms = season - 1 if min(span + 1, len(y)) >= 2 * season else 0
     contrasts = np.eye(season, n_terms) - np.eye(season, n_terms, -1)
     ramps = np.maximum(periods[:, None] - knots, 0) / span
     design = np.column_stack([np.ones(len(y)), ramps, contrasts[periods % season]])

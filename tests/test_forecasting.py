@@ -8,6 +8,7 @@ import pytest
 
 from foldwright import Panel, build_model, future_frame
 from foldwright.forecasting.arima_likelihood import ArimaLikelihood
+from foldwright.forecasting.autoregression import first_order_forecast
 from foldwright.jobs import forecasting
 from tests.support import frame, rows_of, sample_table
 
@@ -74,6 +75,40 @@ def test_a_stray_date_centuries_earlier_costs_little(spark):
     assert rows_of(build_model("arima", "time_series").fit(panel).summary(), "n_used") == [(51,)]
 
 
+@pytest.mark.parametrize("order, seasonal_order", [((1, 1, 1), (0, 0, 0, 0)), ((1, 0, 0), (0, 1, 1, 7))])
+def test_leaping_a_long_gap_gives_the_likelihood_of_walking_it(spark, order, seasonal_order):
+    walked = simulated_arma(0.6, 0.4, 6_100).cumsum()
+    walked[50:6_050] = np.nan
+    rows = [row for row in zip(pd.date_range("2000-01-01", periods=6_100), walked) if not np.isnan(row[1])]
+    panel = Panel.of(frame(spark, "ds timestamp_ntz, y double", rows))
+    model = build_model("arima", "time_series", order=order, seasonal_order=seasonal_order).fit(panel)
+    fit, levels = model.summary().first(), order[1] + 7 * seasonal_order[1]
+
+    likelihood = ArimaLikelihood(order, seasonal_order)
+    [predicted], [variances] = likelihood.one_step(np.array([fit.ar]), np.array([fit.ma]), walked[None, :, None])
+    used = np.flatnonzero(~np.isnan(walked))[levels:]
+    variance = np.mean((walked - predicted[:, 0])[used] ** 2 / variances[used])
+    expected = -(np.log(2 * np.pi * variance * variances[used]) + 1).sum() / 2
+    assert (fit.n_used, fit.variance, fit.log_likelihood) == pytest.approx((len(used), variance, expected))
+
+
+def test_first_order_forecasts_worked_by_hand(spark):
+    forecasts = first_order_forecast(panel_of(spark, {"halving": [16, 8, 4, np.nan, 6], "one": [3]}), 2).table()
+    assert rows_of(forecasts, "name", "differenced", "step", "n_pairs", "phi", "forecast") == [
+        ("halving", False, 1, 2, 0.5, 3.0),
+        ("halving", False, 2, 2, 0.5, 1.5),
+        ("halving", True, 1, 1, 0.5, 6.0),
+        ("halving", True, 2, 1, 0.5, 6.0),
+        *(("one", differenced, step, 0, None, 3.0) for differenced in (False, True) for step in (1, 2)),
+    ]
+
+
+def test_the_weekly_pattern_starts_at_fourteen_days(spark):
+    panel = panel_of(spark, {"13 days": np.arange(13) % 7 == 2, "14 days": np.arange(14) % 7 == 2})
+    rows = build_model("prophet", "time_series").fit(panel).predict(panel).table()
+    assert rows_of(rows.where("abs(yhat - trend) > 0.5"), "name") == [("14 days",)] * 2
+
+
 def test_each_series_gets_its_own_order_and_odd_ones_stop_nothing(spark):
     walk = 100 + simulated_arma(0.6, 0.4, 600).cumsum()
     odd = {"flat": [5] * 30, "one": [7], "wild": [1e200, -1e200] * 9}
