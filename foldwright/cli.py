@@ -23,7 +23,8 @@ from foldwright.tuning.trainer import SEARCH_MODES, Trainer
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return load_data(spark, options.source, sql_table=options.sql_table, infer_schema=False, parse_once=True).table
+    settings = {"infer_schema": False, "parse_once": True, "any_case_booleans": True, **dict(options.read_option)}
+    return load_data(spark, options.source, sql_table=options.sql_table, **settings).table
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,6 +112,14 @@ def build_parser() -> argparse.ArgumentParser:
     table = argparse.ArgumentParser(add_help=False)
     table.add_argument("source", help="a file, a folder, a glob pattern or a database address")
     table.add_argument("--sql-table", help="the table to read from a database (default: its first)")
+    table.add_argument(
+        "--read-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option for the reader, such as sep, encoding or multiLine; may be repeated",
+    )
     table.add_argument("--key", nargs="+", help="columns that identify the rows; they are no features")
     table.add_argument("--artifact-dir", default="artifacts", help="where reports and models are kept")
 
