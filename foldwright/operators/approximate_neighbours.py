@@ -1,8 +1,12 @@
 """Approximate nearest neighbours of high-dimensional vectors, with a measured recall.
 
-Known points are grouped around k-means centres, and a query searches only the groups of its closest centres.
-How many it needs depends on how clustered the data is, so that number is measured: a few hundred queries
-search everything, which shows how far down their list of centres the true neighbours lie.
+The points are dealt into buckets of a fixed size by cluster pruning (Chierichetti et al., 2007): a crowded cell draws
+some of its points as leaders, and every point and query follows its nearest leader. A query is compared only with
+its own bucket, so one such tree costs it the same number of candidates at any size of the table. Independent trees
+are added until the recall, measured on a few hundred queries that search everything, reaches its target.
+
+Nothing is fitted or held outside the executors. Vectors with clusters or few underlying dimensions need about the
+same number of trees at any size. Vectors without any structure need more as they grow, under every known method.
 """
 
 from __future__ import annotations
@@ -10,84 +14,90 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import storage
-from foldwright.functions.vectors import squared_distances, stabilized, to_lists, to_matrix
+from foldwright.functions.vectors import squared_distances, stabilized, to_matrix
 from foldwright.operators.sampling import DEFAULT_SEED
-from foldwright.plans.cell_search import NEIGHBOURS_TYPE, nearest_per_query, search_cells, without_surplus_copies
-from foldwright.plans.lots import share_cutoff
+from foldwright.plans import cell_search
+from foldwright.plans.small_tables import broadcast_if_small
+from foldwright.plans.top_rows import top_per_group
 
-MAX_CENTRES = 4_096
+BUCKET_POINTS = 256
+MAX_LEADERS = 512
 
-_SAMPLED_PER_CENTRE = 64
+_CROWDED_BUCKETS = 4
+_FIRST_TREES, _MAX_TREES_AT_ONCE = 4, 16
 _TRIAL_QUERIES = 400
 
 
 def approximate_neighbours(
-    queries: DataFrame, known: DataFrame, k: int = 5, recall: float = 0.9, seed: int = DEFAULT_SEED
+    queries: DataFrame, known: DataFrame, k: int = 5, recall: float = 0.85, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add to queries ``(id, features)`` their ``neighbours`` among the known ``(id, features, label)``.
 
     Each gets ``k`` points (all, if there are fewer) other than the one with its own id, sorted by true distance
-    and id. About the share ``recall`` of them, or more, are among the true nearest ``k``.
+    and id. At least the share ``recall`` of them are no farther than the true ``k``-th nearest, as far as the trial
+    queries can tell. ``compared`` counts a query's candidates.
     """
-    n_known = known.count()
-    if not n_known:
-        return queries.withColumn("neighbours", F.expr(f"CAST(array() AS {NEIGHBOURS_TYPE})"))
-    centres = _centres(known, n_known, seed)
-    points = without_surplus_copies(known.select("id", "features", "label"), k + 1)
-    points = storage.checkpoint(points.withColumn("cell", _closest(centres, 1)[0]))
-
-    trial = _drawn(queries, _TRIAL_QUERIES / max(queries.count(), 1), seed + 1)
-    n_visited = max(_visits_for_recall(trial, points, centres, k, recall), _visits_to_fill(points, centres, k + 1))
-    found = nearest_per_query(search_cells(points, _visits(queries, centres, n_visited).drop("place"), k + 1), k + 1)
-    others = f"slice(filter(coalesce(neighbours, array()), neighbour -> neighbour.id != id), 1, {k})"
-    return queries.join(found.toDF("id", "neighbours"), "id", "left").withColumn("neighbours", F.expr(others))
-
-
-def _drawn(df: DataFrame, share: float, seed: int) -> DataFrame:
-    return df.where(f"xxhash64({seed}L, id) <= {share_cutoff(share)}")
-
-
-def _centres(known: DataFrame, n_known: int, seed: int) -> np.ndarray:
-    n_centres = min(max(round(math.sqrt(n_known) / 3), 2), MAX_CENTRES)
-    sample = _drawn(known, n_centres * _SAMPLED_PER_CENTRE / n_known, seed)
-    ordered = sample.repartition(n_centres // 64 + 2, "id").sortWithinPartitions("id")
-    vectors = ordered.select(array_to_vector("features").alias("features"))
-    clusters = KMeans(k=n_centres, initMode="random", maxIter=5, seed=seed).fit(vectors)
-    return stabilized(np.array(clusters.clusterCenters()))
-
-
-def _closest(centres: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def closest_centres(features):
-        return to_lists(np.argsort(squared_distances(to_matrix(features), centres), axis=1, kind="stable")[:, :count])
-
-    return closest_centres("features")
-
-
-def _visits(queries: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    cells = F.posexplode_outer(_closest(centres, count)).alias("place", "cell")
-    return queries.select(cells, F.col("id").alias("query"), "features", F.lit(math.inf).alias("limit"))
-
-
-def _visits_for_recall(trial: DataFrame, points: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    visits = storage.checkpoint(_visits(trial, centres, len(centres)))
-    candidates = (
-        search_cells(points, visits.drop("place"), k + 1)
-        .join(visits.select("query", "cell", "place"), ["query", "cell"])
-        .selectExpr("query", "place", "inline(neighbours)")
-        .where("id != query")
-        .withColumn("rank", F.expr("row_number() OVER (PARTITION BY query ORDER BY squared_distance, id)"))
-    )
-    return (candidates.where(f"rank <= {k}").agg(F.percentile_approx("place", recall)).first()[0] or 0) + 1
-
-
-def _visits_to_fill(points: DataFrame, centres: np.ndarray, wanted: int) -> int:
-    """The number of groups that hold ``wanted`` points together even if they are the smallest."""
-    sizes = sorted(size for _, size in points.groupBy("cell").count().collect())
-    return min(len(centres) - len(sizes) + int(np.searchsorted(np.cumsum(sizes), wanted)) + 1, len(centres))
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie between 0 and 1, not {recall}")
+    points = storage.checkpoint(cell_search.without_surplus_copies(known.select("id", "features", "label"), k + 1))
+    if not (n_points := points.count()):
+        nobody = F.array().cast(cell_search.NEIGHBOURS_TYPE)
+        return queries.withColumns({"neighbours": nobody, "compared": F.lit(0).cast("bigint")})
+    rows = points.selectExpr("id AS query", "features", "label", "true AS is_known")
+    rows = rows.union(queries.selectExpr("id", "features", "NULL", "false"))
+    others = F.expr(f"slice(filter(neighbours, neighbour -> neighbour.id != query), 1, {k})")
+    truth = storage.checkpoint(_trial_search(queries, points, k + 1, seed).select("query", others.alias("truth")))
+    # Two standard errors of the trial above the target, so that the target holds for all queries.
+    wanted = min(recall + 2 * math.sqrt(recall * (1 - recall) / (k * _TRIAL_QUERIES)), (1 + recall) / 2)
+
+    found, trees = None, range(_FIRST_TREES if n_points > _CROWDED_BUCKETS * BUCKET_POINTS else 1)
+    while True:
+        placed = _in_buckets(rows, n_points, trees, seed)
+        visits = placed.where("NOT is_known").selectExpr("cell", "query", "features", "double('inf') AS limit")
+        more = cell_search.search_cells(placed.where("is_known").withColumnRenamed("query", "id"), visits, k + 1)
+        found = storage.checkpoint(cell_search.nearest_per_query(more if found is None else more.union(found), k + 1))
+        reached = _recall(found.withColumn("neighbours", others), truth)
+        if reached >= wanted and found.where(F.size("neighbours") < min(k + 1, n_points)).isEmpty():
+            return queries.join(found.withColumn("neighbours", others).withColumnRenamed("query", "id"), "id")
+        needed = math.ceil(1.2 * trees.stop * math.log(1 - wanted) / math.log(1 - min(max(reached, 0.01), wanted)))
+        trees = range(trees.stop, min(needed, trees.stop + _MAX_TREES_AT_ONCE))
+
+
+def _trial_search(queries: DataFrame, points: DataFrame, k: int, seed: int) -> DataFrame:
+    trial = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_TRIAL_QUERIES)
+    visits = trial.selectExpr("explode(array(0L)) AS cell", "id AS query", "features", "double('inf') AS limit")
+    found = cell_search.search_cells(points.selectExpr("*", "explode(array(0L)) AS cell"), visits, k)
+    return cell_search.nearest_per_query(found, k)
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    close_enough = "filter(neighbours.squared_distance, distance -> distance <= array_max(truth.squared_distance))"
+    share = f"coalesce(try_divide(sum(size({close_enough})), sum(size(truth))), 1D)"
+    return found.join(F.broadcast(truth), "query").selectExpr(share).first()[0]
+
+
+def _in_buckets(rows: DataFrame, n_points: int, trees: range, seed: int) -> DataFrame:
+    """Every row once per tree, with its ``cell``. A bucket that is still crowded in the end is searched in full."""
+    roots = f"transform(sequence({trees.start}, {trees.stop - 1}), tree -> xxhash64({seed}L, tree))"
+    placed = rows.withColumn("cell", F.explode(F.expr(roots)))
+    for _ in range(1 + math.ceil(math.log(n_points / BUCKET_POINTS, MAX_LEADERS))):
+        known = placed.where("is_known").withColumnRenamed("query", "id")
+        crowded = broadcast_if_small(known.groupBy("cell").count().where(f"count > {_CROWDED_BUCKETS * BUCKET_POINTS}"))
+        if crowded.isEmpty():
+            break
+        drawn = known.join(crowded, "cell").withColumn("child", F.xxhash64("cell", "id"))
+        leaders = top_per_group(drawn, ["cell"], ["child"], MAX_LEADERS).where(f"rank * {BUCKET_POINTS} <= count")
+        moved = cell_search.meet_in_cells(leaders, placed, _follow_leaders, placed.schema)
+        placed = storage.checkpoint(moved.unionByName(placed.join(crowded, "cell", "anti")))
+    return placed
+
+
+def _follow_leaders(leaders: pa.Table, rows: pa.Table) -> pa.Table:
+    leaders = leaders.sort_by("child")
+    distances = stabilized(squared_distances(to_matrix(rows["features"]), to_matrix(leaders["features"])))
+    return rows.drop_columns("cell").append_column("cell", leaders["child"].take(np.argmin(distances, axis=1)))

@@ -3,11 +3,14 @@
 A query first searches its own cell. That gives a radius which must contain its true neighbours, and then it
 visits only the other cells that reach into this radius. With many features most cells do; there
 ``approximate_neighbours`` is the better tool.
+
+The top of the partition is cut from a bounded sample. Cells that are still crowded are cut again on the executors,
+so a cell holds about the same number of points at any size of the table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,72 +18,119 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import storage
-from foldwright.functions.vectors import grouped_lists, to_matrix
-from foldwright.plans.cell_search import nearest_per_query, search_cells, without_surplus_copies
+from foldwright.functions.vectors import grouped_lists, hashed, to_matrix
+from foldwright.plans.cell_search import meet_in_cells, nearest_per_query, search_cells, without_surplus_copies
 from foldwright.plans.lots import share_cutoff
+from foldwright.plans.small_tables import broadcast_if_small
 from foldwright.plans.space_cells import SpaceCells
 
 POINTS_PER_CELL = 4_096
-MAX_CELLS = 131_072
+CELLS_PER_CUT = 4_096
 
+_CROWDED_CELLS = 4
 _SAMPLED_PER_CELL = 16
 _QUERIES_AT_ONCE = 512
+_CUT_NODES = "cell bigint, id bigint, axis bigint, border double, first bigint"
 
 
 def _home_cell(cells: SpaceCells) -> Column:
     return F.arrow_udf(lambda features: pa.array(cells.home(to_matrix(features))), "bigint")("features")
 
 
+def _reached(cells: SpaceCells, features: pa.Array, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    points, owners, reached = to_matrix(features), [], []
+    for start in range(0, len(points), _QUERIES_AT_ONCE):
+        own, found = cells.within(points[start : start + _QUERIES_AT_ONCE], limits[start : start + _QUERIES_AT_ONCE])
+        owners.append(own + start)
+        reached.append(found)
+    return np.concatenate(owners), np.concatenate(reached)
+
+
 def _cells_within(cells: SpaceCells) -> Column:
     @F.arrow_udf("array<bigint>")
     def cells_within(features, limits):
-        points, radii, lists = to_matrix(features), limits.to_numpy(), []
-        for chunk in np.array_split(np.arange(len(points)), len(points) // _QUERIES_AT_ONCE + 1):
-            owners, reached = cells.within(points[chunk], radii[chunk])
-            lists.append(grouped_lists(owners, pa.array(reached), len(chunk)))
-        return pa.concat_arrays(lists)
+        owners, reached = _reached(cells, features, limits.to_numpy())
+        return grouped_lists(owners, pa.array(reached), len(features))
 
     return cells_within("features", "limit")
 
 
+def _cut(sample: pa.Table) -> pa.Table:
+    cells = SpaceCells.around(to_matrix(sample["features"]), _SAMPLED_PER_CELL)
+    nodes = np.arange(len(cells.axis))
+    return pa.table({"cell": sample["cell"].take(0 * nodes), "id": nodes, **vars(cells)})
+
+
+def _refined(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move each row of a cell that was cut again to its own part or, if it has a ``limit``, to all parts within it."""
+
+    def descend(nodes: pa.Table, visitors: pa.Table) -> pa.Table:
+        cells = SpaceCells(*(nodes.sort_by("id")[name].to_numpy() for name in ("axis", "border", "first")))
+        if "limit" in visitors.column_names:
+            owners, parts = _reached(cells, visitors["features"], visitors["limit"].to_numpy())
+            visitors = visitors.take(owners)
+        else:
+            parts = cells.home(to_matrix(visitors["features"]))
+        [names] = hashed(nodes["cell"][:1].to_numpy(), parts).view(np.int64)
+        return visitors.drop_columns("cell").append_column("cell", pa.array(names))
+
+    uncut = rows.join(broadcast_if_small(cuts.where("id = 0").select("cell")), "cell", "anti")
+    return meet_in_cells(cuts, rows, descend, rows.schema).unionByName(uncut)
+
+
 @dataclass(frozen=True, eq=False)
 class NeighbourIndex:
-    """Known points ``(id, features, label)`` with their cells, good for searches of up to ``k`` neighbours."""
+    """Known points ``(id, features, label)`` with their cells, good for searches of up to ``k`` neighbours.
+
+    Each table in ``cuts`` holds, for the cells that were crowded at that level, the nodes that divide them.
+    """
 
     cells: SpaceCells
     points: DataFrame
     k: int
+    cuts: list[DataFrame] = field(default_factory=list)
 
     @classmethod
     def build(cls, known: DataFrame, n_rows: int, k: int) -> NeighbourIndex:
-        """Cut the space by a bounded sample and place every point. The cells affect the cost, not the result."""
-        n_cells = min(max(n_rows // POINTS_PER_CELL, 6), MAX_CELLS)
+        """Cut the space and place every point. The cells affect the cost, not the result."""
+        n_cells = min(max(n_rows // POINTS_PER_CELL, 6), CELLS_PER_CUT)
         sample = known.where(f"xxhash64(id) <= {share_cutoff(n_cells * _SAMPLED_PER_CELL / n_rows)}")
         cells = SpaceCells.around(to_matrix(sample.select("features").toArrow()["features"]), _SAMPLED_PER_CELL)
         points = without_surplus_copies(known.select("id", "features", "label"), k)
-        return cls(cells, storage.checkpoint(points.withColumn("cell", _home_cell(cells))), k)
+        points, cuts = storage.checkpoint(points.withColumn("cell", _home_cell(cells))), []
+
+        most_points = max(_CROWDED_CELLS * POINTS_PER_CELL, 2 * k * _SAMPLED_PER_CELL)
+        share = f"least(count / {POINTS_PER_CELL}, {CELLS_PER_CUT}) * {_SAMPLED_PER_CELL} / count"
+        while n_rows > most_points:
+            crowded = broadcast_if_small(points.groupBy("cell").count().where(f"count > {most_points}"))
+            if crowded.isEmpty():
+                break
+            sample = points.join(crowded, "cell").where(f"xxhash64(cell, id) / pow(2, 64) + 0.5 < {share}")
+            cuts.append(storage.checkpoint(sample.groupBy("cell").applyInArrow(_cut, _CUT_NODES)))
+            points = _refined(points.withColumnRenamed("id", "query"), cuts[-1]).withColumnRenamed("query", "id")
+            points = storage.checkpoint(points)
+        return cls(cells, points, k, cuts)
 
     def with_neighbours(self, df: DataFrame) -> DataFrame:
-        """Add the ``k`` known points nearest to each row's ``features``; equal distances go to the smaller id."""
-
-        def search(visits: DataFrame, name: str) -> DataFrame:
-            return nearest_per_query(search_cells(self.points, visits, self.k), self.k).toDF("_query", name)
-
-        placed = df.withColumn("_home", _home_cell(self.cells)).withColumn("_query", F.monotonically_increasing_id())
-        queries = storage.checkpoint(placed)
-        at_home = queries.selectExpr("_home AS cell", "_query AS query", "features", "double('inf') AS limit")
-        queries = storage.checkpoint(queries.join(search(at_home, "_near"), "_query", "left"))
-
-        limit = f"coalesce(get(_near, {self.k - 1}).squared_distance, double('inf')) AS limit"
-        abroad = (
-            queries.selectExpr("_home", "_query AS query", "features", limit)
-            .withColumn("cell", F.explode_outer(_cells_within(self.cells)))
-            .where("cell != _home")
-            .drop("_home")
-        )
-        both = f"slice(sort_array(flatten(array_compact(array(_near, _far)))), 1, {self.k})"
-        return (
-            queries.join(search(abroad, "_far"), "_query", "left")
-            .withColumn("neighbours", F.expr(both))
-            .drop("_query", "_home", "_near", "_far")
-        )
+        """Add the ``k`` known points nearest to each row's ``features``; equal distances go to the smaller id.
+
+        The search carries only a row number and the features; the other columns join its result once.
+        """
+
+        def in_smallest_cells(visits: DataFrame) -> DataFrame:
+            for cuts in self.cuts:
+                visits = storage.checkpoint(_refined(visits, cuts))
+            return visits
+
+        rows = storage.checkpoint(df.withColumn("_query", F.monotonically_increasing_id()))
+        queries = rows.select(F.col("_query").alias("query"), "features", _home_cell(self.cells).alias("cell"))
+        queries = in_smallest_cells(queries)
+        at_home = search_cells(self.points, queries.withColumn("limit", F.lit(np.inf)), self.k)
+        near = storage.checkpoint(queries.join(nearest_per_query(at_home, self.k), "query", "left"))
+
+        limit = f"coalesce(get(neighbours, {self.k - 1}).squared_distance, double('inf')) AS limit"
+        visits = near.selectExpr("cell AS home", "query", "features", limit)
+        visits = in_smallest_cells(visits.withColumn("cell", F.explode_outer(_cells_within(self.cells))))
+        far = search_cells(self.points, visits.where("cell != home").drop("home"), self.k)
+        found = nearest_per_query(far.union(near.select(*far.columns)), self.k)
+        return rows.join(found.selectExpr("query AS _query", "neighbours"), "_query").drop("_query")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwright.functions.vectors import grouped_lists, squared_distances, to_matrix
 from foldwright.plans.concurrency import shuffle_partitions
@@ -23,12 +26,12 @@ def without_surplus_copies(known: DataFrame, k: int) -> DataFrame:
     return top_per_group(known, ["features"], ["id"], k).drop("rank")
 
 
-def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """For each visit ``(cell, query, features, limit)``, the ``k`` nearest known points within the limit.
+def meet_in_cells(
+    known: DataFrame, visits: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
+) -> DataFrame:
+    """Apply ``work`` to the rows of ``known (cell, id, ...)`` and of ``visits (cell, query, ...)`` that share a cell.
 
-    ``known`` has ``cell``, ``id``, ``features`` and ``label``; ``limit`` is a squared distance. A cell with too
-    many points or visits is cut into tiles, so that no group outgrows ``MAX_GROUP_ROWS`` by much on either
-    side. Returns ``cell``, ``query`` and ``neighbours``, in one or more rows for each visit that finds any.
+    A cell with too many rows is cut into tiles, so that no group outgrows ``MAX_GROUP_ROWS`` by much on either side.
     """
 
     def parts(side: DataFrame, name: str) -> DataFrame:
@@ -46,15 +49,27 @@ def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
         )
         return tiles.repartition(shuffle_partitions(known), *tile).groupBy(*tile)
 
+    def meet(points: pa.Table, visitors: pa.Table) -> pa.Table:
+        return work(points.drop_columns(list(tile[1:])), visitors.drop_columns(list(tile[1:])))
+
     groups = tiled(known, "known", "id", "visit").cogroup(tiled(visits, "visit", "query", "known"))
-    schema = f"cell bigint, query bigint, neighbours {NEIGHBOURS_TYPE}"
-    return groups.applyInArrow(lambda points, visitors: _search_tile(points, visitors, k), schema)
+    return groups.applyInArrow(meet, schema)
+
+
+def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """For each visit ``(cell, query, features, limit)``, the ``k`` nearest known points within the limit.
+
+    ``known`` has ``cell``, ``id``, ``features`` and ``label``; ``limit`` is a squared distance. Returns ``query``,
+    ``neighbours`` and the number of points ``compared``, in one or more rows for each visit that finds any.
+    """
+    schema = f"query bigint, neighbours {NEIGHBOURS_TYPE}, compared bigint"
+    return meet_in_cells(known, visits, lambda points, visitors: _search_tile(points, visitors, k), schema)
 
 
 def nearest_per_query(found: DataFrame, k: int) -> DataFrame:
     """Merge the results of ``search_cells`` into the ``k`` nearest per ``query``, by distance and then id."""
-    merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours"
-    return found.groupBy("query").agg(F.expr(merged))
+    merged = f"slice(sort_array(array_distinct(flatten(collect_list(neighbours)))), 1, {k}) AS neighbours"
+    return found.groupBy("query").agg(F.expr(merged), F.sum("compared").alias("compared"))
 
 
 def _search_tile(known: pa.Table, visits: pa.Table, k: int) -> pa.Table:
@@ -70,8 +85,8 @@ def _search_tile(known: pa.Table, visits: pa.Table, k: int) -> pa.Table:
     owners, others, distances = map(np.concatenate, zip(*found))
     labels = known["label"].combine_chunks().take(others)
     entries = pa.StructArray.from_arrays([distances, ids[others], labels], ["squared_distance", "id", "label"])
-    result = visits.select(["cell", "query"]).append_column("neighbours", grouped_lists(owners, entries, len(queries)))
-    return result.take(np.unique(owners))
+    result = visits.select(["query"]).append_column("neighbours", grouped_lists(owners, entries, len(queries)))
+    return result.append_column("compared", pa.array(np.full(len(queries), len(points)))).take(np.unique(owners))
 
 
 def _nearest(queries: np.ndarray, limits: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple:

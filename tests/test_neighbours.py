@@ -6,6 +6,8 @@ import pytest
 from foldwright import FittedPipeline
 from foldwright.jobs import models
 from foldwright.jobs.tables import DWELLING_FEATURES, SPECIMEN_FEATURES
+from foldwright.operators import approximate_neighbours as approximate
+from foldwright.operators import neighbours
 from foldwright.operators.approximate_neighbours import approximate_neighbours
 from foldwright.plans import cell_search
 from tests.support import assert_same_rows, fit_on, frame, matrix_frame, rows_of, sample_table, standardized
@@ -28,6 +30,40 @@ def test_a_saved_search_is_exact_with_ties_copies_and_overfull_cells(spark, monk
     assert [ids for _, ids in rows_of(scored, "id", "neighbours.id")] == nearest(queries, points, 5)[0].tolist()
 
 
+def test_crowded_cells_are_cut_again_and_the_search_stays_exact(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 50)
+    monkeypatch.setattr(neighbours, "CELLS_PER_CUT", 6)
+    rng = np.random.default_rng(0)
+    points, queries = rng.normal(size=(4_000, 3)), rng.normal(size=(100, 3))
+    fit_on(spark, points, np.arange(4_000.0), "knn").save(str(tmp_path / "model"))
+    fitted = FittedPipeline.load(str(tmp_path / "model"))
+    assert fitted.model.index.cuts and fitted.model.index.points.groupBy("cell").count().where("count > 200").isEmpty()
+    scored = fitted.transform(matrix_frame(spark, queries, 0.0)[0])
+    assert [ids for _, ids in rows_of(scored, "id", "neighbours.id")] == nearest(queries, points, 5)[0].tolist()
+
+
+def test_neighbours_can_count_by_their_inverse_distance(spark):
+    points, labels = np.array([[0.0], [4.0], [50.0]]), np.array([10.0, 30.0, 99.0])
+    fitted = fit_on(spark, points, labels, "knn", n_neighbors=2, weights="distance")
+    scored = fitted.transform(matrix_frame(spark, np.array([[1.0], [4.0]]), 0.0)[0])
+    assert_same_rows(rows_of(scored, "id", "prediction"), [(0, 15.0), (1, 30.0)])
+
+
+def test_ten_times_the_rows_need_about_as_many_candidates_each(spark, monkeypatch):
+    monkeypatch.setattr(approximate, "BUCKET_POINTS", 64)
+    monkeypatch.setattr(approximate, "MAX_LEADERS", 32)
+    rng, candidates = np.random.default_rng(0), []
+    for n_rows in (1_500, 15_000):
+        x = rng.normal(size=(n_rows, 6)) @ rng.normal(size=(6, 32))
+        df, names = matrix_frame(spark, x, 0.0)
+        points = df.selectExpr("id", f"array({', '.join(names)}) AS features", "y AS label").checkpoint()
+        found = approximate_neighbours(points.drop("label"), points, recall=0.8).toPandas().sort_values("id")
+        truth = nearest(x[:200], x, 6)[0][:, 1:]
+        assert np.mean([near["id"] in own for own, row in zip(truth, found.neighbours) for near in row]) >= 0.8
+        candidates.append(found.compared.mean())
+    assert candidates[1] < 1.3 * candidates[0] < 600
+
+
 def neighbours_of_unlabelled(data_dir, name, features):
     table = sample_table(data_dir, name).sort_values("row_id")
     known, unknown = table[np.isfinite(table.target)], table[~np.isfinite(table.target)]
