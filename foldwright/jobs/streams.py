@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright import storage
+from foldwright.functions.columns import Names
 from foldwright.jobs.evaluation import RESULT_ORDER
 from foldwright.jobs.models import churn_scores
 from foldwright.jobs.tables import KEY
@@ -22,7 +23,7 @@ from foldwright.streaming.leaderboard import track_best_models
 from foldwright.streaming.metrics import track_classification_metrics
 from foldwright.streaming.runs import catch_up, read_stream
 from foldwright.streaming.scoring import transform_once
-from foldwright.streaming.upserts import current_rows
+from foldwright.streaming.upserts import compact, current_rows
 
 # The columns that the streams read; the files may hold more.
 SUBSCRIBERS = (
@@ -60,6 +61,11 @@ class Feed(NamedTuple):
         """The inbox as a stream."""
         return read_stream(spark, self.inbox, schema, self.files_per_batch)
 
+    def upserted(self, spark: SparkSession, key: Names) -> DataFrame:
+        """The current rows of an upserted result table, which is compacted first if that is due."""
+        compact(spark, self.table, key)
+        return current_rows(spark, self.table, key)
+
 
 def update_subscriber_features(spark: SparkSession, feed: Feed, preprocessor_path: str) -> DataFrame:
     """One feature vector per arriving subscriber, from a saved preprocessor that is never refitted."""
@@ -85,14 +91,14 @@ def update_classification_metrics(spark: SparkSession, feed: Feed) -> DataFrame:
     log = feed.read(spark, PREDICTIONS)
     writer = track_classification_metrics(log, "prediction_id", "y_true", "y_pred", "model_name", feed.table)
     catch_up(spark, writer, feed.checkpoint)
-    return current_rows(spark, feed.table, "model_name")
+    return feed.upserted(spark, "model_name")
 
 
 def update_reading_profile(spark: SparkSession, feed: Feed) -> DataFrame:
     """Missing counts, distinct counts and top values of the arriving readings."""
     columns = ["meter_id", "channel", "load_kw", "voltage", "faults"]
     catch_up(spark, track_column_profile(feed.read(spark, READINGS), columns, feed.table), feed.checkpoint)
-    return current_rows(spark, feed.table, "column_name").drop("top")
+    return feed.upserted(spark, "column_name").drop("top")
 
 
 def update_reading_lags(spark: SparkSession, feed: Feed) -> DataFrame:
@@ -100,11 +106,11 @@ def update_reading_lags(spark: SparkSession, feed: Feed) -> DataFrame:
     readings = feed.read(spark, READINGS)
     writer = track_lag_features(readings, "reading_id", "meter_id", "ts", "load_kw", feed.table, windows=[7])
     catch_up(spark, writer, feed.checkpoint)
-    return current_rows(spark, feed.table, "reading_id").drop("ts", "load_kw", NEEDED_UNTIL)
+    return feed.upserted(spark, "reading_id").drop("ts", "load_kw", NEEDED_UNTIL)
 
 
 def update_candidate_summary(spark: SparkSession, feed: Feed) -> DataFrame:
     """The latest result of each run and model among the arriving ones, with each run's best marked."""
     writer = track_best_models(feed.read(spark, RESULTS), "run_id", "model", RESULT_ORDER, feed.table)
     catch_up(spark, writer, feed.checkpoint)
-    return current_rows(spark, feed.table, ["run_id", "model"]).drop("finished_at")
+    return feed.upserted(spark, ["run_id", "model"]).drop("finished_at")

@@ -3,7 +3,8 @@
 A row may be arbitrarily late, so the history lives in the table and not in stream state. To keep a batch from
 reading all of it, every row records ``NEEDED_UNTIL``: the time of the last row that looks back on it. A new row
 can only concern rows that are needed until its own time or later, and Parquet skips the files without any.
-The newest rows of a group have no such time yet; they are *open*, and each batch hands them on to the next.
+The newest rows of a group have no such time yet; they are *open*, and the next batch that touches the group writes
+them again. Groups that a batch does not touch cost it no writing.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from foldwright.functions.columns import Names, as_names, finite_number, with_ex
 from foldwright.functions.sql import all_quoted, quoted
 from foldwright.operators.lags import LagFeatures
 from foldwright.operators.leaderboard import latest_rows
+from foldwright.plans.hot_keys import summarize_for_join
 from foldwright.plans.range_blocks import look_back
 from foldwright.plans.small_tables import broadcast_if_small
-from foldwright.streaming.upserts import BATCH, History, upsert_each_batch
+from foldwright.streaming.upserts import BATCH, History, upsert_each_batch, with_bucket_and_position
 
 NEEDED_UNTIL = "needed_until"
 
@@ -59,15 +61,20 @@ def track_lag_features(
         versions = _concerned_rows(arrived, history, group_by, time).unionByName(arrived.withColumn(BATCH, F.lit(-1)))
         rows = storage.checkpoint(latest_rows(versions, key, BATCH).withColumn("_is_new", F.col(BATCH) < 0))
         corrected = look_back(rows, group_by, [time, key], [*value_columns, "_is_new"], features.reach, corrections)
-        return corrected.where("_is_due").select(*all_quoted(arrived.columns))
+        due = corrected.where("_is_due").select(*all_quoted(arrived.columns))
+        return with_bucket_and_position(due, group_by, NEEDED_UNTIL)
 
     return upsert_each_batch(grouped, table, merge)
 
 
 def _concerned_rows(arrived: DataFrame, history: History, group_by: Sequence[str], time: str) -> DataFrame:
-    """The open rows, and the stored rows that an arrival looks back on or that look back on an arrival."""
-    earliest = F.min(quoted(time)).alias("_earliest")
-    per_group = broadcast_if_small(arrived.groupBy(*all_quoted(group_by)).agg(earliest))
-    recent = history.all_versions(arrived.schema).where(F.col(NEEDED_UNTIL) >= arrived.agg(earliest).scalar())
-    near = recent.join(per_group, list(group_by)).where(f"{NEEDED_UNTIL} >= _earliest").drop("_earliest")
-    return near.unionByName(history.last_batch(arrived.schema).where(f"{NEEDED_UNTIL} IS NULL"))
+    """Of the arrivals' groups: the open rows, and those that an arrival looks back on or that look back on one."""
+    placed, groups = with_bucket_and_position(arrived, group_by, time), all_quoted(group_by)
+    touched = broadcast_if_small(arrived.groupBy(*groups).agg(F.min(quoted(time)).alias("_earliest")))
+    stored = history.versions_from(placed, placed.schema).join(touched, list(group_by))
+
+    # Only the open rows of a group's latest batch still are open; earlier ones have been written again since.
+    once_open = stored.where(f"{NEEDED_UNTIL} IS NULL")
+    still_open = once_open.join(summarize_for_join(once_open, group_by, F.max(BATCH).alias(BATCH)), [*group_by, BATCH])
+    concerned = stored.where(f"{NEEDED_UNTIL} >= _earliest").unionByName(still_open)
+    return concerned.select(*all_quoted(arrived.columns), BATCH)

@@ -10,7 +10,7 @@ from foldwright.functions.columns import Names, as_names, finite, nan_to_null
 from foldwright.functions.sql import all_quoted, quoted
 from foldwright.operators.leaderboard import latest_rows
 from foldwright.plans.small_tables import broadcast_if_small
-from foldwright.streaming.upserts import BATCH, History, upsert_each_batch
+from foldwright.streaming.upserts import BATCH, History, upsert_each_batch, with_bucket_and_position
 
 
 def track_best_models(
@@ -19,16 +19,16 @@ def track_best_models(
     """Upsert the latest result per run and model, by ``order_by``, so an older one that comes late replaces nothing.
 
     ``is_best`` marks each run's highest finite score, the earliest on a tie. A batch rewrites only its own runs,
-    and skips the files that hold only runs before its first.
+    and reads only their buckets, each from the first of its runs on.
     """
     usable = finite(quoted(score))
     order = ", ".join([f"{usable} DESC NULLS LAST", *all_quoted(as_names(order_by))])
     is_best = f"{usable} IS NOT NULL AND row_number() OVER (PARTITION BY {quoted(run)} ORDER BY {order}) = 1"
 
     def merge(batch: DataFrame, history: History) -> DataFrame:
-        first_run = batch.agg(F.min(quoted(run))).scalar()
-        recent = history.all_versions(batch.schema).drop(BATCH).where(F.col(quoted(run)) >= first_run)
+        arrived = with_bucket_and_position(batch, [run], run)
+        recent = history.versions_from(arrived, arrived.schema).drop(BATCH)
         stored = recent.join(broadcast_if_small(batch.select(quoted(run)).distinct()), run, "left_semi")
-        return latest_rows(batch.unionByName(stored), [run, model], order_by).withColumn("is_best", F.expr(is_best))
+        return latest_rows(arrived.unionByName(stored), [run, model], order_by).withColumn("is_best", F.expr(is_best))
 
     return upsert_each_batch(nan_to_null(stream), table, merge)

@@ -1,24 +1,43 @@
 """Upserts on plain Parquet: each batch appends its rows, and the latest version of a key counts.
 
 Nothing is ever rewritten, so readers are never disturbed. A batch that is replayed after a failure reads only
-earlier batches and appends the same rows again, which changes nothing.
+earlier batches and appends the same rows again, which changes nothing. ``compact`` writes the current rows as a
+snapshot; from then on, readers and batches open that and the later batches, not every version ever written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
 from foldwright import storage
-from foldwright.functions.columns import Names
+from foldwright.functions.columns import TIME_TYPES, Names, with_expressions
+from foldwright.functions.sql import all_quoted, combine, literal, quoted
 from foldwright.operators.leaderboard import latest_rows
 
 BATCH = "batch_id"
+# Files are sorted by a hash bucket of the group and by a number that follows some order. Parquet's statistics on
+# these two columns let a batch skip the buckets that it does not touch, and the old rows of those that it does.
+BUCKET, POSITION = "_bucket", "_position"
+N_BUCKETS = 64
+
+
+def with_bucket_and_position(df: DataFrame, group_by: Sequence[str], order: str) -> DataFrame:
+    """Add ``BUCKET`` and ``POSITION``. NULL comes last, and so does every value that is no number or time."""
+    kind, column = df.schema[order].dataType, quoted(order)
+    number = column if isinstance(kind, T.NumericType) else "NULL"
+    if isinstance(kind, TIME_TYPES):
+        clock = f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', CAST({column} AS TIMESTAMP_NTZ))"
+        number = f"unix_seconds({column})" if isinstance(kind, T.TimestampType) else clock
+    bucket = f"int(pmod(xxhash64({', '.join(all_quoted(group_by))}), {N_BUCKETS}))"
+    return with_expressions(df, {BUCKET: bucket, POSITION: f"least(double({number}), double('inf'))"})
 
 
 @dataclass(frozen=True)
@@ -29,25 +48,64 @@ class History:
     table: str
     number: int
 
-    def all_versions(self, schema: StructType) -> DataFrame:
-        """The rows of all earlier batches, with their ``BATCH``."""
-        return self._read(self.table, schema).where(F.col(BATCH) < self.number)
-
-    def last_batch(self, schema: StructType) -> DataFrame:
+    @classmethod
+    def of_all_batches(cls, spark: SparkSession, table: str) -> History:
+        """The table as it stands."""
+        return cls(spark, table, 1 + max(_numbers(spark, table, f"{BATCH}="), default=-1))
+
+    def stored_parts(self, schema: T.StructType | None = None) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The latest snapshot and the batches after it, with their ``BATCH``; each list has one frame or none."""
+        last = max((n for n in _numbers(self.spark, self.table, "_snapshot-") if n < self.number), default=-1)
+        snapshots = [storage.read_json(self.spark, _snapshot_marker(self.table, last))] if last >= 0 else []
+        later = [n for n in _numbers(self.spark, self.table, f"{BATCH}=") if last < n < self.number]
+        return (
+            [self._reader(schema).parquet(storage.join(self.table, folder)) for folder in snapshots],
+            [self._batches(later, schema)] if later else [],
+        )
+
+    def versions(self, schema: T.StructType | None = None) -> DataFrame:
+        """The latest version of every key with its ``BATCH``, and perhaps older ones."""
+        snapshot, later = self.stored_parts(schema)
+        return reduce(DataFrame.unionByName, snapshot + later or [self._batches([], schema)])
+
+    def versions_from(self, arrivals: DataFrame, schema: T.StructType) -> DataFrame:
+        """The ``versions`` in the arrivals' buckets, from the lowest position that arrived in each bucket on."""
+        lowest = arrivals.groupBy(BUCKET).agg(F.min(POSITION)).collect()
+        ranges = [f"{BUCKET} = {bucket} AND {POSITION} >= {literal(position)}" for bucket, position in lowest]
+        return self.versions(schema).where(combine("OR", ranges or ["false"]))
+
+    def last_batch(self, schema: T.StructType) -> DataFrame:
         """The rows of the batch just before, with their ``BATCH``; twice, if that batch was replayed."""
-        return self._read(_batch_folder(self.table, self.number - 1), schema)
+        exists = storage.exists(self.spark, _batch_folder(self.table, self.number - 1))
+        return self._batches([self.number - 1] if exists else [], schema)
+
+    def _reader(self, schema: T.StructType | None) -> DataFrameReader:
+        reader = self.spark.read
+        return reader.schema(T.StructType([*schema, T.StructField(BATCH, T.LongType())])) if schema else reader
+
+    def _batches(self, numbers: Sequence[int], schema: T.StructType | None) -> DataFrame:
+        folders = [_batch_folder(self.table, number) for number in numbers]
+        return self._reader(schema).options(**{"basePath": self.table} if folders else {}).parquet(*folders)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema, StructField(BATCH, LongType())]))
-        if not storage.exists(self.spark, path):
-            return reader.parquet()
-        return reader.option("basePath", self.table).parquet(path)
+
+def _numbers(spark: SparkSession, table: str, prefix: str) -> list[int]:
+    return [int(name.removeprefix(prefix)) for name in storage.matching_names(spark, storage.join(table, f"{prefix}*"))]
 
 
 def _batch_folder(table: str, number: int) -> str:
     return storage.join(table, f"{BATCH}={number}")
 
 
+def _snapshot_marker(table: str, last_batch: int) -> str:
+    return storage.join(table, f"_snapshot-{last_batch}")
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    if BUCKET in rows.columns:
+        rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, POSITION)
+    rows.write.parquet(folder, mode="append")
+
+
 def upsert_each_batch(
     stream: DataFrame, table: str, merge: Callable[[DataFrame, History], DataFrame], output_mode: str = "append"
 ) -> DataStreamWriter:
@@ -56,8 +114,7 @@ def upsert_each_batch(
     def write_batch(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            merged = merge(batch, History(batch.sparkSession, table, number))
-            merged.write.parquet(_batch_folder(table, number), mode="append")
+            _write(merge(batch, History(batch.sparkSession, table, number)), _batch_folder(table, number))
         finally:
             batch.unpersist()
 
@@ -66,4 +123,25 @@ def upsert_each_batch(
 
 def current_rows(spark: SparkSession, table: str, key: Names) -> DataFrame:
     """The latest version of every key in an upserted table."""
-    return latest_rows(spark.read.parquet(table), key, BATCH).drop(BATCH)
+    return latest_rows(History.of_all_batches(spark, table).versions(), key, BATCH).drop(BATCH, BUCKET, POSITION)
+
+
+def compact(spark: SparkSession, table: str, key: Names, min_batches: int = 16, max_batches: int = 1_024) -> bool:
+    """Write a snapshot if one is due, and tell whether it was.
+
+    One is due after ``min_batches`` batches that wrote at least as many rows as the last snapshot holds, so that
+    snapshots at most triple what is written, and in any case after ``max_batches``. The newest batch is left out,
+    since it may yet be replayed.
+    """
+    history = History(spark, table, History.of_all_batches(spark, table).number - 1)
+    n_batches = history.number - 1 - max(_numbers(spark, table, "_snapshot-"), default=-1)
+    if n_batches < max(min_batches, 1):
+        return False
+    snapshot, later = (sum(part.count() for part in parts) for parts in history.stored_parts())
+    if later < snapshot and n_batches < max_batches:
+        return False
+    folder = storage.join("_snapshots", uuid.uuid4().hex)
+    versions = history.versions().withColumn(BATCH, F.col(BATCH).cast("bigint"))
+    _write(latest_rows(versions, key, BATCH), storage.join(table, folder))
+    storage.write_json(spark, _snapshot_marker(table, history.number - 1), folder)
+    return True

@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from foldwright import Preprocessor, add_lag_features
+from foldwright import Preprocessor, TabularPipeline, add_lag_features, build_model
 from foldwright.jobs import streams
+from foldwright.streaming.upserts import compact, current_rows
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -80,14 +81,42 @@ def test_a_late_reading_corrects_its_followers_without_rewriting_the_history(spa
     assert rows_of(streams.update_reading_lags(spark, feed)) == firsts + others
 
 
+def test_one_reading_among_many_meters_writes_only_its_own_meter(spark, feed):
+    schema = "reading_id bigint, meter_id bigint, ts timestamp_ntz, load_kw double"
+    deliver(spark, feed, schema, [(n, n % 1_000, day(n // 1_000), 1.0) for n in range(10_000)])
+    streams.update_reading_lags(spark, feed)
+    deliver(spark, feed, schema, [(-1, 77, day(20), 5.0)])
+    streams.update_reading_lags(spark, feed)
+    forget_last_commit(feed)
+    lags = streams.update_reading_lags(spark, feed)
+    assert rows_of(spark.read.parquet(feed.table).where("batch_id = 1"), "meter_id") == [(77,)] * 2 * 8
+    assert lags.count() == 10_001 and rows_of(lags.where("reading_id < 0")) == [(-1, 77, 1.0, 1.0)]
+
+
+def test_each_subscriber_is_scored_once(spark, feed, tmp_path):
+    known = spark.range(40).selectExpr("id AS row_id", "int(id) AS age", "id < 20 AS leaves")
+    pipeline = TabularPipeline(Preprocessor({"numeric": ["age"]}), build_model("naive_bayes"), "leaves", "row_id")
+    pipeline.fit(known).save(str(tmp_path / "model"))
+    for rows in ([(1, 3), (1, 3)], [(1, 3), (2, 38)]):
+        deliver(spark, feed, "row_id bigint, age int", rows)
+        scores = streams.update_churn_scores(spark, feed, str(tmp_path / "model"))
+    assert rows_of(scores, "row_id", "prediction") == [(1, "leave"), (2, "stay")]
+
+
 def test_lags_do_not_depend_on_how_readings_arrive(spark, feed):
     schema, rng = "reading_id bigint, meter_id bigint, ts timestamp_ntz, load_kw double", random.Random(0)
     meters, times = [1] * 12 + [2] * 3 + [3], [day(1 + n // 20) if rng.random() < 0.9 else None for n in range(500)]
     rows = [(n, rng.choice(meters), at, rng.choice([None, n, n / 3])) for n, at in enumerate(times)]
     arrivals = sorted(rows + rng.sample(rows, 30), key=lambda row: row[0] + rng.choice([0] * 9 + [rng.randrange(300)]))
-    for delivery in batched(arrivals, 110):
+    feed = feed._replace(files_per_batch=1)
+    for number, delivery in enumerate(batched(arrivals, 110)):
         deliver(spark, feed, schema, delivery)
-    streamed = streams.update_reading_lags(spark, feed._replace(files_per_batch=1))
+        if number == 2:
+            streams.update_reading_lags(spark, feed)
+            assert [compact(spark, feed.table, "reading_id", min_batches=2) for _ in range(2)] == [True, False]
+    streamed = streams.update_reading_lags(spark, feed)
+    opened = "".join(current_rows(spark, feed.table, "reading_id").inputFiles())
+    assert [f"batch_id={number}" in opened for number in range(5)] == [False, False, True, True, True]
     at_once = add_lag_features(frame(spark, schema, rows), ["ts", "reading_id"], "load_kw", "meter_id", windows=[7])
     assert_same_rows(rows_of(streamed), rows_of(at_once.drop("ts", "load_kw")))
 
