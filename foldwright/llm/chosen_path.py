@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwright.llm.corpus import Batches, materialize
 from foldwright.llm.words import GOLDEN, random_odd, scramble
+from foldwright.plans.hot_keys import summarize_for_join
 
 _SHINGLES_AT_ONCE = 1024
 _SETS_AT_ONCE = 1024
@@ -105,7 +106,7 @@ class ChosenPathForest:
         for remaining in reversed(range(self.passes)):
             members = crowded.mapInArrow(self._descend, "doc_id long, load long, node long")
             leaf = ((F.sum("load") <= max_load) | F.lit(remaining == 0)).alias("leaf")
-            nodes = members.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"), leaf)
+            nodes = summarize_for_join(members, "node", F.min("doc_id").alias("leader"), F.count("*").alias("n"), leaf)
             placed = members.join(nodes.where("n > 1"), "node").groupBy("leader", "doc_id", "load", "leaf")
             placed = placed.agg(F.collect_set(F.when(~F.col("leaf"), F.col("node"))).alias("nodes"))
             placed = materialize(placed, "chosen-paths")

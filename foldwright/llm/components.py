@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.corpus import materialize
+from foldwright.plans.hot_keys import summarize_for_join
 
 
 def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("child").alias(key)).agg(F.min("parent").alias("lowest"))
+    return summarize_for_join(edges, "child", F.min("parent").alias("lowest")).withColumnRenamed("child", key)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

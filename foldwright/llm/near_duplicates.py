@@ -22,6 +22,7 @@ from foldwright.llm.components import connected_components
 from foldwright.llm.corpus import Batches, broadcast_if_few, join_by_document, map_to_rows, materialize, pieces, texts
 from foldwright.llm.words import Words, sequence_hashes
 from foldwright.plans.concurrency import shuffle_partitions
+from foldwright.plans.hot_keys import summarize_for_join
 
 # A task compares two blocks at a time, each of about this many documents or shingles at most.
 BLOCK_DOCUMENTS = 512
@@ -110,18 +111,20 @@ def _block_among(blocks: str) -> Column:
 
 
 def _against_first_block(leaves: DataFrame) -> DataFrame:
-    sizes = leaves.groupBy("leader").agg(_blocks_for(F.col("load")).alias("blocks"))
+    sizes = summarize_for_join(leaves, "leader", _blocks_for(F.col("load")).alias("blocks"))
     return leaves.join(sizes, "leader").withColumns({"block": _block_among("blocks"), "probing": F.lit(1)})
 
 
 def _outsiders_against_all(crowds: DataFrame, links: DataFrame) -> DataFrame:
     """Deal out each crowd anew, with the members outside its largest linked group in the first blocks."""
     groups = links.groupBy("leader", "root").count()
-    largest = groups.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    largest = summarize_for_join(groups, "leader", F.max(F.struct("count", "root"))["root"].alias("root"))
     core = links.join(largest, ["leader", "root"]).select("leader", "doc_id").union(largest).distinct()
     members = crowds.join(core.withColumn("settled", F.lit(True)), ["leader", "doc_id"], "left")
     outside = F.col("settled").isNull()
-    sizes = members.groupBy("leader").agg(
+    sizes = summarize_for_join(
+        members,
+        "leader",
         _blocks_for(F.when(outside, F.col("load")).otherwise(0)).alias("probing"),
         _blocks_for(F.when(outside, 0).otherwise(F.col("load"))).alias("resting"),
     )
@@ -160,7 +163,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
     sets = linkable.groupBy("content", "n_shingles", "tokens").agg(F.min("doc_id").alias("doc_id"))
     components = connected_components(_links(docs, sets, forest, shingle_words))
 
-    classes = linkable.groupBy("content").agg(F.min("doc_id").alias("node")).join(components, "node", "left")
+    classes = summarize_for_join(linkable, "content", F.min("doc_id").alias("node")).join(components, "node", "left")
     rows = sketches.join(classes, "content", "left")
     rows = rows.select("doc_id", "variant", "n_shingles", F.expr("coalesce(component, node, doc_id) AS component_id"))
     return rows.withColumn("kept", F.expr("doc_id <=> component_id"))
