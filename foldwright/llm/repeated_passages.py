@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from foldwright.llm.corpus import Batches, map_to_rows, materialize, pieces, texts
 from foldwright.llm.words import Words, sequence_hashes
+from foldwright.plans.hot_keys import summarize_for_join
 
 _DOCUMENT = ["rank", "variant"]
 _LAST_RANK = (1 << 63) - 1
@@ -67,10 +68,10 @@ def _repeated_seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataF
             yield sown.append_column("place", pa.array(seeds.place - words.offsets[seeds.row], pa.int32()))
 
     seeds = docs.mapInArrow(sow, "rank long, variant int, anchor long, place int")
-    repeated = seeds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("rank").alias("earliest")).where("n > 1")
+    anchors = summarize_for_join(seeds, "anchor", F.count("*").alias("n"), F.min("rank").alias("earliest"))
     seed = F.struct("place", (F.col("rank") == F.col("earliest")).alias("leads"))
-    per_document = seeds.join(repeated.drop("n"), "anchor").groupBy(*_DOCUMENT).agg(F.collect_set(seed).alias("seeds"))
-    return materialize(per_document, "repeated-seeds")
+    repeated = seeds.join(anchors.where("n > 1"), "anchor")
+    return materialize(repeated.groupBy(*_DOCUMENT).agg(F.collect_set(seed).alias("seeds")), "repeated-seeds")
 
 
 def _with_flanks(docs: DataFrame, repeated: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
@@ -126,7 +127,7 @@ def _extend(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
 
     position = F.struct(*_DOCUMENT, "start")
     occurrence = F.struct(position.alias("position"), "before", "after")
-    earliest = seeds.where("leads").groupBy("anchor").agg(F.min(occurrence).alias("earliest"))
+    earliest = summarize_for_join(seeds.where("leads"), "anchor", F.min(occurrence).alias("earliest"))
     pairs = seeds.join(earliest, "anchor").where(position != F.col("earliest.position"))
     # Flanks that are equal as a whole need no word-by-word look, so they stay in the JVM.
     differ = F.expr("before != earliest.before OR after != earliest.after")
@@ -141,9 +142,9 @@ def _matches(extensions: DataFrame) -> DataFrame:
     """Per document all ``matches`` with earlier text, by start."""
     position, window = F.struct(*_DOCUMENT, "start"), ["anchor", "fingerprint"]
     unsettled = extensions.where("fingerprint IS NOT NULL")
-    earliest = unsettled.groupBy(*window).agg(F.min(position).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    later = unsettled.join(earliest, window).where(position != F.col("earliest")).select(*extensions.columns)
-    matches = extensions.where("fingerprint IS NULL").union(later)
+    windows = summarize_for_join(unsettled, window, F.min(position).alias("earliest"), F.count("*").alias("n"))
+    later = unsettled.join(windows.where("n > 1"), window).where(position != F.col("earliest"))
+    matches = extensions.where("fingerprint IS NULL").union(later.select(*extensions.columns))
     return matches.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("matches"))
 
 
