@@ -113,12 +113,18 @@ class ForestGrower:
     def _rows_per_task(self) -> int:
         return MAX_SUBTREE_VALUES // (len(self.edges) + self._n_statistics)
 
+    def _group_weight(self, trees: Trees, total: float) -> float:
+        """The weight of the nodes that one task finishes. A small table fits it once for any number of trees."""
+        table_fits = trees.weight[trees.roots].max() <= self._rows_per_task
+        return min(_MAX_GROUP_WEIGHT if table_fits else self._rows_per_task, total / _LEAST_GROUPS)
+
     def _are_cheaper_in_a_task(self, trees: Trees, nodes: np.ndarray) -> np.ndarray:
         """Whether a node's rows fit a task, are only a share of the work, and are fewer bytes than its histograms."""
-        rows = trees.weight[nodes["node"]]
-        share = max(trees.weight[trees.roots].sum() / _LEAST_GROUPS, _ROWS_GROWN_TOGETHER / 2)
+        rows, per_tree = trees.weight[nodes["node"]], trees.weight[trees.roots]
+        share = max(per_tree.sum() / _LEAST_GROUPS, _ROWS_GROWN_TOGETHER / 2)
+        trees_per_copy = max(self._group_weight(trees, per_tree.sum()) / max(per_tree.max(), 1), 1)
         cells = self.width * np.minimum((_most_leaves(nodes) - 1) * self._n_bins * self.n_tasks, nodes["levels"] * rows)
-        are_fewer_bytes = rows * self._row_type.itemsize <= cells * self._n_statistics * _BYTES_PER_SUM
+        are_fewer_bytes = rows * self._row_type.itemsize / trees_per_copy <= cells * self._n_statistics * _BYTES_PER_SUM
         return (rows <= min(share, self._rows_per_task)) & are_fewer_bytes
 
     def _split_large(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
@@ -157,9 +163,7 @@ class ForestGrower:
     def _finish_small(self, chunks: DataFrame, trees: Trees, nodes: np.ndarray) -> list[Trees]:
         """The whole subtree of each of the nodes, grown where its rows are shuffled to."""
         sizes = trees.weight[nodes["node"]]
-        # A group never has more rows than the table, so with a small table it can serve many trees.
-        room = _MAX_GROUP_WEIGHT if trees.weight[trees.roots].max() <= self._rows_per_task else self._rows_per_task
-        groups = _runs_of_weight(nodes, sizes, min(room, sizes.sum() / _LEAST_GROUPS))
+        groups = _runs_of_weight(nodes, sizes, self._group_weight(trees, sizes.sum()))
         group_of = np.repeat(np.arange(len(groups)), [len(group) for group in groups])
 
         def address_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

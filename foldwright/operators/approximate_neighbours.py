@@ -22,6 +22,7 @@ from foldwright import storage
 from foldwright.functions.vectors import squared_distances, stabilized, to_matrix
 from foldwright.operators.sampling import DEFAULT_SEED
 from foldwright.plans import cell_search
+from foldwright.plans.concurrency import shuffle_partitions
 from foldwright.plans.small_tables import broadcast_if_small
 from foldwright.plans.top_rows import top_per_group
 
@@ -70,6 +71,7 @@ def approximate_neighbours(
 
 def _trial_search(queries: DataFrame, points: DataFrame, k: int, seed: int) -> DataFrame:
     trial = queries.orderBy(F.xxhash64(F.lit(seed), "id")).limit(_TRIAL_QUERIES)
+    trial = trial.repartition(shuffle_partitions(trial), "id")
     visits = trial.selectExpr("explode(array(0L)) AS cell", "id AS query", "features", "double('inf') AS limit")
     found = cell_search.search_cells(points.selectExpr("*", "explode(array(0L)) AS cell"), visits, k)
     return cell_search.nearest_per_query(found, k)
@@ -92,6 +94,7 @@ def _in_buckets(rows: DataFrame, n_points: int, trees: range, seed: int) -> Data
             break
         drawn = known.join(crowded, "cell").withColumn("child", F.xxhash64("cell", "id"))
         leaders = top_per_group(drawn, ["cell"], ["child"], MAX_LEADERS).where(f"rank * {BUCKET_POINTS} <= count")
+        leaders = leaders.repartition(shuffle_partitions(leaders), "child")
         moved = cell_search.meet_in_cells(leaders, placed, _follow_leaders, placed.schema)
         placed = storage.checkpoint(moved.unionByName(placed.join(crowded, "cell", "anti")))
     return placed
