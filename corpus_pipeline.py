@@ -6,6 +6,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.jobs.tables import read_table
@@ -56,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in the session that ``spark-submit`` configures, or else in a local one."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and mix it to target weights.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the training mixture")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

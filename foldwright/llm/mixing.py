@@ -35,7 +35,7 @@ def _bucket() -> Column:
 
 
 def _sums(df: DataFrame, terms: Sequence[Column]) -> np.ndarray:
-    return np.array([total or 0 for total in df.agg(*map(F.sum, terms)).first()], float)
+    return np.array([total or 0 for total in df.agg(*map(F.sum, terms)).first()] if terms else [], float)
 
 
 @dataclass(frozen=True)
@@ -147,36 +147,32 @@ def fit_mixture(
     """Fit a rate from 0 to ``max_rate`` per document, so that the domains share ``total_tokens`` as ``weights`` say.
 
     Tokens are the words between white space, and the total defaults to that of the input. The weights are scaled over
-    the classifier's domains, of which one without a weight should get nothing. A target that no rates can reach is
-    approached; ``expected_tokens`` tells how closely. A null or empty text has no tokens and gets the rate of a
+    the classifier's domains, of which one without a weight should get nothing. A domain with too few documents gets
+    them at ``max_rate``; see ``expected_tokens``. A null or empty text has no tokens and gets the rate of a
     document with the prior as its posterior. Without domains or without tokens, all rates are equal.
     """
+    if not max_rate > 0 or (total_tokens or 0) < 0:
+        raise ValueError("max_rate must be positive and total_tokens not negative")
     shares = _wanted_shares(weights, classifier.domains)
     table = materialize(classifier.posteriors(docs), "domain-posteriors")
     tokens, posterior = F.expr("n_rows * n_tokens"), [F.col("posterior")[place] for place in range(len(shares))]
-    upper = np.triu_indices(len(shares))
-    present, *products = _sums(table, [tokens, *(tokens * posterior[a] * posterior[b] for a, b in zip(*upper))])
+    likeliest = [F.when(share == F.array_max("posterior"), share) for share in posterior]
+    sums = _sums(table, [tokens * share for share in [1, *posterior, *likeliest]])
+    [present], available, at_home = np.split(sums, [1, 1 + len(shares)])
     total = present if total_tokens is None else total_tokens
-    targets = shares * total
+    start = float(min(total / present if present else 1, max_rate))
+    # A domain can be raised only through its own documents. Asking for more would favour doubtful ones of others.
+    targets = np.minimum(shares * total, max_rate * at_home + start * (available - at_home))
 
-    # Residuals are weighed by the inverse overlap of the domains. That makes 1 the right step size, so that
-    # descent is quick even where posteriors are very soft.
-    overlap = np.zeros((len(shares), len(shares)))
-    overlap[upper] = overlap.T[upper] = products
-    inverse = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
-
-    def expected_tokens(rated: DataFrame) -> np.ndarray:
-        return _sums(rated, [tokens, *(F.col("rate") * tokens * share for share in posterior)])[1:]
-
-    table = table.withColumn("rate", F.lit(float(min(total / present if present else 1, max_rate))))
-    expected = expected_tokens(table)
+    table, expected = table.withColumn("rate", F.lit(start)), available * start
     for step in range(1, max_steps + 1):
-        pulls = (inverse @ (targets - expected)).tolist()
+        # Each domain's squared error is divided by its tokens, which makes 1 a safe step size for rare and common ones.
+        pulls = ((targets - expected) / np.maximum(available, 1)).tolist()
         moved = F.col("rate") + sum(pull * share for pull, share in zip(pulls, posterior))
         table = table.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))))
         if step % _STEPS_PER_TABLE == 0:
             table = materialize(table, "mixture-rates")
-        previous, expected = expected, expected_tokens(table)
+        previous, expected = expected, _sums(table, [F.col("rate") * tokens * share for share in posterior])
         if min(np.abs(expected - targets).sum(), np.abs(expected - previous).sum()) <= tolerance * total:
             break
-    return Mixture(table, *(dict(zip(classifier.domains, values.tolist())) for values in (targets, expected)))
+    return Mixture(table, *(dict(zip(classifier.domains, values.tolist())) for values in (shares * total, expected)))

@@ -58,6 +58,12 @@ def test_rates_stay_in_range_where_the_target_is_out_of_reach(spark, classifier,
     assert mixture.expected_tokens["code"] < mixture.expected_tokens["news"] < mixture.target_tokens["news"]
 
 
+def test_a_domain_that_the_corpus_lacks_leaves_the_others_on_target(spark, classifier, corpus):
+    rows = [row for domain, row in zip(*corpus) if domain != "news" and len(row[1]) > 100]
+    mixture = fit_mixture(documents(spark, rows), classifier, dict.fromkeys(DOMAINS, 1), 30_000, tolerance=1e-3)
+    assert [mixture.expected_tokens[name] for name in DOMAINS] == pytest.approx([10_000, 10_000, 0], abs=1_000)
+
+
 def test_without_labels_every_row_is_drawn_once(spark):
     mixture = fit_mixture(documents(spark, ODD_ROWS), DomainClassifier.fit(frame(spark, LABELLED, [])), {"law": 1})
     assert rows_of(mixture.rates(), "domain", "copies") == [(None, 1)] * len(ODD_ROWS)
