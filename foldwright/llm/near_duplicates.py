@@ -25,8 +25,9 @@ from foldwright.plans.concurrency import shuffle_partitions
 from foldwright.plans.hot_keys import summarize_for_join
 
 # A task compares two blocks at a time, each of about this many documents or shingles at most.
-BLOCK_DOCUMENTS = 512
-BLOCK_SHINGLES = 1 << 20
+BLOCK_DOCUMENTS = 128
+BLOCK_SHINGLES = 1 << 19
+LEAF_BLOCKS = 8
 _MATRIX_CELLS = 1 << 22
 _TILE = ("leader", "blocks", "low", "high")
 
@@ -136,7 +137,7 @@ def _outsiders_against_all(crowds: DataFrame, links: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, sets: DataFrame, forest: ChosenPathForest, shingle_words: int) -> DataFrame:
     threshold = Fraction(forest.threshold).limit_denominator(10_000)
     load = F.least(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)), F.lit(BLOCK_SHINGLES))
-    leaves = forest.leaves(sets.select("doc_id", load.alias("load"), "tokens"), 2 * BLOCK_SHINGLES)
+    leaves = forest.leaves(sets.select("doc_id", load.alias("load"), "tokens"), LEAF_BLOCKS * BLOCK_SHINGLES)
     members = materialize(_against_first_block(leaves), "leaf-members")
     links = _compare(docs, members, shingle_words, threshold)
     crowds = members.where("blocks > 2").select("leader", "doc_id", "load")
