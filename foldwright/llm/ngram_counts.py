@@ -4,12 +4,14 @@ A row per token would shuffle many times the corpus. So documents are stored in
 its distinct n-grams, already counted, to the shards that own their hash ranges. A shard adds them up and answers
 with the totals in the order asked. An n-gram that fills a third of the corpus still costs one entry per block.
 Nothing is pruned. Words are told apart by 64-bit fingerprints and longer n-grams by 56-bit ones.
+The orders are counted one after another, so only one of their shuffles is on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,12 +26,14 @@ from foldwright.plans.concurrency import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
 TOKENS_PER_SHARD = 1 << 21
+_SHARDS_PER_TASK = 3
 _START, _END = random_odd(2, seed=1)
 _WORD_BITS, _NGRAM_BITS = 64, 56
 _BLOCKS = (
     "doc_ids array<long>, training array<boolean>, lengths array<long>, codes binary, vocabulary binary, "
     "tokens long, train_tokens long, train_docs long"
 )
+_ANSWERS = "block long, n int, shard long, totals binary, n_distinct long"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -93,23 +97,22 @@ def _store_blocks(docs: DataFrame) -> DataFrame:
     return materialize(blocks, "token-blocks")
 
 
-def _ask(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Per block, n and shard: the gaps between the sorted distinct n-grams, and their training counts."""
+def _ask(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """Per block and shard: the gaps between the sorted distinct n-grams, and their training counts."""
 
     def ask(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
                 block = Block.read(batch, row)
-                only_scored = ~np.repeat(block.training, block.lengths)
-                for n, ngrams in enumerate(block.ngrams(order), 1):
-                    keys, counts = np.unique(ngrams, return_counts=True)
-                    others, surplus = np.unique(ngrams[only_scored], return_counts=True)
-                    counts[np.searchsorted(keys, others)] -= surplus
-                    owners = (keys >> ((_WORD_BITS if n == 1 else _NGRAM_BITS) - 32)) * shards >> 32
-                    starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])).tolist()
-                    for start, stop in zip(starts, [*starts[1:], len(keys)]):
-                        gaps = np.diff(keys[start:stop], prepend=np.uint64(0))
-                        yield number, n, int(owners[start]), _pack(gaps), _pack(counts[start:stop])
+                *_, ngrams = block.ngrams(n)
+                keys, counts = np.unique(ngrams, return_counts=True)
+                only_scored, surplus = np.unique(ngrams[~np.repeat(block.training, block.lengths)], return_counts=True)
+                counts[np.searchsorted(keys, only_scored)] -= surplus
+                owners = (keys >> ((_WORD_BITS if n == 1 else _NGRAM_BITS) - 32)) * shards >> 32
+                starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])).tolist()
+                for start, stop in zip(starts, [*starts[1:], len(keys)]):
+                    gaps = np.diff(keys[start:stop], prepend=np.uint64(0))
+                    yield number, n, int(owners[start]), _pack(gaps), _pack(counts[start:stop])
 
     return map_to_rows(blocks, ask, "block long, n int, shard long, gaps binary, counts binary", min(shards, 8192))
 
@@ -142,12 +145,13 @@ class CountedCorpus:
         blocks = _store_blocks(docs)
         sums = blocks.groupBy().sum("tokens", "train_docs", "train_tokens").first()
         tokens, train_docs, train_tokens = (total or 0 for total in sums)
-        shards = max(shuffle_partitions(docs), -(-tokens // TOKENS_PER_SHARD))
-        asked = _ask(blocks, order, shards).groupBy("n", "shard")
-        answers = asked.applyInArrow(_answer, "block long, n int, shard long, totals binary, n_distinct long")
-        answers = materialize(answers, "ngram-counts")
-        vocabulary = answers.where("n = 1").groupBy().sum("n_distinct").first()[0] or 0
-        return cls(blocks, answers, order, train_docs, train_tokens, vocabulary)
+        shards = max(_SHARDS_PER_TASK * shuffle_partitions(docs), -(-tokens // TOKENS_PER_SHARD))
+        answers = [
+            materialize(_ask(blocks, n, shards).groupBy("shard").applyInArrow(_answer, _ANSWERS), "ngram-counts")
+            for n in range(1, order + 1)
+        ]
+        vocabulary = answers[0].groupBy().sum("n_distinct").first()[0] or 0
+        return cls(blocks, reduce(DataFrame.union, answers), order, train_docs, train_tokens, vocabulary)
 
     def map_blocks(self, work: Callable[[Block, Iterator[Lookup]], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to every block and its lookups for n from 1 to ``order``."""
