@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.corpus import Batches, materialize
+from foldwright.llm.corpus import Batches, broadcast_if_few, materialize
 from foldwright.llm.words import GOLDEN, random_odd, scramble
 from foldwright.plans.hot_keys import summarize_for_join
 
@@ -113,5 +113,6 @@ class ChosenPathForest:
             found.append(placed.where("leaf").select("leader", "doc_id", "load"))
             if placed.where("NOT leaf").isEmpty():
                 break
-            crowded = placed.where("NOT leaf").select("doc_id", "nodes").join(sets, "doc_id")
+            branching = placed.where("NOT leaf").select("doc_id", "nodes")
+            crowded = sets.join(broadcast_if_few(branching), "doc_id")
         return reduce(DataFrame.union, found).distinct()

@@ -2,30 +2,53 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.corpus import materialize
+from foldwright.functions.vectors import in_chunks
+from foldwright.llm.corpus import Batches, materialize
 from foldwright.plans.hot_keys import summarize_for_join
 
+LINKS_PER_TASK = 1 << 19
+
+
+def _local_stars(batches: Batches) -> Batches:
+    """Replace each bounded run of links by stars around the smallest node that these links reach."""
+    for links in in_chunks(batches, LINKS_PER_TASK):
+        nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"child": nodes, "parent": nodes[roots]}).filter(nodes != nodes[roots])
+
 
 def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:
     return summarize_for_join(edges, "child", F.min("parent").alias("lowest")).withColumnRenamed("child", key)
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every child has one parent and no children of its own."""
+    ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
+    return ends.groupBy("node").agg(F.expr("any(is_child) AND count(*) > 1 AS inner")).where(F.col("inner")).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for the links ``(a, b)``; a component's smallest node names it and has no row itself.
+    """``(node, component)`` for stored links ``(a, b)``; a component's smallest node names it and has no row itself.
 
-    The number of edges never grows, and even a chain needs only about its logarithm in passes. Neighbours are never
-    gathered: a hub costs a partial minimum and a join that Spark can split.
+    Each task first contracts its own links. After that the number of edges never grows, and even a chain needs only
+    about its logarithm in passes. Neighbours are never gathered: a hub costs a partial minimum and a join that Spark
+    can split.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    while True:
+    bundled = links.coalesce(links.count() // LINKS_PER_TASK + 1)
+    edges = materialize(bundled.mapInArrow(_local_stars, "child long, parent long"), "components")
+    while not _are_stars(edges):
         lifted = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
-        lifted = lifted.selectExpr("child", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved")
-        joined = lifted.join(_lowest_parents(lifted, "child"), "child").selectExpr(
-            "if(parent = lowest, child, parent) AS child", "lowest AS parent", "moved OR parent != lowest AS moved"
-        )
-        edges = materialize(joined.groupBy("child", "parent").agg(F.max("moved").alias("moved")), "components")
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("child AS node", "parent AS component")
+        lifted = lifted.selectExpr("child", "coalesce(lowest, parent) AS parent")
+        joined = lifted.join(_lowest_parents(lifted, "child"), "child")
+        joined = joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
+        edges = materialize(joined.distinct(), "components")
+    return edges.selectExpr("child AS node", "parent AS component")

@@ -107,8 +107,8 @@ def _blocks_for(load: Column) -> Column:
     return F.ceil(F.sum(load) / BLOCK_SHINGLES)
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+def _block_among(blocks: str, document: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(document), F.col(blocks))
 
 
 def _against_first_block(leaves: DataFrame) -> DataFrame:
@@ -118,11 +118,12 @@ def _against_first_block(leaves: DataFrame) -> DataFrame:
 
 def _outsiders_against_all(crowds: DataFrame, links: DataFrame) -> DataFrame:
     """Deal out each crowd anew, with the members outside its largest linked group in the first blocks."""
-    groups = links.groupBy("leader", "root").count()
-    largest = summarize_for_join(groups, "leader", F.max(F.struct("count", "root"))["root"].alias("root"))
-    core = links.join(largest, ["leader", "root"]).select("leader", "doc_id").union(largest).distinct()
-    members = crowds.join(core.withColumn("settled", F.lit(True)), ["leader", "doc_id"], "left")
-    outside = F.col("settled").isNull()
+    rooted_in_first_block = links.where(_block_among("blocks", "root") == 0)
+    largest = summarize_for_join(rooted_in_first_block, "leader", F.mode("root", deterministic=True).alias("root"))
+    core = links.join(largest, ["leader", "root"]).selectExpr("leader", "explode(array(doc_id, root)) AS doc_id")
+    members = crowds.unionByName(core, allowMissingColumns=True).groupBy("leader", "doc_id")
+    members = members.agg(F.max("load").alias("load"), (F.count("load") == F.count("*")).alias("outside"))
+    outside = F.col("outside")
     sizes = summarize_for_join(
         members,
         "leader",
@@ -160,13 +161,14 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
 
     schema = "doc_id long, variant int, n_shingles long, content binary, tokens binary"
     sketches = materialize(map_to_rows(docs, sketch, schema), "minwise-tokens")
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy("content", "n_shingles", "tokens").agg(F.min("doc_id").alias("doc_id"))
-    components = connected_components(_links(docs, sets, forest, shingle_words))
-
-    classes = summarize_for_join(linkable, "content", F.min("doc_id").alias("node")).join(components, "node", "left")
-    rows = sketches.join(classes, "content", "left")
-    rows = rows.select("doc_id", "variant", "n_shingles", F.expr("coalesce(component, node, doc_id) AS component_id"))
+    equals = sketches.groupBy("content").agg(F.min("doc_id").alias("original"), F.expr("count_if(n_shingles > 0) AS n"))
+    originals = broadcast_if_few(materialize(equals.where("n > 1").drop("n"), "equal-sets"))
+    rows = sketches.join(originals, "content", "left").withColumn("node", F.coalesce("original", "doc_id"))
+    distinct_sets = rows.where("n_shingles > 0 AND doc_id = node")
+    components = connected_components(_links(docs, distinct_sets, forest, shingle_words))
+
+    rows = rows.join(broadcast_if_few(components), "node", "left")
+    rows = rows.select("doc_id", "variant", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return rows.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 

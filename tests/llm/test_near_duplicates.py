@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldwright.llm import near_duplicates
+from foldwright.llm import components, corpus, near_duplicates
 from foldwright.llm.chosen_path import ChosenPathForest
 from foldwright.llm.components import connected_components
 from foldwright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -45,6 +45,9 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_crowds_too_large_for_a_task_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "LEAF_BLOCKS", 2)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(1)
     original = words(rng, 200)
     sibling = edited(rng, original, 6).split()
@@ -66,10 +69,12 @@ def test_pairs_at_the_threshold_stay_together_as_often_as_predicted():
     assert np.mean(met) == pytest.approx(1 - forest.miss_probability(0.8, 15, 2), abs=0.06)
 
 
-def test_a_chain_and_a_hub_become_components(spark):
+@pytest.mark.parametrize("links_per_task", [components.LINKS_PER_TASK, 50])
+def test_a_chain_and_a_hub_become_components(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     order = random.Random(0).sample(range(40), 40)
     links = [*zip(order, order[1:]), *((500, spoke) for spoke in range(100, 400)), (7, 7), (900, 900)]
-    found = connected_components(frame(spark, "a bigint, b bigint", links))
+    found = connected_components(frame(spark, "a bigint, b bigint", links, partitions=7))
     assert rows_of(found) == [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 400), 500]]
 
 
