@@ -106,7 +106,7 @@ def index_of_later_half(docs: DataFrame) -> DigestIndex:
 
 def _refuted(docs: DataFrame, rows: DataFrame, hits: DataFrame, history: DataFrame) -> DataFrame:
     """The digests for which a supposed repeat differs from the text that its winner locates."""
-    claims = rows.join(hits, "digest").where("NOT doc_id <=> keep_id").drop("group_size").distinct()
+    claims = rows.distinct().join(hits, "digest").where("NOT doc_id <=> keep_id").drop("group_size")
     claims = materialize(claims, "digest-claims")
     repeats = join_by_document(texts(docs), broadcast_if_few(claims)).select("digest", "keep_id", "text").distinct()
     originals = texts(history).selectExpr("doc_id AS keep_id", "text")
