@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm.corpus import materialize, text_or_empty, texts
+from foldwright.plans.concurrency import shuffle_partitions
 
 # The classifier has at most BUCKETS rows of MAX_DOMAINS numbers, so it can always be broadcast.
 BUCKETS = 1 << 16
 MAX_DOMAINS = 32
+ROWS_PER_RUN = 100_000
 _POOLED_SHARE = 0.1
 _STEPS_PER_TABLE = 10
 
@@ -38,6 +40,15 @@ def _sums(df: DataFrame, terms: Sequence[Column]) -> np.ndarray:
     return np.array([total or 0 for total in df.agg(*map(F.sum, terms)).first()] if terms else [], float)
 
 
+def _unfolded(counted: DataFrame) -> DataFrame:
+    """Every row ``n_rows`` times. Very many repeats are made in runs of bounded length, by many tasks."""
+    starts = F.expr(f"explode(sequence({ROWS_PER_RUN}L, n_rows - 1, {ROWS_PER_RUN}L))")
+    further = counted.where(F.col("n_rows") > ROWS_PER_RUN).withColumn("start", starts)
+    further = further.repartition(shuffle_partitions(counted), "variant", "start")
+    runs = counted.withColumn("start", F.lit(0).cast("long")).union(further)
+    return runs.withColumn("row", F.expr(f"explode(sequence(1, least(n_rows - start, {ROWS_PER_RUN})))"))
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
     """Multinomial naive Bayes over hashed words: per ``bucket``, the ``evidence`` for each of the ``domains``."""
@@ -115,7 +126,7 @@ class Mixture:
         """
         names = F.lit(list(self.target_tokens)).cast("array<string>")
         domain = F.get(names, F.expr("int(array_position(posterior, array_max(posterior)) - 1)"))
-        rows = self._with_copies(seed).withColumn("row", F.expr("explode(sequence(1, n_rows))"))
+        rows = _unfolded(self._with_copies(seed))
         return rows.select("doc_id", "n_tokens", domain.alias("domain"), "posterior", "rate", "copies")
 
     def resample(self, docs: DataFrame, seed: int = 42) -> DataFrame:

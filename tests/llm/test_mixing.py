@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from foldwright.llm import mixing
 from foldwright.llm.mixing import DomainClassifier, fit_mixture
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import frame, plan_of, rows_of
@@ -64,6 +65,14 @@ def test_a_domain_that_the_corpus_lacks_leaves_the_others_on_target(spark, class
     assert [mixture.expected_tokens[name] for name in DOMAINS] == pytest.approx([10_000, 10_000, 0], abs=1_000)
 
 
+def test_a_row_that_floods_the_table_gets_a_rate_for_each_repeat(spark, classifier, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_RUN", 10)
+    sizes = [1, 10, 11, 20, 95]
+    docs = documents(spark, [(size, "law1 law2") for size in sizes for _ in range(size)])
+    rates = fit_mixture(docs, classifier, {"law": 1}, max_steps=1).rates()
+    assert rows_of(rates.groupBy("doc_id", "n_tokens").count()) == [(size, 2, size) for size in sizes]
+
+
 def test_without_labels_every_row_is_drawn_once(spark):
     mixture = fit_mixture(documents(spark, ODD_ROWS), DomainClassifier.fit(frame(spark, LABELLED, [])), {"law": 1})
     assert rows_of(mixture.rates(), "domain", "copies") == [(None, 1)] * len(ODD_ROWS)
