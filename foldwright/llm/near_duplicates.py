@@ -1,9 +1,11 @@
 """Near-duplicate classes: a chosen-path join finds candidates, full shingle sets confirm them.
 
 Documents with equal sets enter the join once. The members of a leaf are compared exhaustively inside one task, which
-returns a spanning forest of the links and never the pairs. A leaf that stays too large for a task is a crowd of near
-copies. It is cut into blocks, and all blocks are compared with the first, which is linear and connects most of the
-crowd. Only the members left outside are then compared with everyone, so no link that could change a class is lost.
+returns a spanning forest of the links and never the pairs. A leaf that stays too large for a task is a crowd. It is
+cut into blocks, and all blocks are compared with the first, which is linear and connects most near copies. Only the
+members left outside the crowd's largest class are then compared with everyone. Where those are many, as with pages
+that share a template, a count of shingles first rules out those that cannot reach the threshold with another class.
+No link that could change a class is lost on the way.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from fractions import Fraction
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 1 << 19
 LEAF_BLOCKS = 8
 _MATRIX_CELLS = 1 << 22
-_TILE = ("leader", "blocks", "low", "high")
+_TILE = ("leader", "low", "high")
 
 
 def _shingle_sets(some: list[bytes], shingle_words: int) -> Iterator[np.ndarray]:
@@ -78,7 +81,7 @@ def _first_reachable(sets: list[np.ndarray], threshold: Fraction) -> list[int]:
 def _compare(docs: DataFrame, members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Compare each of a leaf's first ``probing`` blocks with all of its ``blocks``.
 
-    A row ``(leader, blocks, doc_id, root)`` says that the document is linked to ``root`` within one pair of blocks.
+    A row ``(a, b)`` says that a chain of links within one pair of blocks leads from one document to the other.
     """
 
     def with_sets(batches: Batches) -> Iterator[tuple]:
@@ -87,12 +90,12 @@ def _compare(docs: DataFrame, members: DataFrame, shingle_words: int, threshold:
             yield from zip(*columns, _shingle_sets(some, shingle_words))
 
     def compare(batches: Batches) -> Iterator[tuple]:
-        for (leader, blocks, _, _), rows in groupby(with_sets(batches), lambda row: row[: len(_TILE)]):
+        for _, rows in groupby(with_sets(batches), lambda row: row[: len(_TILE)]):
             distinct = dict.fromkeys((doc_id, own.tobytes()) for *_, doc_id, own in rows if len(own))
             ids, sets = [doc_id for doc_id, _ in distinct], [np.frombuffer(own, np.uint64) for _, own in distinct]
             for doc_id, root in zip(ids, _first_reachable(sets, threshold)):
                 if doc_id != ids[root]:
-                    yield leader, blocks, doc_id, ids[root]
+                    yield doc_id, ids[root]
 
     seats = members.withColumn("other", F.expr("explode(sequence(0L, if(block < probing, blocks, probing) - 1))"))
     seats = seats.where("other != block OR blocks = 1")
@@ -100,15 +103,15 @@ def _compare(docs: DataFrame, members: DataFrame, shingle_words: int, threshold:
     seats = materialize(seats.select(*_TILE, "block", "doc_id"), "comparison-seats")
     seated = docs.select("doc_id", "text").join(broadcast_if_few(seats), "doc_id")
     seated = seated.repartition(shuffle_partitions(docs), *_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
-    return materialize(map_to_rows(seated, compare, "leader long, blocks long, doc_id long, root long"), "near-links")
+    return materialize(map_to_rows(seated, compare, "a long, b long"), "near-links")
 
 
 def _blocks_for(load: Column) -> Column:
     return F.ceil(F.sum(load) / BLOCK_SHINGLES)
 
 
-def _block_among(blocks: str, document: str = "doc_id") -> Column:
-    return F.pmod(F.xxhash64(document), F.col(blocks))
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
 def _against_first_block(leaves: DataFrame) -> DataFrame:
@@ -116,36 +119,94 @@ def _against_first_block(leaves: DataFrame) -> DataFrame:
     return leaves.join(sizes, "leader").withColumns({"block": _block_among("blocks"), "probing": F.lit(1)})
 
 
-def _outsiders_against_all(crowds: DataFrame, links: DataFrame) -> DataFrame:
-    """Deal out each crowd anew, with the members outside its largest linked group in the first blocks."""
-    rooted_in_first_block = links.where(_block_among("blocks", "root") == 0)
-    largest = summarize_for_join(rooted_in_first_block, "leader", F.mode("root", deterministic=True).alias("root"))
-    core = links.join(largest, ["leader", "root"]).selectExpr("leader", "explode(array(doc_id, root)) AS doc_id")
-    members = crowds.unionByName(core, allowMissingColumns=True).groupBy("leader", "doc_id")
-    members = members.agg(F.max("load").alias("load"), (F.count("load") == F.count("*")).alias("outside"))
-    outside = F.col("outside")
+def _divided_crowds(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of crowds that hold several classes so far. Each one outside the largest class ``probes``."""
+    members = crowds.join(broadcast_if_few(components.withColumnRenamed("node", "doc_id")), "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    summaries = summarize_for_join(
+        members.groupBy("leader", "component").agg(F.sum("load").alias("load")),
+        "leader",
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        (F.sum("load") - F.max("load")).alias("outside_load"),
+    )
+    members = members.join(summaries.where("outside_load > 0"), "leader")
+    return materialize(members.withColumn("probes", F.expr("component != largest")), "divided-crowds")
+
+
+def _reaches(docs: DataFrame, members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """``(doc_id, size, reach)``: no set of another class with more than ``reach`` shingles is linked with the member.
+
+    A link between classes rests on shingles that several classes hold, so their number bounds every intersection.
+    Members without any are left out. Texts under one id are pooled, which only widens the bound.
+    """
+
+    def spread(batches: Batches) -> Batches:
+        for batch, some in pieces(batches):
+            sets = list(_shingle_sets(some, shingle_words))
+            sizes = np.array([len(own) for own in sets])
+            holders = batch.select(["doc_id", "component"]).append_column("size", pa.array(sizes))
+            shingles = pa.array(np.concatenate(sets).view(np.int64))
+            yield holders.take(np.repeat(np.arange(len(sets)), sizes)).append_column("shingle", shingles)
+
+    classes = materialize(members.select("doc_id", "component").distinct(), "crowd-classes")
+    held = docs.select("doc_id", "text").join(broadcast_if_few(classes), "doc_id")
+    held = held.mapInArrow(spread, "doc_id long, component long, size long, shingle long")
+    shingles = summarize_for_join(held, "shingle", (F.min("component") < F.max("component")).alias("crosses"))
+    counts = held.join(shingles.where("crosses"), "shingle").groupBy("doc_id")
+    counts = counts.agg(F.count("*").alias("crossing"), F.min("size").alias("size"))
+    both_sizes = f"crossing * {threshold.numerator + threshold.denominator} DIV {threshold.numerator}"
+    return materialize(counts.selectExpr("doc_id", "size", f"{both_sizes} - size AS reach"), "crowd-reaches")
+
+
+def _within_reach(members: DataFrame, reaches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that may still be linked with another class of their crowd.
+
+    The smaller set of such a link is *close*: it reaches its own size. So the close members can probe in place of
+    the outsiders, and do where they are fewer.
+    """
+    reaches = reaches.where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
+    able, close = members.join(reaches, "doc_id"), F.col("size") <= F.col("reach")
+    summaries = summarize_for_join(
+        able,
+        "leader",
+        F.min(F.when(close, F.col("size"))).alias("smallest"),
+        (F.count_if(close) < F.count_if("probes")).alias("few_close"),
+    )
+    able = able.join(summaries, "leader").where("reach >= smallest")
+    probes = F.when(F.col("few_close"), close).otherwise(F.col("probes"))
+    return able.withColumn("probes", probes).select(*members.columns)
+
+
+def _probes_against_all(members: DataFrame) -> DataFrame:
+    """Deal out each crowd anew, with the members that probe in the first blocks."""
+    probes = F.col("probes")
     sizes = summarize_for_join(
         members,
         "leader",
-        _blocks_for(F.when(outside, F.col("load")).otherwise(0)).alias("probing"),
-        _blocks_for(F.when(outside, 0).otherwise(F.col("load"))).alias("resting"),
+        _blocks_for(F.when(probes, F.col("load")).otherwise(0)).alias("probing"),
+        _blocks_for(F.when(probes, 0).otherwise(F.col("load"))).alias("resting"),
     )
-    block = F.when(outside, _block_among("probing")).otherwise(F.col("probing") + _block_among("resting"))
+    block = F.when(probes, _block_among("probing")).otherwise(F.col("probing") + _block_among("resting"))
     members = members.join(sizes.where("probing > 0"), "leader")
     return members.withColumns({"block": block, "blocks": F.col("probing") + F.col("resting")})
 
 
-def _links(docs: DataFrame, sets: DataFrame, forest: ChosenPathForest, shingle_words: int) -> DataFrame:
-    threshold = Fraction(forest.threshold).limit_denominator(10_000)
+def _components(docs: DataFrame, sets: DataFrame, forest: ChosenPathForest, shingle_words: int) -> DataFrame:
+    threshold, leaf_load = Fraction(forest.threshold).limit_denominator(10_000), LEAF_BLOCKS * BLOCK_SHINGLES
     load = F.least(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)), F.lit(BLOCK_SHINGLES))
-    leaves = forest.leaves(sets.select("doc_id", load.alias("load"), "tokens"), LEAF_BLOCKS * BLOCK_SHINGLES)
+    leaves = forest.leaves(sets.select("doc_id", load.alias("load"), "tokens"), leaf_load)
     members = materialize(_against_first_block(leaves), "leaf-members")
-    links = _compare(docs, members, shingle_words, threshold)
+    components = connected_components(_compare(docs, members, shingle_words, threshold))
     crowds = members.where("blocks > 2").select("leader", "doc_id", "load")
-    if not crowds.isEmpty():
-        outsiders = _outsiders_against_all(crowds, links.where("blocks > 2"))
-        links = links.union(_compare(docs, outsiders, shingle_words, threshold))
-    return links.selectExpr("doc_id AS a", "root AS b")
+    if crowds.isEmpty() or (crowds := _divided_crowds(crowds, components)).isEmpty():
+        return components
+
+    scattered = F.col("outside_load") > leaf_load
+    if not crowds.where(scattered).isEmpty():
+        reaches = _reaches(docs, crowds.where(scattered), shingle_words, threshold)
+        crowds = crowds.where(~scattered).union(_within_reach(crowds.where(scattered), reaches, threshold))
+    further = _compare(docs, _probes_against_all(crowds), shingle_words, threshold)
+    return connected_components(further.union(components))
 
 
 def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: float) -> DataFrame:
@@ -165,7 +226,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, recall: floa
     originals = broadcast_if_few(materialize(equals.where("n > 1").drop("n"), "equal-sets"))
     rows = sketches.join(originals, "content", "left").withColumn("node", F.coalesce("original", "doc_id"))
     distinct_sets = rows.where("n_shingles > 0 AND doc_id = node")
-    components = connected_components(_links(docs, distinct_sets, forest, shingle_words))
+    components = _components(docs, distinct_sets, forest, shingle_words)
 
     rows = rows.join(broadcast_if_few(components), "node", "left")
     rows = rows.select("doc_id", "variant", "n_shingles", F.coalesce("component", "node").alias("component_id"))

@@ -58,6 +58,43 @@ def test_crowds_too_large_for_a_task_lose_no_link(spark, monkeypatch):
     assert 2 < sum(row[-1] for row in expected) < 100
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """Tiny blocks, and how many texts each comparison sends to its tasks."""
+    counts = []
+
+    def counting(df, purpose):
+        stored = corpus.materialize(df, purpose)
+        if purpose == "comparison-seats":
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "LEAF_BLOCKS", 2)
+    monkeypatch.setattr(near_duplicates, "materialize", counting)
+    return counts
+
+
+def test_pages_of_one_template_just_under_the_threshold_are_not_all_compared(spark, seats):
+    rng = random.Random(3)
+    template = prose(rng, 204)
+    texts = [f"{template} page{page} {prose(rng, 27)}" for page in range(600)]
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[::10]]))
+    assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows))), classes(rows, 80, 5))
+    against_first_block, afterwards = seats
+    assert afterwards < against_first_block
+
+
+def test_ruling_out_members_spares_links_exactly_at_the_threshold(spark, seats):
+    rng = random.Random(4)
+    template = prose(rng, 204)
+    tails = [" ".join(f"w{page}x{place}" for place in range(25 + page % 2)) for page in range(200)]
+    texts = [f"{template} {tail} and more" for tail in tails] + [f"{template} {prose(rng, 23)}"]
+    rows = [*enumerate(texts), (0, texts[0]), (1, None)]
+    found = rows_of(find_near_duplicates(documents(spark, rows), recall=0.9999), "doc_id", "component_id")
+    assert set(found) == {(key, key if key % 2 else 0) for key in range(201)} and len(seats) == 2
+
+
 def test_pairs_at_the_threshold_stay_together_as_often_as_predicted():
     forest, rng, met = ChosenPathForest(0.8, levels_per_pass=15), np.random.default_rng(0), []
     for trial in range(600):
