@@ -16,9 +16,10 @@ import numpy as np
 
 from foldwright.llm.words import runs_of
 
-# Digits and signs that stand in for letters. An asterisk hides any letter and counts as an edit.
-_LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_SIGNS = "@$!*"
+# Digits, signs and Cyrillic letters that stand in for Latin ones.
+_LOOKALIKES = str.maketrans("013457@$!", "oieastasi") | str.maketrans("аеіорсух", "aeiopcyx")
+# An asterisk hides any letter and counts as an edit, as do the soft hyphen and the characters without width.
+_SIGNS = "@$!*\u00ad\u200b\u200c\u200d\u2060"
 _PLANE = 1 << 16
 _MAX_STATES = 100_000
 _OTHER_LETTER = 1
@@ -68,7 +69,8 @@ _State = frozenset[tuple[_Node, int, int]]
 
 
 def _fold(character: str) -> str:
-    return character.lower()[0].translate(_LOOKALIKES)
+    plain = unicodedata.normalize("NFKC", character)
+    return (plain if len(plain) == 1 else character).lower()[0].translate(_LOOKALIKES)
 
 
 class Lexicon:

@@ -49,6 +49,8 @@ def test_the_automaton_accepts_exactly_the_words_within_reach(monkeypatch):
         ("NITWIT!!! n1tw1t, n!twit n*twit", ["NITWIT", "n1tw1t", "n!twit", "n*twit"]),
         ("@nitwit nitwit!You $illy silly$$$", ["nitwit", "nitwit", "$illy", "silly"]),
         ("70457 t0a57 \U0001f600", ["t0a57"]),
+        ("ｎｉｔｗｉｔ n\u0456tw\u0456t тост", ["ｎｉｔｗｉｔ", "n\u0456tw\u0456t"]),
+        ("nit\u200bwit sil\u00adly toast\u200bbread", ["nit\u200bwit", "sil\u00adly", "toast"]),
         ("", []),
     ],
 )
