@@ -14,9 +14,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright import storage
 from foldwright.llm.corpus import materialize, text_or_empty, texts
 from foldwright.plans.concurrency import shuffle_partitions
 
@@ -81,6 +82,17 @@ class DomainClassifier:
         log_priors = tuple(np.log([size for _, size in sizes]).tolist())
         return cls(domains, log_priors, counts.select("bucket", evidence.alias("evidence")))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new folder."""
+        self.evidence.write.parquet(storage.join(path, "evidence"))
+        storage.write_json(spark, storage.join(path, "domains.json"), dict(zip(self.domains, self.log_priors)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DomainClassifier:
+        """Read a saved classifier."""
+        log_priors = storage.read_json(spark, storage.join(path, "domains.json"))
+        return cls(tuple(log_priors), tuple(log_priors.values()), spark.read.parquet(storage.join(path, "evidence")))
+
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, variant, n_rows, n_tokens, posterior)``; rows equal in id and text come once, with their number.
 

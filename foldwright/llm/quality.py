@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwright import storage
 from foldwright.llm.corpus import known_labels, lowest_by_hash, materialize, text_function, texts
 from foldwright.llm.logistic import minimize_logistic_loss
 from foldwright.llm.words import Words, sequence_hashes
@@ -64,6 +65,17 @@ class QualityRanker:
     scale: np.ndarray
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write each feature's centre, scale and weight to a new folder."""
+        by_feature = dict(zip(FEATURES, np.column_stack([self.centre, self.scale, self.weights]).tolist()))
+        storage.write_json(spark, storage.join(path, "ranker.json"), by_feature)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityRanker:
+        """Read a saved ranker."""
+        by_feature = storage.read_json(spark, storage.join(path, "ranker.json"))
+        return cls(*np.array([by_feature[name] for name in FEATURES]).T)
+
     def strengths(self, docs: DataFrame) -> DataFrame:
         """A stored ``(doc_id, strength)`` per input row. Only the text counts; all features of an empty one are 0."""
 

@@ -16,9 +16,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright import storage
 from foldwright.llm.corpus import known_labels, lowest_by_hash, materialize, text_function, texts
 from foldwright.llm.lexicon import Lexicon, LexiconAutomaton, Match, Term
 from foldwright.llm.logistic import minimize_logistic_loss, sigmoid
@@ -74,6 +75,19 @@ class ToxicityModel:
     harmless: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = (-3.0, 4.0, 2.0)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as JSON in which the terms can be read and edited."""
+        terms = [term._asdict() for term in self.lexicon.terms]
+        document = {"terms": terms, "harmless": sorted(self.harmless), "coefficients": self.coefficients}
+        storage.write_json(spark, storage.join(path, "toxicity.json"), document)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a saved model."""
+        saved = storage.read_json(spark, storage.join(path, "toxicity.json"))
+        lexicon = Lexicon([Term(**term) for term in saved["terms"]])
+        return cls(lexicon, frozenset(saved["harmless"]), tuple(saved["coefficients"]))
+
     def _judge(self, automaton: LexiconAutomaton, batch: list[bytes]) -> list[tuple]:
         some = [text.decode(errors="replace") for text in batch]
         joined, origins = "\n".join(some), np.cumsum([0, *(len(text) + 1 for text in some)]).tolist()

@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright import storage
 from foldwright.llm.corpus import materialize
 from foldwright.plans.hot_keys import summarize_for_join
 
@@ -117,6 +118,21 @@ class PathTemplates:
         templates = _total(paths, "host", "template").withColumns({"purity": purity, "rejected": rejected})
         return cls(tuple(levels), materialize(templates, "url-templates"), max_depth)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the templates to a new folder, so that later URLs can be judged before they are fetched."""
+        for level, own_branches in enumerate(self.levels):
+            own_branches.write.parquet(storage.join(path, f"level_{level}"))
+        self.templates.write.parquet(storage.join(path, "templates"))
+        shape = {"levels": len(self.levels), "max_depth": self.max_depth}
+        storage.write_json(spark, storage.join(path, "tree.json"), shape)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PathTemplates:
+        """Read saved templates."""
+        shape = storage.read_json(spark, storage.join(path, "tree.json"))
+        levels = tuple(spark.read.parquet(storage.join(path, f"level_{level}")) for level in range(shape["levels"]))
+        return cls(levels, spark.read.parquet(storage.join(path, "templates")), shape["max_depth"])
+
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """``(page_id, host, path, rule, verdict, template, purity)`` for each row of ``(page_id, url)``.
 
