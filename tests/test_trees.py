@@ -5,12 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from foldwright import Preprocessor, TabularPipeline, build_model
+from foldwright import FittedPipeline, Preprocessor, TabularPipeline, build_model
 from foldwright.models import training_set
 from foldwright.models.training_set import LabelledRows
-from foldwright.models.trees import growth, nodes
+from foldwright.models.trees import growth, nodes, spread
 from foldwright.models.trees.splits import Binning
-from tests.support import fit_on, matrix_frame, r2
+from foldwright.tuning.cross_validation import CrossValidation
+from tests.support import fit_on, matrix_frame, r2, rows_of
 
 RNG = np.random.default_rng(0)
 # So few distinct values that every one is a candidate threshold; the last feature is constant.
@@ -83,6 +84,47 @@ def test_an_oversized_forest_is_refused_and_never_shrunk(spark, monkeypatch):
         fitted.transform(matrix_frame(spark, X, NUMBERS)[0])
 
 
+@pytest.fixture
+def held_nodes(monkeypatch):
+    """The sizes of all trees that are put together in this process, as opposed to the tasks."""
+    sizes, grafted = [], nodes.Trees.grafted
+
+    def counted(*arguments):
+        trees = grafted(*arguments)
+        sizes.append(len(trees))
+        return trees
+
+    monkeypatch.setattr(nodes.Trees, "grafted", counted)
+    return sizes
+
+
+def test_cross_validation_scores_forests_without_fetching_them(spark, held_nodes):
+    df, names = matrix_frame(spark, X, NUMBERS)
+    df, unchanged = df.selectExpr("*", "int(id % 2) AS fold"), Preprocessor({"numeric": names}, "constant", False)
+    settings = [{"n_estimators": 2, "max_depth": 1}, {"n_estimators": 6}, {"n_estimators": 4, "min_samples_split": 9}]
+    learners = [build_model("random_forest", "regression", **each) for each in settings]
+    with CrossValidation(df, unchanged, "y", "regression", "id", "fold") as validation:
+        scores = [each.by_fold[1] for each in validation.score(learners)]
+    assert max(held_nodes) == 3 * 6
+    with LabelledRows(df.where("fold = 0"), names, "y", "regression", "id") as rows:
+        [models] = learners[0].train_all(learners, [rows.training_set(unchanged.fit(rows.rows))])
+    np.testing.assert_allclose(scores, [r2(NUMBERS[1::2], predict(each, X[1::2])[:, 0]) for each in models], atol=1e-11)
+
+
+def test_a_large_forest_is_fitted_saved_and_applied_as_a_table(spark, monkeypatch, tmp_path, held_nodes):
+    expected = predict(fit_on(spark, X, NUMBERS, "extra_trees", n_estimators=4), X + 0.5)
+    held_nodes.clear()
+    monkeypatch.setattr(spread, "MAX_HELD_BYTES", 10_000)
+    monkeypatch.setattr(spread, "_BYTES_PER_GROUP", 3_000)
+    monkeypatch.setattr(spread, "_MAX_BLOCK_ROWS", 40)
+    fit_on(spark, X, NUMBERS, "extra_trees", n_estimators=4).save(str(tmp_path / "model"))
+    fitted = FittedPipeline.load(str(tmp_path / "model"))
+    scored = rows_of(fitted.transform(matrix_frame(spark, X + 0.5, 0.0)[0]), "id", "prediction")
+    assert max(held_nodes) == 3 * 4
+    np.testing.assert_allclose(np.array(scored)[:, 1:], expected, atol=1e-12)
+    np.testing.assert_array_equal(predict(fitted, X + 0.5), expected)
+
+
 def test_node_sizes_hold_as_given_on_many_rows(spark):
     df = spark.range(50_000).selectExpr("id", *(f"hash(id, '{name}') / pow(2, 31) AS {name}" for name in "abcy"))
     learners = [build_model("random_forest", "regression", n_estimators=2, min_samples_split=n) for n in (2, 10)]
@@ -93,6 +135,23 @@ def test_node_sizes_hold_as_given_on_many_rows(spark):
     assert fine.trees.weight.min() == 1 and np.mean(predict(fine, x) != predict(coarse, x)) > 0.5
 
 
+def test_class_shares_of_held_out_rows_need_no_fetched_forest(spark, monkeypatch, held_nodes):
+    monkeypatch.setattr(growth, "MAX_SUBTREE_LEAVES", 100)
+    df, names = matrix_frame(spark, X, CLASSES)
+    settings = [{"max_depth": 2}, {"max_features": None, "max_depth": 1}, {}]
+    learners = [build_model("random_forest", n_estimators=3, **each) for each in settings]
+    with LabelledRows(df.selectExpr("*", "id % 2 AS fold"), names, "y", "classification", "id", "fold") as rows:
+        data = rows.training_set(Preprocessor({"numeric": names}, "constant", False).fit(rows.rows), held_out=1)
+        found = learners[0].held_out_outputs(learners, data, rows.held_out(data.preprocessor, 1)).collect()
+        most_held = max(held_nodes)
+        [models] = learners[0].train_all(learners, [data])
+    assert most_held < len(models[2].trees) / 4
+    for setting, model in enumerate(models):
+        own = np.round([[row.label, *row.output] for row in found if row.setting == setting], 10)
+        expected = np.column_stack([CLASSES[1::2], predict(model, X[1::2])]).round(10)
+        assert sorted(own.tolist()) == sorted(expected.tolist())
+
+
 def test_a_feature_value_of_five_rows_in_many_gets_its_threshold(spark):
     df = spark.range(300_000).selectExpr("id", "int(id % 60000 != 7) AS x", "100D * (1 - x) AS y")
     unchanged = Preprocessor({"numeric": ["x"]}, "constant", scale_numeric=False)
