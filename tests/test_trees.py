@@ -159,6 +159,26 @@ def test_a_feature_value_of_five_rows_in_many_gets_its_threshold(spark):
     np.testing.assert_allclose(predict(fitted, np.array([[0.0], [1.0]]))[:, 0], [100, 0], atol=1e-9)
 
 
+def test_a_deep_forest_on_a_long_and_wide_table_takes_no_pass_per_level(spark, monkeypatch):
+    names, passes, split_large = [f"x{number}" for number in range(30)], [], growth.ForestGrower._split_large
+    monkeypatch.setattr(growth.ForestGrower, "_split_large", lambda *given: passes.append(1) or split_large(*given))
+    df = spark.range(100_000).selectExpr("id", *(f"int(hash(id, '{name}') % 20 = 0) AS {name}" for name in names))
+    learner = build_model("random_forest", n_estimators=9, max_depth=12)
+    unchanged = Preprocessor({"numeric": names}, "constant", scale_numeric=False)
+    fitted = TabularPipeline(unchanged, learner, "y", "id").fit(df.selectExpr("*", f"{' + '.join(names)} > 1 AS y"))
+    assert len(passes) == 1
+    assert predict(fitted, np.array([np.zeros(30), np.ones(30)])).argmax(axis=1).tolist() == [0, 1]
+
+
+def test_nodes_of_thousands_of_rows_get_their_best_split(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 12, (8_000, 3)).astype(float)
+    classes = np.digitize(x @ [3, 2, 1] + rng.normal(0, 25, len(x)), [25, 45])
+    expected = greedy_tree(x, np.eye(3)[classes], np.ones(len(x)), depth=5)
+    fitted = fit_on(spark, x, classes, "decision_tree", max_depth=5)
+    np.testing.assert_allclose(predict(fitted, x), expected, atol=1e-12)
+
+
 def test_thresholds_are_quantiles_of_all_rows_and_a_frequent_value_takes_one_bin(spark):
     df = spark.range(100_000).selectExpr("id", "double(id) AS even", "if(id < 900, id + 1D, 0D) AS sparse", "0D AS y")
     with LabelledRows(df, ["even", "sparse"], "y", "regression", "id") as rows:
