@@ -5,21 +5,24 @@ some of its points as leaders, and every point and query follows its nearest lea
 its own bucket, so one such tree costs it the same number of candidates at any size of the table. Independent trees
 are added until the recall, measured on a few hundred queries that search everything, reaches its target.
 
-Nothing is fitted or held outside the executors. Vectors with clusters or few underlying dimensions need about the
-same number of trees at any size. Vectors without any structure need more as they grow, under every known method.
+Vectors with clusters or few underlying dimensions need about the same number of trees at any size. Vectors without any
+structure need more as they grow, under every known method. So a tree costs no shuffle of its own: the vectors are
+*dealt* a few times into regions that fit a task, by leaders as well, and each task builds many trees on its region.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import storage
-from foldwright.functions.vectors import squared_distances, stabilized, to_matrix
+from foldwright.functions.vectors import squared_distances, stabilized, to_lists, to_matrix, xxhash64
 from foldwright.operators.sampling import DEFAULT_SEED
 from foldwright.plans import cell_search
 from foldwright.plans.concurrency import shuffle_partitions
@@ -28,9 +31,13 @@ from foldwright.plans.top_rows import top_per_group
 
 BUCKET_POINTS = 256
 MAX_LEADERS = 512
+REGION_VALUES = 1 << 20
 
-_CROWDED_BUCKETS = 4
-_FIRST_TREES, _MAX_TREES_AT_ONCE = 4, 16
+# A bucket or a region is cut again if it has more than this many times its intended size.
+_CROWDED = 4
+_FIRST_TREES, _MAX_TREES_AT_ONCE = 4, 128
+_DEALS_AT_ONCE = 8
+_ROWS_AT_ONCE = 512
 _TRIAL_QUERIES = 400
 
 
@@ -46,7 +53,8 @@ def approximate_neighbours(
     if not 0 < recall < 1:
         raise ValueError(f"recall must lie between 0 and 1, not {recall}")
     points = storage.checkpoint(cell_search.without_surplus_copies(known.select("id", "features", "label"), k + 1))
-    if not (n_points := points.count()):
+    n_points, width = points.selectExpr("count(*)", "greatest(max(size(features)), 1)").first()
+    if not n_points:
         nobody = F.array().cast(cell_search.NEIGHBOURS_TYPE)
         return queries.withColumns({"neighbours": nobody, "compared": F.lit(0).cast("bigint")})
     rows = points.selectExpr("id AS query", "features", "label", "true AS is_known")
@@ -56,11 +64,10 @@ def approximate_neighbours(
     # Two standard errors of the trial above the target, so that the target holds for all queries.
     wanted = min(recall + 2 * math.sqrt(recall * (1 - recall) / (k * _TRIAL_QUERIES)), (1 + recall) / 2)
 
-    found, trees = None, range(_FIRST_TREES if n_points > _CROWDED_BUCKETS * BUCKET_POINTS else 1)
+    region_points = max(REGION_VALUES // width, BUCKET_POINTS)
+    found, trees = None, range(_FIRST_TREES if n_points > _CROWDED * BUCKET_POINTS else 1)
     while True:
-        placed = _in_buckets(rows, n_points, trees, seed)
-        visits = placed.where("NOT is_known").selectExpr("cell", "query", "features", "double('inf') AS limit")
-        more = cell_search.search_cells(placed.where("is_known").withColumnRenamed("query", "id"), visits, k + 1)
+        more = _search_trees(rows, n_points, region_points, trees, k + 1, seed)
         found = storage.checkpoint(cell_search.nearest_per_query(more if found is None else more.union(found), k + 1))
         reached = _recall(found.withColumn("neighbours", others), truth)
         if reached >= wanted and found.where(F.size("neighbours") < min(k + 1, n_points)).isEmpty():
@@ -83,24 +90,91 @@ def _recall(found: DataFrame, truth: DataFrame) -> float:
     return found.join(F.broadcast(truth), "query").selectExpr(share).first()[0]
 
 
-def _in_buckets(rows: DataFrame, n_points: int, trees: range, seed: int) -> DataFrame:
-    """Every row once per tree, with its ``cell``. A bucket that is still crowded in the end is searched in full."""
-    roots = f"transform(sequence({trees.start}, {trees.stop - 1}), tree -> xxhash64({seed}L, tree))"
-    placed = rows.withColumn("cell", F.explode(F.expr(roots)))
-    for _ in range(1 + math.ceil(math.log(n_points / BUCKET_POINTS, MAX_LEADERS))):
+def _search_trees(rows: DataFrame, n_points: int, region_points: int, trees: range, k: int, seed: int) -> DataFrame:
+    """What the numbered trees find, in a row per query and deal."""
+    numbers = rows.sparkSession.range(trees.start, trees.stop, numPartitions=1)
+    roots = [root for [root] in numbers.selectExpr(f"xxhash64({seed}L, int(id))").collect()]
+    buckets = partial(_buckets, BUCKET_POINTS, MAX_LEADERS)
+
+    def search(known: pa.Table, visits: pa.Table) -> pa.Table:
+        region = known["id"].to_numpy(), to_matrix(known["features"]), to_matrix(visits["features"])
+        own = roots[known["deal"][0].as_py() :: _DEALS_AT_ONCE] if len(known) and len(visits) else []
+        return cell_search.search_buckets(known, visits, [buckets(root, *region) for root in own], k)
+
+    placed = _in_regions(rows, n_points, region_points, [~root for root in roots[:_DEALS_AT_ONCE]])
+    known, visits = placed.where("is_known").withColumnRenamed("query", "id"), placed.where("NOT is_known")
+    return cell_search.meet_in_cells(known, visits, search, cell_search.FOUND_COLUMNS, _CROWDED * region_points)
+
+
+def _in_regions(rows: DataFrame, n_points: int, size: int, roots: list[int]) -> DataFrame:
+    """Every row once per ``deal``, with its ``cell``. A region that stays crowded is searched in tiles."""
+    deals = F.posexplode(F.lit(roots).cast("array<bigint>")).alias("deal", "cell")
+    if n_points <= _CROWDED * size:
+        return rows.select("*", deals)
+    placed = _first_cut(rows, deals, min(n_points // size, MAX_LEADERS))
+    for _ in range(math.ceil(math.log(n_points / size, MAX_LEADERS))):
         known = placed.where("is_known").withColumnRenamed("query", "id")
-        crowded = broadcast_if_small(known.groupBy("cell").count().where(f"count > {_CROWDED_BUCKETS * BUCKET_POINTS}"))
+        crowded = broadcast_if_small(known.groupBy("cell").count().where(f"count > {_CROWDED * size}"))
         if crowded.isEmpty():
             break
         drawn = known.join(crowded, "cell").withColumn("child", F.xxhash64("cell", "id"))
-        leaders = top_per_group(drawn, ["cell"], ["child"], MAX_LEADERS).where(f"rank * {BUCKET_POINTS} <= count")
+        leaders = top_per_group(drawn, ["cell"], ["child"], MAX_LEADERS).where(f"rank * {size}L <= count")
         leaders = leaders.repartition(shuffle_partitions(leaders), "child")
         moved = cell_search.meet_in_cells(leaders, placed, _follow_leaders, placed.schema)
         placed = storage.checkpoint(moved.unionByName(placed.join(crowded, "cell", "anti")))
     return placed
 
 
+def _first_cut(rows: DataFrame, deals: Column, n_leaders: int) -> DataFrame:
+    """The first leaders are few enough to send to every task, so following them takes no shuffle."""
+    known = rows.where("is_known")
+    drawn = known.select("query", deals).withColumn("child", F.xxhash64("cell", "query"))
+    chosen = known.join(F.broadcast(top_per_group(drawn, ["deal"], ["child"], n_leaders)), "query")
+    chosen = chosen.select("deal", "child", "features").toArrow().sort_by("child")
+    per_deal = [chosen.filter(chosen["deal"].to_numpy() == deal) for deal in np.unique(chosen["deal"])]
+    leaders = [(own["child"].to_numpy(), to_matrix(own["features"])) for own in per_deal]
+
+    @F.arrow_udf("array<bigint>")
+    def regions(features):
+        x = to_matrix(features)
+        return to_lists(np.column_stack([names[_nearest_leaders(x, vectors)] for names, vectors in leaders]))
+
+    return rows.select("*", F.posexplode(regions("features")).alias("deal", "cell"))
+
+
 def _follow_leaders(leaders: pa.Table, rows: pa.Table) -> pa.Table:
     leaders = leaders.sort_by("child")
-    distances = stabilized(squared_distances(to_matrix(rows["features"]), to_matrix(leaders["features"])))
-    return rows.drop_columns("cell").append_column("cell", leaders["child"].take(np.argmin(distances, axis=1)))
+    followed = _nearest_leaders(to_matrix(rows["features"]), to_matrix(leaders["features"]))
+    return rows.drop_columns("cell").append_column("cell", leaders["child"].take(followed))
+
+
+def _nearest_leaders(x: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    followed = np.empty(len(x), np.intp)
+    for start in range(0, len(x), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        followed[some] = stabilized(squared_distances(x[some], leaders)).argmin(axis=1)
+    return followed
+
+
+def _buckets(
+    size: int, most_leaders: int, root: int, ids: np.ndarray, points: np.ndarray, queries: np.ndarray
+) -> Iterator[tuple]:
+    """The places of the points and queries in each bucket of one tree. One that stays crowded is searched in full."""
+
+    def followers(x: np.ndarray, places: np.ndarray, leaders: np.ndarray) -> list[np.ndarray]:
+        followed = _nearest_leaders(x[places], leaders)
+        order = np.argsort(followed, kind="stable")
+        return np.split(places[order], np.searchsorted(followed[order], np.arange(1, len(leaders))))
+
+    most_cuts = 1 + math.ceil(math.log(len(points) / size, most_leaders))
+    cells = [(root, np.arange(len(points)), np.arange(len(queries)), most_cuts)]
+    while cells:
+        name, own, asking, cuts_left = cells.pop()
+        if len(own) <= _CROWDED * size or not cuts_left:
+            yield own, asking
+            continue
+        children = xxhash64(np.array([name]), ids[own])
+        drawn = np.argsort(children)[: min(len(own) // size, most_leaders)]
+        leaders = points[own[drawn]]
+        parts = zip(children[drawn], followers(points, own, leaders), followers(queries, asking, leaders))
+        cells += [(*part, cuts_left - 1) for part in parts if len(part[2])]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,12 @@ from foldwright.plans.small_tables import broadcast_if_small
 from foldwright.plans.top_rows import top_per_group
 
 NEIGHBOURS_TYPE = "array<struct<squared_distance double, id bigint, label double>>"
+FOUND_COLUMNS = f"query bigint, neighbours {NEIGHBOURS_TYPE}, compared bigint"
 MAX_GROUP_ROWS = 20_000
 
 _DISTANCES_AT_ONCE = 250_000
+# The places of queries and of their points, and their squared distances.
+_NO_PAIRS = np.empty(0, int), np.empty(0, int), np.empty(0)
 
 
 def without_surplus_copies(known: DataFrame, k: int) -> DataFrame:
@@ -27,15 +30,21 @@ def without_surplus_copies(known: DataFrame, k: int) -> DataFrame:
 
 
 def meet_in_cells(
-    known: DataFrame, visits: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
+    known: DataFrame,
+    visits: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str | StructType,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``work`` to the rows of ``known (cell, id, ...)`` and of ``visits (cell, query, ...)`` that share a cell.
 
-    A cell with too many rows is cut into tiles, so that no group outgrows ``MAX_GROUP_ROWS`` by much on either side.
+    A cell with too many rows is cut into tiles, so that no group outgrows ``most_rows`` (by default
+    ``MAX_GROUP_ROWS``) by much on either side.
     """
+    most_rows = most_rows or MAX_GROUP_ROWS
 
     def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {MAX_GROUP_ROWS})) AS {name}_parts"))
+        return side.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {most_rows})) AS {name}_parts"))
 
     loads = broadcast_if_small(parts(known, "known").join(parts(visits, "visit"), "cell"))
     tile = ("cell", "known_part", "visit_part")
@@ -62,8 +71,7 @@ def search_cells(known: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     ``known`` has ``cell``, ``id``, ``features`` and ``label``; ``limit`` is a squared distance. Returns ``query``,
     ``neighbours`` and the number of points ``compared``, in one or more rows for each visit that finds any.
     """
-    schema = f"query bigint, neighbours {NEIGHBOURS_TYPE}, compared bigint"
-    return meet_in_cells(known, visits, lambda points, visitors: _search_tile(points, visitors, k), schema)
+    return meet_in_cells(known, visits, lambda points, visitors: _search_tile(points, visitors, k), FOUND_COLUMNS)
 
 
 def nearest_per_query(found: DataFrame, k: int) -> DataFrame:
@@ -72,21 +80,49 @@ def nearest_per_query(found: DataFrame, k: int) -> DataFrame:
     return found.groupBy("query").agg(F.expr(merged), F.sum("compared").alias("compared"))
 
 
+def search_buckets(known: pa.Table, visits: pa.Table, trees: Iterable[Iterable[tuple]], k: int) -> pa.Table:
+    """Within a task: each visit's ``k`` nearest among the points that share a bucket with it in any of the trees.
+
+    A bucket is the places of its points and of its visits. Returns ``FOUND_COLUMNS``.
+    """
+    points, queries, ids = to_matrix(known["features"]), to_matrix(visits["features"]), known["id"].to_numpy()
+    best, limits, compared = _NO_PAIRS, np.full(len(queries), np.inf), np.zeros(len(queries), int)
+    for buckets in trees:
+        found = [best]
+        for own, asking in buckets:
+            owners, others, distances = _nearest_in_chunks(queries[asking], limits[asking], points[own], ids[own], k)
+            found.append((asking[owners], own[others], distances))
+            compared[asking] += len(own)
+        owners, others, distances = map(np.concatenate, zip(*found))
+        _, once = np.unique(owners * len(points) + others, return_index=True)
+        best = owners, _, distances = _first_per_owner(owners[once], others[once], distances[once], ids, k)
+        kth = np.flatnonzero(_ranks(owners) == k - 1)
+        limits[owners[kth]] = distances[kth]
+    return _found_table(known, visits, best, compared)
+
+
 def _search_tile(known: pa.Table, visits: pa.Table, k: int) -> pa.Table:
     points, queries = to_matrix(known["features"]), to_matrix(visits["features"])
-    ids, limits = known["id"].to_numpy(), visits["limit"].to_numpy()
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    pairs = _nearest_in_chunks(queries, visits["limit"].to_numpy(), points, known["id"].to_numpy(), k)
+    return _found_table(known, visits, pairs, np.full(len(queries), len(points)))
+
+
+def _found_table(known: pa.Table, visits: pa.Table, pairs: tuple, compared: np.ndarray) -> pa.Table:
+    owners, others, distances = pairs
+    ids, labels = (known[name].combine_chunks().take(others) for name in ("id", "label"))
+    entries = pa.StructArray.from_arrays([distances, ids, labels], ["squared_distance", "id", "label"])
+    result = visits.select(["query"]).append_column("neighbours", grouped_lists(owners, entries, len(visits)))
+    return result.append_column("compared", pa.array(compared)).take(np.unique(owners))
+
+
+def _nearest_in_chunks(queries: np.ndarray, limits: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple:
+    found = [_NO_PAIRS]
     step = _DISTANCES_AT_ONCE // max(len(points), 1) + 1
     for start in range(0, len(queries) if len(points) else 0, step):
         chunk = slice(start, start + step)
         owners, others, distances = _nearest(queries[chunk], limits[chunk], points, ids, k)
         found.append((owners + start, others, distances))
-
-    owners, others, distances = map(np.concatenate, zip(*found))
-    labels = known["label"].combine_chunks().take(others)
-    entries = pa.StructArray.from_arrays([distances, ids[others], labels], ["squared_distance", "id", "label"])
-    result = visits.select(["query"]).append_column("neighbours", grouped_lists(owners, entries, len(queries)))
-    return result.append_column("compared", pa.array(np.full(len(queries), len(points)))).take(np.unique(owners))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _nearest(queries: np.ndarray, limits: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple:
@@ -100,6 +136,14 @@ def _nearest(queries: np.ndarray, limits: np.ndarray, points: np.ndarray, ids: n
 
     owners, others = np.divmod(np.flatnonzero(listed), len(points))
     distances = ((queries[owners] - points[others]) ** 2).sum(axis=1)
-    order = np.lexsort((ids[others], distances, owners))
-    best = order[np.arange(len(order)) - np.searchsorted(owners, owners) < k]
+    return _first_per_owner(owners, others, distances, ids, k)
+
+
+def _ranks(owners: np.ndarray) -> np.ndarray:
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+
+
+def _first_per_owner(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, ids: np.ndarray, k: int) -> tuple:
+    """Of pairs that are sorted by owner, the ``k`` nearest of each, by distance and then id."""
+    best = np.lexsort((ids[others], distances, owners))[_ranks(owners) < k]
     return owners[best], others[best], distances[best]

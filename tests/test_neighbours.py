@@ -64,6 +64,36 @@ def test_ten_times_the_rows_need_about_as_many_candidates_each(spark, monkeypatc
     assert candidates[1] < 1.3 * candidates[0] < 600
 
 
+def search_noise(spark, n_rows, width):
+    """The share of true neighbours among those found for vectors without structure."""
+    x = np.random.default_rng(0).normal(size=(n_rows, width))
+    df, names = matrix_frame(spark, x, 0.0)
+    points = df.selectExpr("id", f"array({', '.join(names)}) AS features", "y AS label").checkpoint()
+    found = rows_of(approximate_neighbours(points.drop("label"), points), "id", "neighbours.id")
+    assert [(key, len(set(ids) - {key})) for key, ids in found] == [(key, 5) for key in range(n_rows)]
+    return np.mean([np.isin(ids, own) for (_, ids), own in zip(found, nearest(x[:500], x, 6)[0])])
+
+
+def test_many_trees_share_a_few_shuffled_copies_of_the_vectors(spark, monkeypatch):
+    copies, meet = [], cell_search.meet_in_cells
+
+    def counted(known, visits, *more):
+        copies.append(visits.count() / 3_000)
+        return meet(known, visits, *more)
+
+    monkeypatch.setattr(approximate, "BUCKET_POINTS", 16)
+    monkeypatch.setattr(cell_search, "meet_in_cells", counted)
+    assert search_noise(spark, 3_000, 48) >= 0.85
+    assert sum(copies) < 30
+
+
+def test_a_table_of_many_regions_reaches_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(approximate, "BUCKET_POINTS", 32)
+    monkeypatch.setattr(approximate, "MAX_LEADERS", 4)
+    monkeypatch.setattr(approximate, "REGION_VALUES", 200)
+    assert search_noise(spark, 1_600, 2) >= 0.85
+
+
 def neighbours_of_unlabelled(data_dir, name, features):
     table = sample_table(data_dir, name).sort_values("row_id")
     known, unknown = table[np.isfinite(table.target)], table[~np.isfinite(table.target)]
